@@ -1,9 +1,16 @@
-"""Arithmetic on short arrays of doubles."""
+"""Arithmetic on short arrays."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing `value` once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of the elements."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

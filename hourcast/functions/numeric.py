@@ -23,7 +23,10 @@ def is_finite(column: Column | str) -> Column:
 
 def finite(column: Column | str) -> Column:
     """The value, or null for NaN and infinities."""
-    return F.when(F.abs(column) <= sys.float_info.max, as_column(column))
+    if isinstance(column, str):
+        # One call into the JVM instead of dozens, which adds up over wide tables.
+        return F.expr(f"if(abs(`{column}`) < double('inf'), `{column}`, null)")
+    return F.when(F.abs(column) < float("inf"), column)
 
 
 def with_finite(rows: DataFrame) -> DataFrame:

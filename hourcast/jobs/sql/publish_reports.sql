@@ -24,7 +24,7 @@ SELECT 'extreme_conditions', count(*), count(DISTINCT location_name)
 FROM {{extreme_conditions}}
 UNION ALL
 SELECT 'moving_average_7h', count(*), count(DISTINCT location_name)
-FROM {{moving_average}}
+FROM {{moving_average_7h}}
 UNION ALL
 SELECT 'compare_locations', count(*), NULL
 FROM {{compare_locations}}

@@ -119,7 +119,7 @@ def variable_drift(runs: DataFrame, decoded: DataFrame) -> DataFrame:
     # Every usable response has `time`, so that name's count is the run's number of responses.
     returned = checkpoint(
         usable(decoded)
-        .select("run_id", F.explode(F.array_distinct("variables")).alias("variable_name"))
+        .withColumn("variable_name", F.explode(F.array_union("variables", F.lit(["time"]))))
         .groupBy("run_id", "variable_name")
         .agg(F.count("*").alias("returned_in"))
     )

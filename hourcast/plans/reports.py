@@ -20,6 +20,9 @@ from hourcast.sources.inputs import read_input
 # The two locations that the comparison reports look at unless told otherwise.
 COMPARED_LOCATIONS = ("Ostrelmoor", "Kelvarrick")
 
+# The period that the precipitation report covers unless told otherwise; its end is left out.
+REPORT_PERIOD = (datetime(2026, 6, 1, tzinfo=UTC), datetime(2026, 7, 1, tzinfo=UTC))
+
 
 def location_summary(forecasts: DataFrame) -> DataFrame:
     """Hours stored, temperature, humidity and total precipitation for each location."""
@@ -116,8 +119,8 @@ def largest_hourly_changes(forecasts: DataFrame, count: int = 10) -> DataFrame:
 
 def monthly_precipitation(
     forecasts: DataFrame,
-    start: datetime = datetime(2026, 6, 1, tzinfo=UTC),
-    end: datetime = datetime(2026, 7, 1, tzinfo=UTC),
+    start: datetime = REPORT_PERIOD[0],
+    end: datetime = REPORT_PERIOD[1],
     zone: str = "UTC",
 ) -> DataFrame:
     """Precipitation and wet hours per location and month, from `start` up to but without `end`."""
@@ -216,7 +219,7 @@ def query_extreme_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return extreme_conditions(read_input(spark, data_dir, "weather_forecast"))
 
 
-def query_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_moving_average_7h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored temperature with its trailing seven-hour mean."""
     return moving_average(read_input(spark, data_dir, "weather_forecast"))
 

@@ -8,7 +8,7 @@ functions take its result.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.arrays import index_of
+from hourcast.functions.arrays import index_of, let
 from hourcast.functions.numeric import finite, is_int, parse_number
 from hourcast.functions.text import variable_name
 from hourcast.functions.times import HOME_ZONE, parse_time
@@ -32,19 +32,20 @@ _STRICT_JSON = {
 }
 
 
-def _parse(body: Column, body_type: str) -> Column:
+def _parse(body_type: str) -> Column:
     # from_json ignores whatever follows the first value. Inside an envelope that ends in the
     # body's checksum, trailing text breaks the parse or hides the checksum.
+    body = F.col("body")
     envelope = F.concat(F.lit('{"values":['), body, F.lit('],"seal":'), F.crc32(body), F.lit("}"))
     schema = f"values array<{body_type}>, seal bigint, corrupt string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _is_clean(parsed: Column, body: Column) -> Column:
+def _is_clean(parsed: Column) -> Column:
     return (
         parsed["corrupt"].isNull()
         & F.array_size(parsed["values"]).eqNullSafe(1)
-        & parsed["seal"].eqNullSafe(F.crc32(body))
+        & parsed["seal"].eqNullSafe(F.crc32("body"))
     )
 
 
@@ -52,9 +53,16 @@ def _texts(array: Column) -> Column:
     return F.try_variant_get(array, "$", "array<string>")
 
 
+def _numbers(array: Column) -> Column:
+    """The elements of a JSON array as doubles, null where one is no number; null for no array."""
+    # An array of nothing but bare numbers and nulls converts several times faster as a whole.
+    as_a_whole = F.from_json(F.to_json(array), "array<double>", _STRICT_JSON)
+    return F.coalesce(as_a_whole, F.transform(_texts(array), parse_number))
+
+
 def _hourly_array(name: str) -> Column:
-    """The first hourly array whose normalised name is `name`, as text; null if there is none."""
-    return _texts(F.get("arrays", index_of("variables", name)))
+    """The first hourly array whose normalised name is `name`; null if there is none."""
+    return F.get("arrays", index_of("variables", name))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -63,16 +71,15 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     The status is the first that applies: 'failed' (the request did), 'unreadable' (no valid
     JSON), 'incomplete' (no coordinates or no `hourly.time`), 'ragged' (arrays of unequal
     length), 'bad_code' (a weather code that is no whole number) or 'ok'. `variables` has the
-    normalised names of the members of `hourly`, in their order, and `arrays` their values.
+    normalised names of the other members of `hourly`, in order, and `arrays` their numbers.
     Only a response that is not 'ok' keeps its `body`, for the quarantine.
     """
     body, parsed = F.col("body"), F.col("parsed")
     document = F.get(parsed["values"], 0)
     # Only a body that does not fit the expected shape is parsed again, to see if it is JSON.
-    readable = _is_clean(parsed, body) | F.exists(
-        F.array(_parse(body, "string")), lambda any_shape: _is_clean(any_shape, body)
-    )
+    readable = _is_clean(parsed) | let(_parse("string"), _is_clean)
     located = document["latitude"].isNotNull() & document["longitude"].isNotNull()
+    variables = F.filter(F.map_entries(document["hourly"]), lambda member: member["key"] != "time")
     members = F.struct(
         readable.alias("readable"),
         located.alias("located"),
@@ -81,28 +88,26 @@ def decode_responses(responses: DataFrame) -> DataFrame:
             for member, column in zip(["latitude", "longitude", "elevation"], GEOGRAPHY)
         ),
         _texts(document["hourly"]["time"]).alias("times"),
-        F.transform(F.map_keys(document["hourly"]), variable_name).alias("variables"),
-        F.map_values(document["hourly"]).alias("arrays"),
+        F.transform(variables["key"], variable_name).alias("variables"),
+        F.transform(variables["value"], _numbers).alias("arrays"),
     )
 
     def misfits(array: Column) -> Column:
-        length = F.array_size(F.try_variant_get(array, "$", "array<variant>"))
-        return ~length.eqNullSafe(F.array_size("times"))
+        return ~F.array_size(array).eqNullSafe(F.array_size("times"))
 
-    codes = F.transform(F.array_distinct(_hourly_array("weather_code")), parse_number)
     status = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(~F.col("readable"), "unreadable")
         .when(~F.col("located") | F.col("times").isNull(), "incomplete")
         .when(F.exists("arrays", misfits), "ragged")
-        .when(F.exists(codes, lambda code: ~is_int(code)), "bad_code")
+        .when(F.exists(_hourly_array("weather_code"), lambda code: ~is_int(code)), "bad_code")
         .otherwise("ok")
     )
     counted = F.col("status").isin("ragged", "bad_code", "ok")
     return (
         responses.dropDuplicates(RESPONSE_KEY)
         # Generators of one row keep the optimiser from repeating these steps in later filters.
-        .withColumn("parsed", F.explode(F.array(_parse(body, _BODY_TYPE))))
+        .withColumn("parsed", F.explode(F.array(_parse(_BODY_TYPE))))
         .select(*responses.columns, F.inline(F.array(members)))
         .withColumn("status", F.explode(F.array(status)))
         .withColumn("hourly_records", F.when(counted, F.array_size("times").cast("long")))
@@ -123,7 +128,7 @@ def flatten_hourly(decoded: DataFrame, source_zone: str = "UTC") -> DataFrame:
     """
 
     def measure(name: str) -> Column:
-        number = finite(parse_number(F.get(name, "hour_index")))
+        number = finite(F.get(name, "hour_index"))
         return (number.try_cast("int") if name == "weather_code" else number).alias(name)
 
     return (
@@ -150,14 +155,14 @@ def extra_variables(decoded: DataFrame) -> DataFrame:
         usable(decoded)
         .select("*", F.posexplode("variables").alias("member", "variable_name"))
         .where(~name.isin("time", *MEASURES) & first_of_its_name)
-        .select("*", F.posexplode(_texts(F.get("arrays", "member"))).alias("hour_index", "text"))
+        .select("*", F.posexplode(F.get("arrays", "member")).alias("hour_index", "value"))
         .select(
             *RESPONSE_KEY,
             "variable_name",
             "hour_index",
             "location_name",
             parse_time(F.get("times", "hour_index")).alias("time"),
-            finite(parse_number(F.col("text"))).alias("value"),
+            finite("value").alias("value"),
         )
     )
 

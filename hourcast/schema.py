@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 
 KEY = ["location_name", "time"]
 DAY_KEY = ["location_name", "forecast_day"]
-RUN_KEY = ["run_id", *KEY]
+RUN_KEY = [*KEY, "run_id"]
 RESPONSE_KEY = ["run_id", "location_seq"]
 GEOGRAPHY = ["latitude", "longitude", "elevation_m"]
 

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each in `<folder>/<name>.parquet` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hourcast import schema
 
@@ -25,13 +26,20 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int = 64 * 2**30
+def stream_files(
+    spark: SparkSession, path: str, row_type: StructType, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """The files of an input table as a stream, so that a backlog arrives in bounded steps."""
-    # The braces make the path a pattern, which lets a file stream read a single file too.
+    """Parquet files as they appear at `path`. A backlog arrives in micro-batches of bounded size."""
     return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxBytesPerTrigger", max_bytes_per_trigger)
-        .parquet(f"{data_dir}/{{{name}}}.parquet")
+        spark.readStream.schema(row_type)
+        .option("maxBytesPerTrigger", max_batch_bytes)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(path)
     )
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, with its declared schema."""
+    # The braces make the path a pattern, which lets a file stream read a single file too.
+    return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", INPUT_SCHEMAS[name])

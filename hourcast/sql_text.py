@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called `name`."""
+    return name in _FILES
+
+
 def equivalent_sql(name: str) -> str:
     """The self-contained statement called `name`."""
     text = _FILES[name].read_text(encoding="utf-8")

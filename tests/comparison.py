@@ -3,44 +3,53 @@
 import os
 
 import duckdb
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 
 from hourcast.sources.inputs import INPUT_SCHEMAS
+from hourcast.sql_text import equivalent_sql
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql, data_dir):
     """The result of `sql` over the input tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
+            if name in sql and os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 database.read_parquet(files).create(name)
         return database.sql(sql).to_arrow_table()
 
 
-def _comparable(table: pa.Table) -> pa.Table:
-    def plain(field: pa.Field) -> pa.Field:
+def _comparable(table):
+    def plain(field):
         is_instant = pa.types.is_timestamp(field.type) and field.type.tz is not None
         return pa.field(field.name, pa.timestamp("us", "UTC") if is_instant else field.type)
 
     return table.cast(pa.schema(map(plain, table.schema)))
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
-    """Same column names, types and rows. Doubles may differ in their last digits."""
+def assert_same_rows(actual, expected, ordered=False):
+    """Two Arrow tables have the same columns, types and rows, up to the last digits of doubles."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not ordered:
         exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
         order = [(field.name, "ascending") for field in exact_first]
         actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for name in actual.column_names:
-        assert actual[name].null_count == expected[name].null_count, f"nulls in {name}"
-    frames = (table.to_pandas(integer_object_nulls=True) for table in (actual, expected))
-    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    left, right = frames
-    pd.testing.assert_frame_equal(left.drop(columns=doubles), right.drop(columns=doubles), check_exact=True)
-    pd.testing.assert_frame_equal(left[doubles], right[doubles], rtol=1e-9, atol=1e-9)
+    for field in actual.schema:
+        got, wanted = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
+            got, wanted = got.is_null(), wanted.is_null()
+        if not got.equals(wanted):
+            row = next(index for index in range(len(got)) if got[index] != wanted[index])
+            found, missed = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{field.name} differs:\n{found}\nis not\n{missed}")
+
+
+def assert_matches_sql(rows, name, data_dir, ordered=False):
+    """A DataFrame has the rows that the SQL called `name` gives for a data folder."""
+    assert_same_rows(rows.toArrow(), run_sql(equivalent_sql(name), data_dir), ordered)
