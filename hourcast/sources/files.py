@@ -24,6 +24,11 @@ class Files:
         located = self._hadoop.Path(path)
         return located.getFileSystem(self._settings), located
 
+    def absolute(self, path: str) -> str:
+        """`path` with its file system and from its root."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         system, located = self._locate(path)

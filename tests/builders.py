@@ -53,7 +53,9 @@ def write_input(folder, name, rows):
     """Add one file of rows to an input table of a data folder."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(arrow_table(name, rows), table_folder / "_draft")
+    (table_folder / "_draft").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def records(rows):

@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # Tests run many tiny jobs, for which the JVM's optimising compiler does not pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with a clock change of half an hour: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
