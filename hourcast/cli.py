@@ -3,35 +3,45 @@
 import argparse
 import logging
 import os
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.catalogue import find_queries
 from hourcast.jobs.backup import restore_backup
 from hourcast.jobs.database_load import load_database
-from hourcast.jobs.etl import new_runs, run_etl
+from hourcast.jobs.etl import new_runs, run_database_etl, run_etl
+from hourcast.jobs.extract import fetch_within_allowance
 from hourcast.jobs.load import backfill_table, load_batches
-from hourcast.jobs.publish import CATALOGUE, publish_reports
+from hourcast.jobs.publish import (
+    CATALOGUE,
+    Catalogue,
+    open_daily_summary,
+    publish_reports,
+    refresh_daily_summary,
+)
 from hourcast.plans import reports
+from hourcast.plans.batch_checks import table_integrity
 from hourcast.schema import BATCH_SCHEMA, LOCATION_SCHEMA, MEASURES, RESPONSE_SCHEMA
-from hourcast.session import build_session
+from hourcast.session import build_session, stash
 from hourcast.sources.database import DatabaseSettings, ForecastDatabase
 from hourcast.sources.dump import read_dump_lines, write_dump
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import stream_files
-from hourcast.sources.service import http_transport, location_list
+from hourcast.sources.service import DAILY_ALLOWANCE, Transport, http_transport, location_list
 from hourcast.streaming.ingest import stream_forecast_etl
 
 # The required options that commands share.
 _PATHS = {
-    "--table": "folder of the stored forecast table",
     "--batches": "Parquet files with tidy batches",
     "--landing": "folder in which responses land",
     "--dump": "dump file, or folder of dump files",
+    "--summary": "folder of the stored daily summary",
     "--work-dir": "folder for landed responses, reports, quarantine and stream progress",
     "--output": "folder to write to",
     "--data-dir": "folder that holds the input tables as <name>.parquet",
@@ -47,20 +57,60 @@ def _table(spark: SparkSession, options: Namespace) -> ForecastTable:
     return ForecastTable.open(spark, options.table, options.database)
 
 
+def _database(spark: SparkSession) -> ForecastDatabase:
+    return ForecastDatabase(spark, DatabaseSettings.from_environment(os.environ))
+
+
+def _forecasts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """One state of the stored rows. A database is read once, however often they are used."""
+    return stash(_database(spark).read()) if options.jdbc else _table(spark, options).forecasts()
+
+
 def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(BATCH_SCHEMA).parquet(options.batches)
 
 
-def _etl(spark: SparkSession, options: Namespace) -> None:
-    """Fetch forecasts from the service and upsert them into the table."""
+def _requests(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, Transport]:
+    """New runs, their location lists, and the way to the service."""
     if options.locations:
         locations = spark.read.schema(LOCATION_SCHEMA).parquet(options.locations)
     else:
         locations = location_list(spark)
     runs = new_runs(locations, options.variables, options.started_at)
-    transport = http_transport(options.endpoint, options.connections)
-    table = _table(spark, options)
-    run_etl(table, runs, locations, transport, options.work_dir, options.source_zone)
+    return runs, locations, http_transport(options.endpoint, options.connections)
+
+
+def _catalogue(options: Namespace) -> Catalogue:
+    start, end = options.period
+    return CATALOGUE | {
+        "compare_locations": partial(reports.compare_locations, pair=tuple(options.compare)),
+        "daily_summary": partial(reports.daily_summary, zone=options.zone),
+        "daily_temperature_rank": partial(reports.daily_temperature_rank, zone=options.zone),
+        "monthly_precipitation": partial(
+            reports.monthly_precipitation, start=start, end=end, zone=options.zone
+        ),
+    }
+
+
+def _etl(spark: SparkSession, options: Namespace) -> None:
+    """Fetch forecasts from the service and upsert them. Fails if no run could be loaded."""
+    runs, locations, transport = _requests(spark, options)
+    job = (runs, locations, transport, options.work_dir, options.source_zone)
+    if options.jdbc:
+        loaded = run_database_etl(_database(spark), *job)
+    else:
+        table = _table(spark, options)
+        run_etl(table, *job)
+        loaded = table.ledger().join(runs, "run_id").where(F.col("status") == "committed").count()
+    if not loaded:
+        sys.exit(f"Nothing was loaded; see the reports in {options.work_dir}/reports")
+
+
+def _fetch(spark: SparkSession, options: Namespace) -> None:
+    """Land forecasts for `ingest`, with shared calls and within the daily allowance."""
+    requests = _requests(spark, options)
+    entries = fetch_within_allowance(*requests, options.work_dir, options.allowance)
+    entries.groupBy("status").count().show()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -79,8 +129,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _load_database(spark: SparkSession, options: Namespace) -> None:
     """Upsert tidy batches into the database that the HOURCAST_DB_* variables name."""
-    database = ForecastDatabase(spark, DatabaseSettings.from_environment(os.environ))
-    load_database(database, _batches(spark, options), f"{options.work_dir}/reports")
+    load_database(_database(spark), _batches(spark, options), f"{options.work_dir}/reports")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -90,8 +139,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backup(spark: SparkSession, options: Namespace) -> None:
-    """Dump the table as tab-separated text."""
-    write_dump(_table(spark, options).forecasts(), options.output)
+    """Dump the stored rows as tab-separated text."""
+    write_dump(_forecasts(spark, options), options.output)
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
@@ -100,16 +149,35 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     restore_backup(_table(spark, options), lines, f"{options.work_dir}/quarantine/restore")
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Check the stored rows against the table's constraints. Fails if any is broken."""
+    broken = table_integrity(_forecasts(spark, options)).where(F.col("violations") > 0).collect()
+    if broken:
+        sys.exit(f"Rows that break a constraint: {dict(broken)}")
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the table's data folders that no recent state uses. Nothing is removed."""
+    for folder in _table(spark, options).unused_folders(options.keep_versions):
+        print(folder)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Show one report of the catalogue."""
+    _catalogue(options)[options.name](_forecasts(spark, options)).show(options.rows, truncate=False)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish the report catalogue over the table."""
-    start, end = options.period
-    catalogue = CATALOGUE | {
-        "compare_locations": partial(reports.compare_locations, pair=tuple(options.compare)),
-        "monthly_precipitation": partial(reports.monthly_precipitation, start=start, end=end),
-    }
-    publish_reports(_table(spark, options).forecasts(), options.output, catalogue).show(
-        truncate=False
-    )
+    """Publish the whole report catalogue."""
+    manifest = publish_reports(_forecasts(spark, options), options.output, _catalogue(options))
+    manifest.show(truncate=False)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """After a load, renew the days of the stored daily summary that its batches touch."""
+    table = _table(spark, options)
+    summary = open_daily_summary(table, options.summary)
+    refresh_daily_summary(summary, table, _batches(spark, options))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -121,6 +189,32 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_target(command: argparse.ArgumentParser, or_jdbc: bool = False) -> None:
+    target = command.add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", help="folder of the stored forecast table")
+    if or_jdbc:
+        target.add_argument(
+            "--jdbc", action="store_true", help="use the database that HOURCAST_DB_* name instead"
+        )
+    command.add_argument("--database", default="weather", help="the table's name in the catalog")
+
+
+def _add_service_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--endpoint", required=True, help="address of the forecast service")
+    command.add_argument("--locations", help="Parquet files with lists (default: UK cities)")
+    command.add_argument("--variables", nargs="+", default=MEASURES, help="variables to request")
+    command.add_argument("--connections", type=int, default=8, help="requests under way at a time")
+    command.add_argument("--started-at", type=_instant, help="repeat an earlier value to resume")
+
+
+def _add_report_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--compare", nargs=2, metavar="NAME", default=["London", "Edinburgh"])
+    command.add_argument(
+        "--period", nargs=2, metavar=("START", "END"), type=_instant, default=reports.REPORT_PERIOD
+    )
+    command.add_argument("--zone", default="UTC", help="zone in which days and months begin")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets `run` to its function."""
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
@@ -131,38 +225,42 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path, required=True, help=_PATHS[path])
-        if "--table" in paths:
-            added.add_argument("--database", default="weather", help="its name in the catalog")
         return added
 
-    etl = command("etl", _etl, "--table", "--work-dir")
-    etl.add_argument("--endpoint", required=True, help="address of the forecast service")
-    etl.add_argument("--locations", help="Parquet files with location lists (default: UK cities)")
-    etl.add_argument("--variables", nargs="+", default=MEASURES, help="hourly variables to request")
-    etl.add_argument("--connections", type=int, default=8, help="requests under way at a time")
-    etl.add_argument("--started-at", type=_instant, help="repeat an earlier value to resume")
+    etl = command("etl", _etl, "--work-dir")
+    fetch = command("fetch", _fetch, "--work-dir")
+    ingest = command("ingest", _ingest, "--landing", "--work-dir")
+    load = command("load", _load, "--batches")
+    command("load-database", _load_database, "--batches", "--work-dir")
+    backfill = command("backfill", _backfill, "--batches", "--work-dir")
+    backup = command("backup", _backup, "--output")
+    restore = command("restore", _restore, "--dump", "--work-dir")
+    check = command("check", _check)
+    unused = command("unused", _unused)
+    report = command("report", _report)
+    publish = command("publish", _publish, "--output")
+    refresh = command("refresh", _refresh, "--batches", "--summary")
+    query = command("query", _query, "--data-dir")
 
-    ingest = command("ingest", _ingest, "--table", "--landing", "--work-dir")
-    ingest.add_argument("--every", help="such as '5 minutes' (default: catch up, then stop)")
+    for on_table in (ingest, load, backfill, restore, unused, refresh):
+        _add_target(on_table)
+    for on_either in (etl, backup, check, report, publish):
+        _add_target(on_either, or_jdbc=True)
+    for calls_service in (etl, fetch):
+        _add_service_options(calls_service)
+    for makes_reports in (report, publish):
+        _add_report_options(makes_reports)
     for parses_times in (etl, ingest):
         parses_times.add_argument(
             "--source-zone", default="UTC", help="zone of forecast times that have no offset"
         )
 
-    load = command("load", _load, "--table", "--batches")
+    fetch.add_argument("--allowance", type=int, default=DAILY_ALLOWANCE, help="calls a UTC day")
+    ingest.add_argument("--every", help="such as '5 minutes' (default: catch up, then stop)")
     load.add_argument("--commits", type=int, default=1, help="steps to load a long backlog in")
-    command("load-database", _load_database, "--batches", "--work-dir")
-    command("backfill", _backfill, "--table", "--batches", "--work-dir")
-    command("backup", _backup, "--table", "--output")
-    command("restore", _restore, "--table", "--dump", "--work-dir")
-
-    publish = command("publish", _publish, "--table", "--output")
-    publish.add_argument("--compare", nargs=2, metavar="NAME", default=["London", "Edinburgh"])
-    publish.add_argument(
-        "--period", nargs=2, metavar=("START", "END"), type=_instant, default=reports.REPORT_PERIOD
-    )
-
-    query = command("query", _query, "--data-dir")
+    unused.add_argument("--keep-versions", type=int, default=2, help="states that count as recent")
+    report.add_argument("name", choices=CATALOGUE, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("--rows", type=int, default=100, help="how many rows to show")
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help=_PATHS["--output"])
     return parser

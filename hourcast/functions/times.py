@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+HOURS_PER_DAY = DAY // HOUR
 
 # The zone in which forecasts are requested and backups are written.
 HOME_ZONE = "Europe/London"
@@ -49,7 +50,7 @@ def lead_days() -> Column:
 
 def utc_hour(time: Column | str) -> Column:
     """The hour of the day in UTC, 0 to 23."""
-    return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
+    return F.pmod(period_number(time, HOUR), F.lit(HOURS_PER_DAY)).cast("int")
 
 
 def calendar_day(time: Column | str, zone: str = "UTC") -> Column:
@@ -74,18 +75,20 @@ def midnight(day: Column | str, zone: str = "UTC") -> Column:
     return wall_clock if zone == "UTC" else F.to_utc_timestamp(wall_clock, zone)
 
 
+def wall_clock_epoch() -> Column:
+    """1970-01-01 00:00 without a zone, from which wall-clock times are counted."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def parse_time(text: Column, zone: str = "UTC") -> Column:
     """The instant that `YYYY-MM-DDThh:mm[:ss][Z|±hh:mm]` names, or null for any other text.
 
     Text without an offset is wall-clock time in `zone`. A time that a clock change skips keeps
     the offset from before the change, and a time that it repeats is the earlier instant.
     """
-    has_seconds = F.substring(text, _UP_TO_MINUTES + 1, 1) == ":"
-    lacks_offset = F.length(text).isin(_UP_TO_MINUTES, _UP_TO_SECONDS)
-    complete = F.concat(
-        F.substring(text, 1, _UP_TO_MINUTES),
-        F.when(has_seconds, "").otherwise(":00"),
-        F.substr(text, F.lit(_UP_TO_MINUTES + 1)),
-        F.when(lacks_offset, "Z" if zone == "UTC" else f" {zone}").otherwise(""),
-    )
-    return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
+    as_utc = F.timestamp_seconds((text.try_cast("timestamp_ntz") - wall_clock_epoch()).cast("long"))
+    in_zone = as_utc if zone == "UTC" else F.to_utc_timestamp(as_utc, zone)
+    # A cast reads an offset only after seconds.
+    with_offset = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00").try_cast("timestamp")
+    lacks_offset = F.octet_length(text).isin(_UP_TO_MINUTES, _UP_TO_SECONDS)
+    return F.when(text.rlike(_ISO_TIME), F.when(lacks_offset, in_zone).otherwise(with_offset))

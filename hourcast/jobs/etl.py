@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.times import micros
+from hourcast.jobs.database_load import load_database
 from hourcast.jobs.extract import land_responses
 from hourcast.jobs.load import load_batches
-from hourcast.jobs.transform import transform_responses
+from hourcast.jobs.transform import TidyRuns, transform_responses
 from hourcast.operators.ranking import number_rows
 from hourcast.schema import MEASURES
 from hourcast.session import checkpoint, scratch_folder
+from hourcast.sources.database import ForecastDatabase
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import read_input, read_inputs
 from hourcast.sources.service import Transport, build_requests, recorded_transport
@@ -33,6 +35,14 @@ def new_runs(
     )
 
 
+def _extract_and_transform(
+    runs: DataFrame, locations: DataFrame, transport: Transport, work_dir: str, source_zone: str
+) -> TidyRuns:
+    requests = checkpoint(build_requests(runs, locations))
+    responses = land_responses(requests, transport, f"{work_dir}/landing")
+    return transform_responses(responses, f"{work_dir}/reports", source_zone)
+
+
 def run_etl(
     table: ForecastTable,
     runs: DataFrame,
@@ -48,10 +58,7 @@ def run_etl(
     and the requests that have landed. Returns the tidy rows of the runs that it handled.
     """
     pending = runs.join(table.ledger(), "run_id", "left_anti")
-    requests = checkpoint(build_requests(pending, locations))
-    responses = land_responses(requests, transport, f"{work_dir}/landing")
-    tidy = transform_responses(responses, f"{work_dir}/reports", source_zone)
-
+    tidy = _extract_and_transform(pending, locations, transport, work_dir, source_zone)
     why_empty = (
         F.when(F.isnull("status"), "empty_list")
         .when(F.col("status") != "ok", F.col("status"))
@@ -62,10 +69,27 @@ def run_etl(
         .select("run_id", why_empty.alias("reason"))
         .where(F.isnotnull("reason"))
     )
-    load_batches(table, tidy.rows.withColumnRenamed("location_seq", "row_id"), empty_runs)
+    load_batches(table, tidy.as_batches(), empty_runs)
     return tidy.rows
 
 
+def run_database_etl(
+    database: ForecastDatabase,
+    runs: DataFrame,
+    locations: DataFrame,
+    transport: Transport,
+    work_dir: str,
+    source_zone: str = "UTC",
+) -> int:
+    """Like `run_etl`, but into a relational database. Returns the number of rows upserted.
+
+    The database is tried first, so that no calls to the service are spent if it is out of reach.
+    """
+    database.create_if_absent()
+    tidy = _extract_and_transform(runs, locations, transport, work_dir, source_zone)
+    return load_database(database, tidy.as_batches(), f"{work_dir}/reports")
+
+
 def query_forecast_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all runs from the recorded responses into a copy of the stored table; return it."""
     table = ForecastTable.scratch(spark, read_input(spark, data_dir, "weather_forecast"))

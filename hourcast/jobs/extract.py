@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.geo import HERE, on_globe
 from hourcast.jobs.reporting import log_findings
-from hourcast.operators.ranking import first_per_key, number_rows
+from hourcast.operators.ranking import number_rows
 from hourcast.operators.skew import salted_join
+from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import RESPONSE_KEY, RESPONSE_SCHEMA
 from hourcast.session import checkpoint, scratch_folder
 from hourcast.sources.files import Files
@@ -128,8 +129,8 @@ def fetch_within_allowance(
         .when(~F.col("fetched"), "failed")
         .otherwise("deferred")
     )
-    outcomes = _outcomes(read_landed(spark, landing_dir))
-    return requests.join(outcomes, RESPONSE_KEY, "left").withColumn("status", status).drop("fetched")
+    entries = requests.join(_outcomes(read_landed(spark, landing_dir)), RESPONSE_KEY, "left")
+    return entries.withColumn("status", status).drop("fetched")
 
 
 def query_request_params(spark: SparkSession, data_dir: str) -> DataFrame:

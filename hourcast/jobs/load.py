@@ -1,6 +1,7 @@
 """Load: upsert tidy batches into the stored table, each run wholly or not at all."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from hourcast.jobs.reporting import log_findings
 from hourcast.operators.ranking import number_rows
 from hourcast.operators.upsert import ARRIVAL, collapse_runs, merge_into
-from hourcast.plans.batch_checks import judge_runs, violation
-from hourcast.schema import GEOGRAPHY, KEY, REVISED, RUN_KEY
+from hourcast.plans.batch_checks import accepted_rows, judge_runs, violation
+from hourcast.schema import GEOGRAPHY, KEY, REVISED
 from hourcast.session import checkpoint, concurrently, scratch_folder, stash
 from hourcast.sources.files import file_report
 from hourcast.sources.forecast_table import ForecastTable, highest_id
@@ -31,14 +32,13 @@ class StagedUpsert:
 
 
 def stage_upsert(
-    table: ForecastTable, base: Snapshot, rows: DataFrame, *tie_breakers: str
+    table: ForecastTable, base: Snapshot, incoming: DataFrame, weeks: Collection[str]
 ) -> StagedUpsert:
-    """Write the weeks that valid batch `rows` touch, as they are after the upsert."""
-    stored = table.read(base, table.periods_of(rows))
-    merged = checkpoint(merge_into(stored, collapse_runs(rows, *tie_breakers)))
+    """Upsert the output of `collapse_runs` into a copy of the `weeks` that it lies in."""
+    merged = checkpoint(merge_into(table.read(base, weeks), incoming))
     inserted, last_id = number_rows(merged.where(F.isnull("id")), ARRIVAL, "id", highest_id(base))
-    weeks = table.stage(merged.where(F.isnotnull("id")).unionByName(inserted))
-    return StagedUpsert(weeks, inserted, last_id)
+    staged = table.stage(merged.where(F.isnotnull("id")).unionByName(inserted), weeks)
+    return StagedUpsert(staged, inserted, last_id)
 
 
 def load_batches(
@@ -55,11 +55,12 @@ def load_batches(
     """
     verdicts = judge_runs(batches)
     if empty_runs is not None:
-        verdicts = verdicts.unionByName(empty_runs)
+        verdicts = verdicts.unionByName(empty_runs, allowMissingColumns=True)
     pending = stash(verdicts.join(table.ledger(), "run_id", "left_anti"))
     for in_commit in _consecutive_runs(pending, commits):
         _commit_runs(table, batches.where(in_commit), pending.where(in_commit))
-    log_findings(log, "Run rejected", pending.where(F.isnotnull("reason")), "the table's ledger")
+    rejected = pending.where(F.isnotnull("reason")).select("run_id", "reason")
+    log_findings(log, "Run rejected", rejected, "the table's ledger")
 
 
 def _consecutive_runs(runs: DataFrame, groups: int) -> list[Column]:
@@ -75,17 +76,14 @@ def _consecutive_runs(runs: DataFrame, groups: int) -> list[Column]:
 
 
 def _commit_runs(table: ForecastTable, batches: DataFrame, verdicts: DataFrame) -> None:
+    """Upsert the accepted runs and enter all of `verdicts` in the ledger, in one commit."""
     base = table.snapshot()
+    rows, weeks = accepted_rows(batches, verdicts)
+    staged = stage_upsert(table, base, collapse_runs(rows), weeks)
     accepted = F.isnull("reason")
-    rows = batches.join(verdicts.where(accepted), "run_id", "left_semi")
-    key_counts = batches.select(*RUN_KEY).distinct().groupBy("run_id").count()
-    staged, key_counts = concurrently(
-        table.spark, lambda: stage_upsert(table, base, rows), lambda: checkpoint(key_counts)
-    )
     insert_counts = staged.inserted.groupBy("first_run_id").count()
     entries = (
-        verdicts.join(key_counts.toDF("run_id", "keys"), "run_id", "left")
-        .join(insert_counts.toDF("run_id", "rows_inserted"), "run_id", "left")
+        verdicts.join(insert_counts.toDF("run_id", "rows_inserted"), "run_id", "left")
         .withColumn("status", F.when(accepted, "committed").otherwise("rejected"))
         .withColumn("rows_upserted", F.when(accepted, F.col("keys")))
         .fillna(0, ["rows_upserted", "rows_inserted"])

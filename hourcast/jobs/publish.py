@@ -16,7 +16,9 @@ from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import read_input
 from hourcast.sources.versioned import Manifests, Snapshot, VersionedTable
 
-CATALOGUE: dict[str, Callable[[DataFrame], DataFrame]] = {
+Catalogue = dict[str, Callable[[DataFrame], DataFrame]]
+
+CATALOGUE: Catalogue = {
     "location_summary": reports.location_summary,
     "daily_summary": reports.daily_summary,
     "windiest_hours": reports.windiest_hours,
@@ -32,9 +34,7 @@ CATALOGUE: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def publish_reports(
-    forecasts: DataFrame,
-    output_dir: str,
-    catalogue: dict[str, Callable[[DataFrame], DataFrame]] = CATALOGUE,
+    forecasts: DataFrame, output_dir: str, catalogue: Catalogue = CATALOGUE
 ) -> DataFrame:
     """Write every report as a new edition, which replaces the last one once it is complete.
 
@@ -80,7 +80,9 @@ def open_daily_summary(table: ForecastTable, path: str) -> VersionedTable:
     return summary
 
 
-def refresh_daily_summary(summary: VersionedTable, table: ForecastTable, batches: DataFrame) -> None:
+def refresh_daily_summary(
+    summary: VersionedTable, table: ForecastTable, batches: DataFrame
+) -> None:
     """After loading `batches`, renew the location-days that their committed runs have rows for.
 
     Those days are computed afresh from the table, since a replaced extreme cannot be taken back
@@ -88,14 +90,13 @@ def refresh_daily_summary(summary: VersionedTable, table: ForecastTable, batches
     """
     state = table.snapshot()
     committed = table.ledger(state).where(F.col("status") == "committed")
-    run_days = batches.groupBy("run_id", "location_name", calendar_day("time").alias("forecast_day"))
     touched = stash(
-        run_days.agg(F.min("time").alias("time"))
-        .join(committed, "run_id", "left_semi")
-        .dropDuplicates(DAY_KEY)
+        batches.join(committed, "run_id", "left_semi")
+        .select("location_name", calendar_day("time").alias("forecast_day"))
+        .distinct()
     )
     hours = (
-        table.read(state, table.periods_of(touched))
+        table.read(state, summary.periods_of(touched))
         .withColumn("forecast_day", calendar_day("time"))
         .join(touched, DAY_KEY, "left_semi")
     )

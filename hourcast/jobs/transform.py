@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.jobs.reporting import log_findings
-from hourcast.operators.ranking import first_per_key, top_per_key
+from hourcast.operators.top_rows import first_per_key, top_per_key
 from hourcast.plans.batch_checks import null_audit
 from hourcast.plans.responses import (
     FATAL_STATUSES,
     SKIPPED_STATUSES,
     decode_responses,
     flatten_hourly,
+    usable,
 )
 from hourcast.schema import RESPONSE_KEY, RESPONSE_SCHEMA, RUN_KEY, TIDY_COLUMNS
-from hourcast.session import checkpoint, concurrently, scratch_folder, stash
+from hourcast.session import checkpoint, concurrently, scratch_folder, stash_all
 from hourcast.sources.files import file_report
 from hourcast.sources.inputs import read_input
 
@@ -35,6 +36,10 @@ class TidyRuns:
     rows: DataFrame
     outcomes: DataFrame
 
+    def as_batches(self) -> DataFrame:
+        """The rows as a load takes them. A run's entries arrive in list order."""
+        return self.rows.withColumnRenamed("location_seq", "row_id")
+
     def metrics(self) -> DataFrame:
         """Each run's responses, skips, status, rows produced and duplicates dropped."""
         kept = self.rows.groupBy("run_id").agg(F.count("*").alias("rows_out"))
@@ -64,33 +69,45 @@ def triage_responses(responses: DataFrame, quarantine_dir: str) -> DataFrame:
     return judged.select(*RESPONSE_KEY, "location_name", "status", "hourly_records")
 
 
-def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
-    """One typed row per run, location and hour; the first to arrive wins.
-
-    A run is 'aborted' if any answer has a broken shape, has 'no_data' if nothing readable came
-    back, and is otherwise 'ok'. Only 'ok' runs give rows.
-    """
-    decoded = checkpoint(decode_responses(responses))
+def _run_outcomes(decoded: DataFrame) -> DataFrame:
     skipped = F.col("status").isin(SKIPPED_STATUSES)
     status = (
         F.when(F.bool_or(F.col("status").isin(FATAL_STATUSES)), "aborted")
         .when(F.bool_and(skipped), "no_data")
         .otherwise("ok")
     )
-    outcomes = stash(
-        decoded.groupBy("run_id").agg(
-            F.count("*").alias("responses"),
-            F.count_if(skipped).alias("skipped"),
-            status.alias("status"),
-            F.when(status == "ok", F.sum("hourly_records")).alias("rows_flattened"),
-        )
+    return decoded.groupBy("run_id").agg(
+        F.count("*").alias("responses"),
+        F.count_if(skipped).alias("skipped"),
+        status.alias("status"),
+        F.when(status == "ok", F.sum("hourly_records")).alias("rows_flattened"),
     )
-    rows = first_per_key(flatten_hourly(decoded, source_zone), RUN_KEY, *_ARRIVAL)
+
+
+def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
+    """One typed row per run, location and hour; the first to arrive wins.
+
+    A run is 'aborted' if any answer has a broken shape, has 'no_data' if nothing readable came
+    back, and is otherwise 'ok'. Only 'ok' runs give rows.
+
+    An hour can come twice only if its response repeats a time, or if its run asked for the
+    location twice. The rows of all other responses, which is nearly all, are never shuffled.
+    """
+    decoded = checkpoint(decode_responses(responses, source_zone).drop("times", "body"))
+    request = ["run_id", "location_name"]
+    asked_twice = usable(decoded).groupBy(*request).count().where(F.col("count") > 1)
+    outcomes, asked_twice = stash_all(_run_outcomes(decoded), asked_twice)
+
     aborted = outcomes.where(F.col("status") == "aborted")
-    return TidyRuns(rows.join(aborted, "run_id", "left_anti"), outcomes)
+    answers = decoded.join(aborted, "run_id", "left_anti").join(asked_twice, request, "left")
+    may_repeat = F.isnotnull("count") | (F.size(F.array_distinct("instants")) < F.size("instants"))
+    first_rows = first_per_key(flatten_hourly(answers.where(may_repeat)), RUN_KEY, *_ARRIVAL)
+    return TidyRuns(flatten_hourly(answers.where(~may_repeat)).unionByName(first_rows), outcomes)
 
 
-def transform_responses(responses: DataFrame, report_dir: str, source_zone: str = "UTC") -> TidyRuns:
+def transform_responses(
+    responses: DataFrame, report_dir: str, source_zone: str = "UTC"
+) -> TidyRuns:
     """Tidy the responses, and write each run's metrics, null audit and first rows as reports."""
     planned = tidy_runs(responses, source_zone)
     tidy = TidyRuns(checkpoint(planned.rows), planned.outcomes)

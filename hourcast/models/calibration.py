@@ -72,7 +72,8 @@ def correct_temperature(forecasts: DataFrame, model: LinearRegressionModel | Non
     """Add `corrected_temp`: the forecast temperature without the error that `model` expects."""
     if model is None:
         return forecasts.withColumn("corrected_temp", F.col("temperature_2m"))
-    scored = model.transform(forecasts.withColumn("features", array_to_vector(_temperature_terms())))
+    features = array_to_vector(_temperature_terms())
+    scored = model.transform(forecasts.withColumn("features", features))
     corrected = F.col("temperature_2m") - F.col("prediction")
     return scored.select(*forecasts.columns, corrected.alias("corrected_temp"))
 
@@ -99,9 +100,7 @@ def temperature_correction_model(
     batches: DataFrame, model_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Early temperature forecasts of the later hours, with their final and corrected value."""
-    examples = checkpoint(
-        early_forecasts(batches, "temperature_2m").select(*VERSION_KEY, "temperature_2m", "final")
-    )
+    examples = checkpoint(early_forecasts(batches, "temperature_2m").drop("lead_days"))
     model = fit_temperature_correction(examples.where(F.col("time") < train_before))
     if model is not None:
         model.save(model_dir)
@@ -113,11 +112,7 @@ def rain_probability_model(
     batches: DataFrame, model_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Early rain forecasts of the later hours, with their outcome and its predicted chance."""
-    examples = checkpoint(
-        early_forecasts(batches, "precipitation").select(
-            *VERSION_KEY, "precipitation", "relative_humidity_2m", "final"
-        )
-    )
+    examples = checkpoint(early_forecasts(batches, "precipitation", "relative_humidity_2m"))
     model = fit_rain_probability(examples.where(F.col("time") < train_before))
     if model is not None:
         model.save(model_dir)

@@ -138,7 +138,7 @@ def unusual_weather_days(forecasts: DataFrame, model_dir: str) -> DataFrame:
     )
 
     rows, columns = np.triu_indices(len(traits))
-    products = (f"coalesce(avg(departures[{i}] * departures[{j}]), 0)" for i, j in zip(rows, columns))
+    products = map("coalesce(avg(departures[{}] * departures[{}]), 0)".format, rows, columns)
     covariance = np.zeros((len(traits), len(traits)))
     covariance[rows, columns] = covariance[columns, rows] = days.selectExpr(*products).first()
     model = {"traits": list(traits), "covariance": covariance.tolist()}

@@ -1,8 +1,6 @@
-"""The shapes of daily temperature curves: their main components, and days that look alike."""
+"""The main shapes in which daily temperature curves vary."""
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain, pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,139 +9,50 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators.ranking import first_per_key
-from hourcast.plans.curves import HOURS_PER_DAY, day_profiles
-from hourcast.schema import DAY_KEY
-from hourcast.session import checkpoint, ship_with_tasks, shuffle_partitions
+from hourcast.functions.times import HOURS_PER_DAY
+from hourcast.plans.curves import day_profiles
+from hourcast.session import checkpoint
 from hourcast.sources.inputs import read_input
 
-ship_with_tasks(__name__)
 
-# Profiles are put in order by this many principal components, each resolved to 16 bits.
-ORDER_COMPONENTS = 6
+@dataclass(frozen=True)
+class Components:
+    """Unit `vectors` as rows, each one's share of the variance, and the number of `profiles`."""
 
-# A grid of 2^16 such steps spans a daily mean from -100 to 100 °C.
-ORDER_STEP_C = 1 / 64
+    vectors: np.ndarray
+    variance_shares: np.ndarray
+    profiles: int
 
-_ANALOG_SCHEMA = (
-    "location_name string, forecast_day date, analog_location string, analog_day date,"
-    " distance double"
-)
 
+def principal_components(profiles: DataFrame, count: int) -> Components:
+    """The first components of `day_profiles`, each signed so that its largest entry is positive.
 
-def _principal_components(profiles: DataFrame, count: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of profiles, their first unit components as rows, and each one's variance share.
-
-    There are no components unless two profiles differ.
+    There are none unless two profiles differ.
     """
     total, vary = profiles.agg(F.count("*"), F.min("curve") < F.max("curve")).first()
     if not vary:
-        return total, np.empty((0, HOURS_PER_DAY)), np.empty(0)
-    vectors = profiles.select(array_to_vector(F.col("curve")).alias("curve"))
-    model = PCA(k=count, inputCol="curve").fit(vectors)
-    components = model.pc.toArray().T
-    largest = components[np.arange(count), np.abs(components).round(12).argmax(axis=1)]
-    return total, components * np.sign(largest)[:, None], model.explainedVariance.toArray()
+        return Components(np.empty((0, HOURS_PER_DAY)), np.empty(0), total)
+    curves = profiles.select(array_to_vector(F.col("curve")).alias("curve"))
+    model = PCA(k=count, inputCol="curve").fit(curves)
+    vectors = model.pc.toArray().T
+    largest = vectors[np.arange(count), np.abs(vectors).round(12).argmax(axis=1)]
+    return Components(vectors * np.sign(largest)[:, None], model.explainedVariance.toArray(), total)
 
 
 def daily_profile_components(forecasts: DataFrame, count: int = 3) -> DataFrame:
     """The main shapes in which complete daily curves vary, as a `loading` per hour of the day."""
-    total, components, shares = _principal_components(checkpoint(day_profiles(forecasts)), count)
-    loadings = [
-        (number, hour, float(loading), float(share), total)
-        for number, (component, share) in enumerate(zip(components, shares), start=1)
-        for hour, loading in enumerate(component)
-    ]
-    schema = "component int, hour_of_day int, loading double, variance_share double, profiles long"
-    return forecasts.sparkSession.createDataFrame(loadings, schema)
-
-
-def approx_analog_days(forecasts: DataFrame, orderings: int = 6, block_size: int = 512) -> DataFrame:
-    """For each complete daily curve, a nearly closest curve of an earlier day, anywhere.
-
-    The curves are sorted along a Z-order curve through their main components, which keeps most
-    similar ones near each other, and each block of the sorted rows is searched with the two
-    beside it. Several randomly turned `orderings` make up for the jumps in any one of them. The work
-    per curve is constant, and a range partitioning balances it however the curves crowd. Every
-    block is also searched against the earliest curves, so none with a candidate goes without.
-    """
-    spark = forecasts.sparkSession
-    profiles = checkpoint(day_profiles(forecasts))
-    _, components, _ = _principal_components(profiles, ORDER_COMPONENTS)
-    scatter = F.xxhash64(*DAY_KEY)
-    earliest = profiles.orderBy("forecast_day", scatter).limit(block_size).toArrow()
-
-    random = np.random.default_rng(0)
-    turns = np.linalg.qr(random.normal(size=(orderings, ORDER_COMPONENTS, ORDER_COMPONENTS))).Q
-    projections = turns[:, :, : len(components)] @ components / ORDER_STEP_C
-    shifts = random.uniform(0, 2**16, size=(orderings, ORDER_COMPONENTS))
-
-    position = ["ordering", "z_order", F.xxhash64("ordering", *DAY_KEY)]
-    placed_schema = f"{profiles.schema.toDDL()}, ordering int, z_order binary"
-    matches = (
-        profiles.mapInArrow(partial(_place, projections, shifts), placed_schema)
-        .repartitionByRange(shuffle_partitions(spark), *position)
-        .sortWithinPartitions(*position)
-        .select(*profiles.columns)
-        .mapInArrow(partial(_search_blocks, earliest, block_size), _ANALOG_SCHEMA)
-    )
-    return first_per_key(matches, DAY_KEY, "distance", F.desc("analog_day"), "analog_location")
-
-
-def _curves(profiles: pa.RecordBatch) -> np.ndarray:
-    return profiles["curve"].flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
-
-
-def _place(
-    projections: np.ndarray, shifts: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each profile once per ordering, with the interleaved bits of its grid position."""
-    for batch in batches:
-        for ordering, (projection, shift) in enumerate(zip(projections, shifts)):
-            grid = np.mod(_curves(batch) @ projection.T + shift, 2**16).astype(">u2", order="C")
-            bits = np.unpackbits(grid.view(np.uint8), axis=1).reshape(len(batch), -1, 16)
-            keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(batch), -1), axis=1)
-            numbered = batch.append_column("ordering", pa.repeat(np.int32(ordering), len(batch)))
-            yield numbered.append_column("z_order", pa.array(map(bytes, keys), pa.binary()))
-
-
-def _search_blocks(
-    earliest: pa.Table, block_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    blocks = (
-        batch.slice(start, block_size)
-        for batch in batches
-        for start in range(0, len(batch), block_size)
-    )
-    previous = None
-    for block, following in pairwise(chain(blocks, [None])):
-        nearby = [other for other in (previous, block, following) if other is not None]
-        yield _closest_earlier(block, pa.concat_batches(nearby + earliest.to_batches()))
-        previous = block
-
-
-def _closest_earlier(profiles: pa.RecordBatch, candidates: pa.RecordBatch) -> pa.RecordBatch:
-    own, others = _curves(profiles), _curves(candidates)
-    own_day, other_day = (np.asarray(rows["forecast_day"]) for rows in (profiles, candidates))
-    # The squared distance, less a term that is the same for all candidates of a profile.
-    remoteness = (others * others).sum(axis=1) - 2 * own @ others.T
-    remoteness[own_day[:, None] <= other_day] = np.inf
-    best = remoteness.argmin(axis=1)
-    analogs = candidates.take(best)
-    matches = {
-        **{name: profiles[name] for name in DAY_KEY},
-        "analog_location": analogs["location_name"],
-        "analog_day": analogs["forecast_day"],
-        "distance": np.linalg.norm(own - others[best], axis=1),
+    found = principal_components(checkpoint(day_profiles(forecasts).select("curve")), count)
+    component, hour = np.indices(found.vectors.shape, np.int32).reshape(2, -1)
+    loadings = {
+        "component": component + 1,
+        "hour_of_day": hour,
+        "loading": found.vectors[component, hour],
+        "variance_share": found.variance_shares[component],
+        "profiles": np.full(len(hour), found.profiles),
     }
-    return pa.record_batch(matches).filter(own_day > other_day[best])
+    return forecasts.sparkSession.createDataFrame(pa.table(loadings))
 
 
 def query_daily_profile_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main shapes of the stored daily temperature curves."""
     return daily_profile_components(read_input(spark, data_dir, "weather_forecast"))
-
-
-def query_approx_analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An earlier look-alike for every stored location-day, for analog forecasting."""
-    return approx_analog_days(read_input(spark, data_dir, "weather_forecast"))

@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, locality: Column) -> DataFrame:
         rooted = checkpoint(
             edges.withColumn("_locality", locality)
             .hint("rebalance", "_locality")
-            .sortWithinPartitions("_locality")
+            # A full order, so that a repeated task cuts the same chunks as its first attempt.
+            .sortWithinPartitions("_locality", "src", "dst")
             .select("src", "dst")
             .mapInArrow(_contract_chunks, "node long, root long")
             .withColumn("lowest", F.first("root").over(by_root))

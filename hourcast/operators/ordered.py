@@ -1,152 +1,180 @@
 """Window functions over ordered series of any length.
 
-A plain window sends a whole series to one task. Here a series is cut into slices, each slice is
-a window partition of its own, and what it needs from its neighbours is added to it as extra
-rows: one summary row for unbounded look-back (`Series`), or copies of the rows near its
-borders for frames of bounded duration (`with_time_frames`). Results equal the plain window's.
+A plain window sends a whole series to one task. Here a series can be cut into slices, each a
+window partition of its own. What a slice needs to know about the others is worked out from one
+summary row per slice, and handed to it as an extra first row. Results equal the plain window's.
+
+    Series.by_location().scan(rows, before=Previous("temperature_2m"))
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import as_column
-from hourcast.functions.times import WEEK, micros, period_number
+from hourcast.functions.times import WEEK, period_number
 from hourcast.operators.skew import find_hot_groups, quantile_slice
+from hourcast.operators.top_rows import first_per_key
 from hourcast.session import checkpoint
 
 SLICE = "_slice"
-OWN_ROW = "_own_row"
 
 # A location's hours are cut into slices of this duration.
 TIME_SLICE = WEEK
 
-_Windowed = Callable[[str, WindowSpec], Column]
+
+def _from_start(window: WindowSpec, end: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)
+
+
+@dataclass(frozen=True, eq=False)
+class Lookup(ABC):
+    """A window function of `value`. In the methods, the column `name` holds that value."""
+
+    value: Column | str
+
+    @abstractmethod
+    def plain(self, name: str, series: WindowSpec) -> Column:
+        """The function over a series in one piece."""
+
+    @abstractmethod
+    def summarise(self, name: str, order: str) -> Column:
+        """The aggregate that stands for a whole slice."""
+
+    def carry(self, name: str, slices: WindowSpec) -> Column:
+        """From the summaries of a series, the value that each slice is handed."""
+        return self.plain(name, slices)
+
+    def resume(self, name: str, in_slice: WindowSpec) -> Column:
+        """The function over a slice whose first row holds the value that it was handed."""
+        return self.plain(name, in_slice)
+
+
+class Previous(Lookup):
+    """The value in the preceding row, however far back that lies."""
+
+    def plain(self, name: str, series: WindowSpec) -> Column:
+        return F.lag(name).over(series)
+
+    def summarise(self, name: str, order: str) -> Column:
+        return F.max_by(name, order)
+
+
+class Following(Lookup):
+    """The value in the next row, however far ahead that lies."""
+
+    def plain(self, name: str, series: WindowSpec) -> Column:
+        return F.lead(name).over(series)
+
+    def summarise(self, name: str, order: str) -> Column:
+        return F.min_by(name, order)
+
+    def resume(self, name: str, in_slice: WindowSpec) -> Column:
+        handed = F.first(name).over(_from_start(in_slice, Window.currentRow))
+        has_next = F.lead(F.lit(True)).over(in_slice)
+        return F.when(has_next, self.plain(name, in_slice)).otherwise(handed)
+
+
+@dataclass(frozen=True, eq=False)
+class Running(Lookup):
+    """The `F.sum`, `F.min` or `F.max` of the value, up to and including the row."""
+
+    aggregate: Callable[[str], Column]
+
+    def plain(self, name: str, series: WindowSpec) -> Column:
+        return self.aggregate(name).over(_from_start(series, Window.currentRow))
+
+    def summarise(self, name: str, order: str) -> Column:
+        return self.aggregate(name)
+
+    def carry(self, name: str, slices: WindowSpec) -> Column:
+        return self.aggregate(name).over(_from_start(slices, -1))
+
+
+@dataclass(frozen=True, eq=False)
+class Overall(Lookup):
+    """The `F.sum`, `F.min` or `F.max` of the value over the whole series."""
+
+    aggregate: Callable[[str], Column]
+
+    def plain(self, name: str, series: WindowSpec) -> Column:
+        return self.aggregate(name).over(_from_start(series, Window.unboundedFollowing))
+
+    def summarise(self, name: str, order: str) -> Column:
+        return self.aggregate(name)
+
+    def resume(self, name: str, in_slice: WindowSpec) -> Column:
+        return F.first(name).over(_from_start(in_slice, Window.currentRow))
 
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by `keys` and ordered by `order`, which is never null and unique in a group.
+    """Rows grouped by `keys` and ordered by `order`, which is never null.
 
-    `slice_by` must not fall as `order` rises. Where it is null, or not given, a series is kept
-    in one piece.
+    `slice_by` must not fall as `order` rises. Without it, each series is kept in one piece.
     """
 
     keys: list[str]
     order: str
     slice_by: Column | None = None
-    descending: bool = False
 
     @classmethod
     def by_location(cls) -> "Series":
         """Each location's rows in time order."""
         return cls(["location_name"], "time", period_number("time", TIME_SLICE))
 
-    @classmethod
-    def measured(cls, rows: DataFrame, keys: list[str], order: str) -> "Series":
-        """Series without a natural slice: only those found to be long are cut, at quantiles."""
-        hot = find_hot_groups(rows, keys)
-        if hot is None:
-            return cls(keys, order)
-        slices = quantile_slice(rows.where(hot.member), F.col(order))
-        return cls(keys, order, F.when(hot.member, slices))
-
-    def backwards(self) -> "Series":
-        """The same series from last row to first."""
-        return replace(self, descending=not self.descending)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring uncut series together, so that later steps by the same keys share one shuffle."""
-        return rows.repartition(*self.keys) if self.slice_by is None else rows
-
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Checkpoint costly input if the series are cut, since a cut series is read twice."""
+        """Checkpoint costly input if the series are cut, since `scan` then reads it twice."""
         return rows if self.slice_by is None else checkpoint(rows)
 
-    def previous(self, rows: DataFrame, **columns: Column | str) -> DataFrame:
-        """Add each of `columns` as it is in the preceding row, however far back that lies."""
-
-        def lag(name: str, window: WindowSpec) -> Column:
-            return F.lag(name).over(window)
-
-        last = F.min_by if self.descending else F.max_by
-        return self._scan(rows, columns, lambda name: last(name, self.order), lag, lag)
-
-    def running(
-        self, rows: DataFrame, aggregate: Callable[[str], Column], **columns: Column | str
-    ) -> DataFrame:
-        """Add the `F.sum`, `F.min` or `F.max` of each of `columns` up to and including the row."""
-
-        def up_to(end: int) -> _Windowed:
-            return lambda name, window: aggregate(name).over(
-                window.rowsBetween(Window.unboundedPreceding, end)
-            )
-
-        return self._scan(rows, columns, aggregate, up_to(-1), up_to(Window.currentRow))
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        columns: dict[str, Column | str],
-        summarise: Callable[[str], Column],
-        across_slices: _Windowed,
-        within_slice: _Windowed,
-    ) -> DataFrame:
-        direction = F.desc_nulls_first if self.descending else F.asc_nulls_first
-        rows = rows.withColumns({name: as_column(value) for name, value in columns.items()})
-        partition = self.keys
+    def drop_repeats(self, rows: DataFrame, tie_breaker: str) -> DataFrame:
+        """Make `order` unique in each series, keeping the row with the lowest `tie_breaker`."""
         if self.slice_by is not None:
-            partition = [*self.keys, SLICE]
-            rows = rows.withColumn(SLICE, self.slice_by)
-            slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
-            carried = (
-                rows.where(F.col(SLICE).isNotNull())
-                .groupBy(*partition)
-                .agg(*(summarise(name).alias(name) for name in columns))
-                .withColumns({name: across_slices(name, slices) for name in columns})
-            )
-            # A carried row has no `order`, so it leads its slice and is easy to drop afterwards.
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-        window = Window.partitionBy(*partition).orderBy(direction(self.order))
+            return checkpoint(first_per_key(rows, [*self.keys, self.order], tie_breaker))
+        # This window shares its shuffle and its sort with the scans that follow.
+        series = Window.partitionBy(*self.keys).orderBy(self.order, tie_breaker)
+        repeats = F.lag(self.order).over(series).eqNullSafe(F.col(self.order))
+        return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+
+    def scan(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
+        """Add a column for each lookup. `order` must be unique in each series."""
+        rows = rows.withColumns({name: as_column(each.value) for name, each in lookups.items()})
+        if self.slice_by is None:
+            whole = Window.partitionBy(*self.keys).orderBy(self.order)
+            return rows.withColumns({name: lookups[name].plain(name, whole) for name in lookups})
+
+        rows = rows.withColumn(SLICE, self.slice_by)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(self.order)
+        handed = (
+            rows.groupBy(*self.keys, SLICE)
+            .agg(*(lookups[name].summarise(name, self.order).alias(name) for name in lookups))
+            .withColumns({name: lookups[name].carry(name, slices) for name in lookups})
+        )
+        # A handed row has no `order`, so it leads its slice and is easy to drop afterwards.
         return (
-            rows.withColumns({name: within_slice(name, window) for name in columns})
+            rows.unionByName(handed, allowMissingColumns=True)
+            .withColumns({name: lookups[name].resume(name, in_slice) for name in lookups})
             .where(F.col(self.order).isNotNull())
             .drop(SLICE)
         )
 
 
-def time_order() -> WindowSpec:
-    """The window for the columns given to `with_time_frames`."""
-    return Window.partitionBy("location_name", SLICE).orderBy("_micros")
-
-
-def time_frame(start: timedelta, end: timedelta) -> WindowSpec:
-    """The same location's rows from `start` to `end` after a row's time, both included."""
-    return time_order().rangeBetween(micros(start), micros(end))
-
-
-def with_time_frames(
-    rows: DataFrame,
-    columns: dict[str, Column],
-    look_back: timedelta,
-    look_ahead: timedelta = timedelta(0),
+def for_each_series(
+    rows: DataFrame, keys: list[str], order: str, compute: Callable[[DataFrame, Series], DataFrame]
 ) -> DataFrame:
-    """Add window `columns` that see no further than `look_back` and `look_ahead`.
+    """`compute(rows, series)` for series that the calendar does not cut evenly.
 
-    The result keeps the `SLICE` column and is partitioned by it and the location.
+    Most stay in one piece and cost one shuffle. Those found to be too long for a task are cut
+    at quantiles of `order` and computed apart.
     """
-
-    def slice_at(offset: timedelta) -> Column:
-        return period_number(F.timestamp_micros(F.col("_micros") + micros(offset)), TIME_SLICE)
-
-    return (
-        rows.withColumn("_micros", F.unix_micros("time"))
-        .withColumn(SLICE, F.explode(F.sequence(slice_at(-look_ahead), slice_at(look_back))))
-        .withColumn(OWN_ROW, F.col(SLICE) == period_number("time", TIME_SLICE))
-        .withColumns(columns)
-        .where(OWN_ROW)
-        .drop("_micros", OWN_ROW)
-    )
+    whole = Series(keys, order)
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return compute(rows, whole)
+    short, long = rows.where(~hot.member), rows.where(hot.member)
+    cut = Series(keys, order, quantile_slice(long, F.col(order)))
+    return compute(short, whole).unionByName(compute(long, cut))

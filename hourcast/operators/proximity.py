@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.geo import DISTANCE_SLACK_KM, HERE, distance_km, position_km
 from hourcast.operators.components import connected_components
-from hourcast.operators.ranking import first_per_key, top_per_key
 from hourcast.operators.skew import salted_join
+from hourcast.operators.top_rows import first_per_key, top_per_key
 from hourcast.session import checkpoint, stash
 
 AXES = ["x", "y", "z"]
@@ -36,7 +36,7 @@ def cube_of(edge_km: Column | float) -> Column:
 
 
 def clique_edge_km(radius_km: float) -> float:
-    """An edge so short that all points of a cube are within a regional `radius_km` of each other."""
+    """An edge so short that any two points of a cube are within a regional `radius_km`."""
     return 0.99 * radius_km / math.sqrt(3)
 
 
@@ -57,6 +57,21 @@ def _as_other(sites: DataFrame) -> DataFrame:
     return sites.withColumnsRenamed({"location_name": "other_name", **dict(zip(HERE, THERE))})
 
 
+def districts(placed: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """The sites with their `district` and `block`, and the districts that each block covers.
+
+    Districts are cubes twice as wide as the radius. So everything within `radius_km` of a site
+    lies in a block of two by two by two of them. Both are named by a hash, which is quick to
+    join on; a clash only widens a search.
+    """
+    reach = radius_km + DISTANCE_SLACK_KM
+    edge = 2 * reach
+    corner = F.xxhash64(*(F.floor((F.col(axis) - reach) / edge) for axis in AXES))
+    sites = placed.withColumns({"district": F.xxhash64(cube_of(edge)), "block": corner})
+    covers = probe_cubes(sites, edge, reach).select("block", F.xxhash64("cube").alias("district"))
+    return sites, covers.distinct()
+
+
 def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
     """Every `location_name` and higher `other_name` whose `distance_km` is at most `radius_km`."""
     reach = radius_km + DISTANCE_SLACK_KM

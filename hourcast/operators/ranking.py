@@ -1,47 +1,42 @@
-"""First rows, ranks and row numbers without sending a whole group to one task."""
+"""Ranks and row numbers without sending a large group to one task."""
 
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.ordered import Series
-from hourcast.session import checkpoint, stash
+from hourcast.operators.ordered import Running, Series
+from hourcast.operators.skew import find_hot_groups, quantile_slice, salted_join
+from hourcast.session import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
 
 
-def top_per_key(
-    rows: DataFrame, keys: list[str], order: list[Column | str], count: int
-) -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in `place`. Null keys are equal.
-
-    Spark applies the limit in every map task before the shuffle (a partial WindowGroupLimit),
-    so a hot key sends at most `count` rows per task.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
-    """Drop duplicates of a key, keeping the first row by `order`."""
-    return top_per_key(rows, keys, list(order), 1).drop("place")
-
-
 def with_rank(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Add SQL's `RANK()` by a finite `value`, highest first, where null counts as highest.
 
-    Ties are counted before the shuffle, and the counts are summed in narrow bands of the value,
-    so neither a large group nor a large tie gathers in one task.
+    The `keys` must not be null.
     """
-    rows = checkpoint(rows.withColumn("_value", F.coalesce(value, F.lit(float("inf")))))
-    ties = rows.groupBy(*keys, "_value").agg(F.count("*").alias("_ties"))
-    by_value = Series(keys, "_value", F.rint(F.col("_value") * 100), descending=True)
-    ranks = by_value.running(ties, F.sum, _reached="_ties").select(
-        *keys, "_value", (F.col("_reached") - F.col("_ties") + 1).alias(name)
+    rows = checkpoint(rows)
+    group = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(value))
+    rank = F.rank().over(group).cast("long")
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return rows.withColumn(name, rank)
+    small = rows.where(~hot.member).withColumn(name, rank)
+    return small.unionByName(_rank_in_slices(rows.where(hot.member), keys, value, name))
+
+
+def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Count ties before the shuffle, sum the counts in slices, and give each row its value's."""
+    rows = rows.withColumn("_order", F.coalesce(-F.col(value), F.lit(float("-inf"))))
+    ties = checkpoint(rows.groupBy(*keys, "_order").agg(F.count("*").alias("_ties")))
+    by_value = Series(keys, "_order", quantile_slice(ties, F.col("_order")))
+    ranks = by_value.scan(ties, _reached=Running("_ties", F.sum)).select(
+        *keys, "_order", (F.col("_reached") - F.col("_ties") + 1).alias(name)
     )
-    return rows.join(stash(ranks), [*keys, "_value"]).drop("_value")
+    return salted_join(rows, ranks, [*keys, "_order"]).drop("_order")
 
 
 def number_rows(

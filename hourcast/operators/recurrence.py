@@ -7,17 +7,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.session import ship_with_tasks
+from hourcast.operators.ordered import SLICE, Series
+from hourcast.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
+def solve_recurrence(steps: DataFrame, series: Series) -> DataFrame:
+    """Turn each row's `weight` and `term` into its `level`. The level before a series is 0.
+
+    A slice is solved as a function of the level that enters it. The same recurrence over one
+    row per slice then gives those levels, so no history is cut off.
+    """
+    keys, order = series.keys, series.order
+    if series.slice_by is None:
+        return compose_steps(steps, keys, order).drop("weight").withColumnRenamed("term", "level")
+
+    slice_key = [*keys, SLICE]
+    rows = checkpoint(compose_steps(steps.withColumn(SLICE, series.slice_by), slice_key, order))
+    slices = rows.groupBy(*slice_key).agg(
+        F.max_by("weight", order).alias("weight"), F.max_by("term", order).alias("term")
+    )
+    entering = F.lag("term", default=0.0).over(Window.partitionBy(*keys).orderBy(SLICE))
+    entries = compose_steps(slices, keys, SLICE).select(*slice_key, entering.alias("_entering"))
+    return (
+        rows.join(entries, slice_key)
+        .withColumn("level", F.col("weight") * F.col("_entering") + F.col("term"))
+        .drop(SLICE, "_entering", "weight", "term")
+    )
+
+
 def compose_steps(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Replace each row's `weight` and `term` by those of all steps of its group so far.
 
-    Afterwards a row's level is `weight * level before the group + term`. Since composing is
-    associative, a long series can be composed in slices, and the slices composed in turn.
-    Rows stream through in Arrow batches; no group is held in memory.
+    Afterwards a row's level is `weight * level before the group + term`. Rows stream through in
+    Arrow batches; no group is held in memory.
     """
     opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
     marked = steps.withColumn("_opens", opens_group).sortWithinPartitions(*keys, order)

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from hourcast.session import shuffle_partitions
 
-# A group up to this size is left to one task.
-MAX_GROUP_ROWS = 20_000
+# A group up to this size is always left to one task.
+MAX_GROUP_ROWS = 100_000
 
-# Only the largest groups are split. Any other holds under a thousandth of the rows.
-MAX_HOT_GROUPS = 1_000
+# So is a larger one, as long as it is under this share of the rows that the average task gets.
+MAX_TASK_SHARE = 0.5
+
+# Only the largest groups are split. Any other holds under a ten-thousandth of the rows.
+MAX_HOT_GROUPS = 10_000
+
+# Sizes are estimated from a sample with at least this many rows of every hot group: ±5%.
+_ROWS_PER_ESTIMATE = 500
 
 
 @dataclass(frozen=True)
@@ -26,25 +32,35 @@ class HotGroups:
 def find_hot_groups(
     rows: DataFrame, keys: list[str], max_rows: int | None = None
 ) -> HotGroups | None:
-    """Count rows per group in a light pass that shuffles only key hashes. None if all are small."""
+    """The groups that would hold up a stage, or None if there are none.
+
+    The answer only chooses between plans with equal results, so an estimate is enough.
+    """
     max_rows = max_rows or MAX_GROUP_ROWS
+    tasks = shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _ROWS_PER_ESTIMATE / max_rows)
     group = F.xxhash64(*keys)
-    hot = (
-        rows.groupBy(group.alias("group"))
-        .count()
-        .where(F.col("count") > max_rows)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS)
+    sizes = dict(
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .select(group.alias("group"))
+        # The rollup adds the total of all groups, under a null key.
+        .rollup("group")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > max_rows)
+        .orderBy(F.desc("rows"))
+        .take(MAX_HOT_GROUPS + 1)
     )
+    limit = max(max_rows, MAX_TASK_SHARE * sizes.pop(None, 0) / tasks)
+    hot = [key for key, size in sizes.items() if size > limit]
     if not hot:
         return None
-    tasks = min(math.ceil(hot[0]["count"] / max_rows), shuffle_partitions(rows.sparkSession))
-    return HotGroups(group.isin([row["group"] for row in hot]), tasks)
+    return HotGroups(group.isin(hot), min(math.ceil(max(sizes.values()) / max_rows), tasks))
 
 
 def quantile_slice(rows: DataFrame, position: Column) -> Column:
     """A slice number that rises with `position` and divides `rows` about evenly among the tasks."""
-    slices = 2 * shuffle_partitions(rows.sparkSession)
+    slices = 4 * shuffle_partitions(rows.sparkSession)
     position = position.cast("double")
     levels = [step / slices for step in range(1, slices)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", levels, 0.25 / slices)

@@ -1,15 +1,23 @@
 """Checks on tidy batches before they are loaded, and what loading them would change."""
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.numeric import finite, with_finite
-from hourcast.operators.ordered import Series
-from hourcast.operators.ranking import first_per_key
+from hourcast.functions.numeric import is_finite, with_finite
+from hourcast.functions.times import calendar_week
+from hourcast.operators.hour_sets import pack_hours, repeated_hours
+from hourcast.operators.ordered import Previous, Series, for_each_series
+from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY, MAX_NAME_LENGTH, MEASURES, REVISED, RUN_KEY, TIDY_COLUMNS
 from hourcast.session import stash
 from hourcast.sources.inputs import read_input, read_inputs
 
+_BEFORE_ALL_RUNS = -(2**63)
+
 
 def constraint_violations() -> dict[str, Column]:
     """The stored table's rules for a single row, each true where a row breaks it."""
@@ -26,16 +34,29 @@ def violation() -> Column:
 
 
 def judge_runs(batches: DataFrame) -> DataFrame:
-    """Each `run_id` with the rules that its rows break as `reason`, which is null if it can load."""
+    """What a load needs to know about each `run_id`, from one pass over the key columns.
+
+    `reason` names the rules that its rows break, and is null if the run can load. `keys` counts
+    its distinct keys, and `weeks` lists the weeks that they lie in.
+    """
     rules = constraint_violations().items()
     names = F.concat_ws(",", *(F.when(F.bool_or(broken), rule) for rule, broken in rules))
-    return batches.groupBy("run_id").agg(F.when(names != "", names).alias("reason"))
+    return (
+        pack_hours(batches, "run_id", "location_name")
+        .groupBy("run_id")
+        .agg(
+            F.when(names != "", names).alias("reason"),
+            F.sum(F.bit_count("hours")).alias("keys"),
+            F.collect_set(calendar_week("time")).alias("weeks"),
+        )
+    )
 
 
-def accepted_rows(batches: DataFrame) -> DataFrame:
-    """The rows of the runs in which no row breaks a rule."""
-    rejected = batches.where(violation().isNotNull()).select("run_id").distinct()
-    return batches.join(stash(rejected), "run_id", "left_anti")
+def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The rows of the runs that `judge_runs` lets load, and the weeks that they lie in."""
+    accepted = verdicts.where(F.isnull("reason"))
+    weeks = accepted.select(F.explode(F.col("weeks").cast("array<string>"))).distinct().collect()
+    return batches.join(accepted, "run_id", "left_semi"), {week for (week,) in weeks}
 
 
 def drop_repeats(batches: DataFrame) -> DataFrame:
@@ -45,33 +66,58 @@ def drop_repeats(batches: DataFrame) -> DataFrame:
 
 def check_constraints(batches: DataFrame, forecasts: DataFrame) -> DataFrame:
     """For each run: rows that break a rule, repeated and stored keys, and whether it can load."""
-    keyed = F.col("location_name").isNotNull() & F.col("time").isNotNull()
+
+    def total(count: Column, where: Column) -> Column:
+        return F.sum(F.when(where, count).otherwise(0))
+
     broken_rows = {
-        f"{rule}s": F.sum(F.when(broken, F.col("copies")).otherwise(0))
-        for rule, broken in constraint_violations().items()
+        f"{rule}s": total(F.col("rows"), broken) for rule, broken in constraint_violations().items()
     }
+    known = F.bit_count(F.col("hours").bitwiseAND(F.col("stored")))
+    stored = pack_hours(forecasts, "location_name").select(*KEY, F.col("hours").alias("stored"))
     return (
-        batches.groupBy(*RUN_KEY)
-        .agg(F.count("*").alias("copies"))
-        .join(forecasts.select(*KEY, F.lit(True).alias("stored")), KEY, "left")
+        pack_hours(batches, "run_id", "location_name", repeated=repeated_hours())
+        .join(stash(stored), KEY, "left")
         .groupBy("run_id")
         .agg(
-            F.sum("copies").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             *(count.alias(name) for name, count in broken_rows.items()),
-            F.count_if(keyed & (F.col("copies") > 1)).alias("repeated_keys"),
-            F.count("stored").alias("stored_keys"),
+            total(F.col("repeated"), F.isnotnull("location_name")).alias("repeated_keys"),
+            total(known, F.isnotnull("stored")).alias("stored_keys"),
             (sum(broken_rows.values()) == 0).alias("loadable"),
         )
     )
 
 
+def table_integrity(forecasts: DataFrame) -> DataFrame:
+    """How many stored rows break each constraint of the table, which Parquet does not enforce.
+
+    Of the rows that share an id or a key, all but one count.
+    """
+
+    def findings(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        totals = (F.coalesce(F.sum(count), F.lit(0)).alias(rule) for rule, count in counts.items())
+        return rows.agg(*totals).unpivot([], list(counts), "rule", "violations")
+
+    rows = F.col("rows")
+    surplus_keys = F.when(F.isnotnull("location_name"), rows - F.bit_count("hours"))
+    by_key = {rule: F.when(broken, rows) for rule, broken in constraint_violations().items()}
+    by_id = {
+        "null_id": F.when(F.isnull("id"), rows),
+        "repeated_id": F.when(F.isnotnull("id"), rows - 1),
+    }
+    days = pack_hours(forecasts, "location_name")
+    ids = forecasts.groupBy("id").agg(F.count("*").alias("rows"))
+    return findings(days, by_key | {"repeated_key": surplus_keys}).union(findings(ids, by_id))
+
+
 def duplicate_count(batches: DataFrame) -> DataFrame:
-    """How many rows of each run repeat an earlier row's location and time."""
+    """How many rows of each run repeat an earlier row's location and time. Nulls are equal."""
+    distinct_times = F.coalesce(F.bit_count("hours"), F.lit(1))
     return (
-        batches.groupBy(*RUN_KEY)
-        .count()
+        pack_hours(batches, "run_id", "location_name")
         .groupBy("run_id")
-        .agg(F.sum("count").alias("rows_in"), F.count("*").alias("rows_out"))
+        .agg(F.sum("rows").alias("rows_in"), F.sum(distinct_times).alias("rows_out"))
         .withColumn("duplicates_dropped", F.col("rows_in") - F.col("rows_out"))
     )
 
@@ -91,30 +137,37 @@ def null_audit(tidy: DataFrame) -> DataFrame:
     )
 
 
-def implausible_values(batches: DataFrame, variables: DataFrame) -> DataFrame:
-    """Every measure that lies below or above its variable's plausible range."""
+def _plausible_ranges(variables: DataFrame) -> dict[str, tuple[float, float]]:
+    """The lowest and highest plausible value of each measure; infinite where there is no limit."""
+
+    def limit(bound: float | None, no_limit: float) -> float:
+        return no_limit if bound is None or math.isnan(bound) else bound
+
     # Variable names are unique, so this collects seven rows at most.
     known = variables.where(F.col("variable_name").isin(MEASURES)).collect()
-    bounds = {row.variable_name: (row.min_value, row.max_value) for row in known}
-
-    def side(measure: str) -> Column:
-        low, high = (F.lit(bound).cast("double") for bound in bounds.get(measure, (None, None)))
-        value = finite(F.col(measure).cast("double"))
-        return F.when((value < low) & ~F.isnan(low), "low").when(value > high, "high")
-
-    sides = {measure: side(measure) for measure in MEASURES}
-    findings = [
-        F.struct(
-            F.lit(measure).alias("variable_name"),
-            F.col(measure).cast("double").alias("value"),
-            sides[measure].alias("side"),
+    return dict.fromkeys(MEASURES, (-math.inf, math.inf)) | {
+        row.variable_name: (limit(row.min_value, -math.inf), limit(row.max_value, math.inf))
+        for row in known
+    }
+
+
+def implausible_values(batches: DataFrame, variables: DataFrame) -> DataFrame:
+    """Every finite measure that lies below or above its variable's plausible range."""
+    ranges = _plausible_ranges(variables)
+
+    def finding(measure: str) -> Column:
+        value, (low, high) = F.col(measure).cast("double"), ranges[measure]
+        side = F.when(value < low, "low").when(value > high, "high")
+        return F.struct(
+            F.lit(measure).alias("variable_name"), value.alias("value"), side.alias("side")
         )
-        for measure in MEASURES
-    ]
+
+    # This filter reaches the scan, so that only the rare rows with a finding are unpivoted.
+    any_outside = reduce(or_, (~F.col(measure).between(*ranges[measure]) for measure in MEASURES))
     return (
-        batches.where(F.coalesce(*sides.values()).isNotNull())
-        .select("row_id", "run_id", *KEY, F.inline(F.array(*findings)))
-        .where(F.col("side").isNotNull())
+        batches.where(any_outside)
+        .select("row_id", "run_id", *KEY, F.inline(F.array(*map(finding, MEASURES))))
+        .where(F.isnotnull("side") & is_finite("value"))
         .select("row_id", "variable_name", "run_id", *KEY, "value", "side")
     )
 
@@ -125,20 +178,21 @@ def load_change_counts(batches: DataFrame, forecasts: DataFrame) -> DataFrame:
     The state before a run is simply the previous version of each key, so all runs are compared
     in one pass rather than replayed one by one.
     """
-    before_all_runs = F.lit(-(2**63))
-    stored = forecasts.select(*KEY, *REVISED, before_all_runs.alias("run_id"))
-    incoming = accepted_rows(batches).select(*RUN_KEY, "row_id", *REVISED)
-    series = Series.measured(incoming, KEY, "run_id")
-    everything = series.gather(incoming.unionByName(stored, allowMissingColumns=True))
-    compared = series.previous(
-        series.settle(with_finite(drop_repeats(everything))), before=F.struct(*REVISED)
-    )
+    incoming, weeks = accepted_rows(batches, stash(judge_runs(batches)))
+    touched = calendar_week("time").isin([F.lit(week).cast("date") for week in weeks])
+    stored = forecasts.where(touched).withColumn("run_id", F.lit(_BEFORE_ALL_RUNS))
+    versions = incoming.unionByName(stored, allowMissingColumns=True)
+    versions = with_finite(versions.select(*RUN_KEY, "row_id", *REVISED))
+
+    def with_state_before(rows: DataFrame, runs: Series) -> DataFrame:
+        return runs.scan(runs.drop_repeats(rows, "row_id"), before=Previous(F.struct(*REVISED)))
 
     before = F.col("before")
     same = F.least(*(F.col(name).eqNullSafe(before[name]) for name in MEASURES))
     lost = sum((before[name].isNotNull() & F.isnull(name)).cast("int") for name in MEASURES)
     return (
-        compared.where(F.col("row_id").isNotNull())
+        for_each_series(versions, KEY, "run_id", with_state_before)
+        .where(F.col("row_id").isNotNull())
         .groupBy("run_id")
         .agg(
             F.count_if(before.isNull()).alias("inserted"),
@@ -155,6 +209,11 @@ def query_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_constraints(*read_inputs(spark, data_dir, "forecast_batches", "weather_forecast"))
 
 
+def query_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored table still meets its primary key, unique key and column rules."""
+    return table_integrity(read_input(spark, data_dir, "weather_forecast"))
+
+
 def query_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each waiting run loses when duplicates are dropped."""
     return duplicate_count(read_input(spark, data_dir, "forecast_batches"))

@@ -21,7 +21,8 @@ from hourcast.functions.times import (
     midnight,
 )
 from hourcast.functions.weather import compass_sector, condition_label
-from hourcast.operators.ranking import top_per_key, with_rank
+from hourcast.operators.ranking import with_rank
+from hourcast.operators.top_rows import top_per_key
 from hourcast.schema import DAY_KEY, KEY
 from hourcast.sources.inputs import read_input
 
@@ -104,7 +105,7 @@ def daily_conditions(forecasts: DataFrame) -> DataFrame:
 def heatwaves(forecasts: DataFrame, hot_c: float = 28.0, min_days: int = 3) -> DataFrame:
     """Unbroken stretches of at least `min_days` days that each reach `hot_c`."""
     hottest_first = F.struct((-F.col("temperature_2m")).alias("coldness"), "time")
-    hot_day_number = F.row_number().over(Window.partitionBy("location_name").orderBy("forecast_day"))
+    hot_days = Window.partitionBy("location_name").orderBy("forecast_day")
     return (
         dated_readings(forecasts)
         .groupBy(*DAY_KEY)
@@ -115,7 +116,7 @@ def heatwaves(forecasts: DataFrame, hot_c: float = 28.0, min_days: int = 3) -> D
         )
         .where(F.col("high") >= hot_c)
         # Date and count advance together exactly as long as no day is left out.
-        .withColumn("stretch", F.date_sub("forecast_day", hot_day_number))
+        .withColumn("stretch", F.date_sub("forecast_day", F.row_number().over(hot_days)))
         .groupBy("location_name", "stretch")
         .agg(
             F.min("forecast_day").alias("start_day"),

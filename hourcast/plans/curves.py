@@ -3,27 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.times import HOUR, micros_into, utc_hour
+from hourcast.functions.times import HOUR, HOURS_PER_DAY, micros_into, utc_hour
 from hourcast.plans.climate import dated_readings
 from hourcast.schema import DAY_KEY
 
-HOURS_PER_DAY = 24
-
 
 def day_curves(forecasts: DataFrame) -> DataFrame:
     """Each location-day's temperatures as `curve`, indexed by hour and null where one is missing.
 
     Readings off the hour form curves of their own, one per offset `past_hour` in microseconds.
     """
-    slots = (
-        F.max(F.when(F.col("hour") == hour, F.col("temperature_2m")))
-        for hour in range(HOURS_PER_DAY)
-    )
+    slots = (f"max(temperature_2m) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
     return (
         dated_readings(forecasts)
         .withColumn("hour", utc_hour("time"))
         .groupBy(*DAY_KEY, micros_into("time", HOUR).alias("past_hour"))
-        .agg(F.array(*slots).alias("curve"))
+        .agg(F.array(*map(F.expr, slots)).alias("curve"))
     )
 
 

@@ -10,7 +10,7 @@ from hourcast.functions.text import plain_spelling, variable_name
 from hourcast.functions.times import DAY, calendar_day, micros, micros_between
 from hourcast.plans.responses import read_decoded, usable
 from hourcast.schema import MAX_NAME_LENGTH
-from hourcast.session import checkpoint, stash
+from hourcast.session import checkpoint, stash_all
 from hourcast.sources.inputs import read_input, read_inputs
 from hourcast.sources.service import DAILY_ALLOWANCE, variable_set
 
@@ -39,10 +39,11 @@ def location_list_audit(locations: DataFrame) -> DataFrame:
         .agg((F.min("name") < F.max("name")).alias("varies"))
         .where("varies")
     )
+    repeated, ambiguous, respelled = stash_all(repeated, ambiguous, respelled)
     return (
-        entries.join(stash(repeated), ["list_id", "name"], "left")
-        .join(stash(ambiguous), "name", "left")
-        .join(stash(respelled), "spelling", "left")
+        entries.join(repeated, ["list_id", "name"], "left")
+        .join(ambiguous, "name", "left")
+        .join(respelled, "spelling", "left")
         .select(
             "location_seq",
             "list_id",

@@ -14,18 +14,21 @@ from hourcast.operators.proximity import (
     chained_sites,
     clique_edge_km,
     cube_of,
+    districts,
     nearest_sites,
-    neighbouring_cubes,
     pairs_within,
 )
-from hourcast.operators.ranking import first_per_key
 from hourcast.operators.skew import salted_join
+from hourcast.operators.top_rows import first_per_key
 from hourcast.plans.curves import day_curves
 from hourcast.plans.series import readings
 from hourcast.schema import KEY
-from hourcast.session import checkpoint, shuffle_partitions, stash
+from hourcast.session import checkpoint, shuffle_partitions, stash, stash_all
 from hourcast.sources.inputs import read_input, read_inputs
 
+# Readings that agree in these columns have the same neighbours, whatever their names.
+_READING = [*HERE, "time", "temperature_2m"]
+
 
 def place_sites(locations: DataFrame) -> DataFrame:
     """One site per listed name, placed by its first entry that is on the globe."""
@@ -111,27 +114,64 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Temperatures more than `max_diff_c` from the median of the sites around them at that time.
 
-    Histograms rule out nearly all readings. Only the rest meet their neighbours, and equal
-    readings at one point do so as a single weighted row.
+    A median is that far from a reading only if half of its neighbours are, and histograms rule
+    this out for nearly all readings. Only the rest meet their neighbours, and equal readings at
+    one point do so as a single weighted row.
     """
-    edge = clique_edge_km(radius_km)
     placed = place_sites(locations).withColumns(position_km())
-    around = stash(
-        neighbouring_cubes(placed, edge, radius_km).select(
-            F.col("a.cube").alias("cube"), F.col("b.cube").alias("other_cube")
-        )
+    sites, covers = stash_all(*districts(placed, radius_km))
+    sited = (
+        readings(forecasts)
+        .join(sites.withColumn("clique", cube_of(clique_edge_km(radius_km))), "location_name")
+        .withColumn("degree", F.rint("temperature_2m"))
     )
-    sited = readings(forecasts).join(
-        placed.select("location_name", *HERE, cube_of(edge).alias("cube")), "location_name"
+    far = F.col("far")
+    doubtful = stash(_far_readings(sited, covers, max_diff_c).where(2 * far >= min_neighbours))
+    searched = stash(doubtful.join(covers, "block").select("district", "time").distinct())
+    nearby = checkpoint(
+        sited.join(searched, ["district", "time"], "left_semi")
+        .groupBy(*_READING, "degree", "clique", "district", "block")
+        .count()
+    )
+
+    # The sites of a clique are all neighbours, so in a crowded one it takes many far readings.
+    cliques = nearby.groupBy("clique", "time").agg((F.sum("count") - 1).alias("certain"))
+    suspects = (
+        nearby.join(doubtful, ["block", "time", "degree"])
+        .join(cliques, ["clique", "time"])
+        .where(2 * far >= F.col("certain"))
+        .select(*_READING, "block")
     )
-    value = [*HERE, "time", "temperature_2m"]
-    values = checkpoint(
-        sited.groupBy("cube", *value).count().withColumn("degree", F.rint("temperature_2m"))
+    outliers = (
+        _neighbour_medians(stash(suspects.join(covers, "block")), nearby, radius_km)
+        .withColumn("diff_c", F.round(F.col("temperature_2m") - F.col("neighbour_median"), 6))
+        .where((F.col("neighbours") >= min_neighbours) & (F.abs("diff_c") > max_diff_c))
     )
-    suspects = _suspect_degrees(values, around, max_diff_c, min_neighbours)
+    return sited.join(stash(outliers), _READING).select(
+        *KEY, "temperature_2m", "neighbours", "neighbour_median", "diff_c"
+    )
+
+
+def _far_readings(sited: DataFrame, covers: DataFrame, max_diff_c: float) -> DataFrame:
+    """Per block, time and whole degree: at most how many readings lie `far` off to one side."""
+    by_degree = Window.partitionBy("block", "time").orderBy("degree")
+    apart = math.floor(max_diff_c)
+    colder = F.sum("count").over(by_degree.rangeBetween(Window.unboundedPreceding, -apart))
+    warmer = F.sum("count").over(by_degree.rangeBetween(apart, Window.unboundedFollowing))
+    return (
+        sited.groupBy("district", "time", "degree")
+        .count()
+        .join(covers, "district")
+        .groupBy("block", "time", "degree")
+        .agg(F.sum("count").alias("count"))
+        .select("block", "time", "degree", F.greatest(colder, warmer).alias("far"))
+    )
+
 
-    others = values.select(
-        F.col("cube").alias("other_cube"),
+def _neighbour_medians(suspects: DataFrame, nearby: DataFrame, radius_km: float) -> DataFrame:
+    """The exact median around each suspect, which comes once per district that it must search."""
+    others = nearby.select(
+        "district",
         *(F.col(own).alias(other) for own, other in zip(HERE, THERE)),
         "time",
         F.col("temperature_2m").alias("other_temp"),
@@ -139,49 +179,14 @@ def neighbour_outliers(
     )
     itself = F.array(*HERE, "temperature_2m") == F.array(*THERE, "other_temp")
     weight = F.col("count") - itself.cast("long")
-    outliers = (
-        values.drop("count")
-        .join(suspects, ["cube", "time", "degree"], "left_semi")
-        .join(around, "cube")
-        .join(others, ["other_cube", "time"])
+    return (
+        suspects.join(others, ["district", "time"])
         .where((distance_km(HERE, THERE) <= radius_km) & (weight > 0))
-        .groupBy(*value)
+        .groupBy(*_READING)
         .agg(
             F.sum(weight).alias("neighbours"),
             F.percentile("other_temp", 0.5, weight).alias("neighbour_median"),
         )
-        .withColumn("diff_c", F.round(F.col("temperature_2m") - F.col("neighbour_median"), 6))
-        .where((F.col("neighbours") >= min_neighbours) & (F.abs("diff_c") > max_diff_c))
-    )
-    return sited.join(stash(outliers), value).select(
-        *KEY, "temperature_2m", "neighbours", "neighbour_median", "diff_c"
-    )
-
-
-def _suspect_degrees(
-    values: DataFrame, around: DataFrame, max_diff_c: float, min_neighbours: int
-) -> DataFrame:
-    """The whole degrees, per cube and time, at which an outlier is possible.
-
-    A median is far from a reading only if half of its neighbours are. The rest of its own cube
-    are certainly neighbours, and the far ones can only come from the cubes around it.
-    """
-    bucket = ["cube", "time", "degree"]
-    histogram = checkpoint(
-        values.groupBy(*bucket)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("in_cube", F.sum("count").over(Window.partitionBy("cube", "time")))
-    )
-    others = histogram.drop("in_cube").toDF("other_cube", "time", "other_degree", "other_count")
-    fewest_neighbours = F.greatest(F.col("in_cube") - 1, F.lit(min_neighbours))
-    return stash(
-        histogram.join(around, "cube")
-        .join(others, ["other_cube", "time"])
-        .where(F.abs(F.col("degree") - F.col("other_degree")) >= math.floor(max_diff_c))
-        .groupBy(*bucket, "in_cube")
-        .agg(F.sum("other_count").alias("far"))
-        .where(2 * F.col("far") >= fewest_neighbours)
-        .select(*bucket)
     )
 
 

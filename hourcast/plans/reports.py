@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.numeric import finite, rounded, stable, with_finite
 from hourcast.functions.times import calendar_day, calendar_month, midnight
 from hourcast.functions.weather import USUAL_EXTREMES, Extremes, condition_label
-from hourcast.operators.ordered import Series, time_frame, with_time_frames
+from hourcast.operators.frames import time_frame, with_time_frames
+from hourcast.operators.ordered import Previous, Series
 from hourcast.operators.ranking import with_rank
 from hourcast.schema import DAY_KEY, KEY
 from hourcast.sources.inputs import read_input
@@ -108,7 +109,7 @@ def largest_hourly_changes(forecasts: DataFrame, count: int = 10) -> DataFrame:
     hours = with_finite(forecasts.select(*KEY, "temperature_2m"))
     return (
         Series.by_location()
-        .previous(hours, prev_temp="temperature_2m")
+        .scan(hours, prev_temp=Previous("temperature_2m"))
         .where(F.col("prev_temp").isNotNull())
         .withColumn("change", stable(F.col("temperature_2m") - F.col("prev_temp")))
         .orderBy(F.abs("change").desc_nulls_first(), *KEY)

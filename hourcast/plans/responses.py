@@ -50,7 +50,8 @@ def _is_clean(parsed: Column) -> Column:
 
 
 def _texts(array: Column) -> Column:
-    return F.try_variant_get(array, "$", "array<string>")
+    """The elements of a JSON array as text; null for no array."""
+    return F.from_json(F.to_json(array), "array<string>")
 
 
 def _numbers(array: Column) -> Column:
@@ -65,14 +66,17 @@ def _hourly_array(name: str) -> Column:
     return F.get("arrays", index_of("variables", name))
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, source_zone: str = "UTC") -> DataFrame:
     """One row per response, with its `status`, grid point and hourly arrays.
 
     The status is the first that applies: 'failed' (the request did), 'unreadable' (no valid
     JSON), 'incomplete' (no coordinates or no `hourly.time`), 'ragged' (arrays of unequal
-    length), 'bad_code' (a weather code that is no whole number) or 'ok'. `variables` has the
-    normalised names of the other members of `hourly`, in order, and `arrays` their numbers.
-    Only a response that is not 'ok' keeps its `body`, for the quarantine.
+    length), 'bad_code' (a weather code that is no whole number) or 'ok'. Only a response that
+    is not 'ok' keeps its `body`, for the quarantine.
+
+    `times` has the texts of `hourly.time`, and `instants` what they mean if those without an
+    offset are in `source_zone`. `variables` has the normalised names of the other members of
+    `hourly`, in order, and `arrays` their numbers.
     """
     body, parsed = F.col("body"), F.col("parsed")
     document = F.get(parsed["values"], 0)
@@ -111,6 +115,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .select(*responses.columns, F.inline(F.array(members)))
         .withColumn("status", F.explode(F.array(status)))
         .withColumn("hourly_records", F.when(counted, F.array_size("times").cast("long")))
+        .withColumn("instants", F.transform("times", lambda text: parse_time(text, source_zone)))
         .withColumn("body", F.when(F.col("status") != "ok", body))
         .drop("readable", "located")
     )
@@ -121,11 +126,8 @@ def usable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "ok")
 
 
-def flatten_hourly(decoded: DataFrame, source_zone: str = "UTC") -> DataFrame:
-    """One typed row per usable response and `hour_index`. What cannot be read becomes null.
-
-    Times without an offset are taken to be in `source_zone`.
-    """
+def flatten_hourly(decoded: DataFrame) -> DataFrame:
+    """One typed row per usable response and `hour_index`. What cannot be read becomes null."""
 
     def measure(name: str) -> Column:
         number = finite(F.get(name, "hour_index"))
@@ -134,13 +136,15 @@ def flatten_hourly(decoded: DataFrame, source_zone: str = "UTC") -> DataFrame:
     return (
         usable(decoded)
         .withColumns({name: _hourly_array(name) for name in MEASURES})
-        .select("*", F.posexplode("times").alias("hour_index", "time_text"))
+        # Before an inner explode, the optimiser would parse the times again to see if any exist.
+        .select("*", F.posexplode_outer("instants").alias("hour_index", "time"))
+        .where(F.isnotnull("hour_index"))
         .select(
             *RESPONSE_KEY,
             "hour_index",
             "location_name",
             *GEOGRAPHY,
-            parse_time(F.col("time_text"), source_zone).alias("time"),
+            "time",
             *map(measure, MEASURES),
             "fetched_at",
         )

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import is_finite, stable, with_finite
 from hourcast.functions.times import DAY, lead_days, micros, micros_between
-from hourcast.operators.ordered import Series
-from hourcast.operators.ranking import first_per_key
+from hourcast.operators.ordered import (
+    Following,
+    Overall,
+    Previous,
+    Running,
+    Series,
+    for_each_series,
+)
+from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY, MEASURES
 from hourcast.session import scratch_folder
 from hourcast.sources.files import write_and_read
@@ -23,13 +30,6 @@ def stamped(batches: DataFrame) -> DataFrame:
     return batches.where(name & time & fetched_at)
 
 
-def _versions(batches: DataFrame) -> tuple[DataFrame, Series]:
-    """One row per hour and fetch, and each hour's fetches as a series."""
-    rows = stamped(batches)
-    series = Series.measured(rows, KEY, "fetched_at")
-    return with_finite(first_per_key(series.gather(rows), VERSION_KEY, "row_id")), series
-
-
 def forecast_as_of(
     batches: DataFrame, moment: datetime = datetime(2026, 7, 3, 12, tzinfo=UTC)
 ) -> DataFrame:
@@ -46,47 +46,58 @@ def forecast_as_of(
     )
 
 
-def forecast_revision_history(batches: DataFrame) -> DataFrame:
-    """Each distinct revision of each hour's forecast, with the period in which it stood."""
-    versions, series = _versions(batches)
-    values, fetch_number = F.struct(*MEASURES), F.col("fetch_number")
-    opens = ~values.eqNullSafe(F.col("values_before"))
-
-    compared = series.previous(series.settle(versions), values_before=values)
-    counted = series.running(
-        series.settle(compared), F.sum, revision=opens.cast("long"), fetch_number=F.lit(1)
+def _revisions(rows: DataFrame, fetches: Series) -> DataFrame:
+    """The fetches at which an hour's forecast changed, each with how long it then stood."""
+    values, one = F.struct(*MEASURES), F.lit(1)
+    compared = fetches.scan(
+        with_finite(fetches.drop_repeats(rows, "row_id")),
+        values_before=Previous(values),
+        fetch_number=Running(one, F.sum),
+        all_fetches=Overall(one, F.sum),
     )
-    backwards = series.backwards()
-    totalled = backwards.running(series.settle(counted), F.max, all_fetches=fetch_number)
-    closed = backwards.previous(
-        series.settle(totalled.where(opens)), valid_to="fetched_at", next_number=fetch_number
+    changes = compared.where(~values.eqNullSafe(F.col("values_before"))).drop("values_before")
+    revisions = fetches.scan(
+        fetches.settle(changes),
+        revision=Running(one, F.sum),
+        valid_to=Following("fetched_at"),
+        next_number=Following("fetch_number"),
     )
-    return closed.select(
+    ends_before = F.coalesce("next_number", F.col("all_fetches") + 1)
+    return revisions.select(
         *KEY,
         "revision",
         F.col("fetched_at").alias("valid_from"),
         "valid_to",
-        (F.coalesce("next_number", F.col("all_fetches") + 1) - fetch_number).alias("fetches"),
+        (ends_before - F.col("fetch_number")).alias("fetches"),
         *MEASURES,
     )
 
 
-def early_forecasts(batches: DataFrame, measure: str) -> DataFrame:
+def forecast_revision_history(batches: DataFrame) -> DataFrame:
+    """Each distinct revision of each hour's forecast, with the period in which it stood."""
+    rows = stamped(batches).select(*VERSION_KEY, "row_id", *MEASURES)
+    return for_each_series(rows, KEY, "fetched_at", _revisions)
+
+
+def early_forecasts(batches: DataFrame, measure: str, *other_columns: str) -> DataFrame:
     """Every forecast of `measure` but an hour's last, with that last value as `final`.
 
     The last forecast stands in for what happened, so hours are left out whose last forecast
     was made a day or more ahead. `lead_days` counts the whole days from a fetch to its hour.
     """
-    versions, series = _versions(batches.where(is_finite(measure)))
+    columns = [*VERSION_KEY, measure, *other_columns]
     latest = F.col("latest")
+
+    def with_latest(rows: DataFrame, fetches: Series) -> DataFrame:
+        versions = fetches.drop_repeats(rows, "row_id")
+        return fetches.scan(versions, latest=Overall(F.struct("fetched_at", measure), F.max))
+
+    measured = stamped(batches).where(is_finite(measure)).select(*columns, "row_id")
     return (
-        series.backwards()
-        .running(series.settle(versions), F.max, latest=F.struct("fetched_at", measure))
+        for_each_series(measured, KEY, "fetched_at", with_latest)
         .where(F.col("fetched_at") < latest["fetched_at"])
         .where(micros_between(latest["fetched_at"], "time") < micros(DAY))
-        .withColumn("final", latest[measure])
-        .withColumn("lead_days", lead_days())
-        .drop("latest")
+        .select(*columns, latest[measure].alias("final"), lead_days().alias("lead_days"))
     )
 
 

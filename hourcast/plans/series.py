@@ -1,14 +1,13 @@
 """Each location's hours as a time series: gaps, spells, trailing totals and smoothing.
 
-No window here spans a location's hours: see `hourcast.operators.ordered`.
+A long history is shared among many tasks: see `hourcast.operators.ordered` and `.frames`.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.functions.arrays import array_sum
 from hourcast.functions.numeric import is_finite, rounded, stable, with_finite
 from hourcast.functions.times import (
     DAY,
@@ -20,18 +19,11 @@ from hourcast.functions.times import (
     period_number,
     period_start,
 )
-from hourcast.operators.ordered import (
-    SLICE,
-    TIME_SLICE,
-    Series,
-    time_frame,
-    time_order,
-    with_time_frames,
-)
-from hourcast.operators.ranking import first_per_key
-from hourcast.operators.recurrence import compose_steps
+from hourcast.operators.frames import time_frame, time_order, with_time_frames
+from hourcast.operators.ordered import SLICE, TIME_SLICE, Previous, Series, for_each_series
+from hourcast.operators.recurrence import solve_recurrence
+from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY
-from hourcast.session import checkpoint
 from hourcast.sources.inputs import read_input
 
 _NOW = timedelta(0)
@@ -51,7 +43,7 @@ def coverage_gaps(forecasts: DataFrame) -> DataFrame:
     """The holes in each location's series: successive rows with whole hours between them."""
     return (
         Series.by_location()
-        .previous(forecasts.select(*KEY), time_before="time")
+        .scan(forecasts.select(*KEY), time_before=Previous("time"))
         .select(
             "location_name",
             "time_before",
@@ -67,8 +59,8 @@ def fill_hourly_gaps(forecasts: DataFrame, max_gap: timedelta = 6 * HOUR) -> Dat
 
     `origin` is 'stored', 'interpolated' between readings at most `max_gap` apart, or 'missing'.
     """
-    linked = Series.by_location().previous(
-        readings(forecasts), time_before="time", temp_before="temperature_2m"
+    linked = Series.by_location().scan(
+        readings(forecasts), time_before=Previous("time"), temp_before=Previous("temperature_2m")
     )
     # Each reading supplies the whole hours after the reading before it, up to its own time.
     first = F.coalesce(period_number("time_before", HOUR), _last_hour_before("time")) + 1
@@ -173,96 +165,75 @@ def rain_after_pressure_falls(forecasts: DataFrame, min_fall_hpa: float = 3.0) -
     )
 
 
+def _moments(value: Column, frame: WindowSpec) -> Column:
+    """Count, mean, summed squared deviations and extremes of the values in a frame."""
+    count = F.count(value).over(frame)
+    return F.struct(
+        count.alias("count"),
+        F.coalesce(F.avg(value).over(frame), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop(value).over(frame) * count, F.lit(0.0)).alias("squares"),
+        F.min(value).over(frame).alias("low"),
+        F.max(value).over(frame).alias("high"),
+    )
+
+
 def temperature_anomalies(
     forecasts: DataFrame, min_z_score: float = 3.0, peer_days: int = 7, min_peers: int = 5
 ) -> DataFrame:
-    """Readings far from the location's own at the same time of day on the surrounding days."""
+    """Readings far from the location's own at the same time of day on the surrounding days.
+
+    The days before and the days after are summarised apart and then pooled. Taking the reading
+    back out of one frame would lose all precision just where it is wildly off.
+    """
     # Such a partition has one row per calendar day at most.
-    surrounding = (
-        Window.partitionBy("location_name", micros_into("time", DAY))
-        .orderBy(period_number("time", DAY))
-        .rangeBetween(-peer_days, peer_days)
-    )
-    own, around, others = F.col("temperature_2m"), F.col("around"), F.col("others")
-    own_place = F.array_position(around, own)
-    without_own = F.concat(
-        F.slice(around, 1, own_place - 1), F.slice(around, own_place + 1, 2 * peer_days)
+    same_time_of_day = Window.partitionBy("location_name", "time_of_day").orderBy("day")
+    own, peers = F.col("temperature_2m"), F.col("peers")
+    before, after = F.col("before"), F.col("after")
+    mean = F.try_divide(sum(side["count"] * side["mean"] for side in (before, after)), peers)
+    squares = sum(
+        side["squares"] + side["count"] * (side["mean"] - F.col("mean")) ** 2
+        for side in (before, after)
     )
-    mean = array_sum(others) / F.size(others)
-    squares = array_sum(F.transform(others, lambda peer: (peer - F.col("mean")) ** 2))
-    usable = (F.size(others) >= min_peers) & (F.array_min(others) < F.array_max(others))
-    spread = F.sqrt(squares / (F.size(others) - 1))
+    vary = F.least(before["low"], after["low"]) < F.greatest(before["high"], after["high"])
     return (
         readings(forecasts)
-        .withColumn("around", F.collect_list(own).over(surrounding))
-        # Generators of at most one row keep the optimiser from repeating these steps in filters.
-        .withColumn("others", F.explode(F.array(without_own)))
-        .withColumn("mean", F.explode(F.when(usable, F.array(mean))))
-        .withColumn("peer_stddev", F.explode(F.array(spread)))
-        .withColumn("z_score", F.try_divide(own - F.col("mean"), "peer_stddev"))
-        .where(F.round(F.abs("z_score"), 6) >= min_z_score)
+        .withColumns({"time_of_day": micros_into("time", DAY), "day": period_number("time", DAY)})
         .select(
             *KEY,
-            "temperature_2m",
-            F.size(others).cast("long").alias("peers"),
-            stable("mean").alias("peer_mean"),
-            "peer_stddev",
-            "z_score",
+            own,
+            _moments(own, same_time_of_day.rangeBetween(-peer_days, -1)).alias("before"),
+            _moments(own, same_time_of_day.rangeBetween(1, peer_days)).alias("after"),
         )
+        .withColumn("peers", before["count"] + after["count"])
+        .where((peers >= min_peers) & vary)
+        .withColumn("mean", mean)
+        .withColumn("peer_mean", stable("mean"))
+        .withColumn("peer_stddev", F.sqrt(F.try_divide(squares, peers - 1)))
+        .withColumn("z_score", F.try_divide(own - F.col("mean"), "peer_stddev"))
+        # A score counts if it reaches the limit once rounded to six decimals.
+        .where(F.abs("z_score") >= min_z_score - 5e-7)
+        .drop("before", "after", "mean")
     )
 
 
 def smoothed_temperature(
     forecasts: DataFrame, alpha: float = 0.25, max_gap: timedelta = 6 * HOUR
 ) -> DataFrame:
-    """Exponentially smoothed temperature, started afresh after a gap of more than `max_gap`.
-
-    Each time slice is smoothed as a function of the level that enters it. The same recurrence
-    over one row per slice then gives those levels, so no history is cut off.
-    """
-    slice_key = ["location_name", SLICE]
+    """Exponentially smoothed temperature, started afresh after a gap of more than `max_gap`."""
     temperature, restarted = F.col("temperature_2m"), F.col("restarted")
-    weight, term = F.col("weight"), F.col("term")
-
-    in_slice = Window.partitionBy(*slice_key).orderBy("time")
-    steps = (
-        readings(forecasts)
-        .withColumn(SLICE, period_number("time", TIME_SLICE))
-        # Null for the first row of a slice, which cannot tell yet.
-        .withColumn(
-            "restarted", micros_between(F.lag("time").over(in_slice), "time") > micros(max_gap)
+    goes_on = micros_between("time_before", "time") <= micros(max_gap)
+
+    def smooth(rows: DataFrame, series: Series) -> DataFrame:
+        steps = (
+            series.scan(rows, time_before=Previous("time"))
+            .select(*KEY, temperature, (~goes_on.eqNullSafe(True)).alias("restarted"))
+            .withColumn("weight", F.when(restarted, 0.0).otherwise(1 - alpha))
+            .withColumn("term", F.when(restarted, temperature).otherwise(alpha * temperature))
         )
-        .withColumn("weight", F.when(restarted, 0.0).otherwise(1 - alpha))
-        .withColumn("term", F.when(restarted, temperature).otherwise(alpha * temperature))
-    )
-    rows = checkpoint(compose_steps(steps, slice_key, "time"))
-
-    in_location = Window.partitionBy("location_name").orderBy(SLICE)
-    pause = micros_between(F.lag("last_time").over(in_location), "first_time")
-    # Starting afresh is the same as entering with the level of the first reading itself.
-    afresh, first_temp = F.col("afresh"), F.col("first_temp")
-    slices = (
-        rows.groupBy(*slice_key)
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.min_by(temperature, "time").alias("first_temp"),
-            F.max_by(weight, "time").alias("weight"),
-            F.max_by(term, "time").alias("term"),
-        )
-        .withColumn("afresh", F.coalesce(pause > micros(max_gap), F.lit(True)))
-        .withColumn("term", F.when(afresh, weight * first_temp + term).otherwise(term))
-        .withColumn("weight", F.when(afresh, 0.0).otherwise(weight))
-    )
-    entering = F.when(afresh, first_temp).otherwise(F.lag(term).over(in_location))
-    entries = compose_steps(slices, ["location_name"], SLICE).select(
-        *slice_key, "afresh", entering.alias("entering")
-    )
-    return rows.join(entries, slice_key).select(
-        *KEY,
-        "temperature_2m",
-        stable(weight * F.col("entering") + term).alias("smoothed_temp"),
-        F.coalesce(restarted, afresh).alias("restarted"),
+        return solve_recurrence(steps, series)
+
+    return for_each_series(readings(forecasts), ["location_name"], "time", smooth).select(
+        *KEY, temperature, stable("level").alias("smoothed_temp"), restarted
     )
 
 

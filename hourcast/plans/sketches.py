@@ -4,7 +4,7 @@ Every task summarises its own rows and only the summaries are shuffled, so a hot
 day costs no more than any other.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.geo import map_cell, on_globe
@@ -20,38 +20,35 @@ from hourcast.sources.inputs import read_input
 ALERT_MEASURES = ["temperature_2m", "wind_speed_10m", "precipitation"]
 CELL_DAY = ["lat_cell", "lon_cell", "forecast_day"]
 
-# Guarantees a rank error of at most 0.2%.
-PERCENTILE_ACCURACY = 500
-
-# A KLL sketch of this size has a rank error of about 0.7%.
-KLL_SIZE = 400
+# A KLL sketch of this size has a rank error under 0.35% in 99 cases out of 100.
+KLL_SIZE = 800
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_LOG_BUCKETS = 14
 
 
+def _percentiles(sketch: str, **levels: float) -> list[Column]:
+    """The exact `value_count` of a KLL sketch, and a column for its percentile at each level."""
+    return [F.kll_sketch_get_n_double(sketch).alias("value_count")] + [
+        F.kll_sketch_get_quantile_double(sketch, F.lit(level)).alias(name)
+        for name, level in levels.items()
+    ]
+
+
 def approx_location_percentiles(batches: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each location's forecasts, for alert thresholds."""
-    levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    summaries = (
-        F.struct(
-            F.count(finite(measure)).alias("value_count"),
-            F.percentile_approx(finite(measure), [*levels.values()], PERCENTILE_ACCURACY).alias("at"),
-        ).alias(measure)
+    sketches = (
+        F.kll_sketch_agg_double(finite(measure), KLL_SIZE).alias(measure)
         for measure in ALERT_MEASURES
     )
+    percentiles = _percentiles("sketch", p05=0.05, p50=0.5, p95=0.95)
     return (
         batches.where(F.col("location_name").isNotNull())
         .groupBy("location_name")
-        .agg(*summaries)
-        .unpivot("location_name", ALERT_MEASURES, "variable_name", "summary")
-        .where(F.col("summary.value_count") > 0)
-        .select(
-            "location_name",
-            "variable_name",
-            "summary.value_count",
-            *(F.col("summary.at")[index].alias(name) for index, name in enumerate(levels)),
-        )
+        .agg(*sketches)
+        .unpivot("location_name", ALERT_MEASURES, "variable_name", "sketch")
+        .where(F.kll_sketch_get_n_double("sketch") > 0)
+        .select("location_name", "variable_name", *percentiles)
     )
 
 
@@ -73,18 +70,15 @@ def trailing_wind_percentiles(sketches: DataFrame, days: int = 7) -> DataFrame:
         .rangeBetween(1 - days, 0)
     )
     merged = F.kll_merge_agg_double("sketch", KLL_SIZE).over(trailing)
-    return sketches.withColumn("merged", merged).select(
-        *CELL_DAY,
-        F.kll_sketch_get_n_double("merged").alias("value_count"),
-        F.kll_sketch_get_quantile_double("merged", F.lit(0.5)).alias("p50_kmh"),
-        F.kll_sketch_get_quantile_double("merged", F.lit(0.95)).alias("p95_kmh"),
-    )
+    percentiles = _percentiles("merged", p50_kmh=0.5, p95_kmh=0.95)
+    return sketches.withColumn("merged", merged).select(*CELL_DAY, *percentiles)
 
 
 def approx_distinct_coverage(batches: DataFrame) -> DataFrame:
     """Distinct locations and location-hours per fetch day, and location-hours up to that day."""
     # This window sees one sketch per calendar day, not the rows.
     so_far = Window.orderBy("fetch_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys_to_date = F.hll_union_agg("keys").over(so_far)
     return (
         stamped(batches)
         .groupBy(calendar_day("fetched_at").alias("fetch_day"))
@@ -99,7 +93,7 @@ def approx_distinct_coverage(batches: DataFrame) -> DataFrame:
             "row_count",
             F.hll_sketch_estimate("names").alias("approx_locations"),
             F.hll_sketch_estimate("keys").alias("approx_keys"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys").over(so_far)).alias("approx_keys_to_date"),
+            F.hll_sketch_estimate(keys_to_date).alias("approx_keys_to_date"),
         )
     )
 

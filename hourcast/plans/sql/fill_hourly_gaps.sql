@@ -1,5 +1,5 @@
 WITH readings AS (
-    SELECT location_name, epoch_us(time) AS instant, temperature_2m AS value
+    SELECT location_name, epoch_us(time) AS instant, instant AS read_at, temperature_2m AS value
     FROM weather_forecast
     WHERE isfinite(temperature_2m)
 ), hours AS (
@@ -10,18 +10,31 @@ WITH readings AS (
     FROM readings
     GROUP BY location_name
 ), placed AS (
-    SELECT h.location_name, h.instant, a.value AS stored,
-           a.value + (b.value - a.value) * (h.instant - a.instant) / (b.instant - a.instant) AS line,
-           CASE WHEN a.instant = h.instant THEN 'stored'
-                WHEN b.instant - a.instant <= 6 * 3600000000 THEN 'interpolated'
-                ELSE 'missing' END AS origin
-    FROM hours AS h
-    ASOF JOIN readings AS a ON h.location_name = a.location_name AND h.instant >= a.instant
-    ASOF JOIN readings AS b ON h.location_name = b.location_name AND h.instant <= b.instant
+    SELECT location_name, instant, value,
+           max(read_at) OVER earlier AS read_before,
+           min(read_at) OVER later AS read_after,
+           last_value(value IGNORE NULLS) OVER earlier AS value_before,
+           first_value(value IGNORE NULLS) OVER later AS value_after
+    FROM hours FULL JOIN readings USING (location_name, instant)
+    WINDOW earlier AS (PARTITION BY location_name ORDER BY instant ROWS UNBOUNDED PRECEDING),
+           later AS (
+               PARTITION BY location_name ORDER BY instant
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+           )
+), bridged AS (
+    SELECT *, if(
+        value IS NULL AND read_after - read_before <= 6 * 3600000000,
+        value_before
+            + (value_after - value_before) * (instant - read_before) / (read_after - read_before),
+        NULL
+    ) AS line
+    FROM placed
+    WHERE instant % 3600000000 = 0
 )
 SELECT location_name,
        make_timestamptz(instant) AS time,
-       CASE origin WHEN 'stored' THEN stored WHEN 'interpolated' THEN round(line, 10) END
-           AS temperature_2m,
-       origin
-FROM placed
+       coalesce(value, round(line, 10)) AS temperature_2m,
+       CASE WHEN value IS NOT NULL THEN 'stored'
+            WHEN line IS NOT NULL THEN 'interpolated'
+            ELSE 'missing' END AS origin
+FROM bridged

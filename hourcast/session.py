@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -80,6 +81,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def stash_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stash several DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(stash, rows) for rows in frames))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no copy of the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -29,7 +29,7 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_files(
     spark: SparkSession, path: str, row_type: StructType, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """Parquet files as they appear at `path`. A backlog arrives in micro-batches of bounded size."""
+    """Parquet files as they appear at `path`. A backlog comes in micro-batches of bounded size."""
     return (
         spark.readStream.schema(row_type)
         .option("maxBytesPerTrigger", max_batch_bytes)

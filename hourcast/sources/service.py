@@ -106,8 +106,8 @@ def http_transport(
         for batch in batches:
             for request in batch.to_pylist():
                 response = request | _get(request["url"], timeout, open_url)
-                if response.get("error"):
-                    log.warning("No forecast for %r: %s", request["location_name"], response["error"])
+                if error := response.get("error"):
+                    log.warning("No forecast for %r: %s", request["location_name"], error)
                 response["fetched_at"] = datetime.now(UTC)
                 yield pa.RecordBatch.from_pylist([response], arrow_schema)
 

@@ -23,6 +23,9 @@ from hourcast.sources.files import Files, unique_name
 
 PERIOD = "period"
 
+# A task writes one file per period. Up to this many, that costs less than a shuffle by period.
+MAX_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -70,7 +73,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._period = F.lit("all") if period is None else period.cast("string")
+        self._period = (F.lit("all") if period is None else period).alias(PERIOD)
         self._files = Files(spark)
         self._manifests = Manifests(spark, path)
 
@@ -93,17 +96,19 @@ class VersionedTable:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that `rows` fall into; the calendar bounds their number."""
-        return {row[0] for row in rows.select(self._period).distinct().collect()}
+        periods = rows.select(self._period).distinct().select(F.col(PERIOD).cast("string"))
+        return {period for (period,) in periods.collect()}
+
+    def stage(self, rows: DataFrame, periods: Collection[str] | None = None) -> dict[str, str]:
+        """Write whole periods where no reader looks yet, for `commit`.
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write whole periods where no reader looks yet, for `commit`."""
+        Rows that are known to lie in a few `periods` are written without a shuffle.
+        """
         write = unique_name()
-        (
-            rows.select(*self.schema.names, self._period.alias(PERIOD))
-            .hint("rebalance", PERIOD)
-            .write.partitionBy(PERIOD)
-            .parquet(f"{self.path}/data/write={write}")
-        )
+        rows = rows.select(*self.schema.names, self._period)
+        if periods is None or len(periods) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", PERIOD)
+        rows.write.partitionBy(PERIOD).parquet(f"{self.path}/data/write={write}")
         return dict.fromkeys(self._periods_in(write), write)
 
     def commit(
@@ -123,7 +128,7 @@ class VersionedTable:
         """Replace the rows of `periods` by `change(rows)`. Other periods are not even read."""
         if periods:
             base = self.snapshot()
-            self.commit(base, self.stage(change(self.read(base, periods))), periods)
+            self.commit(base, self.stage(change(self.read(base, periods)), periods), periods)
 
     def replace_by_key(self, rows: DataFrame, keys: list[str]) -> None:
         """Put `rows` in the place of all stored rows with the same `keys`.

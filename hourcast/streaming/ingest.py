@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourcast.jobs.load import stage_upsert
 from hourcast.jobs.transform import set_aside
+from hourcast.operators.upsert import collapse_runs
 from hourcast.plans.batch_checks import violation
 from hourcast.plans.responses import decode_responses, flatten_hourly
 from hourcast.session import checkpoint, concurrently, scratch_folder
@@ -29,9 +30,10 @@ def stream_forecast_etl(
     """
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        decoded = checkpoint(decode_responses(arrived))
-        rows = flatten_hourly(decoded, source_zone).withColumn("reason", violation())
+        decoded = checkpoint(decode_responses(arrived, source_zone))
+        rows = flatten_hourly(decoded).withColumn("reason", violation())
         sound = rows.where(F.isnull("reason")).withColumnRenamed("location_seq", "row_id")
+        incoming = collapse_runs(sound, "hour_index")
 
         def quarantine(kind: str, findings: DataFrame) -> None:
             write_once(findings, f"{folder}/quarantine/{kind}/batch={batch_id}")
@@ -39,7 +41,7 @@ def stream_forecast_etl(
         base = table.snapshot()
         staged, *_ = concurrently(
             table.spark,
-            lambda: stage_upsert(table, base, sound, "hour_index"),
+            lambda: stage_upsert(table, base, incoming, table.periods_of(sound)),
             lambda: quarantine("responses", set_aside(decoded)),
             lambda: quarantine("rows", rows.where(F.isnotnull("reason"))),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.numeric import finite, rounded, with_finite
 from hourcast.functions.times import calendar_day, calendar_week
 from hourcast.functions.weather import EXTREME_MEASURES, USUAL_EXTREMES, Extremes
-from hourcast.operators.ranking import first_per_key
+from hourcast.operators.top_rows import first_per_key
 from hourcast.plans.reports import COMPARED_LOCATIONS
 from hourcast.plans.revisions import stamped
 from hourcast.schema import KEY

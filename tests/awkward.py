@@ -238,10 +238,10 @@ def _backup_lines(chance, stored):
     def block(count):
         return [line(row) for row in chance.choices(stored[:400], k=count)]
 
-    aside = COPY_LINE.replace("forecast", "forecast_aside")
+    aside, end = COPY_LINE.replace("forecast", "forecast_aside"), "\\."
     files = {
-        "a.sql": ["-- start", COPY_LINE, *block(200), "\\.", *block(5), COPY_LINE, *block(50), "\\."],
-        "b.sql": [aside, *block(20), "\\.", COPY_LINE, *block(100)],
+        "a.sql": ["-- start", COPY_LINE, *block(200), end, *block(5), COPY_LINE, *block(50), end],
+        "b.sql": [aside, *block(20), end, COPY_LINE, *block(100)],
         "c.sql": block(10),
     }
     return [{"file_name": name, "line": text} for name, lines in files.items() for text in lines]

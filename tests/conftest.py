@@ -9,6 +9,7 @@ from hourcast.session import CHECKPOINT_SETTING, build_session
 from hourcast.sources.inputs import INPUT_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.builders import write_input
+from tests.stand_in import StandInService
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many tiny jobs, for which the JVM's optimising compiler does not pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # The tests run the same plans on several inputs, so compiled code is worth keeping.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with a clock change of half an hour: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -67,3 +69,10 @@ def empty_dir(tmp_path_factory):
 def everything_is_hot(monkeypatch):
     """Make groups of a few rows count as too large for one task."""
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_TASK_SHARE", 0)
+
+
+@pytest.fixture
+def service(tmp_path):
+    """A forecast service that needs no network."""
+    return StandInService(tmp_path)

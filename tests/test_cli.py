@@ -1,34 +1,86 @@
-"""The commands work together: load, back up, restore, publish."""
+"""The commands work together, and fail where a scheduler has to notice."""
 
+import pytest
+
+from hourcast import cli
 from hourcast.catalogue import find_queries
-from hourcast.cli import build_parser
 from hourcast.jobs.publish import read_published
-from tests.builders import hour, sorted_values, values, write_input
+from hourcast.sources.database import embedded_database
+from hourcast.sources.forecast_table import ForecastTable
+from hourcast.sources.service import DEFAULT_LOCATIONS
+from tests.builders import frame, hour, sorted_values, values, write_input
+from tests.stand_in import REFUSED
+
+
+@pytest.fixture
+def run(spark, service, monkeypatch):
+    monkeypatch.setattr(cli, "http_transport", lambda *_: service.transport)
+
+    def run_command(command):
+        options = cli.build_parser().parse_args(command.split())
+        options.run(spark, options)
 
+    return run_command
 
-def run(spark, command):
-    options = build_parser().parse_args(command.split())
-    options.run(spark, options)
 
+@pytest.fixture
+def database_in_environment(spark, monkeypatch):
+    with embedded_database(spark) as settings:
+        monkeypatch.setenv("HOURCAST_DB_URL", settings.url)
+        monkeypatch.setenv("HOURCAST_DB_USER", settings.user)
+        monkeypatch.setenv("HOURCAST_DB_PASSWORD", settings.password)
+        yield
 
-def test_a_table_goes_from_batches_through_a_backup_to_reports(spark, tmp_path):
-    rows = [hour(name, 0, run_id=1, temperature_2m=value) for name, value in [("a", 3.0), ("b", 1.0)]]
+
+def test_a_table_goes_from_batches_through_a_backup_to_reports(spark, run, tmp_path):
+    rows = [hour("a", 0, run_id=1, temperature_2m=3.0), hour("b", 0, run_id=1, temperature_2m=1.0)]
     write_input(tmp_path, "forecast_batches", rows)
     first = f"--table {tmp_path}/first --database cli_first"
     second = f"--table {tmp_path}/second --database cli_second"
 
-    run(spark, f"load {first} --batches {tmp_path}/forecast_batches.parquet")
-    run(spark, f"backup {first} --output {tmp_path}/dump")
-    run(spark, f"restore {second} --dump {tmp_path}/dump --work-dir {tmp_path}/work")
-    run(spark, f"publish {second} --output {tmp_path}/reports --compare a b")
+    run(f"load {first} --batches {tmp_path}/forecast_batches.parquet")
+    run(f"backup {first} --output {tmp_path}/dump")
+    run(f"restore {second} --dump {tmp_path}/dump --work-dir {tmp_path}/work")
+    run(f"check {second}")
+    run(f"publish {second} --output {tmp_path}/reports --compare a b")
 
     compared = read_published(spark, f"{tmp_path}/reports", "compare_locations")
     assert values(compared, "temp_diff_c") == [(2.0,)]
 
 
-def test_a_query_is_run_by_name(spark, tmp_path):
+@pytest.mark.usefixtures("database_in_environment")
+def test_forecasts_go_from_the_service_into_a_database_and_its_reports(run, tmp_path, capsys):
+    run(f"etl --jdbc --endpoint stand-in --work-dir {tmp_path}")
+    run("report avg_city_temp --jdbc")
+    assert capsys.readouterr().out.count("|10.5") == len(DEFAULT_LOCATIONS)
+
+
+def test_fetched_forecasts_are_streamed_into_the_table(spark, run, tmp_path):
+    table = f"--table {tmp_path}/table --database cli_streamed"
+    run(f"fetch --endpoint stand-in --work-dir {tmp_path} --allowance 5")
+    run(f"ingest {table} --landing {tmp_path}/landing --work-dir {tmp_path}")
+    assert spark.table("cli_streamed.avg_city_temp").count() == 5
+
+
+def test_a_job_that_loads_nothing_fails(run, tmp_path):
+    entry = dict(list_id=1, name="a", latitude=REFUSED, longitude=0.0)
+    write_input(tmp_path, "forecast_locations", [entry])
+    table = f"--table {tmp_path}/table --database cli_refused"
+    locations = f"--locations {tmp_path}/forecast_locations.parquet"
+    with pytest.raises(SystemExit, match="Nothing was loaded"):
+        run(f"etl {table} {locations} --endpoint stand-in --work-dir {tmp_path}")
+
+
+def test_a_check_names_the_broken_constraints(spark, run):
+    rows = [hour("a", 0, id=1), hour("a", 0, id=2), hour("a", 0, id=2), hour(None, 0, id=3)]
+    table = ForecastTable.scratch(spark, frame(spark, "weather_forecast", rows))
+    with pytest.raises(SystemExit, match="{'null_name': 1, 'repeated_key': 2, 'repeated_id': 1}"):
+        run(f"check --table {table.path} --database {table.database}")
+
+
+def test_a_query_is_run_by_name(spark, run, tmp_path):
     write_input(tmp_path, "weather_forecast", [hour("a", 0), hour("a", 4)])
-    run(spark, f"query coverage_gaps --data-dir {tmp_path} --output {tmp_path}/gaps")
+    run(f"query coverage_gaps --data-dir {tmp_path} --output {tmp_path}/gaps")
     assert sorted_values(spark.read.parquet(f"{tmp_path}/gaps"), "missing_hours") == [(3,)]
 
 

@@ -1,52 +1,13 @@
 """Requests, transports and landing. No test opens a connection: the service is a stand-in."""
 
-import io
-from urllib.error import HTTPError
-from urllib.parse import parse_qsl, urlsplit
-from urllib.response import addinfourl
-
 import pytest
 
 from hourcast.jobs.etl import new_runs, run_etl
 from hourcast.jobs.extract import fetch_within_allowance, land_responses, read_landed
 from hourcast.sources.forecast_table import ForecastTable
-from hourcast.sources.service import (
-    DEFAULT_LOCATIONS,
-    build_requests,
-    http_transport,
-    location_list,
-)
-from tests.builders import START, at, body, sorted_values, values
-
-REFUSED, SILENT = 2.0, 3.0
-
-
-class StandInService:
-    """Answers by latitude, and notes every call in a file so that tasks can be watched."""
-
-    def __init__(self, folder):
-        self._log = log = folder / "calls.log"
-        log.touch()
-        answer = body(temperature_2m=[10, 11]).encode()
-
-        def open_url(url, timeout):
-            with log.open("a") as calls:
-                calls.write(f"{url}&timeout={timeout}\n")
-            if f"latitude={REFUSED}&" in url:
-                raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
-            if f"latitude={SILENT}&" in url:
-                raise TimeoutError("timed out")
-            return addinfourl(io.BytesIO(answer), {}, url, 200)
-
-        self.transport = http_transport("https://weather.invalid/v1", 2, open_url=open_url)
-
-    def calls(self):
-        return [dict(parse_qsl(urlsplit(url).query)) for url in self._log.read_text().splitlines()]
-
-
-@pytest.fixture
-def service(tmp_path):
-    return StandInService(tmp_path)
+from hourcast.sources.service import DEFAULT_LOCATIONS, build_requests, location_list
+from tests.builders import START, at, sorted_values, values
+from tests.stand_in import REFUSED, SILENT
 
 
 def places(spark, *latitudes):

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from hourcast.models import calibration, day_types, fits, profiles, weather_codes
+from hourcast.models import analogs, calibration, day_types, fits, profiles, weather_codes
 from hourcast.sources.inputs import read_input
 from hourcast.sql_text import equivalent_sql
 from tests.builders import at, frame, hour, records, sorted_values, values
@@ -75,7 +75,7 @@ def test_lapse_rates_match_numpy(spark, data_dir):
 
 
 def test_two_places_cannot_separate_height_from_latitude(spark):
-    rows = [hour(f"{n}", 0, temperature_2m=9.0, latitude=50.1 + n, elevation_m=n) for n in (0.0, 1.0)]
+    rows = [hour(f"{n}", 0, temperature_2m=9.0, latitude=50.1 + n, elevation_m=n) for n in (0, 1)]
     fitted = fits.lapse_rate_fit(frame(spark, "weather_forecast", rows))
     assert values(fitted, "readings", "c_per_km_up") == [(2, None)]
 
@@ -97,7 +97,7 @@ def test_analog_days_are_earlier_and_nearly_the_closest(spark, sample_dir, block
     days, curves = np.array(table["day"]), np.array(table["curve"])
     curve_of = dict(zip(zip(table["location_name"], days), curves))
     stored = read_input(spark, sample_dir, "weather_forecast")
-    found = values(profiles.approx_analog_days(stored, block_size=block_size), "*")
+    found = values(analogs.approx_analog_days(stored, block_size=block_size), "*")
     assert len(found) == (days > days.min()).sum()
     close = 0
     for name, day, analog_name, analog_day, distance in found:
@@ -112,8 +112,8 @@ def test_equal_and_incomplete_days(spark):
     rows = [hour("a", n, temperature_2m=float("nan") if n == 30 else 5.0) for n in range(72)]
     stored = frame(spark, "weather_forecast", [*rows, hour("a", 30.5, temperature_2m=5.0)])
     assert profiles.daily_profile_components(stored).isEmpty()
-    analogs = values(profiles.approx_analog_days(stored), "forecast_day", "analog_day", "distance")
-    assert analogs == [(at(48).date(), at(0).date(), 0.0)]
+    found = values(analogs.approx_analog_days(stored), "forecast_day", "analog_day", "distance")
+    assert found == [(at(48).date(), at(0).date(), 0.0)]
 
 
 def split_examples(name, data_dir):

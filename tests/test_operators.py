@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourcast.operators import components, proximity, skew
-from hourcast.operators.ordered import Series, time_frame, with_time_frames
+from hourcast.operators.frames import time_frame, with_time_frames
+from hourcast.operators.ordered import Following, Overall, Previous, Running, for_each_series
 from hourcast.operators.ranking import number_rows, with_rank
 from hourcast.operators.recurrence import compose_steps
 from hourcast.plans import neighbours
@@ -37,32 +38,55 @@ def tiny_arrow_batches(spark):
 
 
 @pytest.mark.usefixtures("everything_is_hot")
-@pytest.mark.parametrize("backwards", [False, True])
-def test_a_sliced_series_equals_a_plain_window(lopsided, backwards):
-    series = Series.measured(lopsided, ["key"], "position")
-    series = series.backwards() if backwards else series
-    window = Window.partitionBy("key").orderBy((F.desc if backwards else F.asc)("position"))
-    sliced = series.running(series.previous(lopsided, before="value"), F.sum, total="value")
-    plain = lopsided.withColumn("before", F.lag("value").over(window))
-    plain = plain.withColumn("total", F.sum("value").over(window))
-    assert_same_rows(sliced.toArrow(), plain.toArrow())
+def test_a_sliced_series_equals_a_plain_window(lopsided):
+    def look_around(rows, series):
+        return series.scan(
+            rows,
+            before=Previous("value"),
+            after=Following("value"),
+            so_far=Running("value", F.sum),
+            total=Overall("value", F.sum),
+        )
+
+    window = Window.partitionBy("key").orderBy("position")
+    plain = {
+        "before": F.lag("value").over(window),
+        "after": F.lead("value").over(window),
+        "so_far": F.sum("value").over(window),
+        "total": F.sum("value").over(Window.partitionBy("key")),
+    }
+    sliced = for_each_series(lopsided, ["key"], "position", look_around)
+    assert_same_rows(sliced.toArrow(), lopsided.withColumns(plain).toArrow())
+
+
+def largest_piece(rows):
+    def piece_sizes(part, series):
+        piece = F.lit("whole") if series.slice_by is None else series.slice_by
+        return part.groupBy("key", piece).count().select("count")
+
+    return max(values(for_each_series(rows, ["key"], "position", piece_sizes), "count"))[0]
 
 
 @pytest.mark.usefixtures("everything_is_hot")
 def test_a_hot_series_is_cut_into_even_slices(lopsided):
-    series = Series.measured(lopsided, ["key"], "position")
-    sizes = lopsided.where("key = 0").groupBy(series.slice_by).count()
-    assert max(size for (size,) in values(sizes, "count")) <= 300 / 4
+    assert largest_piece(lopsided) <= 300 / 4
+
+
+def test_a_key_with_a_third_of_many_rows_is_found_from_a_sample(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(900_000).select(key.alias("key"), F.col("id").alias("position"))
+    assert largest_piece(rows) <= 300_000 / 8
 
 
 def test_series_without_hot_groups_are_left_whole(lopsided):
-    assert Series.measured(lopsided, ["key"], "position").slice_by is None
+    assert largest_piece(lopsided) == 300
 
 
 def test_time_frames_may_be_longer_than_a_slice(spark):
     rows = frame(spark, "weather_forecast", [hour("a", n * n / 4) for n in range(80)])
     back, ahead = timedelta(days=16), timedelta(days=9)
-    framed = with_time_frames(rows, {"ids": F.sum("id").over(time_frame(-back, ahead))}, back, ahead)
+    ids = F.sum("id").over(time_frame(-back, ahead))
+    framed = with_time_frames(rows, {"ids": ids}, back, ahead)
     times = dict(values(rows, "id", "time"))
     assert sorted_values(framed, "id", "ids") == [
         (own, sum(other for other in times if -back <= times[other] - times[own] <= ahead))
@@ -72,11 +96,12 @@ def test_time_frames_may_be_longer_than_a_slice(spark):
 
 @pytest.mark.usefixtures("everything_is_hot")
 def test_a_salted_join_equals_a_plain_one(spark, lopsided):
-    other = spark.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (-1, "none")], "key long, tag string")
+    other = spark.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (-1, "none")], ["key", "tag"])
     salted = skew.salted_join(lopsided, other, ["key"])
     assert_same_rows(salted.toArrow(), lopsided.join(other, "key").toArrow())
 
 
+@pytest.mark.usefixtures("everything_is_hot")
 def test_ranks_equal_those_of_a_plain_window(lopsided):
     rows = lopsided.withColumn("value", F.col("value") / 300 - 0.01)
     window = Window.partitionBy("key").orderBy(F.desc_nulls_first("value"))

@@ -1,7 +1,5 @@
 """A stream ends up at the batch answer, whatever the order, the batching and the stops."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,7 +60,8 @@ def test_run_completion_survives_late_rows_and_a_crash(spark, rough_ride, awkwar
     def start(responses, folder):
         return monitors.stream_run_completion(responses, *lists, folder)
 
-    assert_matches_sql(rough_ride("forecast_responses", start), "stream_run_completion", awkward_dir)
+    completion = rough_ride("forecast_responses", start)
+    assert_matches_sql(completion, "stream_run_completion", awkward_dir)
 
 
 def test_the_streaming_etl_survives_late_rows_and_a_crash(spark, rough_ride, awkward_dir):
