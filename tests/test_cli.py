@@ -1,5 +1,7 @@
 """The commands work together, and fail where a scheduler has to notice."""
 
+from pathlib import Path
+
 import pytest
 
 from hourcast import cli
@@ -85,4 +87,6 @@ def test_a_query_is_run_by_name(spark, run, tmp_path):
 
 
 def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in find_queries().values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in find_queries().items():
+        assert f"- `{name}`: {query.__doc__.splitlines()[0]}" in listing
