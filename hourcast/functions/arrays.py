@@ -1,11 +1,16 @@
-"""Arithmetic on short arrays."""
+"""Array constants, and arithmetic on short arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array. Unlike `F.lit`, this takes no call into the JVM for each element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast(f"array<{element_type}>")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, computing `value` once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -52,3 +52,8 @@ def parse_number(text: Column) -> Column:
 def is_int(number: Column) -> Column:
     """Whether a double is a whole number that fits 32 bits."""
     return (number == F.rint(number)) & number.between(-(2**31), 2**31 - 1)
+
+
+def clamped(value: Column, low: float, high: float) -> Column:
+    """The value moved into the range from `low` to `high`; `low` if it is null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -13,7 +13,8 @@ HOURS_PER_DAY = DAY // HOUR
 # The zone in which forecasts are requested and backups are written.
 HOME_ZONE = "Europe/London"
 
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?(?:Z|[+-]\d\d:\d\d)?\z"
+_OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+_ISO_TIME = rf"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d(?::\d\d)?{_OFFSET}?\z"
 _UP_TO_MINUTES = len("YYYY-MM-DDThh:mm")
 _UP_TO_SECONDS = len("YYYY-MM-DDThh:mm:ss")
 
@@ -86,9 +87,14 @@ def parse_time(text: Column, zone: str = "UTC") -> Column:
     Text without an offset is wall-clock time in `zone`. A time that a clock change skips keeps
     the offset from before the change, and a time that it repeats is the earlier instant.
     """
-    as_utc = F.timestamp_seconds((text.try_cast("timestamp_ntz") - wall_clock_epoch()).cast("long"))
+
+    def seconds(wall_clock: Column) -> Column:
+        return (wall_clock.try_cast("timestamp_ntz") - wall_clock_epoch()).cast("long")
+
+    as_utc = F.timestamp_seconds(seconds(text))
     in_zone = as_utc if zone == "UTC" else F.to_utc_timestamp(as_utc, zone)
-    # A cast reads an offset only after seconds.
-    with_offset = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00").try_cast("timestamp")
+    offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(len("+hh:mm"))))
+    ahead = offset.try_cast("interval hour to minute").cast("long") * 60
+    with_offset = F.timestamp_seconds(seconds(F.regexp_replace(text, rf"{_OFFSET}\z", "")) - ahead)
     lacks_offset = F.octet_length(text).isin(_UP_TO_MINUTES, _UP_TO_SECONDS)
     return F.when(text.rlike(_ISO_TIME), F.when(lacks_offset, in_zone).otherwise(with_offset))

@@ -40,27 +40,37 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(RESPONSE_SCHEMA).parquet(landing_dir)
 
 
-def land_responses(
-    requests: DataFrame, transport: Transport, landing_dir: str, wave_size: int = 1_000_000
-) -> DataFrame:
+def land_responses(requests: DataFrame, transport: Transport, landing_dir: str) -> DataFrame:
     """Send the requests whose answer has not landed yet, and return the answers to all of them.
 
-    Answers land in waves of about `wave_size`, so a stop loses at most the wave under way.
-    A failed request lands too, with its error, and is not sent again.
+    Answers land wave by wave, so a stop loses at most the wave under way. A failed request lands
+    too, with its error, and is not sent again.
     """
     spark = requests.sparkSession
-    waiting = checkpoint(requests.join(read_landed(spark, landing_dir), RESPONSE_KEY, "left_anti"))
-    waves = math.ceil(waiting.count() / wave_size)
-    wave_number = F.pmod(F.xxhash64(*RESPONSE_KEY), F.lit(waves))
-    for wave in range(waves):
-        transport(waiting.where(wave_number == wave)).write.mode("append").parquet(landing_dir)
+    # This filter lets the scan skip the files of all earlier runs.
+    of_these_runs = F.col("run_id").between(*requests.agg(F.min("run_id"), F.max("run_id")).first())
+
+    def landed() -> DataFrame:
+        return read_landed(spark, landing_dir).where(of_these_runs)
+
+    waiting = checkpoint(requests.join(landed(), RESPONSE_KEY, "left_anti"))
+    for wave in _waves(waiting, transport.wave_size):
+        transport.send(wave).write.mode("append").parquet(landing_dir)
 
-    answers = read_landed(spark, landing_dir).join(requests, RESPONSE_KEY, "left_semi")
+    answers = landed().join(requests, RESPONSE_KEY, "left_semi")
     failed = answers.where(F.isnotnull("error")).select(*RESPONSE_KEY, "location_name", "error")
     log_findings(log, "Request failed", failed, landing_dir)
     return answers
 
 
+def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    if size is None:
+        return [requests]
+    count = math.ceil(requests.count() / size)
+    wave_number = F.pmod(F.xxhash64(*RESPONSE_KEY), F.lit(count))
+    return [requests.where(wave_number == number) for number in range(count)]
+
+
 def _outcomes(responses: DataFrame) -> DataFrame:
     return responses.select(
         *RESPONSE_KEY,

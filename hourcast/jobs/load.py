@@ -56,9 +56,13 @@ def load_batches(
     verdicts = judge_runs(batches)
     if empty_runs is not None:
         verdicts = verdicts.unionByName(empty_runs, allowMissingColumns=True)
-    pending = stash(verdicts.join(table.ledger(), "run_id", "left_anti"))
+    finished = table.ledger().select("run_id", F.lit("in_ledger").alias("finished"))
+    verdicts = verdicts.join(finished, "run_id", "left")
+    verdicts = stash(verdicts.withColumn("reason", F.coalesce("finished", "reason")))
+
+    pending = verdicts.where(F.isnull("finished"))
     for in_commit in _consecutive_runs(pending, commits):
-        _commit_runs(table, batches.where(in_commit), pending.where(in_commit))
+        _commit_runs(table, batches.where(in_commit), verdicts.where(in_commit))
     rejected = pending.where(F.isnotnull("reason")).select("run_id", "reason")
     log_findings(log, "Run rejected", rejected, "the table's ledger")
 
@@ -76,14 +80,15 @@ def _consecutive_runs(runs: DataFrame, groups: int) -> list[Column]:
 
 
 def _commit_runs(table: ForecastTable, batches: DataFrame, verdicts: DataFrame) -> None:
-    """Upsert the accepted runs and enter all of `verdicts` in the ledger, in one commit."""
+    """Upsert the accepted runs and enter all new `verdicts` in the ledger, in one commit."""
     base = table.snapshot()
     rows, weeks = accepted_rows(batches, verdicts)
     staged = stage_upsert(table, base, collapse_runs(rows), weeks)
     accepted = F.isnull("reason")
     insert_counts = staged.inserted.groupBy("first_run_id").count()
     entries = (
-        verdicts.join(insert_counts.toDF("run_id", "rows_inserted"), "run_id", "left")
+        verdicts.where(F.isnull("finished"))
+        .join(insert_counts.toDF("run_id", "rows_inserted"), "run_id", "left")
         .withColumn("status", F.when(accepted, "committed").otherwise("rejected"))
         .withColumn("rows_upserted", F.when(accepted, F.col("keys")))
         .fillna(0, ["rows_upserted", "rows_inserted"])

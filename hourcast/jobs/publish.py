@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.times import calendar_day
 from hourcast.jobs.load import load_batches
+from hourcast.operators.hour_sets import pack_hours
 from hourcast.plans import reports
 from hourcast.schema import DAY_KEY
 from hourcast.session import checkpoint, concurrently, scratch_folder, stash
@@ -91,7 +92,8 @@ def refresh_daily_summary(
     state = table.snapshot()
     committed = table.ledger(state).where(F.col("status") == "committed")
     touched = stash(
-        batches.join(committed, "run_id", "left_semi")
+        pack_hours(batches, "run_id", "location_name")
+        .join(committed, "run_id", "left_semi")
         .select("location_name", calendar_day("time").alias("forecast_day"))
         .distinct()
     )

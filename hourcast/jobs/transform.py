@@ -17,7 +17,7 @@ from hourcast.plans.responses import (
     usable,
 )
 from hourcast.schema import RESPONSE_KEY, RESPONSE_SCHEMA, RUN_KEY, TIDY_COLUMNS
-from hourcast.session import checkpoint, concurrently, scratch_folder, stash_all
+from hourcast.session import checkpoint, concurrently, scratch_folder, stash
 from hourcast.sources.files import file_report
 from hourcast.sources.inputs import read_input
 
@@ -28,6 +28,8 @@ PREVIEW_ROWS = 10
 # The order in which a run's rows arrive.
 _ARRIVAL = ["location_seq", "hour_index"]
 
+_LOCATION_IN_RUN = ["run_id", "location_name"]
+
 
 @dataclass(frozen=True)
 class TidyRuns:
@@ -84,6 +86,20 @@ def _run_outcomes(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _special_cases(decoded: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The locations of each run that are `special`: 'aborted' with it, or 'asked_twice' in it."""
+    aborted, asked_twice = F.col("status") == "aborted", F.col("count") > 1
+    special = F.when(aborted, "aborted").when(asked_twice, "asked_twice")
+    return (
+        usable(decoded)
+        .groupBy(*_LOCATION_IN_RUN)
+        .count()
+        .join(outcomes, "run_id")
+        .where(aborted | asked_twice)
+        .select(*_LOCATION_IN_RUN, special.alias("special"))
+    )
+
+
 def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
     """One typed row per run, location and hour; the first to arrive wins.
 
@@ -91,16 +107,15 @@ def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
     back, and is otherwise 'ok'. Only 'ok' runs give rows.
 
     An hour can come twice only if its response repeats a time, or if its run asked for the
-    location twice. The rows of all other responses, which is nearly all, are never shuffled.
+    location twice. Only the hours of those few responses are shuffled to find the first.
     """
     decoded = checkpoint(decode_responses(responses, source_zone).drop("times", "body"))
-    request = ["run_id", "location_name"]
-    asked_twice = usable(decoded).groupBy(*request).count().where(F.col("count") > 1)
-    outcomes, asked_twice = stash_all(_run_outcomes(decoded), asked_twice)
+    outcomes = stash(_run_outcomes(decoded))
+    answers = decoded.join(stash(_special_cases(decoded, outcomes)), _LOCATION_IN_RUN, "left")
+    answers = answers.where(~F.col("special").eqNullSafe("aborted"))
 
-    aborted = outcomes.where(F.col("status") == "aborted")
-    answers = decoded.join(aborted, "run_id", "left_anti").join(asked_twice, request, "left")
-    may_repeat = F.isnotnull("count") | (F.size(F.array_distinct("instants")) < F.size("instants"))
+    repeats_a_time = F.size(F.array_distinct("instants")) < F.size("instants")
+    may_repeat = repeats_a_time | F.col("special").eqNullSafe("asked_twice")
     first_rows = first_per_key(flatten_hourly(answers.where(may_repeat)), RUN_KEY, *_ARRIVAL)
     return TidyRuns(flatten_hourly(answers.where(~may_repeat)).unionByName(first_rows), outcomes)
 

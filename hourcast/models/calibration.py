@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.numeric import finite
+from hourcast.functions.numeric import clamped, finite
 from hourcast.functions.times import lead_days, utc_hour
 from hourcast.plans.revisions import VERSION_KEY, early_forecasts
 from hourcast.session import checkpoint, scratch_folder
@@ -24,12 +24,8 @@ TRAIN_BEFORE = datetime(2026, 7, 5, tzinfo=UTC)
 LEADS = range(-2, 17)
 
 
-def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def _lead() -> Column:
-    return _clamped(lead_days(), LEADS[0], LEADS[-1])
+    return clamped(lead_days(), LEADS[0], LEADS[-1])
 
 
 def _terms(*terms: Column) -> Column:
@@ -43,8 +39,8 @@ def _temperature_terms() -> Column:
 
 def _rain_terms() -> Column:
     wet = (F.col("precipitation") > 0).cast("int")
-    amount = F.log1p(_clamped(F.rint(F.col("precipitation") * 10), 0, 100))
-    humidity = _clamped(F.coalesce(F.rint(finite("relative_humidity_2m") / 5), F.lit(14)), 0, 20)
+    amount = F.log1p(clamped(F.rint(F.col("precipitation") * 10), 0, 100))
+    humidity = clamped(F.coalesce(F.rint(finite("relative_humidity_2m") / 5), F.lit(14)), 0, 20)
     age = F.log1p(_lead() - LEADS[0])
     return _terms(wet, amount, humidity, age, wet * age, wet * humidity)
 

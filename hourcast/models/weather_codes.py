@@ -6,16 +6,25 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.numeric import finite
+from hourcast.functions.numeric import clamped, finite
 from hourcast.functions.times import calendar_day
-from hourcast.schema import KEY, MEASURES
-from hourcast.session import scratch_folder
+from hourcast.schema import KEY
+from hourcast.session import checkpoint, scratch_folder
 from hourcast.sources.inputs import read_input
 
-_INPUTS = {f"{name}_input": name for name in MEASURES if name != "weather_code"}
+# The tree sees each measure rounded up to a multiple of its step, so a trace of rain stays wet.
+STEPS = {
+    "temperature_2m": 1.0,
+    "relative_humidity_2m": 2.0,
+    "precipitation": 0.1,
+    "wind_speed_10m": 10.0,
+    "wind_direction_10m": 90.0,
+    "surface_pressure": 10.0,
+}
+_INPUTS = {f"{measure}_steps": measure for measure in STEPS}
 
-# Far below any real value, so that the tree can give a missing measure a branch of its own.
-_MISSING = -1e6
+# Far beyond any real value, so that the tree can give a missing measure a branch of its own.
+_MAX_STEPS = 1e6
 
 # Coded rows of these days of the month are kept out of training, to judge the model by.
 HELD_OUT_DAYS = [5, 10, 15, 20, 25, 30]
@@ -23,19 +32,26 @@ HELD_OUT_DAYS = [5, 10, 15, 20, 25, 30]
 
 def _with_inputs(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumns(
-        {name: F.coalesce(finite(measure), F.lit(_MISSING)) for name, measure in _INPUTS.items()}
+        {
+            name: F.ceil(clamped(finite(measure) / STEPS[measure], -_MAX_STEPS, _MAX_STEPS))
+            for name, measure in _INPUTS.items()
+        }
     )
 
 
 def fit_weather_codes(forecasts: DataFrame) -> PipelineModel | None:
-    """Learn from the rows that have a code. None if there are none."""
-    coded = _with_inputs(forecasts.where(F.isnotnull("weather_code")))
+    """Learn from the rows that have a code. None if there are none.
+
+    Rows with equal inputs and code are one weighted example, so the table is read only once.
+    """
+    rows = _with_inputs(forecasts.where(F.isnotnull("weather_code")))
+    coded = checkpoint(rows.groupBy("weather_code", *_INPUTS).count())
     classes = StringIndexer(inputCol="weather_code", outputCol="label").fit(coded)
     if not classes.labels:
         return None
     stages = [
         VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
-        DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=20, seed=1),
+        DecisionTreeClassifier(maxDepth=8, maxBins=64, weightCol="count", seed=1),
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(coded))

@@ -176,5 +176,5 @@ def for_each_series(
     if hot is None:
         return compute(rows, whole)
     short, long = rows.where(~hot.member), rows.where(hot.member)
-    cut = Series(keys, order, quantile_slice(long, F.col(order)))
+    cut = Series(keys, order, quantile_slice(long, F.col(order), hot.rows))
     return compute(short, whole).unionByName(compute(long, cut))

@@ -154,23 +154,20 @@ def _may_touch(radius_km: float) -> Column:
     return _length(gaps) <= radius_km + DISTANCE_SLACK_KM
 
 
-def neighbouring_cubes(placed: DataFrame, edge_km: float, radius_km: float) -> DataFrame:
-    """The occupied cubes `a` and `b` that may hold points within `radius_km` of each other.
+def _neighbouring_boxes(placed: DataFrame, edge_km: float, radius_km: float) -> DataFrame:
+    """The boxes `a` and `b` that may hold points within `radius_km` of each other.
 
-    Both orders occur, and each cube is paired with itself.
+    Both orders occur, and each box is paired with itself.
     """
-    boxes = _boxes(placed, edge_km)
-    centres = boxes.select(
-        F.col("cube").alias("home"), *(((F.col("cube")[x] + 0.5) * edge_km).alias(x) for x in AXES)
-    )
-    packed = boxes.select("cube", F.struct("*"))
-    return (
-        probe_cubes(centres, edge_km, edge_km / 2 + radius_km + DISTANCE_SLACK_KM)
-        .join(packed.toDF("cube", "b"), "cube")
-        .join(packed.toDF("home", "a"), "home")
-        .where(_may_touch(radius_km))
-        .select("a", "b")
+    # This is how far apart the low corners of two such boxes can be along an axis.
+    reach = edge_km + radius_km + DISTANCE_SLACK_KM
+    corners = _boxes(placed, edge_km).select(
+        F.struct("*").alias("box"), *(F.col(f"min_{axis}").alias(axis) for axis in AXES)
     )
+    probes = probe_cubes(corners, 2 * reach, reach).select("cube", F.col("box").alias("a"))
+    members = corners.select(cube_of(2 * reach).alias("cube"), F.col("box").alias("b"))
+    # Without the hint, Spark would take the exploded side for the smaller one and broadcast it.
+    return probes.hint("merge").join(members, "cube").where(_may_touch(radius_km)).drop("cube")
 
 
 def chained_sites(sites: DataFrame, hop_km: float) -> DataFrame:
@@ -198,7 +195,7 @@ def _cube_links(placed: DataFrame, edge_km: float, hop_km: float) -> DataFrame:
     """
     link = ["src", "dst"]
     pairs = (
-        neighbouring_cubes(placed, edge_km, hop_km)
+        _neighbouring_boxes(placed, edge_km, hop_km)
         .withColumns({"src": F.col("a.site_id"), "dst": F.col("b.site_id")})
         .where(F.col("src") < F.col("dst"))
     )

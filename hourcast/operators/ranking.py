@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions.arrays import number_array
 from hourcast.operators.ordered import Running, Series
 from hourcast.operators.skew import find_hot_groups, quantile_slice, salted_join
 from hourcast.session import checkpoint
@@ -32,7 +33,7 @@ def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, name: str) ->
     """Count ties before the shuffle, sum the counts in slices, and give each row its value's."""
     rows = rows.withColumn("_order", F.coalesce(-F.col(value), F.lit(float("-inf"))))
     ties = checkpoint(rows.groupBy(*keys, "_order").agg(F.count("*").alias("_ties")))
-    by_value = Series(keys, "_order", quantile_slice(ties, F.col("_order")))
+    by_value = Series(keys, "_order", quantile_slice(ties, F.col("_order"), ties.count()))
     ranks = by_value.scan(ties, _reached=Running("_ties", F.sum)).select(
         *keys, "_order", (F.col("_reached") - F.col("_ties") + 1).alias(name)
     )
@@ -52,5 +53,6 @@ def number_rows(
     sizes = dict(tagged.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     offsets = list(accumulate(in_order, initial=after))
+    before = F.get(number_array(offsets, "bigint"), partition)
     within = F.col(name).bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    return tagged.withColumn(name, F.get(F.lit(offsets), partition) + within + 1), offsets[-1]
+    return tagged.withColumn(name, before + within + 1), offsets[-1]

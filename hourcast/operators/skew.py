@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.arrays import number_array
 from hourcast.session import shuffle_partitions
 
 # A group up to this size is always left to one task.
@@ -20,12 +21,18 @@ MAX_HOT_GROUPS = 10_000
 # Sizes are estimated from a sample with at least this many rows of every hot group: ±5%.
 _ROWS_PER_ESTIMATE = 500
 
+# Slices are cut by a sample with this many rows of each: ±15%.
+_ROWS_PER_SLICE = 50
+
 
 @dataclass(frozen=True)
 class HotGroups:
-    """`member` is true for the rows of oversized groups; the biggest is worth `tasks` tasks."""
+    """Oversized groups: a test for their rows, about how many `rows` they have in all, and how
+    many `tasks` the biggest is worth.
+    """
 
     member: Column
+    rows: float
     tasks: int
 
 
@@ -52,19 +59,22 @@ def find_hot_groups(
         .take(MAX_HOT_GROUPS + 1)
     )
     limit = max(max_rows, MAX_TASK_SHARE * sizes.pop(None, 0) / tasks)
-    hot = [key for key, size in sizes.items() if size > limit]
+    hot = {key: size for key, size in sizes.items() if size > limit}
     if not hot:
         return None
-    return HotGroups(group.isin(hot), min(math.ceil(max(sizes.values()) / max_rows), tasks))
+    needed = math.ceil(max(hot.values()) / max_rows)
+    return HotGroups(group.isin(*hot), sum(hot.values()), min(needed, tasks))
 
 
-def quantile_slice(rows: DataFrame, position: Column) -> Column:
-    """A slice number that rises with `position` and divides `rows` about evenly among the tasks."""
+def quantile_slice(rows: DataFrame, position: Column, row_count: float) -> Column:
+    """A slice number that rises with `position` and divides about `row_count` rows evenly."""
     slices = 4 * shuffle_partitions(rows.sparkSession)
     position = position.cast("double")
     levels = [step / slices for step in range(1, slices)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", levels, 0.25 / slices)
-    cut_array = F.lit(sorted(set(cuts))).cast("array<double>")
+    fraction = min(1.0, _ROWS_PER_SLICE * slices / row_count)
+    sample = rows.select(position.alias("position")).sample(fraction, seed=0)
+    cuts = sample.approxQuantile("position", levels, 0.25 / slices)
+    cut_array = number_array(sorted(set(cuts)), "double")
 
     def advance(passed: Column, stride: Column) -> Column:
         beyond = F.get(cut_array, passed + stride - 1) < position
@@ -80,8 +90,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner join in which the hot keys of `crowded` are shared among many tasks.
 
-    Their rows are salted, and only the matching rows of `other` are copied once per salt.
+    Their rows are salted, and only the matching rows of `other` are copied once per salt. Neither
+    side is broadcast, since Spark's estimate of a size does not count exploded rows.
     """
+    other = other.hint("merge")
     hot = find_hot_groups(crowded, keys, max_rows)
     if hot is None:
         return crowded.join(other, keys)

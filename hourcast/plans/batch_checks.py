@@ -13,7 +13,7 @@ from hourcast.operators.hour_sets import pack_hours, repeated_hours
 from hourcast.operators.ordered import Previous, Series, for_each_series
 from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY, MAX_NAME_LENGTH, MEASURES, REVISED, RUN_KEY, TIDY_COLUMNS
-from hourcast.session import stash
+from hourcast.session import concurrently, stash
 from hourcast.sources.inputs import read_input, read_inputs
 
 _BEFORE_ALL_RUNS = -(2**63)
@@ -53,10 +53,15 @@ def judge_runs(batches: DataFrame) -> DataFrame:
 
 
 def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The rows of the runs that `judge_runs` lets load, and the weeks that they lie in."""
-    accepted = verdicts.where(F.isnull("reason"))
-    weeks = accepted.select(F.explode(F.col("weeks").cast("array<string>"))).distinct().collect()
-    return batches.join(accepted, "run_id", "left_semi"), {week for (week,) in weeks}
+    """The rows of the runs that have no `reason` against them, and the weeks that they lie in."""
+    week = F.explode(F.col("weeks").cast("array<string>"))
+    # The refused runs are far fewer than the others, and so more often fit a broadcast.
+    refused, weeks = concurrently(
+        batches.sparkSession,
+        lambda: stash(verdicts.where(F.isnotnull("reason")).select("run_id")),
+        verdicts.where(F.isnull("reason")).select(week).distinct().collect,
+    )
+    return batches.join(refused, "run_id", "left_anti"), {week for (week,) in weeks}
 
 
 def drop_repeats(batches: DataFrame) -> DataFrame:

@@ -65,8 +65,10 @@ def neighbour_temperature_gaps(
     """
     pair = ["location_a", "location_b", "distance_km"]
     day = ["forecast_day", "past_hour"]
-    pairs = stash(pairs_within(place_sites(locations), radius_km).toDF(*pair))
     curves = checkpoint(day_curves(forecasts))
+    stored_names = curves.select(F.col("location_name").alias("name")).distinct()
+    sites = place_sites(locations.join(stash(stored_names), "name", "left_semi"))
+    pairs = stash(pairs_within(sites, radius_km).toDF(*pair))
 
     scale = 10.0**STABLE_DECIMALS
     gaps, present = F.col("gaps"), F.array_compact("gaps")

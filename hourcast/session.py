@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -62,14 +65,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later joins are planned from the true size.
+    """Like `checkpoint`, but as plain Parquet, so that later joins are planned from the true size.
 
-    Spark broadcasts the result only if its files are under the broadcast threshold. Above it
-    the join shuffles, and adaptive execution splits hot keys.
+    Spark broadcasts the result only if its files are under the broadcast threshold, and without
+    compression they are about as large as the rows are in memory. Above the threshold the join
+    shuffles, and adaptive execution splits hot keys.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stash")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

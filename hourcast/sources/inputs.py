@@ -26,17 +26,14 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_files(
-    spark: SparkSession, path: str, row_type: StructType, max_batch_bytes: int = 64 * 2**30
-) -> DataFrame:
-    """Parquet files as they appear at `path`. A backlog comes in micro-batches of bounded size."""
-    return (
-        spark.readStream.schema(row_type)
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        # By default Spark would ignore a file that is a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(path)
-    )
+def stream_files(spark: SparkSession, path: str, row_type: StructType) -> DataFrame:
+    """Parquet files as they appear at `path`.
+
+    A micro-batch takes all that has arrived. The streams rewrite the weeks that it touches, and
+    a backlog in many small steps would rewrite the same weeks many times.
+    """
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    return spark.readStream.schema(row_type).option("maxFileAge", "36500d").parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""The forecast service: what to ask it, and transports that get the answers.
-
-A transport takes a DataFrame of requests and returns one response row for each of them.
-"""
+"""The forecast service: what to ask it, and transports that get the answers."""
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import Any
@@ -23,13 +21,14 @@ from hourcast.session import ship_with_tasks
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-Transport = Callable[[DataFrame], DataFrame]
-
 FORECAST_DAYS = 7
 TIMEOUT_SECONDS = 15.0
 DAILY_ALLOWANCE = 10_000
 REQUEST_PARAMETERS = ["latitude", "longitude", "hourly", "timezone", "forecast_days"]
 
+# Answers are saved after about this many calls per connection, which take a few minutes.
+CALLS_BETWEEN_SAVES = 500
+
 # The cities that are fetched when no location list is given: name, latitude, longitude.
 DEFAULT_LOCATIONS = [
     ("London", 51.5074, -0.1278),
@@ -48,6 +47,17 @@ DEFAULT_LOCATIONS = [
 ]
 
 
+@dataclass(frozen=True)
+class Transport:
+    """`send` takes a DataFrame of requests and returns one response row for each of them.
+
+    Where answers are costly, `wave_size` says how many to ask for before saving them.
+    """
+
+    send: Callable[[DataFrame], DataFrame]
+    wave_size: int | None = None
+
+
 def location_list(
     spark: SparkSession,
     places: Sequence[tuple[str, float, float]] = DEFAULT_LOCATIONS,
@@ -115,7 +125,7 @@ def http_transport(
         addressed = requests.select(*identity, request_url(endpoint).alias("url"))
         return addressed.repartition(connections, *RESPONSE_KEY).mapInArrow(fetch, RESPONSE_SCHEMA)
 
-    return send
+    return Transport(send, wave_size=connections * CALLS_BETWEEN_SAVES)
 
 
 def _get(url: str, timeout: float, open_url: Callable[..., Any]) -> dict[str, Any]:
@@ -145,4 +155,4 @@ def recorded_transport(recorded: DataFrame) -> Transport:
             .select(*RESPONSE_SCHEMA.names)
         )
 
-    return send
+    return Transport(send)

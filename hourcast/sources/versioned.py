@@ -42,10 +42,17 @@ class Manifests:
     def __init__(self, spark: SparkSession, path: str):
         self._files = Files(spark)
         self._folder = f"{path}/manifests"
+        # A stream publishes many versions, so the folder is listed once and then only probed.
+        names = self._files.names(self._folder)
+        self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
 
     def recent(self, count: int) -> list[Snapshot]:
         """The last `count` snapshots, oldest first."""
-        paths = [f"{self._folder}/{name}" for name in self._files.names(self._folder)[-count:]]
+        last = self._last_seen
+        while self._files.exists(self._path(last + 1)):
+            last += 1
+        self._last_seen = last
+        paths = map(self._path, range(1, last + 1)[-count:])
         return [Snapshot(**json.loads(self._files.read_text(path))) for path in paths]
 
     def latest(self) -> Snapshot:
@@ -54,8 +61,11 @@ class Manifests:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make `snapshot` current. Raises FileExistsError if its version is taken."""
-        path = f"{self._folder}/{snapshot.version:012d}.json"
-        self._files.publish_text(path, json.dumps(asdict(snapshot), indent=1))
+        text = json.dumps(asdict(snapshot), indent=1)
+        self._files.publish_text(self._path(snapshot.version), text)
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

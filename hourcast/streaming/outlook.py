@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.numeric import finite, rounded, with_finite
+from hourcast.functions.numeric import rounded, with_finite
 from hourcast.functions.times import calendar_day, calendar_week
 from hourcast.functions.weather import EXTREME_MEASURES, USUAL_EXTREMES, Extremes
 from hourcast.operators.top_rows import first_per_key
 from hourcast.plans.reports import COMPARED_LOCATIONS
 from hourcast.plans.revisions import stamped
-from hourcast.schema import KEY
+from hourcast.schema import KEY, RUN_KEY
 from hourcast.session import scratch_folder
 from hourcast.sources.inputs import stream_input
-from hourcast.streaming.live import LiveTable, keep_folded, keep_updated
+from hourcast.streaming.live import LiveTable, keep_folded
 
 
 def stream_daily_outlook(batches: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -90,27 +90,33 @@ def stream_compare_locations(
 ) -> LiveTable:
     """Keep two locations' temperatures side by side for every run and hour that has both.
 
-    This is an aggregation rather than a stream join, because a late row with a lower `row_id`
-    has to replace a value that was already paired.
+    This is no stream join, because a late row with a lower `row_id` has to replace a value that
+    was already paired.
     """
-    name = F.col("location_name")
-    row_of_a, row_of_b = (F.when(name == location, F.col("row_id")) for location in pair)
-    temperature = finite("temperature_2m")
-    sides = (
-        batches.where(name.isin(*pair) & F.isnotnull("time"))
-        .groupBy("run_id", "time")
-        .agg(
-            F.min_by(temperature, row_of_a).alias("temp_a"),
-            F.min_by(temperature, row_of_b).alias("temp_b"),
-            F.least(F.count(row_of_a), F.count(row_of_b)).alias("pairs"),
+    rows = batches.where(F.col("location_name").isin(*pair) & F.isnotnull("time"))
+    rows = with_finite(rows.select(*RUN_KEY, "row_id", "temperature_2m"))
+
+    def first_rows(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy(*RUN_KEY).agg(
+            F.min("row_id").alias("row_id"),
+            F.min_by("temperature_2m", "row_id").alias("temperature_2m"),
         )
-    )
-    paired = (
-        sides.where(F.col("pairs") > 0)
-        .drop("pairs")
-        .withColumn("temp_diff_c", rounded(F.col("temp_a") - F.col("temp_b"), 1))
-    )
-    return keep_updated(paired, folder, ["run_id", "time"], calendar_week("time"), every)
+
+    def side_by_side(hours: DataFrame) -> DataFrame:
+        is_a, is_b = (F.col("location_name") == location for location in pair)
+        return (
+            hours.groupBy("run_id", "time")
+            .agg(
+                F.max(F.when(is_a, F.col("temperature_2m"))).alias("temp_a"),
+                F.max(F.when(is_b, F.col("temperature_2m"))).alias("temp_b"),
+                (F.bool_or(is_a) & F.bool_or(is_b)).alias("paired"),
+            )
+            .where("paired")
+            .drop("paired")
+            .withColumn("temp_diff_c", rounded(F.col("temp_a") - F.col("temp_b"), 1))
+        )
+
+    return keep_folded(rows, folder, first_rows, side_by_side, calendar_week("time"), every)
 
 
 def query_stream_daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from hourcast.jobs.etl import new_runs, run_etl
 from hourcast.jobs.extract import fetch_within_allowance, land_responses, read_landed
 from hourcast.sources.forecast_table import ForecastTable
-from hourcast.sources.service import DEFAULT_LOCATIONS, build_requests, location_list
+from hourcast.sources.service import DEFAULT_LOCATIONS, Transport, build_requests, location_list
 from tests.builders import START, at, sorted_values, values
 from tests.stand_in import REFUSED, SILENT
 
@@ -17,7 +17,7 @@ def places(spark, *latitudes):
 def test_a_request_carries_the_services_parameters(spark, service):
     locations = places(spark, 51.5)
     requests = build_requests(new_runs(locations, ["temperature_2m", "a&b"]), locations)
-    service.transport(requests).collect()
+    service.transport.send(requests).collect()
     assert service.calls() == [
         {
             "latitude": "51.5",
@@ -52,10 +52,10 @@ def test_after_a_stop_only_the_rest_is_requested(spark, service, tmp_path):
     def breaks_down_after_one_wave(wave):
         if service.calls():
             raise ConnectionError
-        return service.transport(wave)
+        return service.transport.send(wave)
 
     with pytest.raises(ConnectionError):
-        land_responses(requests, breaks_down_after_one_wave, landing, wave_size=10)
+        land_responses(requests, Transport(breaks_down_after_one_wave, wave_size=10), landing)
     assert 0 < read_landed(spark, landing).count() < 20
     assert land_responses(requests, service.transport, landing).count() == 20
     assert len(service.calls()) == 20

@@ -88,6 +88,9 @@ def test_wall_clock_times_are_corrected_across_clock_changes(spark):
         "2026-10-25T01:30": ("2026-10-25 00:30", False),
         "2026-06-01T12:00-02:30": ("2026-06-01 14:30", False),
         "2026-06-01T12:00:00Z": ("2026-06-01 12:00", False),
+        "2026-06-01T12:00:30+23:59": ("2026-05-31 12:01", False),
+        "2026-06-01T12:00-00:30": ("2026-06-01 12:30", False),
+        "2026-06-01T12:00+01:60": (None, False),
         "2026-06-01T24:00": (None, False),
         "2026-06-01 12:00": (None, False),
     }
