@@ -26,6 +26,9 @@ _INPUTS = {f"{measure}_steps": measure for measure in STEPS}
 # Far beyond any real value, so that the tree can give a missing measure a branch of its own.
 _MAX_STEPS = 1e6
 
+# A leaf needs this many rows behind it, or this share of them if that is less.
+MIN_LEAF_ROWS, MIN_LEAF_SHARE = 20, 0.01
+
 # Coded rows of these days of the month are kept out of training, to judge the model by.
 HELD_OUT_DAYS = [5, 10, 15, 20, 25, 30]
 
@@ -46,12 +49,14 @@ def fit_weather_codes(forecasts: DataFrame) -> PipelineModel | None:
     """
     rows = _with_inputs(forecasts.where(F.isnotnull("weather_code")))
     coded = checkpoint(rows.groupBy("weather_code", *_INPUTS).count())
-    classes = StringIndexer(inputCol="weather_code", outputCol="label").fit(coded)
-    if not classes.labels:
+    total = coded.agg(F.sum("count")).first()[0]
+    if total is None:
         return None
+    classes = StringIndexer(inputCol="weather_code", outputCol="label").fit(coded)
+    tree = DecisionTreeClassifier(maxDepth=8, maxBins=64, weightCol="count", seed=1)
     stages = [
         VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
-        DecisionTreeClassifier(maxDepth=8, maxBins=64, weightCol="count", seed=1),
+        tree.setMinWeightFractionPerNode(min(MIN_LEAF_ROWS / total, MIN_LEAF_SHARE)),
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(coded))

@@ -1,46 +1,110 @@
-"""Window frames of bounded duration over each location's hours.
+"""Moving totals, minima and maxima over each location's rows, in frames measured by time.
 
-Every week of a location is a window partition of its own, so a long history is shared among
-many tasks. Rows near the border of a week are copied into the next, where they only fill frames.
+For example:
+
+    past_day = Frame(-DAY, timedelta(0))
+    with_time_frames(rows, rain=past_day.of(F.sum, "precipitation"))
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.times import micros, period_number
-from hourcast.operators.ordered import SLICE, TIME_SLICE
+from hourcast.functions.numeric import as_column
+from hourcast.functions.times import micros
+from hourcast.operators.ordered import Running, for_each_series
+from hourcast.operators.skew import split_hot_groups
+from hourcast.schema import KEY
+
 
+@dataclass(frozen=True)
+class Frame:
+    """The same location's rows from `start` to `end` after a row's time, both included."""
 
-def time_order() -> WindowSpec:
-    """The window for the columns given to `with_time_frames`."""
-    return Window.partitionBy("location_name", SLICE).orderBy("_micros")
+    start: timedelta
+    end: timedelta
 
+    def of(self, aggregate: Callable[..., Column], value: Column | str) -> "FrameTotal":
+        """The `F.sum`, `F.min` or `F.max` of `value` in this frame; null if it has no value."""
+        return FrameTotal(self, aggregate, as_column(value))
 
-def time_frame(start: timedelta, end: timedelta) -> WindowSpec:
-    """The same location's rows from `start` to `end` after a row's time, both included."""
-    return time_order().rangeBetween(micros(start), micros(end))
 
+@dataclass(frozen=True, eq=False)
+class FrameTotal:
+    """What `Frame.of` returns."""
+
+    frame: Frame
+    aggregate: Callable[..., Column]
+    value: Column
+
+
+def with_time_frames(rows: DataFrame, **totals: FrameTotal) -> DataFrame:
+    """Add a column for each of the `totals`."""
+    return split_hot_groups(
+        rows,
+        ["location_name"],
+        usual=lambda few: _in_one_window(few, totals),
+        hot=lambda many, _count: _in_blocks(many, totals),
+    )
+
+
+def _in_one_window(rows: DataFrame, totals: dict[str, FrameTotal]) -> DataFrame:
+    in_order = Window.partitionBy("location_name").orderBy("_micros")
+
+    def moving(total: FrameTotal) -> Column:
+        frame = in_order.rangeBetween(micros(total.frame.start), micros(total.frame.end))
+        return total.aggregate(total.value).over(frame)
+
+    rows = rows.withColumn("_micros", F.unix_micros("time"))
+    return rows.withColumns({name: moving(total) for name, total in totals.items()}).drop("_micros")
 
-def with_time_frames(
-    rows: DataFrame,
-    columns: dict[str, Column],
-    look_back: timedelta,
-    look_ahead: timedelta = timedelta(0),
-) -> DataFrame:
-    """Add window `columns` that see no further than `look_back` and `look_ahead`.
 
-    The result keeps the `SLICE` column and is partitioned by it and the location.
+def _in_blocks(rows: DataFrame, totals: dict[str, FrameTotal]) -> DataFrame:
+    """The same result over many tasks, at a cost that does not grow with the rows in a frame.
+
+    With time cut into blocks as long as the frame, any frame is the tail of one block and the
+    head of the next. Both are running totals: backwards from a block's end, and from its start.
     """
 
-    def slice_at(offset: timedelta) -> Column:
-        return period_number(F.timestamp_micros(F.col("_micros") + micros(offset)), TIME_SLICE)
+    def entries(number: int, frame: Frame) -> DataFrame:
+        values = {name: total.value for name, total in totals.items() if total.frame == frame}
+        return _block_entries(rows, frame, values).withColumn("_frame", F.lit(number))
+
+    frames = enumerate(dict.fromkeys(total.frame for total in totals.values()))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    lookups = {name: Running(name, total.aggregate) for name, total in totals.items()}
+    heads_and_tails = for_each_series(
+        reduce(union, (entries(number, frame) for number, frame in frames)),
+        ["location_name", "_frame", "_block", "_direction"],
+        "_order",
+        lambda block_entries, blocks: blocks.scan(block_entries, **lookups),
+    )
+    both = (total.aggregate(name).alias(name) for name, total in totals.items())
+    return rows.join(heads_and_tails.where("_asks").groupBy(*KEY).agg(*both), KEY)
+
 
+def _block_entries(rows: DataFrame, frame: Frame, values: dict[str, Column]) -> DataFrame:
+    """In each direction, a row gives its `values` at its time and asks at its frame's far edge."""
+    direction, asks, position = F.col("_direction"), F.col("_asks"), F.col("_position")
+    far_edge = F.when(direction > 0, micros(frame.end)).otherwise(micros(frame.start))
+    into_block = F.pmod(position, F.lit(micros(frame.end - frame.start) + 1))
     return (
-        rows.withColumn("_micros", F.unix_micros("time"))
-        .withColumn(SLICE, F.explode(F.sequence(slice_at(-look_ahead), slice_at(look_back))))
-        .withColumns(columns)
-        .where(F.col(SLICE) == period_number("time", TIME_SLICE))
-        .drop("_micros")
+        rows.withColumn("_direction", F.explode(F.lit([1, -1])))
+        .withColumn("_asks", F.explode(F.lit([False, True])))
+        .withColumn("_position", F.unix_micros("time") + F.when(asks, far_edge).otherwise(0))
+        # A frame that starts with a block is all head and has no tail.
+        .where((direction > 0) | (into_block > 0))
+        .select(
+            *KEY,
+            direction,
+            asks,
+            (position - into_block).alias("_block"),
+            # A question comes just after a value at the same position.
+            (2 * direction * position + asks.cast("long")).alias("_order"),
+            *(F.when(~asks, value).alias(name) for name, value in values.items()),
+        )
     )

@@ -1,10 +1,10 @@
 """Window functions over ordered series of any length.
 
-A plain window sends a whole series to one task. Here a series can be cut into slices, each a
+A plain window sends a whole series to one task. Here a long series is cut into slices, each a
 window partition of its own. What a slice needs to know about the others is worked out from one
 summary row per slice, and handed to it as an extra first row. Results equal the plain window's.
 
-    Series.by_location().scan(rows, before=Previous("temperature_2m"))
+    scan_locations(rows, before=Previous("temperature_2m"))
 """
 
 from abc import ABC, abstractmethod
@@ -15,16 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import as_column
-from hourcast.functions.times import WEEK, period_number
-from hourcast.operators.skew import find_hot_groups, quantile_slice
+from hourcast.operators.skew import quantile_slice, split_hot_groups
 from hourcast.operators.top_rows import first_per_key
 from hourcast.session import checkpoint
 
 SLICE = "_slice"
 
-# A location's hours are cut into slices of this duration.
-TIME_SLICE = WEEK
-
 
 def _from_start(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
@@ -121,11 +117,6 @@ class Series:
     order: str
     slice_by: Column | None = None
 
-    @classmethod
-    def by_location(cls) -> "Series":
-        """Each location's rows in time order."""
-        return cls(["location_name"], "time", period_number("time", TIME_SLICE))
-
     def settle(self, rows: DataFrame) -> DataFrame:
         """Checkpoint costly input if the series are cut, since `scan` then reads it twice."""
         return rows if self.slice_by is None else checkpoint(rows)
@@ -166,15 +157,21 @@ class Series:
 def for_each_series(
     rows: DataFrame, keys: list[str], order: str, compute: Callable[[DataFrame, Series], DataFrame]
 ) -> DataFrame:
-    """`compute(rows, series)` for series that the calendar does not cut evenly.
+    """`compute(rows, series)`, where `series` scans `rows` by `keys` in `order`.
 
-    Most stay in one piece and cost one shuffle. Those found to be too long for a task are cut
-    at quantiles of `order` and computed apart.
+    Most series stay in one piece, so that all steps of `compute` share one shuffle. Those that
+    are too long for a task are cut at quantiles of `order` and computed apart.
     """
+
+    def in_slices(long: DataFrame, count: float) -> DataFrame:
+        return compute(long, Series(keys, order, quantile_slice(long, F.col(order), count)))
+
     whole = Series(keys, order)
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return compute(rows, whole)
-    short, long = rows.where(~hot.member), rows.where(hot.member)
-    cut = Series(keys, order, quantile_slice(long, F.col(order), hot.rows))
-    return compute(short, whole).unionByName(compute(long, cut))
+    return split_hot_groups(rows, keys, usual=lambda short: compute(short, whole), hot=in_slices)
+
+
+def scan_locations(rows: DataFrame, **lookups: Lookup) -> DataFrame:
+    """Add a column for each lookup over each location's rows in time order."""
+    return for_each_series(
+        rows, ["location_name"], "time", lambda part, series: series.scan(part, **lookups)
+    )

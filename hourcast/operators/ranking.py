@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.arrays import number_array
 from hourcast.operators.ordered import Running, Series
-from hourcast.operators.skew import find_hot_groups, quantile_slice, salted_join
+from hourcast.operators.skew import quantile_slice, salted_join, split_hot_groups
 from hourcast.session import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -19,14 +19,13 @@ def with_rank(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFr
 
     The `keys` must not be null.
     """
-    rows = checkpoint(rows)
-    group = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(value))
-    rank = F.rank().over(group).cast("long")
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return rows.withColumn(name, rank)
-    small = rows.where(~hot.member).withColumn(name, rank)
-    return small.unionByName(_rank_in_slices(rows.where(hot.member), keys, value, name))
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_first(value)))
+    return split_hot_groups(
+        checkpoint(rows),
+        keys,
+        usual=lambda few: few.withColumn(name, rank.cast("long")),
+        hot=lambda many, _count: _rank_in_slices(many, keys, value, name),
+    )
 
 
 def _rank_in_slices(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding groups that are too large for one task, and spreading them over many."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,10 @@ _ROWS_PER_SLICE = 50
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Oversized groups: a test for their rows, about how many `rows` they have in all, and how
-    many `tasks` the biggest is worth.
+    """The groups that are too large for one task.
+
+    `member` is true for their rows, `rows` estimates how many those are, and the biggest group
+    is worth `tasks` tasks.
     """
 
     member: Column
@@ -66,6 +69,22 @@ def find_hot_groups(
     return HotGroups(group.isin(*hot), sum(hot.values()), min(needed, tasks))
 
 
+def split_hot_groups(
+    rows: DataFrame,
+    keys: list[str],
+    usual: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame, float], DataFrame],
+) -> DataFrame:
+    """Compute most groups the `usual` way, and only oversized ones the costlier `hot` way.
+
+    `hot` is also told about how many rows it gets.
+    """
+    found = find_hot_groups(rows, keys)
+    if found is None:
+        return usual(rows)
+    return usual(rows.where(~found.member)).unionByName(hot(rows.where(found.member), found.rows))
+
+
 def quantile_slice(rows: DataFrame, position: Column, row_count: float) -> Column:
     """A slice number that rises with `position` and divides about `row_count` rows evenly."""
     slices = 4 * shuffle_partitions(rows.sparkSession)

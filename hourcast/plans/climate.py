@@ -1,7 +1,7 @@
 """Summaries of the stored table by day, month, wind sector and map cell.
 
-Hours are aggregated before any window runs, so a location's window holds one row per calendar
-day at most, however many rows the location has.
+Hours are aggregated before a window spans a location, so such a window holds one row per
+calendar day at most, however many rows the location has.
 """
 
 from functools import reduce
@@ -21,6 +21,7 @@ from hourcast.functions.times import (
     midnight,
 )
 from hourcast.functions.weather import compass_sector, condition_label
+from hourcast.operators.ordered import Previous, Series, for_each_series
 from hourcast.operators.ranking import with_rank
 from hourcast.operators.top_rows import top_per_key
 from hourcast.schema import DAY_KEY, KEY
@@ -83,23 +84,27 @@ def monthly_precipitation_trend(forecasts: DataFrame) -> DataFrame:
 
 def daily_conditions(forecasts: DataFrame) -> DataFrame:
     """Each location's most frequent weather of the day, and how often the weather changed."""
-    day = Window.partitionBy(*DAY_KEY).orderBy("time")
+    changed = F.col("weather_code") != F.col("code_before")
     prevailing = F.max_by("weather_code", F.struct("hours", "weather_code"))
-    return (
-        forecasts.where(F.col("weather_code").isNotNull())
-        .withColumn("forecast_day", calendar_day("time"))
-        .withColumn("changed", F.col("weather_code") != F.lag("weather_code").over(day))
-        .groupBy(*DAY_KEY, "weather_code")
-        .agg(F.count("*").alias("hours"), F.count_if("changed").alias("changes"))
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.sum("hours").alias("coded_hours"),
-            prevailing.alias("weather_code"),
-            condition_label(prevailing).alias("weather_condition"),
-            F.max("hours").alias("condition_hours"),
-            F.sum("changes").alias("code_changes"),
+
+    def describe(rows: DataFrame, days: Series) -> DataFrame:
+        return (
+            days.scan(rows, code_before=Previous("weather_code"))
+            .groupBy(*DAY_KEY, "weather_code")
+            .agg(F.count("*").alias("hours"), F.count_if(changed).alias("changes"))
+            .groupBy(*DAY_KEY)
+            .agg(
+                F.sum("hours").alias("coded_hours"),
+                prevailing.alias("weather_code"),
+                condition_label(prevailing).alias("weather_condition"),
+                F.max("hours").alias("condition_hours"),
+                F.sum("changes").alias("code_changes"),
+            )
         )
-    )
+
+    coded = forecasts.where(F.isnotnull("weather_code")).select(*KEY, "weather_code")
+    dated = coded.withColumn("forecast_day", calendar_day("time"))
+    return for_each_series(dated, DAY_KEY, "time", describe)
 
 
 def heatwaves(forecasts: DataFrame, hot_c: float = 28.0, min_days: int = 3) -> DataFrame:

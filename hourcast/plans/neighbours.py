@@ -70,40 +70,41 @@ def neighbour_temperature_gaps(
     sites = place_sites(locations.join(stash(stored_names), "name", "left_semi"))
     pairs = stash(pairs_within(sites, radius_km).toDF(*pair))
 
-    scale = 10.0**STABLE_DECIMALS
-    gaps, present = F.col("gaps"), F.array_compact("gaps")
-    sizes = F.transform(gaps, F.abs)
-    hour = index_of("sizes", F.array_max("sizes"))
-    time = F.unix_micros(midnight("forecast_day")) + F.col("past_hour") + hour * micros(HOUR)
-    widest = F.struct(
-        (-F.array_max("sizes")).alias("closeness"),
-        F.timestamp_micros(time).alias("time"),
-        F.get(gaps, hour).alias("gap"),
-    )
     # The joins multiply the rows, which the size of their input does not reveal.
     spread = curves.repartition(shuffle_partitions(curves.sparkSession), "location_name", *day)
     return (
         spread.toDF("location_a", *day, "curve_a")
         .join(pairs, "location_a")
         .join(curves.toDF("location_b", *day, "curve_b"), ["location_b", *day])
-        .withColumn(
-            "gaps", F.zip_with("curve_a", "curve_b", lambda a, b: F.rint((a - b) * scale) / scale)
-        )
-        .withColumns({"sizes": sizes, "present": present})
+        .transform(_compare_curves)
         .groupBy(*pair)
         .agg(
-            F.sum(F.size("present")).alias("shared_hours"),
-            F.sum(array_sum("present")).alias("total"),
-            F.min(F.when(hour.isNotNull(), widest)).alias("widest"),
+            F.sum("hours").alias("shared_hours"),
+            stable(F.try_divide(F.sum("total"), F.sum("hours"))).alias("mean_diff_c"),
+            F.min("widest")["gap"].alias("widest_diff_c"),
+            F.min("widest")["time"].alias("widest_time"),
         )
         .where(F.col("shared_hours") > 0)
-        .select(
-            *pair,
-            "shared_hours",
-            stable(F.col("total") / F.col("shared_hours")).alias("mean_diff_c"),
-            F.col("widest.gap").alias("widest_diff_c"),
-            F.col("widest.time").alias("widest_time"),
-        )
+    )
+
+
+def _compare_curves(days: DataFrame) -> DataFrame:
+    """Add the `hours` that `curve_a` and `curve_b` share, their `total` gap and the `widest`."""
+    scale = 10.0**STABLE_DECIMALS
+    gaps = F.zip_with("curve_a", "curve_b", lambda a, b: F.rint((a - b) * scale) / scale)
+    size = F.array_max("sizes")
+    hour = index_of("sizes", size)
+    time = F.unix_micros(midnight("forecast_day")) + F.col("past_hour") + hour * micros(HOUR)
+    widest_first = F.struct(
+        (-size).alias("closeness"),
+        F.timestamp_micros(time).alias("time"),
+        F.get("gaps", hour).alias("gap"),
+    )
+    return (
+        days.withColumn("gaps", gaps)
+        .withColumns({"sizes": F.transform("gaps", F.abs), "shared": F.array_compact("gaps")})
+        .withColumns({"hours": F.size("shared"), "total": array_sum("shared")})
+        .withColumn("widest", F.when(size.isNotNull(), widest_first))
     )
 
 

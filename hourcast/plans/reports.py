@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.numeric import finite, rounded, stable, with_finite
 from hourcast.functions.times import calendar_day, calendar_month, midnight
 from hourcast.functions.weather import USUAL_EXTREMES, Extremes, condition_label
-from hourcast.operators.frames import time_frame, with_time_frames
-from hourcast.operators.ordered import Previous, Series
+from hourcast.operators.frames import Frame, with_time_frames
+from hourcast.operators.ordered import Previous, scan_locations
 from hourcast.operators.ranking import with_rank
 from hourcast.schema import DAY_KEY, KEY
 from hourcast.sources.inputs import read_input
@@ -108,8 +108,7 @@ def largest_hourly_changes(forecasts: DataFrame, count: int = 10) -> DataFrame:
     """The largest temperature changes from one stored row of a location to its next."""
     hours = with_finite(forecasts.select(*KEY, "temperature_2m"))
     return (
-        Series.by_location()
-        .scan(hours, prev_temp=Previous("temperature_2m"))
+        scan_locations(hours, prev_temp=Previous("temperature_2m"))
         .where(F.col("prev_temp").isNotNull())
         .withColumn("change", stable(F.col("temperature_2m") - F.col("prev_temp")))
         .orderBy(F.abs("change").desc_nulls_first(), *KEY)
@@ -148,12 +147,14 @@ def extreme_conditions(forecasts: DataFrame, extremes: Extremes = USUAL_EXTREMES
 
 def moving_average(forecasts: DataFrame, hours: int = 7) -> DataFrame:
     """The mean temperature of each hour and those just before it. Gaps shrink the window."""
-    reach = timedelta(hours=hours - 1)
-    mean = F.avg("temperature_2m").over(time_frame(-reach, timedelta(0)))
-    readings = with_finite(forecasts.select(*KEY, "temperature_2m"))
-    return with_time_frames(readings, {"mean": mean}, look_back=reach).select(
-        *KEY, "temperature_2m", rounded("mean", 1).alias("moving_avg_temp")
+    recent = Frame(-timedelta(hours=hours - 1), timedelta(0))
+    framed = with_time_frames(
+        with_finite(forecasts.select(*KEY, "temperature_2m")),
+        total=recent.of(F.sum, "temperature_2m"),
+        count=recent.of(F.sum, F.isnotnull("temperature_2m").cast("int")),
     )
+    mean = rounded(F.try_divide("total", "count"), 1)
+    return framed.select(*KEY, "temperature_2m", mean.alias("moving_avg_temp"))
 
 
 def compare_locations(

@@ -15,6 +15,7 @@ from hourcast.operators.ordered import (
     Series,
     for_each_series,
 )
+from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY, MEASURES
 from hourcast.session import scratch_folder
 from hourcast.sources.files import write_and_read
@@ -33,17 +34,16 @@ def forecast_as_of(
     batches: DataFrame, moment: datetime = datetime(2026, 7, 3, 12, tzinfo=UTC)
 ) -> DataFrame:
     """The newest forecast fetched by `moment` for each hour, and how many fetches it had had."""
-
-    def newest(rows: DataFrame, fetches: Series) -> DataFrame:
-        versions = with_finite(fetches.drop_repeats(rows, "row_id"))
-        return versions.groupBy(*KEY).agg(
+    known = stamped(batches).where(F.col("fetched_at") <= moment)
+    return (
+        with_finite(first_per_key(known, VERSION_KEY, "row_id"))
+        .groupBy(*KEY)
+        .agg(
             F.max("fetched_at").alias("fetched_at"),
             *(F.max_by(measure, "fetched_at").alias(measure) for measure in MEASURES),
             F.count("*").alias("versions"),
         )
-
-    rows = stamped(batches).select(*VERSION_KEY, "row_id", *MEASURES)
-    return for_each_series(rows.where(F.col("fetched_at") <= moment), KEY, "fetched_at", newest)
+    )
 
 
 def _revisions(rows: DataFrame, fetches: Series) -> DataFrame:

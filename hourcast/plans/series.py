@@ -1,6 +1,6 @@
 """Each location's hours as a time series: gaps, spells, trailing totals and smoothing.
 
-A long history is shared among many tasks: see `hourcast.operators.ordered` and `.frames`.
+A location with very many rows is shared among many tasks: see `hourcast.operators.ordered`.
 """
 
 from datetime import timedelta
@@ -19,8 +19,8 @@ from hourcast.functions.times import (
     period_number,
     period_start,
 )
-from hourcast.operators.frames import time_frame, time_order, with_time_frames
-from hourcast.operators.ordered import SLICE, TIME_SLICE, Previous, Series, for_each_series
+from hourcast.operators.frames import Frame, with_time_frames
+from hourcast.operators.ordered import Previous, Running, Series, for_each_series, scan_locations
 from hourcast.operators.recurrence import solve_recurrence
 from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY
@@ -42,8 +42,7 @@ def _last_hour_before(time: str) -> Column:
 def coverage_gaps(forecasts: DataFrame) -> DataFrame:
     """The holes in each location's series: successive rows with whole hours between them."""
     return (
-        Series.by_location()
-        .scan(forecasts.select(*KEY), time_before=Previous("time"))
+        scan_locations(forecasts.select(*KEY), time_before=Previous("time"))
         .select(
             "location_name",
             "time_before",
@@ -59,7 +58,7 @@ def fill_hourly_gaps(forecasts: DataFrame, max_gap: timedelta = 6 * HOUR) -> Dat
 
     `origin` is 'stored', 'interpolated' between readings at most `max_gap` apart, or 'missing'.
     """
-    linked = Series.by_location().scan(
+    linked = scan_locations(
         readings(forecasts), time_before=Previous("time"), temp_before=Previous("temperature_2m")
     )
     # Each reading supplies the whole hours after the reading before it, up to its own time.
@@ -82,53 +81,37 @@ def fill_hourly_gaps(forecasts: DataFrame, max_gap: timedelta = 6 * HOUR) -> Dat
 
 
 def wet_spells(forecasts: DataFrame) -> DataFrame:
-    """Unbroken spells of wet rows at most an hour apart, with their length, amount and peak.
+    """Unbroken spells of wet rows at most an hour apart, with their length, amount and peak."""
+    rain, time = F.col("precipitation"), F.col("time")
+    goes_on = micros_between("wet_before", time) <= micros(HOUR)
+    opens_at = F.when(~goes_on.eqNullSafe(True), time)
+    wettest_first = F.struct((-rain).alias("dryness"), time)
+
+    def spells(rows: DataFrame, series: Series) -> DataFrame:
+        wet = series.scan(rows, wet_before=Previous(F.when(rain > 0, time))).where(rain > 0)
+        return (
+            series.scan(series.settle(wet), start_time=Running(opens_at, F.max))
+            .groupBy("location_name", "start_time")
+            .agg(
+                F.max(time).alias("end_time"),
+                F.count("*").alias("wet_hours"),
+                F.sum(rain).alias("total_precip_mm"),
+                F.max(rain).alias("peak_precip_mm"),
+                F.min(wettest_first)["time"].alias("peak_time"),
+            )
+        )
 
-    Spells are first summed up within each time slice. Only the pieces at the borders of the
-    slices then meet in one window, where those that began earlier learn their start.
-    """
-    rain = F.col("precipitation")
-    goes_on = (F.lag(rain).over(time_order()) > 0) & (
-        micros_between(F.lag("time").over(time_order()), "time") <= micros(HOUR)
-    )
     hours = with_finite(forecasts.select(*KEY, "precipitation"))
-    in_slice = Window.partitionBy("location_name", SLICE).orderBy("time")
-    pieces = (
-        with_time_frames(hours, {"opens": ~goes_on.eqNullSafe(True)}, look_back=HOUR)
-        .where(rain > 0)
-        .withColumn("start_time", F.max(F.when(F.col("opens"), F.col("time"))).over(in_slice))
-        .groupBy("location_name", SLICE, "start_time")
-        .agg(
-            F.max("time").alias("end_time"),
-            F.count("*").alias("hours"),
-            F.sum(rain).alias("amount"),
-            F.min(F.struct((-rain).alias("dryness"), "time")).alias("peak"),
-        )
-    )
-    at_border = F.col("start_time").isNull() | (
-        micros_into("end_time", TIME_SLICE) >= micros(TIME_SLICE - HOUR)
-    )
-    borders = Window.partitionBy("location_name", F.when(~at_border, F.col(SLICE)))
-    return (
-        pieces.withColumn("start_time", F.max("start_time").over(borders.orderBy("end_time")))
-        .groupBy("location_name", "start_time")
-        .agg(
-            F.max("end_time").alias("end_time"),
-            F.sum("hours").alias("wet_hours"),
-            F.sum("amount").alias("total_precip_mm"),
-            (-F.min("peak")["dryness"]).alias("peak_precip_mm"),
-            F.min("peak")["time"].alias("peak_time"),
-        )
-    )
+    return for_each_series(hours, ["location_name"], "time", spells)
 
 
 def peak_24h_rain(forecasts: DataFrame) -> DataFrame:
     """Each location's wettest 24 hours ending in each month, wherever midnight falls."""
-    past_day = time_frame(_AN_INSTANT - DAY, _NOW)
+    past_day = Frame(_AN_INSTANT - DAY, _NOW)
     totals = with_time_frames(
         readings(forecasts, "precipitation"),
-        {"total": F.sum("precipitation").over(past_day), "hours": F.count("*").over(past_day)},
-        look_back=DAY,
+        total=past_day.of(F.sum, "precipitation"),
+        hours=past_day.of(F.sum, F.lit(1)),
     ).select(
         "location_name",
         calendar_month("time").alias("month"),
@@ -141,24 +124,24 @@ def peak_24h_rain(forecasts: DataFrame) -> DataFrame:
 
 def rain_after_pressure_falls(forecasts: DataFrame, min_fall_hpa: float = 3.0) -> DataFrame:
     """Hours at which pressure is well below that of three hours ago, and the next twelve hours."""
-    before, after = 3 * HOUR, 12 * HOUR
-    rain, following = F.col("precipitation"), time_frame(_AN_INSTANT, after)
-    framed = {
-        "pressure_before": F.max("surface_pressure").over(time_frame(-before, -before)),
-        "following_hours": F.count("*").over(following),
-        "following_rain": F.sum(rain).over(following),
-        "max_wind_next_12h_kmh": F.max("wind_speed_10m").over(following),
-        "first_rain_time": F.min(F.when(rain > 0, F.col("time"))).over(following),
-    }
+    earlier, following = Frame(-3 * HOUR, -3 * HOUR), Frame(_AN_INSTANT, 12 * HOUR)
+    rain = F.col("precipitation")
     return (
-        with_time_frames(with_finite(forecasts), framed, look_back=before, look_ahead=after)
+        with_time_frames(
+            with_finite(forecasts.select(*KEY, "surface_pressure", "wind_speed_10m", rain)),
+            pressure_before=earlier.of(F.max, "surface_pressure"),
+            hours=following.of(F.sum, F.lit(1)),
+            rain=following.of(F.sum, rain),
+            max_wind_next_12h_kmh=following.of(F.max, "wind_speed_10m"),
+            first_rain_time=following.of(F.min, F.when(rain > 0, F.col("time"))),
+        )
         .withColumn("fall_hpa", F.round(F.col("pressure_before") - F.col("surface_pressure"), 6))
         .where(F.col("fall_hpa") >= min_fall_hpa)
         .select(
             *KEY,
             "fall_hpa",
-            "following_hours",
-            rounded("following_rain", 6).alias("precip_next_12h_mm"),
+            F.coalesce("hours", F.lit(0)).alias("following_hours"),
+            rounded("rain", 6).alias("precip_next_12h_mm"),
             "max_wind_next_12h_kmh",
             "first_rain_time",
         )

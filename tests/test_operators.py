@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourcast.operators import components, proximity, skew
-from hourcast.operators.frames import time_frame, with_time_frames
+from hourcast.operators.frames import Frame, with_time_frames
 from hourcast.operators.ordered import Following, Overall, Previous, Running, for_each_series
 from hourcast.operators.ranking import number_rows, with_rank
 from hourcast.operators.recurrence import compose_steps
@@ -82,15 +82,25 @@ def test_series_without_hot_groups_are_left_whole(lopsided):
     assert largest_piece(lopsided) == 300
 
 
-def test_time_frames_may_be_longer_than_a_slice(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_time_frames_of_any_length_hold_the_right_rows(spark, request, hot):
+    if hot:
+        request.getfixturevalue("everything_is_hot")
     rows = frame(spark, "weather_forecast", [hour("a", n * n / 4) for n in range(80)])
-    back, ahead = timedelta(days=16), timedelta(days=9)
-    ids = F.sum("id").over(time_frame(-back, ahead))
-    framed = with_time_frames(rows, {"ids": ids}, back, ahead)
+    frames = {
+        "weeks": Frame(-timedelta(days=16), timedelta(days=9)),
+        "aligned": Frame(timedelta(0), timedelta(hours=4) - timedelta.resolution),
+        "instant": Frame(-timedelta(hours=3), -timedelta(hours=3)),
+    }
+    framed = with_time_frames(rows, **{name: frames[name].of(F.sum, "id") for name in frames})
     times = dict(values(rows, "id", "time"))
-    assert sorted_values(framed, "id", "ids") == [
-        (own, sum(other for other in times if -back <= times[other] - times[own] <= ahead))
-        for own in sorted(times)
+
+    def ids_in(own, span):
+        ids = [other for other in times if span.start <= times[other] - times[own] <= span.end]
+        return sum(ids) if ids else None
+
+    assert sorted_values(framed, "id", *frames) == [
+        (own, *(ids_in(own, span) for span in frames.values())) for own in sorted(times)
     ]
 
 
@@ -161,7 +171,15 @@ def crowded_towns(tmp_path_factory):
         dict(name=f"{chance.random()}", list_id=1, latitude=latitude, longitude=longitude)
         for latitude, longitude in places
     ]
+    temperatures = [10.0, 10.4, 11.0] * 8 + [2.3, 2.4, 18.4, 18.5, 40.0, float("nan")]
+    readings = [
+        # In the second hour a front lies across the towns.
+        hour(entry["name"], n, temperature_2m=chance.choice(temperatures) + n * 9 * (north > 50.19))
+        for entry, (north, _) in zip(entries, places)
+        for n in range(2)
+    ]
     write_input(folder, "forecast_locations", entries)
+    write_input(folder, "weather_forecast", readings)
     return str(folder)
 
 
@@ -174,3 +192,9 @@ def test_crowded_cubes_are_refined_without_losing_a_link(spark, crowded_towns, m
     monkeypatch.setattr(proximity, "MAX_DIRECT_COMPARISONS", 300)
     clusters = neighbours.query_location_clusters(spark, crowded_towns)
     assert_matches_sql(clusters, "location_clusters", crowded_towns)
+
+
+def test_no_outlier_is_ruled_out_in_a_crowd(spark, crowded_towns):
+    outliers = neighbours.query_neighbour_outliers(spark, crowded_towns)
+    assert not outliers.isEmpty()
+    assert_matches_sql(outliers, "neighbour_outliers", crowded_towns)

@@ -51,6 +51,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, name, pushed, column
         ("implausible_values", 0),
         ("moving_average_7h", 1),
         ("rain_after_pressure_falls", 1),
+        ("peak_24h_rain", 1),
+        ("wet_spells", 1),
         ("daily_conditions", 1),
         ("temperature_anomalies", 1),
         ("flatten_hourly", 1),
@@ -70,3 +72,7 @@ def test_first_rows_are_picked_before_the_shuffle(plan_of, name):
 
 def test_bodies_are_parsed_in_one_place(plan_of):
     assert plan_of("flatten_hourly").count("StructField(hourly,") == 1
+
+
+def test_exploded_rows_are_not_broadcast(plan_of):
+    assert "BroadcastExchange" not in operators(plan_of("nearest_locations"))
