@@ -1,22 +1,19 @@
-"""What kinds of days there are, and which days fit none of them."""
+"""What kinds of days there are, by temperature, humidity, wind and wetness."""
 
-import json
+from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.arrays import array_sum, dot, index_of, squared_distance
-from hourcast.functions.numeric import is_finite, stable, with_finite
-from hourcast.functions.times import calendar_day
-from hourcast.operators.ranking import number_rows
+from hourcast.functions.arrays import index_of, squared_distance
+from hourcast.functions.numeric import is_finite, stable
+from hourcast.models.saved import SavedModel
 from hourcast.plans.climate import dated_readings
 from hourcast.schema import DAY_KEY
 from hourcast.session import checkpoint, concurrently, scratch_folder
-from hourcast.sources.files import Files
 from hourcast.sources.inputs import read_input
 
 # A day with fewer hours than this says too little about the day as a whole.
@@ -25,9 +22,6 @@ MIN_HOURS = 12
 # k-means can settle in a poor optimum, so the best of these starts is kept.
 KMEANS_SEEDS = [1, 2, 3]
 
-# WMO codes from fog upward stand for weather rather than for cloud cover.
-FIRST_EVENT_CODE, LAST_EVENT_CODE = 45, 99
-
 
 def _squared_distances(centres: list[list[float]]) -> Column:
     """From a row's `point` to each of the centres."""
@@ -59,113 +53,72 @@ def _find_centres(points: DataFrame, count: int) -> list[list[float]]:
         centres.append(point)
 
 
-def weather_day_types(forecasts: DataFrame, model_dir: str, types: int = 6) -> DataFrame:
-    """Cluster location-days by their standardised temperature, humidity, wind and wetness.
-
-    The scaling and the centres are saved as `<model_dir>/day_types.json`.
-    """
-    features = {
-        "avg_temp": stable(F.avg("temperature_2m")),
-        "avg_humidity": stable(F.avg("relative_humidity_2m")),
-        "avg_wind": stable(F.avg("wind_speed_10m")),
-        "wet_share": F.count_if(F.col("precipitation") > 0) / F.count("*"),
-    }
-    days = checkpoint(
+def day_features(forecasts: DataFrame) -> DataFrame:
+    """Each location-day described by the rows in which all four measures are finite."""
+    return (
         dated_readings(forecasts)
         .where(is_finite("relative_humidity_2m"))
         .where(is_finite("wind_speed_10m") & is_finite("precipitation"))
         .groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("hours"), *(value.alias(name) for name, value in features.items()))
+        .agg(
+            F.count("*").alias("hours"),
+            stable(F.avg("temperature_2m")).alias("avg_temp"),
+            stable(F.avg("relative_humidity_2m")).alias("avg_humidity"),
+            stable(F.avg("wind_speed_10m")).alias("avg_wind"),
+            (F.count_if(F.col("precipitation") > 0) / F.count("*")).alias("wet_share"),
+        )
         .where(F.col("hours") >= MIN_HOURS)
         .drop("hours")
     )
-    count, means, spreads = days.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-    ).first()
-    if count == 0:
-        return days.withColumn("day_type", F.lit(None).cast("int"))
 
-    scaled = (
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, mean, spread in zip(features, means, spreads)
-    )
-    points = days.withColumn("point", F.array(*scaled))
-    centres = _find_centres(points, types)
-    model = {"features": list(features), "means": means, "spreads": spreads, "centres": centres}
-    Files(forecasts.sparkSession).publish_text(f"{model_dir}/day_types.json", json.dumps(model))
-    return points.select(*days.columns, _nearest(centres).alias("day_type"))
-
-
-def _day_traits() -> dict[str, Column]:
-    """Aggregates that describe a day by all seven measures."""
-    direction = F.radians("wind_direction_10m")
-    eventful = F.col("weather_code").between(FIRST_EVENT_CODE, LAST_EVENT_CODE)
-    return {
-        "temperature": F.avg("temperature_2m"),
-        "temperature_range": F.max("temperature_2m") - F.min("temperature_2m"),
-        "humidity": F.avg("relative_humidity_2m"),
-        "rain": F.asinh(24 * F.avg("precipitation")),
-        "wind_speed": F.avg("wind_speed_10m"),
-        "wind_from_north": F.avg(F.cos(direction)),
-        "wind_from_east": F.avg(F.sin(direction)),
-        "eventful_hours": F.avg(eventful.cast("double")),
-        "pressure": F.avg("surface_pressure"),
-    }
-
-
-def unusual_weather_days(forecasts: DataFrame, model_dir: str) -> DataFrame:
-    """Rank location-days by how unusual their combination of measures is.
-
-    Each trait of a day is taken relative to the location's own mean, so that a cold hilltop is
-    not unusual every day; a missing trait counts as usual. The model is the covariance of those
-    departures, saved as `<model_dir>/normal_days.json`. `score` is a day's Mahalanobis distance,
-    which is also high for ordinary values that do not belong together, such as rain in dry air.
-    `main_trait` adds most to it, and is `main_departure` away from the location's mean.
-    """
-    traits = _day_traits()
-    location = Window.partitionBy("location_name")
-    departures = {
-        name: F.coalesce(stable(F.col(name) - F.avg(name).over(location)), F.lit(0.0))
-        for name in traits
-    }
-    days = checkpoint(
-        with_finite(forecasts)
-        .groupBy("location_name", calendar_day("time").alias("forecast_day"))
-        .agg(F.count("*").alias("hours"), *(value.alias(name) for name, value in traits.items()))
-        .where(F.col("hours") >= MIN_HOURS)
-        .withColumns(departures)
-        .select(*DAY_KEY, "hours", F.array(*traits).alias("departures"))
-    )
 
-    rows, columns = np.triu_indices(len(traits))
-    products = map("coalesce(avg(departures[{}] * departures[{}]), 0)".format, rows, columns)
-    covariance = np.zeros((len(traits), len(traits)))
-    covariance[rows, columns] = covariance[columns, rows] = days.selectExpr(*products).first()
-    model = {"traits": list(traits), "covariance": covariance.tolist()}
-    Files(forecasts.sparkSession).publish_text(f"{model_dir}/normal_days.json", json.dumps(model))
+@dataclass(frozen=True)
+class DayTypes(SavedModel):
+    """How each of the `features` is standardised, and the cluster `centres` in that space."""
 
-    precision = F.lit(np.linalg.pinv(covariance, rcond=1e-12, hermitian=True).tolist())
-    shares = F.zip_with(
-        "departures", precision, lambda departure, row: departure * dot(row, "departures")
-    )
-    main = index_of("shares", F.array_max("shares"))
-    scored = days.withColumn("shares", shares).select(
-        *DAY_KEY,
-        "hours",
-        F.round(F.sqrt(F.abs(array_sum("shares"))), 6).alias("score"),
-        F.get(F.lit(list(traits)), main).alias("main_trait"),
-        F.round(F.get("departures", main), 3).alias("main_departure"),
-    )
-    return number_rows(scored, [F.desc("score"), *DAY_KEY], "unusual_rank")[0]
+    file_name = "day_types.json"
+
+    features: list[str]
+    means: list[float]
+    spreads: list[float]
+    centres: list[list[float]]
+
+    @classmethod
+    def fit(cls, days: DataFrame, types: int) -> "DayTypes | None":
+        """Cluster `day_features` with k-means. None if there are no days."""
+        features = [name for name in days.columns if name not in DAY_KEY]
+        count, means, spreads = days.agg(
+            F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+        ).first()
+        if count == 0:
+            return None
+        scaling = cls(features, means, spreads, centres=[])
+        return replace(scaling, centres=_find_centres(scaling._with_point(days), types))
+
+    def label(self, days: DataFrame) -> DataFrame:
+        """Add the `day_type` whose centre is nearest to each row of `day_features`."""
+        day_type = _nearest(self.centres).alias("day_type")
+        return self._with_point(days).select(*days.columns, day_type)
+
+    def _with_point(self, days: DataFrame) -> DataFrame:
+        scaled = (
+            (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, mean, spread in zip(self.features, self.means, self.spreads)
+        )
+        return days.withColumn("point", F.array(*scaled))
+
+
+def weather_day_types(forecasts: DataFrame, model_dir: str, types: int = 6) -> DataFrame:
+    """Fit and save `DayTypes`, and label all location-days."""
+    days = checkpoint(day_features(forecasts))
+    model = DayTypes.fit(days, types)
+    if model is None:
+        return days.withColumn("day_type", F.lit(None).cast("int"))
+    model.save(forecasts.sparkSession, model_dir)
+    return model.label(days)
 
 
 def query_weather_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored location-day with one of six weather types."""
     forecasts = read_input(spark, data_dir, "weather_forecast")
     return weather_day_types(forecasts, scratch_folder(spark, "model"))
-
-
-def query_unusual_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored location-days from most to least unusual."""
-    forecasts = read_input(spark, data_dir, "weather_forecast")
-    return unusual_weather_days(forecasts, scratch_folder(spark, "model"))

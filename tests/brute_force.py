@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+from hourcast.schema import REVISED
+
 
 def lowest_in_component(edges):
     """For every node on an edge, the lowest node that a search from it reaches."""
@@ -18,3 +20,15 @@ def lowest_in_component(edges):
                 lowest[node] = start
                 waiting.extend(adjacent[node])
     return lowest
+
+
+def upsert_row_by_row(stored, batch_rows):
+    """The table, by key, after loading one run after another and one row after another."""
+    table = {(row["location_name"], row["time"]): dict(row) for row in stored}
+    seen = set()
+    for row in sorted(batch_rows, key=lambda row: (row["run_id"], row["row_id"])):
+        key = (row["location_name"], row["time"])
+        if (row["run_id"], key) not in seen:
+            seen.add((row["run_id"], key))
+            table.setdefault(key, {**row, "id": None}).update({name: row[name] for name in REVISED})
+    return table

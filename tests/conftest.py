@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
+            # One test throws shuffle output away again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Far from UTC and with a clock change of half an hour: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

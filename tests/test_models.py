@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from hourcast.models import analogs, calibration, day_types, fits, profiles, weather_codes
+from hourcast.models.unusual_days import NormalDays, day_departures, unusual_weather_days
 from hourcast.sources.inputs import read_input
 from hourcast.sql_text import equivalent_sql
 from tests.builders import at, frame, hour, records, sorted_values, values
@@ -219,6 +220,10 @@ def test_day_types_are_a_good_clustering(spark, data_dir, tmp_path):
     assert ((points - means[days.day_type]) ** 2).sum() <= 1.25 * best_kmeans_cost(points, 6)
     assert np.array(model["centres"]) == pytest.approx(means, abs=0.1)
 
+    again = day_types.DayTypes.load(spark, str(tmp_path)).label(day_types.day_features(stored))
+    labels = ["location_name", "forecast_day", "day_type"]
+    assert set(values(again, *labels)) == set(days[labels].itertuples(index=False, name=None))
+
 
 @pytest.mark.parametrize("different_days", [1, 4, 6])
 def test_day_types_cope_with_mostly_equal_days(spark, tmp_path, different_days):
@@ -245,7 +250,7 @@ def test_ordinary_values_in_an_odd_combination_are_most_unusual(spark, tmp_path)
         for n in range(12)
     ]
     stored = frame(spark, "weather_forecast", rows).withColumn("precipitation", F.lit(float("inf")))
-    days = records(day_types.unusual_weather_days(stored, str(tmp_path)).orderBy("forecast_day"))
+    days = records(unusual_weather_days(stored, str(tmp_path)).orderBy("forecast_day"))
 
     departures = np.column_stack([temperatures, humidities])
     departures -= departures.mean(axis=0)
@@ -253,3 +258,5 @@ def test_ordinary_values_in_an_odd_combination_are_most_unusual(spark, tmp_path)
     scores = np.sqrt((departures @ precision * departures).sum(axis=1))
     assert [day["score"] for day in days] == pytest.approx(scores, abs=1e-5)
     assert days[17]["unusual_rank"] == 1
+    again = NormalDays.load(spark, str(tmp_path)).score(day_departures(stored))
+    assert values(again.orderBy("forecast_day"), "score") == [(day["score"],) for day in days]
