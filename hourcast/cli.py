@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.catalogue import find_queries
-from hourcast.jobs.backup import restore_backup
+from hourcast.jobs.backup import export_backup, restore_backup
 from hourcast.jobs.database_load import load_database
 from hourcast.jobs.etl import new_runs, run_database_etl, run_etl
 from hourcast.jobs.extract import fetch_within_allowance
@@ -30,7 +30,7 @@ from hourcast.plans.batch_checks import table_integrity
 from hourcast.schema import BATCH_SCHEMA, LOCATION_SCHEMA, MEASURES, RESPONSE_SCHEMA
 from hourcast.session import build_session, stash
 from hourcast.sources.database import DatabaseSettings, ForecastDatabase
-from hourcast.sources.dump import read_dump_lines, write_dump
+from hourcast.sources.dump import read_dump_lines
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import stream_files
 from hourcast.sources.service import DAILY_ALLOWANCE, Transport, http_transport, location_list
@@ -140,7 +140,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _backup(spark: SparkSession, options: Namespace) -> None:
     """Dump the stored rows as tab-separated text."""
-    write_dump(_forecasts(spark, options), options.output)
+    export_backup(_forecasts(spark, options), options.output)
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
