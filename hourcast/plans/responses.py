@@ -54,11 +54,19 @@ def _texts(array: Column) -> Column:
     return F.from_json(F.to_json(array), "array<string>")
 
 
+def _number(element: Column) -> Column:
+    # A bare number can overflow to infinity, and as text that would pass for junk.
+    is_double = F.schema_of_variant(element) == "DOUBLE"
+    from_text = parse_number(element.try_cast("string"))
+    return F.when(is_double, element.try_cast("double")).otherwise(from_text)
+
+
 def _numbers(array: Column) -> Column:
     """The elements of a JSON array as doubles, null where one is no number; null for no array."""
     # An array of nothing but bare numbers and nulls converts several times faster as a whole.
     as_a_whole = F.from_json(F.to_json(array), "array<double>", _STRICT_JSON)
-    return F.coalesce(as_a_whole, F.transform(_texts(array), parse_number))
+    elements = F.try_variant_get(array, "$", "array<variant>")
+    return F.coalesce(as_a_whole, F.transform(elements, _number))
 
 
 def _hourly_array(name: str) -> Column:

@@ -16,6 +16,7 @@ STATUSES = {
         body(latitude=None),
         body(weather_code=[3.0, "3e0"]),
         body(weather_code=["2,5", "NaN"]),
+        body(weather_code=[3, "Infinity"]),
         '{"latitude": 1, "longitude": 2, "hourly": {"time": [], "snow": [], "snow": []}}',
     ],
     "unreadable": [
@@ -51,6 +52,7 @@ STATUSES = {
     "bad_code": [
         body(weather_code=[3, 2.5]),
         body(weather_code=[3, "2.5"]),
+        body(weather_code=[3, 77]).replace("77", "1e999"),
         body(**{" Weather Code\t": [3, 2**31]}),
     ],
 }
