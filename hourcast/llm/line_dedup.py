@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.arrays import let
 from hourcast.llm.buckets import link_within_buckets, shared_buckets
 from hourcast.llm.expressions import has_word
-from hourcast.llm.tables import document_texts, materialize, read_table
+from hourcast.llm.tables import materialize, one_row_per_id, read_table, spread
 from hourcast.llm.union_find import find_roots
 
 # Lines are shingled in UTF-32, where a character is found without reading those before it.
@@ -26,6 +26,7 @@ def dedupe_lines(
     shingle_chars: int = 8,
     bands: int = 10,
     band_hashes: int = 4,
+    with_original: bool = False,
 ) -> DataFrame:
     """Per document its `text` without repeated lines, its former `n_lines`, and `n_removed`.
 
@@ -36,12 +37,15 @@ def dedupe_lines(
     and 99.998% at 0.9.
 
     Blank lines always stay, and a null text stays null with no lines. Lines of any length are
-    used whole. Missing and repeated ids are settled by `one_row_per_id`, other columns are
-    ignored, and no rows give no rows.
+    used whole. Missing and repeated ids are settled by `one_row_per_id`, and no rows give no
+    rows. Other columns are ignored, unless `with_original` asks for the input row, its text left
+    null, as the struct `original`; that spares a second shuffle of the texts to get them back.
     """
     if min(shingle_chars, bands, band_hashes) < 1 or not 0 < min_percent <= 100:
         raise ValueError("Sizes must be positive and min_percent between 1 and 100")
-    texts = document_texts(docs)
+    original = F.struct("*").withField("text", F.lit(None).cast("string")).alias("original")
+    carried = [original] if with_original else []
+    texts = spread(one_row_per_id(docs.select("doc_id", "text", *carried)))
     lines = _distinct_lines(texts)
     banded = materialize(_band_hashes(lines, shingle_chars, bands, band_hashes))
     postings = shared_buckets(banded.select("node", F.explode("buckets").alias("bucket")))
@@ -150,7 +154,7 @@ def _keep_lines(texts: DataFrame, keepers: DataFrame) -> DataFrame:
         )
 
     rebuilt = F.inline(F.transform(F.array(F.split("text", "\n")), rebuild))
-    return texts.join(listed, "doc_id", "left").select("doc_id", rebuilt)
+    return texts.join(listed, "doc_id", "left").select(*texts.drop("text").columns, rebuilt)
 
 
 def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

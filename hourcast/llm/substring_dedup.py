@@ -206,7 +206,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text": words.join(~removed),
+                "text": words.join(np.flatnonzero(~removed)),
                 "n_words": words.counts,
                 "n_removed": [np.count_nonzero(own) for own in by_text],
                 "removed": pa.array(map(_true_ranges, by_text), pa.list_(range_type)),

@@ -90,6 +90,12 @@ class Words:
         starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, starts, stops, np.searchsorted(starts, text_bounds))
 
+    @classmethod
+    def of(cls, words: pa.Array) -> "Words":
+        """Words that are split already, each as a text of its own."""
+        data, bounds = utf8_bytes(words)
+        return cls(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
@@ -116,12 +122,16 @@ class Words:
             hashes[word] = int.from_bytes(digest.digest())
         return hashes
 
-    def join(self, chosen: np.ndarray) -> pa.Array:
-        """For each text, its words that are flagged in `chosen`, joined by one space."""
-        picked = np.flatnonzero(chosen)
-        edges = np.append(np.column_stack([self.starts, self.stops]), len(self.data))
-        words = slice_bytes(self.data, edges).take(2 * picked)
-        return pc.binary_join(pa.ListArray.from_arrays(picked.searchsorted(self.bounds), words), " ")
+    def strings(self, picked: np.ndarray | None = None) -> pa.Array:
+        """The words at the positions `picked`, or all of them."""
+        words_and_gaps = np.append(np.column_stack([self.starts, self.stops]), len(self.data))
+        picked = np.arange(len(self.starts)) if picked is None else picked
+        return slice_bytes(self.data, words_and_gaps).take(2 * picked)
+
+    def join(self, picked: np.ndarray) -> pa.Array:
+        """For each text, its words at the rising positions `picked`, joined by one space."""
+        by_text = pa.ListArray.from_arrays(picked.searchsorted(self.bounds), self.strings(picked))
+        return pc.binary_join(by_text, " ")
 
 
 class SpanHasher:
