@@ -9,7 +9,12 @@ from hourcast.llm.tables import materialize
 from hourcast.llm.union_find import find_roots, union_links
 
 # About this many nodes at most stand on either side of a tile.
-TILE_SIDE = 128
+TILE_SIDE = 512
+
+# Buckets with more nodes than this are searched together if they mostly hold the same ones.
+CROWDED = 32
+
+_AFTER_ALL_COMPONENTS = 2**63 - 1
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
@@ -28,12 +33,14 @@ def link_within_buckets(
     every pair that is still in two components is tried, so no connection is lost.
 
     `verify` is given tiles as rows of `tile`, `node`, `component` and `probe`. It compares each
-    probe with the tile's non-probes of other components and returns true links as `src`, `dst`.
+    probe with the tile's non-probes of a higher component, and returns true links as `src`, `dst`.
     """
     forest = union_links(verify(materialize(_leader_tiles(postings))))
     members = materialize(find_roots(postings.drop("rank"), forest, "node", "component"))
-    tiles = materialize(_remaining_tiles(members))
-    return forest if tiles.isEmpty() else union_links(verify(tiles), forest)
+    unsettled = materialize(_unsettled_groups(members))
+    if unsettled.isEmpty():
+        return forest
+    return union_links(verify(materialize(_grid_tiles(unsettled))), forest)
 
 
 def _leader_tiles(postings: DataFrame) -> DataFrame:
@@ -49,34 +56,40 @@ def _leader_tiles(postings: DataFrame) -> DataFrame:
     )
     probe = F.col("node") == F.col("leader")
     return seats.distinct().select(
-        "tile", "node", F.col("node").alias("component"), probe.alias("probe")
+        "tile", "node", (~probe).cast("long").alias("component"), probe.alias("probe")
     )
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """A grid over each bucket: the nodes outside its largest component against all its nodes."""
+def _census(members: DataFrame) -> DataFrame:
+    """Per bucket its `size`, its `largest` component, and two fingerprints of its nodes."""
+    tag = F.xxhash64("node")
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
+        F.count("*").alias("size"), F.bit_xor(tag).alias("roster"), F.min(tag).alias("least_tag")
     )
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(
-            F.sum("size").alias("size"),
-            F.max(F.struct("size", "component")).alias("largest"),
-            F.bit_xor("roster").alias("roster"),
-        )
-        .where("size > largest.size")
+    return parts.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        F.max(F.struct("size", "component")).alias("largest"),
+        F.bit_xor("roster").alias("roster"),
+        F.min("least_tag").alias("least_tag"),
     )
-    # Near copies share many buckets. One of those with the same nodes is enough.
-    grids = mixed.groupBy("roster", "size", "largest").agg(F.min("bucket").alias("bucket"))
-    seats = members.join(
-        grids.select(
-            "bucket",
-            F.col("largest.component").alias("largest"),
-            _blocks(F.col("size") - F.col("largest.size")).alias("rows"),
-            _blocks(F.col("size")).alias("columns"),
-        ),
+
+
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components. Near copies share many, which become one."""
+    likeness = F.when(F.col("size") > CROWDED, F.col("least_tag")).otherwise(F.col("roster"))
+    group = F.xxhash64("largest.component", likeness).alias("group")
+    groups = _census(members).where("size > largest.size").select("bucket", group)
+    regrouped = members.join(groups, "bucket").select("group", "node", "component")
+    return regrouped.distinct().withColumnRenamed("group", "bucket")
+
+
+def _grid_tiles(members: DataFrame) -> DataFrame:
+    """A grid over each bucket: the nodes outside its largest component against all its nodes."""
+    grids = _census(members).select(
         "bucket",
+        F.col("largest.component").alias("largest"),
+        _blocks(F.col("size") - F.col("largest.size")).alias("rows"),
+        _blocks(F.col("size")).alias("columns"),
     )
 
     def seat(row: Column, column: Column, probe: bool) -> Column:
@@ -90,7 +103,9 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     probing = along("columns", lambda column: seat(_block_of_node("rows"), column, True))
     outside = F.col("component") != F.col("largest")
     places = F.when(outside, F.concat(probed, probing)).otherwise(probed)
-    return seats.select("node", "component", F.inline(places))
+    component = F.when(outside, F.col("component")).otherwise(_AFTER_ALL_COMPONENTS)
+    seats = members.join(grids, "bucket")
+    return seats.select("node", component.alias("component"), F.inline(places))
 
 
 def _blocks(nodes: Column) -> Column:

@@ -12,6 +12,7 @@ None of the filters can lose a link. Documents with equal sets take part as one.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from hourcast.llm.union_find import find_roots
 from hourcast.llm.words import SpanHasher, Words, bounded_batches, ranges, run_starts
 
 _WORD_SLOTS = 1 << 20
+_PAIRS_PER_BATCH = 10_000
 _SKETCH_SCHEMA = "doc_id long, size long, digest binary, bitmap binary, prefix array<long>"
 _LINK_SCHEMA = "src long, dst long"
 
@@ -133,28 +135,33 @@ class _Measure:
 
     def bound_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = set()
-            for tile in batch["seats"]:
-                pairs.update(self._possible_links(tile.as_py()))
-                if len(pairs) > len(batch):
-                    yield _link_batch(pairs)
-                    pairs = set()
-            yield _link_batch(pairs)
-
-    def _possible_links(self, seats: list[dict]) -> Iterator[tuple[int, int]]:
-        node, component, probe, size = (
-            np.array([seat[field] for seat in seats])
-            for field in ("node", "component", "probe", "size")
-        )
-        width = min(len(seat["bitmap"]) for seat in seats) // 8
-        bitmaps = np.array([_fold(seat["bitmap"], width) for seat in seats])
+            fields = [own.to_numpy(False) for own in batch["seats"].values.flatten()]
+            pairs = (
+                pair
+                for start, stop in pairwise(batch["seats"].offsets.to_pylist())
+                for pair in self._possible_links(*(field[start:stop] for field in fields))
+            )
+            for some in batched(pairs, _PAIRS_PER_BATCH):
+                src, dst = np.sort(some, axis=1).T
+                yield pa.record_batch({"src": src, "dst": dst})
+
+    def _possible_links(
+        self,
+        node: np.ndarray,
+        component: np.ndarray,
+        probe: np.ndarray,
+        size: np.ndarray,
+        bitmap: np.ndarray,
+    ) -> Iterator[tuple[int, int]]:
+        """The pairs of one tile whose bitmaps leave room for a link."""
+        width = min(map(len, bitmap)) // 8
+        bits = np.array([_fold(own, width) for own in bitmap])
         for own in np.flatnonzero(probe):
-            differing = np.bitwise_count(bitmaps ^ bitmaps[own]).sum(axis=1, dtype=np.int64)
-            both = size + size[own]
-            most_overlap = np.minimum((both - differing) // 2, np.minimum(size, size[own]))
-            possible = self.is_link(most_overlap, both) & ~probe & (component != component[own])
-            for other in node[possible]:
-                yield min(node[own], other), max(node[own], other)
+            others = np.flatnonzero(~probe & (component > component[own]))
+            differing = np.bitwise_count(bits[others] ^ bits[own]).sum(axis=1, dtype=np.int64)
+            both = size[others] + size[own]
+            most_overlap = np.minimum((both - differing) // 2, np.minimum(size[others], size[own]))
+            yield from ((node[own], other) for other in node[others][self.is_link(most_overlap, both)])
 
     def intersect_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -178,11 +185,6 @@ def _overlap(one: np.ndarray, two: np.ndarray) -> int:
     return int(np.count_nonzero(two.take(np.searchsorted(two, one), mode="clip") == one))
 
 
-def _link_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-    src, dst = np.array(list(pairs), np.int64).reshape(-1, 2).T
-    return pa.record_batch({"src": src, "dst": dst})
-
-
 def query_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are chained by 90% of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
