@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.tables import materialize
+from hourcast.llm.tables import join_summary, materialize
 from hourcast.llm.union_find import find_roots, union_links
 
 # About this many nodes at most stand on either side of a tile.
@@ -20,7 +20,7 @@ _AFTER_ALL_COMPONENTS = 2**63 - 1
 def shared_buckets(postings: DataFrame) -> DataFrame:
     """The rows of `postings` whose `bucket` occurs more than once."""
     shared = postings.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(postings.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
+    return materialize(join_summary(postings, shared, "bucket", "left_semi"))
 
 
 def link_within_buckets(
@@ -48,7 +48,7 @@ def _leader_tiles(postings: DataFrame) -> DataFrame:
         F.min(F.struct("rank", "node"))["node"].alias("leader"),
         _blocks(F.count("*")).alias("blocks"),
     )
-    followers = postings.join(leaders, "bucket").where("node != leader")
+    followers = join_summary(postings, leaders, "bucket").where("node != leader")
     seats = followers.select(
         F.xxhash64("leader", _block_of_node("blocks")).alias("tile"),
         "leader",
@@ -79,7 +79,7 @@ def _unsettled_groups(members: DataFrame) -> DataFrame:
     likeness = F.when(F.col("size") > CROWDED, F.col("least_tag")).otherwise(F.col("roster"))
     group = F.xxhash64("largest.component", likeness).alias("group")
     groups = _census(members).where("size > largest.size").select("bucket", group)
-    regrouped = members.join(groups, "bucket").select("group", "node", "component")
+    regrouped = join_summary(members, groups, "bucket").select("group", "node", "component")
     return regrouped.distinct().withColumnRenamed("group", "bucket")
 
 
@@ -104,7 +104,7 @@ def _grid_tiles(members: DataFrame) -> DataFrame:
     outside = F.col("component") != F.col("largest")
     places = F.when(outside, F.concat(probed, probing)).otherwise(probed)
     component = F.when(outside, F.col("component")).otherwise(_AFTER_ALL_COMPONENTS)
-    seats = members.join(grids, "bucket")
+    seats = join_summary(members, grids, "bucket")
     return seats.select("node", component.alias("component"), F.inline(places))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.buckets import link_within_buckets, shared_buckets
-from hourcast.llm.tables import document_texts, materialize, read_table, spread
+from hourcast.llm.tables import document_texts, join_summary, materialize, read_table, spread
 from hourcast.llm.totals import sum_over_partitions
 from hourcast.llm.union_find import find_roots
 from hourcast.llm.words import SpanHasher, Words, bounded_batches, ranges, run_starts
@@ -52,7 +52,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
     firsts = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = materialize(
-        sketches.join(firsts, "digest", "left").select(
+        join_summary(sketches, firsts, "digest", "left").select(
             "doc_id", "size", F.coalesce("node", "doc_id").alias("node")
         )
     )

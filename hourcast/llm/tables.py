@@ -7,6 +7,15 @@ from hourcast.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Intermediate tables are mostly hashes and texts, for which a dictionary is wasted work. Small row
+# groups let many tasks share a file whose rows are costly to work on.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in `<data_dir>/<name>.parquet`."""
@@ -43,13 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        # Small row groups let many tasks share a file whose rows are costly to work on.
-        rows.write.option("parquet.block.size", 8 << 20).parquet(folder, compression="zstd")
+        rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `summary` with one small row per key, however many rows a key has.
+
+    Adaptive execution cannot split a hot key in a join that reuses the shuffle of an aggregation.
+    It can once the summary is a table of its own.
+    """
+    return rows.join(materialize(summary).hint("shuffle_hash"), on, how)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """`rows` in at least one partition per core; only a table of a few small files is shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
