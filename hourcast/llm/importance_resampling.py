@@ -6,7 +6,7 @@ Adding Gumbel noise to the log weights and taking the top k samples by weight wi
 
 Plain ratios would favour long texts and reward what the target merely happens to hold. So an
 n-gram's ratio is taken at its upper confidence limit and truncated at one: a document is marked
-down for what the target credibly lacks, and nothing else makes up for that.
+down for what the target credibly lacks, beyond the little that any text of its length has.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.expressions import uniform
 from hourcast.llm.tables import document_texts, materialize, read_table, spread
 from hourcast.llm.totals import sum_over_partitions
-from hourcast.llm.words import Words, bounded_batches, combine
+from hourcast.llm.words import Words, bounded_batches, combine, run_starts
 from hourcast.operators.ranking import number_rows
 
 # Every n-gram is counted in one slot of each table, so a chance collision with junk is outvoted.
@@ -31,6 +31,12 @@ _SLOT_BITS = 19
 # The square root of a count has a standard deviation of one half. This is three of those.
 _ROOT_MARGIN = 1.5
 
+# What chance collisions cost a faultless text per n-gram, and what it is therefore given back.
+_COLLISION_ALLOWANCE = 0.0005
+
+# A word said this often in a row is one and the same n-gram, whatever the word.
+_STUTTER_WORDS = 6
+
 
 def importance_weights(
     docs: DataFrame, target_ids: DataFrame, max_target_docs: int = 100_000, tolerance: float = 2.0
@@ -62,17 +68,22 @@ def importance_weights(
 
 
 def resample(
-    weights: DataFrame, count: int | None = None, min_weight: float = 0.1, seed: int = 0
+    weights: DataFrame,
+    count: int | None = None,
+    min_weight: float = 0.05,
+    temperature: float = 1.0,
+    seed: int = 0,
 ) -> DataFrame:
     """Add `kept` to `doc_id` and `log_weight`: true for a Gumbel top-k sample of `count` rows.
 
     By default the sample is as large as the number of documents with at least `min_weight`. A
-    null weight is never kept. The noise derives from `seed` and the id, which also breaks ties.
+    `temperature` under 1 leaves less to chance. A null weight is never kept. The noise derives
+    from `seed` and the id, which also breaks ties.
     """
     weights = materialize(weights.select("doc_id", "log_weight"))
     if count is None:
         count = weights.where(F.col("log_weight") >= math.log(min_weight)).count()
-    perturbed = F.col("log_weight") - F.log(-F.log(uniform("doc_id", seed)))
+    perturbed = F.col("log_weight") / temperature - F.log(-F.log(uniform("doc_id", seed)))
     ranked, _ = number_rows(weights, [perturbed.desc_nulls_last(), "doc_id"], "place")
     kept = F.col("log_weight").isNotNull() & (F.col("place") <= count)
     return ranked.select("doc_id", "log_weight", kept.alias("kept"))
@@ -81,14 +92,17 @@ def resample(
 def select_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Resample `docs` towards those that `labels` call good (`quality` 1) and not `toxic`."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return resample(importance_weights(docs, good))
+    return resample(importance_weights(docs, good), temperature=0.25)
 
 
 def _ngram_slots(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
     """For all words and word pairs, their slots in each table and the text that they are in."""
     hashes, owners = words.hashes(), words.owners
     paired = owners[:-1] == owners[1:]
-    ngrams = np.concatenate([hashes, combine(hashes[:-1], hashes[1:])[paired]]).view(np.int64)
+    pairs = combine(hashes[:-1], hashes[1:])
+    runs = np.diff(run_starts(hashes, owners), append=len(hashes))
+    pairs[np.repeat(runs >= _STUTTER_WORDS, runs)[1:]] = 0
+    ngrams = np.concatenate([hashes, pairs[paired]]).view(np.int64)
     slots = [ngrams >> table * _SLOT_BITS & (1 << _SLOT_BITS) - 1 for table in range(_TABLES)]
     return slots, np.concatenate([owners, owners[1:][paired]])
 
@@ -107,8 +121,8 @@ def _weigh(log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         words = Words.split(batch["text"])
         slots, owners = _ngram_slots(words)
         mildest = np.max([ratios[own] for ratios, own in zip(log_ratios, slots)], axis=0)
-        sums = np.bincount(owners, mildest, len(batch)).astype(np.float64)
-        weights = pa.array(sums, mask=words.counts == 0)
+        sums = np.bincount(owners, mildest + _COLLISION_ALLOWANCE, len(batch))
+        weights = pa.array(np.minimum(sums, 0.0), mask=words.counts == 0)
         yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
 
