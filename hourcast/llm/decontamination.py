@@ -100,7 +100,7 @@ def _search(texts: DataFrame, items: DataFrame, rules: LeakRules, rank: int) ->
     latent = passages.project(basis)
     latent /= np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-9)
     sought = [
-        _Item(item_id, hashes[slice(*own)].tolist(), answer_hashes[slice(*answer)].tolist(), rules)
+        Item(item_id, hashes[slice(*own)].tolist(), answer_hashes[slice(*answer)].tolist(), rules)
         for item_id, own, answer in zip(
             block["item_id"].to_pylist(), pairwise(words.bounds), pairwise(answers.bounds)
         )
@@ -110,7 +110,7 @@ def _search(texts: DataFrame, items: DataFrame, rules: LeakRules, rank: int) ->
 
 
 @dataclass(frozen=True)
-class _Item:
+class Item:
     """A benchmark item as word hashes, and the exact checks of a stretch of text against it."""
 
     item_id: int | None
@@ -162,7 +162,7 @@ class _Index:
     basis: np.ndarray
     passages: Passages
     latent: np.ndarray
-    items: list[_Item]
+    items: list[Item]
     min_cosine: float
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
