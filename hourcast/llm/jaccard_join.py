@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.buckets import link_within_buckets, shared_buckets
-from hourcast.llm.tables import document_texts, join_summary, materialize, read_table, spread
+from hourcast.llm.tables import (
+    document_texts,
+    join_summary,
+    leaves_one_table,
+    materialize,
+    read_table,
+    spread,
+)
 from hourcast.llm.totals import sum_over_partitions
 from hourcast.llm.union_find import find_roots
 from hourcast.llm.words import SpanHasher, Words, bounded_batches, ranges, run_starts
@@ -32,6 +39,7 @@ _SKETCH_SCHEMA = "doc_id long, size long, digest binary, bitmap binary, prefix a
 _LINK_SCHEMA = "src long, dst long"
 
 
+@leaves_one_table
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Per document its `n_shingles` and `component_id`, the lowest `doc_id` that links reach.
 

@@ -1,5 +1,9 @@
 """Reading the corpus tables, settling their keys, and keeping intermediate results."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ _SCRATCH_FORMAT = {
     "parquet.block.size": 8 << 20,
 }
 
+# The folders that `materialize` has made within the innermost call of a `leaves_one_table` function.
+_made_folders: ContextVar[list[str]] = ContextVar("made_folders")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in `<data_dir>/<name>.parquet`."""
@@ -55,9 +62,30 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _made_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def leaves_one_table[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize what `compute` returns, and remove the tables that it materialized on the way."""
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        scope = _made_folders.set(made := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _made_folders.reset(scope)
+        result = materialize(rows)
+        context = result.sparkSession.sparkContext
+        for folder in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        return result
+
+    return run
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
