@@ -7,14 +7,16 @@ partitioning balances the work however the curves crowd.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourcast.functions.times import HOURS_PER_DAY
 from hourcast.models.profiles import principal_components
@@ -34,7 +36,9 @@ ORDER_COMPONENTS = 6
 ORDER_STEP_C = 1 / 64
 
 ORDERINGS_PER_PASS = 3
-MAX_PASSES = 8
+
+# A task holds a few blocks of up to this size. If they do not suffice, the search becomes exact.
+MAX_BLOCK_SIZE = 1 << 15
 
 # So many profiles are also searched exactly, which measures a share of 97% to within ±1%.
 AUDITED_PROFILES = 400
@@ -43,10 +47,19 @@ AUDITED_PROFILES = 400
 # an analog whenever an earlier day exists.
 FALLBACK_PROFILES = 32
 
-_ANALOG_SCHEMA = (
-    "location_name string, forecast_day date, analog_location string, analog_day date,"
-    " distance double"
+# A few profiles at a time keep the matrix of distances small, however large the block.
+_ROWS_AT_ONCE = 256
+
+_ANALOG_FIELDS = pa.schema(
+    {
+        "location_name": pa.string(),
+        "forecast_day": pa.date32(),
+        "analog_location": pa.string(),
+        "analog_day": pa.date32(),
+        "distance": pa.float64(),
+    }
 )
+_ANALOG_SCHEMA = from_arrow_schema(_ANALOG_FIELDS)
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -58,7 +71,7 @@ def approx_analog_days(
 
     The search audits itself against exact answers for a random sample. It goes on, with new
     orderings and blocks twice as large, until `min_share` of the sample have an analog within
-    `tolerance` times the least possible distance.
+    `tolerance` times the least possible distance. No result that failed the audit is returned.
     """
     profiles = checkpoint(day_profiles(forecasts))
     axes = principal_components(profiles, ORDER_COMPONENTS).vectors
@@ -73,15 +86,34 @@ def approx_analog_days(
     close = (F.col("distance") <= tolerance * F.col("nearest")).cast("double")
 
     found = None
-    for number in range(MAX_PASSES):
+    for number in count():
+        if block_size * 2**number > MAX_BLOCK_SIZE:
+            log.warning("No ordering keeps similar days together; comparing them all")
+            return _best(_search_tiles(profiles))
         search = partial(_search_blocks, earliest, block_size * 2**number)
         matches = _in_z_order(profiles, axes, seed=number).mapInArrow(search, _ANALOG_SCHEMA)
         found = checkpoint(_best(matches if found is None else matches.union(found)))
         share = found.join(nearest, DAY_KEY).agg(F.avg(close)).first()[0]
         if share is None or share >= min_share:
             return found
-    log.warning("Only %.0f%% of the audited days have a nearly closest analog", 100 * share)
-    return found
+
+
+def _search_tiles(profiles: DataFrame) -> DataFrame:
+    """For each profile the closest earlier one of every block, a pair of blocks at a time."""
+    blocks = math.ceil(profiles.count() / MAX_BLOCK_SIZE) or 1
+    own = F.pmod(F.xxhash64(*DAY_KEY), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking, asked = (
+        profiles.select("*", row.alias("row"), column.alias("column")).groupBy("row", "column")
+        for row, column in [(own, every), (every, own)]
+    )
+
+    def search(some: pa.Table, candidates: pa.Table) -> pa.Table:
+        few = pa.Table.from_batches(some.to_batches(_ROWS_AT_ONCE), some.schema)
+        found = _search_exactly(few, filter(len, candidates.combine_chunks().to_batches()))
+        return pa.Table.from_batches(list(found), _ANALOG_FIELDS)
+
+    return asking.cogroup(asked).applyInArrow(search, _ANALOG_SCHEMA)
 
 
 def _best(matches: DataFrame) -> DataFrame:
@@ -133,13 +165,19 @@ def _search_blocks(earliest: pa.Table, block_size: int, batches: _Batches) -> _B
     for block, following in pairwise(chain(_cut(batches, block_size), [None])):
         nearby = [other for other in (previous, block, following) if other is not None]
         candidates = pa.concat_batches(nearby + earliest.to_batches())
-        # A few profiles at a time keep the matrix of distances small, however large the block.
-        yield from (_closest_earlier(few, candidates) for few in _cut(iter([block]), 256))
+        yield from (_closest_earlier(few, candidates) for few in _cut(iter([block]), _ROWS_AT_ONCE))
         previous = block
 
 
 def _cut(batches: _Batches, size: int) -> _Batches:
-    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+    """Blocks of `size` rows, whatever the size of the batches that the rows come in."""
+    rest = []
+    for batch in batches:
+        joined = pa.concat_batches([*rest, batch]) if rest else batch
+        whole = len(joined) - len(joined) % size
+        yield from (joined.slice(start, size) for start in range(0, whole, size))
+        rest = [joined.slice(whole)] if whole < len(joined) else []
+    yield from rest
 
 
 def _closest_earlier(profiles: pa.RecordBatch, candidates: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,47 +1,46 @@
 """Models that learn from past revisions how an early forecast will turn out.
 
 Both train on the hours before a cut-off, are saved to `model_dir`, and predict the later hours.
+Each is a table of plain averages, and a regression that is kept only if it clearly does better.
 """
 
 import math
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions.arrays import dot, index_of, number_array
 from hourcast.functions.numeric import clamped, finite
 from hourcast.functions.times import lead_days, utc_hour
+from hourcast.models.saved import SavedModel
+from hourcast.models.validation import clearly_gains, split_for_validation
 from hourcast.plans.revisions import VERSION_KEY, early_forecasts
 from hourcast.session import checkpoint, scratch_folder
+from hourcast.sources.files import Files
 from hourcast.sources.inputs import read_input
 
 TRAIN_BEFORE = datetime(2026, 7, 5, tzinfo=UTC)
 
-# Each of these leads, in days, is modelled on its own; any other counts as the nearest of them.
-LEADS = range(-2, 17)
-
-
-def _lead() -> Column:
-    return clamped(lead_days(), LEADS[0], LEADS[-1])
-
 
 def _terms(*terms: Column) -> Column:
     return F.array(*(term.cast("double") for term in terms))
 
 
-def _temperature_terms() -> Column:
-    angle, lead = utc_hour("time") * (2 * math.pi / 24), _lead()
-    return _terms(F.cos(angle), F.sin(angle), *(lead == days for days in LEADS))
+def _wave_terms() -> Column:
+    angle = utc_hour("time") * (2 * math.pi / 24)
+    return _terms(F.cos(angle), F.sin(angle))
 
 
 def _rain_terms() -> Column:
     wet = (F.col("precipitation") > 0).cast("int")
     amount = F.log1p(clamped(F.rint(F.col("precipitation") * 10), 0, 100))
     humidity = clamped(F.coalesce(F.rint(finite("relative_humidity_2m") / 5), F.lit(14)), 0, 20)
-    age = F.log1p(_lead() - LEADS[0])
+    age = F.asinh(lead_days())
     return _terms(wet, amount, humidity, age, wet * age, wet * humidity)
 
 
@@ -55,41 +54,95 @@ def _condensed(examples: DataFrame, terms: Column, *by: Column, **figures: Colum
     )
 
 
-def fit_temperature_correction(examples: DataFrame) -> LinearRegressionModel | None:
-    """Learn the error of `early_forecasts` by lead and time of day. None without examples."""
-    error = F.avg(F.col("temperature_2m") - F.col("final"))
-    training = _condensed(examples, _temperature_terms(), label=error)
-    if training.isEmpty():
-        return None
-    return LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(training)
-
-
-def correct_temperature(forecasts: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """Add `corrected_temp`: the forecast temperature without the error that `model` expects."""
-    if model is None:
-        return forecasts.withColumn("corrected_temp", F.col("temperature_2m"))
-    features = array_to_vector(_temperature_terms())
-    scored = model.transform(forecasts.withColumn("features", features))
-    corrected = F.col("temperature_2m") - F.col("prediction")
-    return scored.select(*forecasts.columns, corrected.alias("corrected_temp"))
-
-
-def fit_rain_probability(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Learn from amount, humidity and lead of `early_forecasts` whether the hour ends up wet."""
-    label = (F.col("final") > 0).cast("double").alias("label")
-    training = _condensed(examples, _rain_terms(), label)
-    if training.isEmpty():
-        return None
-    return LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4).fit(training)
-
-
-def rain_probability(forecasts: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add `wet_probability`, which is one half if there is no model."""
-    if model is None:
-        return forecasts.withColumn("wet_probability", F.lit(0.5))
-    scored = model.transform(forecasts.withColumn("features", array_to_vector(_rain_terms())))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*forecasts.columns, probability.alias("wet_probability"))
+@dataclass(frozen=True)
+class TemperatureCorrection(SavedModel):
+    """The mean error at each lead that occurred in training, and a daily wave on top of it."""
+
+    file_name = "temperature_correction.json"
+
+    leads: list[int]
+    biases: list[float]
+    wave: list[float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "TemperatureCorrection":
+        """Learn from `early_forecasts`. The calendar bounds the number of leads."""
+        error = F.col("temperature_2m") - F.col("final")
+        biases = dict(sorted(examples.groupBy(lead_days()).agg(F.avg(error)).collect()))
+        plain = cls(list(biases), list(biases.values()), [0.0, 0.0])
+        fitting, checking = split_for_validation(examples)
+        residual = plain.corrected() - F.col("final")
+        training = _condensed(fitting, _wave_terms(), label=F.avg(residual))
+        if training.where("label != 0").count() < 3:
+            return plain
+        fitted = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(training)
+        waved = replace(plain, wave=fitted.coefficients.toArray().tolist())
+        gain = F.abs(residual) - F.abs(waved.corrected() - F.col("final"))
+        return waved if clearly_gains(checking, gain) else plain
+
+    def corrected(self) -> Column:
+        """The forecast temperature without its expected error. An unseen lead has no bias."""
+        lead = index_of(number_array(self.leads, "int"), lead_days())
+        bias = F.zeroifnull(F.get(number_array(self.biases, "double"), lead))
+        return F.col("temperature_2m") - bias - dot(number_array(self.wave, "double"), _wave_terms())
+
+
+@dataclass(frozen=True)
+class WetShares(SavedModel):
+    """The share of hours that ended up wet after a dry and after a wet forecast."""
+
+    file_name = "wet_shares.json"
+
+    after_dry: float
+    after_wet: float
+
+    def chance(self) -> Column:
+        """The share that applies to a forecast."""
+        return F.when(F.col("precipitation") > 0, self.after_wet).otherwise(self.after_dry)
+
+
+@dataclass(frozen=True)
+class RainChance:
+    """A `regression` on amount, humidity and lead, or the plain `shares` if it is no better."""
+
+    shares: WetShares
+    regression: LogisticRegressionModel | None = None
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "RainChance":
+        """Learn from `early_forecasts`. Without examples of a kind, its chance is one half."""
+        outcome = (F.col("final") > 0).cast("double")
+        seen = dict(examples.groupBy(F.col("precipitation") > 0).agg(F.avg(outcome)).collect())
+        plain = cls(WetShares(seen.get(False, 0.5), seen.get(True, 0.5)))
+        fitting, checking = split_for_validation(examples)
+        training = _condensed(fitting, _rain_terms(), outcome.alias("label"))
+        if training.isEmpty():
+            return plain
+        regression = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4)
+        refined = replace(plain, regression=regression.fit(training))
+        gain = (plain.shares.chance() - outcome) ** 2 - (F.col("wet_probability") - outcome) ** 2
+        return refined if clearly_gains(refined.predict(checking), gain) else plain
+
+    def predict(self, forecasts: DataFrame) -> DataFrame:
+        """Add `wet_probability`."""
+        if self.regression is None:
+            return forecasts.withColumn("wet_probability", self.shares.chance())
+        with_terms = forecasts.withColumn("features", array_to_vector(_rain_terms()))
+        probability = vector_to_array(F.col("probability"))[1].alias("wet_probability")
+        return self.regression.transform(with_terms).select(*forecasts.columns, probability)
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the model. Fails rather than replace an earlier one."""
+        if self.regression is not None:
+            self.regression.save(f"{model_dir}/regression")
+        self.shares.save(spark, model_dir)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "RainChance":
+        """The model that was saved in `model_dir`."""
+        folder = f"{model_dir}/regression"
+        regression = LogisticRegressionModel.load(folder) if Files(spark).exists(folder) else None
+        return cls(WetShares.load(spark, model_dir), regression)
 
 
 def temperature_correction_model(
@@ -97,10 +150,10 @@ def temperature_correction_model(
 ) -> DataFrame:
     """Early temperature forecasts of the later hours, with their final and corrected value."""
     examples = checkpoint(early_forecasts(batches, "temperature_2m").drop("lead_days"))
-    model = fit_temperature_correction(examples.where(F.col("time") < train_before))
-    if model is not None:
-        model.save(model_dir)
-    corrected = correct_temperature(examples.where(F.col("time") >= train_before), model)
+    model = TemperatureCorrection.fit(examples.where(F.col("time") < train_before))
+    model.save(batches.sparkSession, model_dir)
+    later = examples.where(F.col("time") >= train_before)
+    corrected = later.withColumn("corrected_temp", model.corrected())
     return corrected.withColumnsRenamed({"temperature_2m": "forecast_temp", "final": "final_temp"})
 
 
@@ -109,10 +162,9 @@ def rain_probability_model(
 ) -> DataFrame:
     """Early rain forecasts of the later hours, with their outcome and its predicted chance."""
     examples = checkpoint(early_forecasts(batches, "precipitation", "relative_humidity_2m"))
-    model = fit_rain_probability(examples.where(F.col("time") < train_before))
-    if model is not None:
-        model.save(model_dir)
-    return rain_probability(examples.where(F.col("time") >= train_before), model).select(
+    model = RainChance.fit(examples.where(F.col("time") < train_before))
+    model.save(batches.sparkSession, model_dir)
+    return model.predict(examples.where(F.col("time") >= train_before)).select(
         *VERSION_KEY,
         (F.col("precipitation") > 0).alias("forecast_wet"),
         (F.col("final") > 0).alias("final_wet"),

@@ -1,15 +1,20 @@
-"""A decision tree that tells the weather code from the other measures."""
+"""The weather code from the other measures: the commonest one, unless a tree knows better."""
+
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import clamped, finite
 from hourcast.functions.times import calendar_day
+from hourcast.models.saved import SavedModel
+from hourcast.models.validation import groups_that_gain, split_for_validation
 from hourcast.schema import KEY
 from hourcast.session import checkpoint, scratch_folder
+from hourcast.sources.files import Files
 from hourcast.sources.inputs import read_input
 
 # The tree sees each measure rounded up to a multiple of its step, so a trace of rain stays wet.
@@ -42,13 +47,13 @@ def _with_inputs(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def fit_weather_codes(forecasts: DataFrame) -> PipelineModel | None:
-    """Learn from the rows that have a code. None if there are none.
+def _is_wet() -> Column:
+    return (finite("precipitation") > 0).eqNullSafe(True)
+
 
-    Rows with equal inputs and code are one weighted example, so the table is read only once.
-    """
-    rows = _with_inputs(forecasts.where(F.isnotnull("weather_code")))
-    coded = checkpoint(rows.groupBy("weather_code", *_INPUTS).count())
+def _fit_tree(forecasts: DataFrame) -> PipelineModel | None:
+    """Rows with equal inputs and code are one weighted example, so they are read only once."""
+    coded = checkpoint(_with_inputs(forecasts).groupBy("weather_code", *_INPUTS).count())
     total = coded.agg(F.sum("count")).first()[0]
     if total is None:
         return None
@@ -57,27 +62,92 @@ def fit_weather_codes(forecasts: DataFrame) -> PipelineModel | None:
     stages = [
         VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
         tree.setMinWeightFractionPerNode(min(MIN_LEAF_ROWS / total, MIN_LEAF_SHARE)),
-        IndexToString(inputCol="prediction", outputCol="predicted_code", labels=classes.labels),
+        IndexToString(inputCol="prediction", outputCol="tree_code", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(coded))
 
 
-def predict_weather_codes(forecasts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_code`, which is null if there is no model."""
-    if model is None:
-        return forecasts.withColumn("predicted_code", F.lit(None).cast("int"))
-    predicted = model.transform(_with_inputs(forecasts))
-    return predicted.select(*forecasts.columns, F.col("predicted_code").cast("int"))
+def _with_tree_code(forecasts: DataFrame, tree: PipelineModel) -> DataFrame:
+    predicted = tree.transform(_with_inputs(forecasts))
+    return predicted.select(*forecasts.columns, F.col("tree_code").cast("int"))
+
+
+@dataclass(frozen=True)
+class UsualCodes(SavedModel):
+    """The commonest code of dry and of wet hours, and the tree's answers that overrule each."""
+
+    file_name = "usual_codes.json"
+
+    dry: int | None
+    wet: int | None
+    trusted_if_dry: list[int]
+    trusted_if_wet: list[int]
+
+    def commonest(self) -> Column:
+        """The commonest code of hours that are as wet or dry as this one."""
+        return F.when(_is_wet(), self.wet).otherwise(self.dry).cast("int")
+
+    def trusts(self, code: Column) -> Column:
+        """Whether the tree was clearly right more often than that when it gave `code`."""
+        wet, dry = code.isin(self.trusted_if_wet), code.isin(self.trusted_if_dry)
+        return F.when(_is_wet(), wet).otherwise(dry)
+
+
+@dataclass(frozen=True)
+class WeatherCodes:
+    """The `usual` codes, and the decision `tree` that may overrule them."""
+
+    usual: UsualCodes
+    tree: PipelineModel | None = None
+
+    @classmethod
+    def fit(cls, forecasts: DataFrame) -> "WeatherCodes":
+        """Learn from the rows that have a code. Ties for the commonest go to the lowest."""
+        coded = forecasts.where(F.isnotnull("weather_code")).withColumn("wet", _is_wet())
+        modes = dict(coded.rollup("wet").agg(F.mode("weather_code", deterministic=True)).collect())
+        overall = modes.get(None)
+        usual = UsualCodes(modes.get(False, overall), modes.get(True, overall), [], [])
+        fitting, checking = split_for_validation(coded)
+        if (tree := _fit_tree(fitting)) is None:
+            return cls(usual)
+
+        def hit(code: Column) -> Column:
+            return (code == F.col("weather_code")).cast("int")
+
+        gain = hit(F.col("tree_code")) - hit(usual.commonest())
+        wins = groups_that_gain(_with_tree_code(checking, tree), gain, "wet", "tree_code")
+        dry, wet = ([win.tree_code for win in wins if win.wet == kind] for kind in (False, True))
+        return cls(replace(usual, trusted_if_dry=sorted(dry), trusted_if_wet=sorted(wet)), tree)
+
+    def predict(self, forecasts: DataFrame) -> DataFrame:
+        """Add `predicted_code`, which is null only if there was nothing to learn from."""
+        if self.tree is None:
+            return forecasts.withColumn("predicted_code", self.usual.commonest())
+        code = F.col("tree_code")
+        best = F.when(self.usual.trusts(code), code).otherwise(self.usual.commonest())
+        return _with_tree_code(forecasts, self.tree).withColumn("predicted_code", best).drop(code)
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the model. Fails rather than replace an earlier one."""
+        if self.tree is not None:
+            self.tree.save(f"{model_dir}/tree")
+        self.usual.save(spark, model_dir)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> "WeatherCodes":
+        """The model that was saved in `model_dir`."""
+        folder = f"{model_dir}/tree"
+        tree = PipelineModel.load(folder) if Files(spark).exists(folder) else None
+        return cls(UsualCodes.load(spark, model_dir), tree)
 
 
 def weather_code_model(forecasts: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save the model, and predict codes for the held-out rows and those without one."""
     held_out = F.dayofmonth(calendar_day("time")).isin(HELD_OUT_DAYS)
-    model = fit_weather_codes(forecasts.where(~held_out))
-    if model is not None:
-        model.save(model_dir)
+    model = WeatherCodes.fit(forecasts.where(~held_out))
+    model.save(forecasts.sparkSession, model_dir)
     unseen = forecasts.where(held_out | F.isnull("weather_code"))
-    return predict_weather_codes(unseen, model).select(*KEY, "weather_code", "predicted_code")
+    return model.predict(unseen).select(*KEY, "weather_code", "predicted_code")
 
 
 def query_weather_code_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from hourcast.models import analogs, calibration, day_types, fits, profiles, weather_codes
@@ -109,6 +106,20 @@ def test_analog_days_are_earlier_and_nearly_the_closest(spark, sample_dir, block
     assert close >= 0.95 * len(found)
 
 
+def test_a_search_that_keeps_failing_its_audit_becomes_exact(spark, monkeypatch):
+    monkeypatch.setattr(analogs, "MAX_BLOCK_SIZE", 16)
+    curves = np.random.default_rng(0).normal(size=(2, 100, 24))
+    rows = [
+        hour(f"{place:02}", 24 * day + n, temperature_2m=value)
+        for (day, place, n), value in np.ndenumerate(curves)
+    ]
+    stored = frame(spark, "weather_forecast", rows)
+    found = analogs.approx_analog_days(stored, tolerance=1.0, min_share=1.0, block_size=9)
+    nearest = np.linalg.norm(curves[1][:, None] - curves[0], axis=2).min(axis=1)
+    distances = [distance for _, distance in sorted_values(found, "location_name", "distance")]
+    assert distances == pytest.approx(nearest)
+
+
 def test_equal_and_incomplete_days(spark):
     rows = [hour("a", n, temperature_2m=float("nan") if n == 30 else 5.0) for n in range(72)]
     stored = frame(spark, "weather_forecast", [*rows, hour("a", 30.5, temperature_2m=5.0)])
@@ -139,7 +150,7 @@ def test_corrected_temperatures_beat_the_forecast(spark, sample_dir, tmp_path):
     error = (found.corrected_temp - later.final).abs().mean()
     assert error <= 1.05 * (baseline - later.final).abs().mean()
     assert error <= 0.9 * (later.temperature_2m - later.final).abs().mean()
-    assert LinearRegressionModel.load(model_dir).numFeatures > 0
+    assert calibration.TemperatureCorrection.load(spark, model_dir).leads == list(bias.index)
 
 
 def test_rain_probabilities_beat_the_share_of_wet_outcomes(spark, sample_dir, tmp_path):
@@ -152,7 +163,44 @@ def test_rain_probabilities_beat_the_share_of_wet_outcomes(spark, sample_dir, tm
     baseline = ((found.forecast_wet.map(shares) - found.final_wet) ** 2).mean()
     assert ((found.wet_probability - found.final_wet) ** 2).mean() <= baseline
     assert found.wet_probability.between(0, 1).all()
-    assert LogisticRegressionModel.load(model_dir).numFeatures > 0
+    saved = calibration.RainChance.load(spark, model_dir)
+    assert saved.shares.after_wet == pytest.approx(shares[True])
+
+
+def revised_forecasts(spark, measure, final, early):
+    """Each hour's `final(hour)` value, and the forecasts `early(hour, value)` by lead in days."""
+    rows = []
+    for hours in range(2400):
+        value = final(hours)
+        for lead, forecast in {0: value, **early(hours, value)}.items():
+            rows.append(hour("a", hours, fetched_at=at(hours - 24 * lead), **{measure: forecast}))
+    return frame(spark, "forecast_batches", rows)
+
+
+@pytest.mark.parametrize("wave", [0.0, 2.0])
+def test_far_leads_have_their_own_bias_and_a_wave_is_used_only_if_real(spark, tmp_path, wave):
+    chance = random.Random(1)
+
+    def early(hours, value):
+        shifted = value + wave * np.cos(hours * np.pi / 12)
+        return {17: chance.gauss(shifted + 1, 0.5), 25: chance.gauss(shifted + 3, 0.5)}
+
+    batches = revised_forecasts(spark, "temperature_2m", lambda _: chance.uniform(0, 20), early)
+    found = in_key_order(calibration.temperature_correction_model(batches, str(tmp_path), at(1800)))
+    noise_alone = 0.5 * np.sqrt(2 / np.pi)
+    assert (found.corrected_temp - found.final_temp).abs().mean() <= 1.05 * noise_alone
+    model = calibration.TemperatureCorrection.load(spark, str(tmp_path))
+    assert model.biases == pytest.approx([1, 3], abs=0.05)
+    assert model.wave == pytest.approx([wave, 0], abs=wave / 20)
+
+
+def test_perfect_early_rain_forecasts_are_not_second_guessed(spark, tmp_path):
+    def rain(hours):
+        return float(hours % 3)
+
+    batches = revised_forecasts(spark, "precipitation", rain, lambda _, value: {2: value, 30: value})
+    found = in_key_order(calibration.rain_probability_model(batches, str(tmp_path), at(1800)))
+    assert list(found.wet_probability) == list(found.final_wet.astype(float))
 
 
 @pytest.mark.parametrize(
@@ -192,10 +240,23 @@ def test_predicted_codes_beat_the_commonest_code(spark, sample_dir, tmp_path):
     assert (found.predicted_code == found.weather_code).sum() > 1.3 * baseline
 
     no_measures = frame(spark, "weather_forecast", [hour("a", 0, precipitation=float("nan"))])
-    labelled = weather_codes.predict_weather_codes(no_measures, PipelineModel.load(model_dir))
+    labelled = weather_codes.WeatherCodes.load(spark, model_dir).predict(no_measures)
     assert labelled.first().predicted_code is not None
 
 
+def test_codes_that_the_measures_do_not_explain_get_the_commonest_code(spark, tmp_path):
+    chance, rows = random.Random(2), []
+    for place in range(10):
+        for hours in range(720):
+            rain = chance.choice([0.0, 1.5])
+            (code,) = chance.choices([61, 63, 65] if rain else [0, 1, 2], [40, 30, 30])
+            noise = {name: chance.uniform(0, 60) for name in ("temperature_2m", "wind_speed_10m")}
+            rows.append(hour(f"{place}", hours, precipitation=rain, weather_code=code, **noise))
+    found = weather_codes.weather_code_model(frame(spark, "weather_forecast", rows), str(tmp_path))
+    kinds = found.select(F.col("weather_code") > 60, "predicted_code").distinct()
+    assert set(values(kinds, "*")) == {(False, 0), (True, 61)}
+
+
 def best_kmeans_cost(points, clusters):
     costs = []
     for seed in range(10):
