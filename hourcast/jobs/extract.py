@@ -5,6 +5,7 @@ Everything later reads the landed responses, so no retry of a later step calls t
 
 import logging
 import math
+from collections.abc import Iterator
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ log = logging.getLogger(__name__)
 # The session setting that holds the address of the forecast service.
 ENDPOINT_SETTING = "spark.hourcast.endpoint"
 
+# The session setting for the lasting folder in which the calls to that service are counted.
+FETCH_DIR_SETTING = "spark.hourcast.fetchDir"
+
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The responses that have landed so far."""
@@ -63,12 +67,22 @@ def land_responses(requests: DataFrame, transport: Transport, landing_dir: str)
     return answers
 
 
-def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    if size is None:
-        return [requests]
-    count = math.ceil(requests.count() / size)
-    wave_number = F.pmod(F.xxhash64(*RESPONSE_KEY), F.lit(count))
-    return [requests.where(wave_number == number) for number in range(count)]
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """The requests in lots of about `size`. They are written once, so a lot reads only its own."""
+    count = 1 if size is None else math.ceil(requests.count() / size)
+    if count <= 1:
+        yield from [requests] * count
+        return
+    spark = requests.sparkSession
+    folder = scratch_folder(spark, "waves")
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64(*RESPONSE_KEY), F.lit(count)))
+    numbered.repartition("wave").write.partitionBy("wave").parquet(folder)
+    for name in Files(spark).names(folder):
+        yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
+
+
+def _start_of_today() -> datetime:
+    return datetime.combine(datetime.now(UTC), time.min, UTC)
 
 
 def _outcomes(responses: DataFrame) -> DataFrame:
@@ -99,14 +113,15 @@ def fetch_within_allowance(
     """Fetch the latest run of every list with as few calls as possible, `allowance` a UTC day.
 
     Entries that want the same variables at the same point share one call, and entries off the
-    globe cost none. Calls that serve the most entries go first; those over today's allowance
-    wait for the next time the job runs. Calls land in `<work_dir>/calls`, and each entry's copy
-    of its answer in `<work_dir>/landing`. Returns every entry with its `status`: 'fetched',
+    globe cost none. Calls for entries that were never fetched go first, then those fetched longest
+    ago, and among equals those that serve the most entries. Calls over today's allowance wait and
+    so move up, whether or not new runs follow. Calls land in `<work_dir>/calls`, and each entry's
+    copy of its answer in `<work_dir>/landing`. Returns every entry with its `status`: 'fetched',
     'failed', 'deferred' or 'bad_coordinates'.
     """
     spark = runs.sparkSession
     calls_dir, landing_dir = f"{work_dir}/calls", f"{work_dir}/landing"
-    call = [*HERE, "hourly"]
+    call, entry = [*HERE, "hourly"], ["location_seq", "location_name"]
     current_runs = first_per_key(runs, ["list_id"], F.desc("started_at"), F.desc("run_id"))
     requests = checkpoint(
         build_requests(current_runs.withColumn("variable_names", variable_set()), locations)
@@ -114,19 +129,23 @@ def fetch_within_allowance(
     unanswered = checkpoint(
         requests.where(on_globe()).join(read_landed(spark, landing_dir), RESPONSE_KEY, "left_anti")
     )
+    turns = read_landed(spark, landing_dir).groupBy(*entry).agg(F.max("fetched_at").alias("served"))
     # A call goes out under the identity of the first request that needs it.
     calls = checkpoint(
-        unanswered.groupBy(*call)
-        .agg(F.min(F.struct(*requests.columns)).alias("first"), F.count("*").alias("entries"))
-        .select("first.*", "entries")
+        unanswered.join(turns, entry, "left")
+        .groupBy(*call)
+        .agg(
+            F.min(F.struct(*requests.columns)).alias("first"),
+            F.count("*").alias("entries"),
+            F.min(F.struct("served"))["served"].alias("served"),
+        )
+        .select("first.*", "entries", "served")
     )
 
     made = read_landed(spark, calls_dir)
-    today = datetime.combine(datetime.now(UTC), time.min, UTC)
-    spent = made.where(F.col("fetched_at") >= today).count()
-    queue, _ = number_rows(
-        calls.join(made, RESPONSE_KEY, "left_anti"), [F.desc("entries"), *call], "turn", spent
-    )
+    spent = made.where(F.col("fetched_at") >= _start_of_today()).count()
+    urgency = [F.asc_nulls_first("served"), F.desc("entries"), *call]
+    queue, _ = number_rows(calls.join(made, RESPONSE_KEY, "left_anti"), urgency, "turn", spent)
     land_responses(queue.where(F.col("turn") <= allowance), transport, calls_dir)
 
     answers = read_landed(spark, calls_dir).join(calls.select(*RESPONSE_KEY, *call), RESPONSE_KEY)
@@ -158,14 +177,18 @@ def query_extract_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_fetch_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all lists within the daily allowance from the service at `spark.hourcast.endpoint`.
 
-    Without that setting this is a rehearsal against the recorded responses. The `source` column
-    says which it was.
+    The calls are counted in `spark.hourcast.fetchDir`, by default in the warehouse, so all runs of
+    a day share one allowance. Without an endpoint this is a rehearsal against the recorded
+    responses. The `source` column says which it was.
     """
     runs, locations = read_inputs(spark, data_dir, "forecast_runs", "forecast_locations")
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
     if endpoint:
         transport = http_transport(endpoint)
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/hourcast_fetch"
+        work_dir = spark.conf.get(FETCH_DIR_SETTING, in_warehouse)
     else:
         transport = recorded_transport(read_input(spark, data_dir, "forecast_responses"))
-    fetched = fetch_within_allowance(runs, locations, transport, scratch_folder(spark, "fetch"))
+        work_dir = scratch_folder(spark, "fetch")
+    fetched = fetch_within_allowance(runs, locations, transport, work_dir, DAILY_ALLOWANCE)
     return fetched.withColumn("source", F.lit("live" if endpoint else "recorded"))

@@ -21,6 +21,9 @@ from hourcast.session import ship_with_tasks
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
+# A public service that answers in this format; it needs no key for non-commercial use.
+DEFAULT_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
+
 FORECAST_DAYS = 7
 TIMEOUT_SECONDS = 15.0
 DAILY_ALLOWANCE = 10_000

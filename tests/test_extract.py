@@ -1,12 +1,15 @@
 """Requests, transports and landing. No test opens a connection: the service is a stand-in."""
 
+from datetime import UTC, datetime
+
 import pytest
 
+from hourcast.jobs import extract
 from hourcast.jobs.etl import new_runs, run_etl
 from hourcast.jobs.extract import fetch_within_allowance, land_responses, read_landed
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.service import DEFAULT_LOCATIONS, Transport, build_requests, location_list
-from tests.builders import START, at, sorted_values, values
+from tests.builders import START, at, sorted_values, values, write_input
 from tests.stand_in import REFUSED, SILENT
 
 
@@ -77,6 +80,45 @@ def test_the_allowance_is_kept_and_equal_requests_share_a_call(spark, service, t
     assert len(service.calls()) == 3
 
 
+def test_deferred_places_go_first_when_new_runs_follow(spark, service, tmp_path, monkeypatch):
+    # Every run then falls on a day of its own.
+    monkeypatch.setattr(extract, "_start_of_today", lambda: datetime.now(UTC))
+    locations = places(spark, 10, 11, 12, 13)
+
+    def fetched_by_a_new_run():
+        runs = new_runs(locations)
+        entries = fetch_within_allowance(runs, locations, service.transport, tmp_path, allowance=2)
+        return {name for (name,) in values(entries.where("status = 'fetched'"), "location_name")}
+
+    assert [fetched_by_a_new_run() for _ in range(3)] == [{"p0", "p1"}, {"p2", "p3"}, {"p0", "p1"}]
+
+
+def test_two_live_queries_in_a_day_share_one_allowance(spark, service, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "http_transport", lambda _endpoint: service.transport)
+    monkeypatch.setattr(extract, "DAILY_ALLOWANCE", 2)
+    entries = [dict(list_id=1, name=f"p{n}", latitude=10.0 + n, longitude=0.0) for n in range(3)]
+    write_input(tmp_path, "forecast_locations", entries)
+    write_input(tmp_path, "forecast_runs", [dict(list_id=1, started_at=START, variable_names=[])])
+    live = spark.newSession()
+    live.conf.set(extract.ENDPOINT_SETTING, "stand-in")
+    for _ in range(2):
+        statuses = sorted_values(extract.query_fetch_live_forecasts(live, str(tmp_path)), "status")
+    assert statuses == [("deferred",), ("fetched",), ("fetched",)]
+    assert len(service.calls()) == 2
+
+
+def test_each_wave_reads_only_its_own_requests(spark, service, tmp_path):
+    locations, files = places(spark, *range(10, 22)), []
+
+    def send(wave):
+        files.append(wave.inputFiles())
+        return service.transport.send(wave)
+
+    requests = build_requests(new_runs(locations, started_at=START), locations)
+    assert land_responses(requests, Transport(send, 4), str(tmp_path / "landing")).count() == 12
+    assert len(files) == len({name for (name,) in files}) == 3
+
+
 def test_the_whole_job_loads_the_default_cities_once(spark, service, tmp_path):
     table, locations = ForecastTable.scratch(spark), location_list(spark)
     for _ in range(2):
