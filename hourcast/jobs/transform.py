@@ -1,6 +1,7 @@
 """Transform: turn each run's landed responses into a tidy batch, and account for the run."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,11 +101,13 @@ def _special_cases(decoded: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
+def tidy_runs(
+    responses: DataFrame, source_zone: str = "UTC", variables: Sequence[str] = ()
+) -> TidyRuns:
     """One typed row per run, location and hour; the first to arrive wins.
 
     A run is 'aborted' if any answer has a broken shape, has 'no_data' if nothing readable came
-    back, and is otherwise 'ok'. Only 'ok' runs give rows.
+    back, and is otherwise 'ok'. Only 'ok' runs give rows, with the measures and the `variables`.
 
     An hour can come twice only if its response repeats a time, or if its run asked for the
     location twice. Only the hours of those few responses are shuffled to find the first.
@@ -116,16 +119,16 @@ def tidy_runs(responses: DataFrame, source_zone: str = "UTC") -> TidyRuns:
 
     repeats_a_time = F.size(F.array_distinct("instants")) < F.size("instants")
     may_repeat = repeats_a_time | F.col("special").eqNullSafe("asked_twice")
-    first_rows = first_per_key(flatten_hourly(answers.where(may_repeat)), RUN_KEY, *_ARRIVAL)
-    return TidyRuns(flatten_hourly(answers.where(~may_repeat)).unionByName(first_rows), outcomes)
+    doubtful = flatten_hourly(answers.where(may_repeat), variables)
+    distinct = flatten_hourly(answers.where(~may_repeat), variables)
+    return TidyRuns(distinct.unionByName(first_per_key(doubtful, RUN_KEY, *_ARRIVAL)), outcomes)
 
 
 def transform_responses(
-    responses: DataFrame, report_dir: str, source_zone: str = "UTC"
+    responses: DataFrame, report_dir: str, source_zone: str = "UTC", variables: Sequence[str] = ()
 ) -> TidyRuns:
     """Tidy the responses, and write each run's metrics, null audit and first rows as reports."""
-    planned = tidy_runs(responses, source_zone)
-    tidy = TidyRuns(checkpoint(planned.rows), planned.outcomes)
+    tidy = tidy_runs(responses, source_zone, variables)
     failed = tidy.outcomes.where(F.col("status") != "ok").select("run_id", "status")
     concurrently(
         responses.sparkSession,

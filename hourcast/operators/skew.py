@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,11 +113,21 @@ def salted_join(
     Their rows are salted, and only the matching rows of `other` are copied once per salt. Neither
     side is broadcast, since Spark's estimate of a size does not count exploded rows.
     """
-    other = other.hint("merge")
+    return salted_lookup(crowded, other.hint("merge"), keys, max_rows=max_rows)
+
+
+def salted_lookup(
+    crowded: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    how: Literal["inner", "left"] = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Like `salted_join`, for an `other` of known size, which Spark may broadcast if it is small."""
     hot = find_hot_groups(crowded, keys, max_rows)
     if hot is None:
-        return crowded.join(other, keys)
+        return crowded.join(other, keys, how)
     salts = F.when(hot.member, hot.tasks).otherwise(1).cast("long")
     salted = crowded.withColumn("_salt", F.pmod(F.xxhash64(*crowded.columns), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.geo import HERE, distance_km, on_globe
 from hourcast.functions.text import plain_spelling, variable_name
 from hourcast.functions.times import DAY, calendar_day, micros, micros_between
+from hourcast.operators.skew import salted_lookup
 from hourcast.plans.responses import read_decoded, usable
 from hourcast.schema import MAX_NAME_LENGTH
 from hourcast.session import checkpoint, stash_all
@@ -40,20 +41,21 @@ def location_list_audit(locations: DataFrame) -> DataFrame:
         .where("varies")
     )
     repeated, ambiguous, respelled = stash_all(repeated, ambiguous, respelled)
-    return (
-        entries.join(repeated, ["list_id", "name"], "left")
-        .join(ambiguous, "name", "left")
-        .join(respelled, "spelling", "left")
-        .select(
-            "location_seq",
-            "list_id",
-            "name",
-            ((F.trim("name") == "") | (F.length("name") > MAX_NAME_LENGTH)).alias("bad_name"),
-            (~on_globe()).alias("bad_coordinates"),
-            (F.col("location_seq") > F.col("first_seq")).eqNullSafe(True).alias("repeated_in_list"),
-            F.isnotnull("ambiguous").alias("ambiguous_name"),
-            F.isnotnull("varies").alias("respelled"),
-        )
+    for findings, keys in [
+        (repeated, ["list_id", "name"]),
+        (ambiguous, ["name"]),
+        (respelled, ["spelling"]),
+    ]:
+        entries = salted_lookup(entries, findings, keys, "left")
+    return entries.select(
+        "location_seq",
+        "list_id",
+        "name",
+        ((F.trim("name") == "") | (F.length("name") > MAX_NAME_LENGTH)).alias("bad_name"),
+        (~on_globe()).alias("bad_coordinates"),
+        (F.col("location_seq") > F.col("first_seq")).eqNullSafe(True).alias("repeated_in_list"),
+        F.isnotnull("ambiguous").alias("ambiguous_name"),
+        F.isnotnull("varies").alias("respelled"),
     )
 
 

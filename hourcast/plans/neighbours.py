@@ -18,7 +18,7 @@ from hourcast.operators.proximity import (
     nearest_sites,
     pairs_within,
 )
-from hourcast.operators.skew import salted_join
+from hourcast.operators.skew import salted_join, salted_lookup
 from hourcast.operators.top_rows import first_per_key
 from hourcast.plans.curves import day_curves
 from hourcast.plans.series import readings
@@ -123,11 +123,9 @@ def neighbour_outliers(
     """
     placed = place_sites(locations).withColumns(position_km())
     sites, covers = stash_all(*districts(placed, radius_km))
-    sited = (
-        readings(forecasts)
-        .join(sites.withColumn("clique", cube_of(clique_edge_km(radius_km))), "location_name")
-        .withColumn("degree", F.rint("temperature_2m"))
-    )
+    sites = sites.withColumn("clique", cube_of(clique_edge_km(radius_km)))
+    sited = salted_lookup(readings(forecasts), sites, ["location_name"])
+    sited = sited.withColumn("degree", F.rint("temperature_2m"))
     far = F.col("far")
     doubtful = stash(_far_readings(sited, covers, max_diff_c).where(2 * far >= min_neighbours))
     searched = stash(doubtful.join(covers, "block").select("district", "time").distinct())
@@ -183,7 +181,7 @@ def _neighbour_medians(suspects: DataFrame, nearby: DataFrame, radius_km: float)
     itself = F.array(*HERE, "temperature_2m") == F.array(*THERE, "other_temp")
     weight = F.col("count") - itself.cast("long")
     return (
-        suspects.join(others, ["district", "time"])
+        salted_lookup(suspects, others, ["district", "time"])
         .where((distance_km(HERE, THERE) <= radius_km) & (weight > 0))
         .groupBy(*_READING)
         .agg(

@@ -5,6 +5,8 @@ arrays: `time` and one per variable. `decode_responses` parses and judges each b
 functions take its result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,31 @@ def _is_clean(parsed: Column) -> Column:
     )
 
 
+def _document_from_text() -> Column:
+    """The body with all single values as strings, for JSON that a variant cannot hold.
+
+    That is an object with a repeated key. Quoted numbers count like bare ones, so nothing is lost.
+    """
+    names = F.json_object_keys("body")
+    values = F.from_json(
+        "body",
+        "latitude string, longitude string, elevation string, hourly struct<time: array<string>>",
+    )
+
+    def document(own: Column, parsed: Column) -> Column:
+        # If some member of `hourly` is no array, a nameless one without a value stands for it.
+        ragged = F.create_map(F.lit("time"), own["hourly"]["time"], F.lit(""), F.lit(None))
+        arrays = F.when(_is_clean(parsed), parsed["values"][0]["hourly"]).otherwise(ragged)
+        singles = (
+            F.when(F.array_contains(names, name), F.coalesce(own[name], F.lit(""))).alias(name)
+            for name in ("latitude", "longitude", "elevation")
+        )
+        return F.struct(*singles, arrays.alias("hourly")).cast(_BODY_TYPE)
+
+    all_arrays = _parse("struct<hourly: map<string, array<string>>>")
+    return let(values, lambda own: let(all_arrays, lambda parsed: document(own, parsed)))
+
+
 def _texts(array: Column) -> Column:
     """The elements of a JSON array as text; null for no array."""
     return F.from_json(F.to_json(array), "array<string>")
@@ -80,15 +107,16 @@ def decode_responses(responses: DataFrame, source_zone: str = "UTC") -> DataFram
     The status is the first that applies: 'failed' (the request did), 'unreadable' (no valid
     JSON), 'incomplete' (no coordinates or no `hourly.time`), 'ragged' (arrays of unequal
     length), 'bad_code' (a weather code that is no whole number) or 'ok'. Only a response that
-    is not 'ok' keeps its `body`, for the quarantine.
+    is not 'ok' keeps its `body`, for the quarantine. Spark's parser also refuses, as 'unreadable',
+    a number of over 1,000 digits and nesting of about 1,000 levels.
 
     `times` has the texts of `hourly.time`, and `instants` what they mean if those without an
     offset are in `source_zone`. `variables` has the normalised names of the other members of
     `hourly`, in order, and `arrays` their numbers.
     """
-    body, parsed = F.col("body"), F.col("parsed")
-    document = F.get(parsed["values"], 0)
-    # Only a body that does not fit the expected shape is parsed again, to see if it is JSON.
+    body, parsed, document = F.col("body"), F.col("parsed"), F.col("document")
+    # Only a body that does not fit the expected shape is parsed again.
+    best_reading = F.when(_is_clean(parsed), parsed["values"][0]).otherwise(_document_from_text())
     readable = _is_clean(parsed) | let(_parse("string"), _is_clean)
     located = document["latitude"].isNotNull() & document["longitude"].isNotNull()
     variables = F.filter(F.map_entries(document["hourly"]), lambda member: member["key"] != "time")
@@ -120,6 +148,7 @@ def decode_responses(responses: DataFrame, source_zone: str = "UTC") -> DataFram
         responses.dropDuplicates(RESPONSE_KEY)
         # Generators of one row keep the optimiser from repeating these steps in later filters.
         .withColumn("parsed", F.explode(F.array(_parse(_BODY_TYPE))))
+        .withColumn("document", F.explode(F.array(best_reading)))
         .select(*responses.columns, F.inline(F.array(members)))
         .withColumn("status", F.explode(F.array(status)))
         .withColumn("hourly_records", F.when(counted, F.array_size("times").cast("long")))
@@ -134,8 +163,12 @@ def usable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "ok")
 
 
-def flatten_hourly(decoded: DataFrame) -> DataFrame:
-    """One typed row per usable response and `hour_index`. What cannot be read becomes null."""
+def flatten_hourly(decoded: DataFrame, variables: Sequence[str] = ()) -> DataFrame:
+    """One typed row per usable response and `hour_index`. What cannot be read becomes null.
+
+    `variables` get a column each, beside the measures.
+    """
+    measures = [*MEASURES, *variables]
 
     def measure(name: str) -> Column:
         number = finite(F.get(name, "hour_index"))
@@ -143,7 +176,7 @@ def flatten_hourly(decoded: DataFrame) -> DataFrame:
 
     return (
         usable(decoded)
-        .withColumns({name: _hourly_array(name) for name in MEASURES})
+        .withColumns({name: _hourly_array(name) for name in measures})
         # Before an inner explode, the optimiser would parse the times again to see if any exist.
         .select("*", F.posexplode_outer("instants").alias("hour_index", "time"))
         .where(F.isnotnull("hour_index"))
@@ -153,7 +186,7 @@ def flatten_hourly(decoded: DataFrame) -> DataFrame:
             "location_name",
             *GEOGRAPHY,
             "time",
-            *map(measure, MEASURES),
+            *map(measure, measures),
             "fetched_at",
         )
     )

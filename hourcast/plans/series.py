@@ -24,8 +24,12 @@ from hourcast.operators.ordered import Previous, Running, Series, for_each_serie
 from hourcast.operators.recurrence import solve_recurrence
 from hourcast.operators.top_rows import first_per_key
 from hourcast.schema import KEY
+from hourcast.session import shuffle_partitions
 from hourcast.sources.inputs import read_input
 
+# A gap is filled in chunks of this many hours, so that even a stray year makes no huge array.
+HOURS_PER_CHUNK = 10_000
+
 _NOW = timedelta(0)
 _AN_INSTANT = timedelta.resolution
 
@@ -70,9 +74,7 @@ def fill_hourly_gaps(forecasts: DataFrame, max_gap: timedelta = 6 * HOUR) -> Dat
     between = stable(F.col("temp_before") + rise * (micros_between("time_before", hour) / gap))
     stored, bridged = hour == F.col("time"), gap <= micros(max_gap)
     origin = F.when(stored, "stored").when(bridged, "interpolated").otherwise("missing")
-    return linked.withColumn(
-        "hour_number", F.explode(F.when(first <= last, F.sequence(first, last)))
-    ).select(
+    return _each_hour(linked, first, last).select(
         "location_name",
         hour.alias("time"),
         F.when(stored, F.col("temperature_2m")).when(bridged, between).alias("temperature_2m"),
@@ -80,6 +82,18 @@ def fill_hourly_gaps(forecasts: DataFrame, max_gap: timedelta = 6 * HOUR) -> Dat
     )
 
 
+def _each_hour(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once per `hour_number` from `first` to `last`. Long gaps are shared among tasks."""
+    short = rows.where((last - first).between(0, HOURS_PER_CHUNK - 1)).withColumn("chunk", first)
+    long = (
+        rows.where(last - first >= HOURS_PER_CHUNK)
+        .withColumn("chunk", F.explode(F.sequence(first, last, F.lit(HOURS_PER_CHUNK))))
+        .repartition(shuffle_partitions(rows.sparkSession), "location_name", "chunk")
+    )
+    hours = F.sequence("chunk", F.least(F.col("chunk") + HOURS_PER_CHUNK - 1, last))
+    return short.unionByName(long).withColumn("hour_number", F.explode(hours))
+
+
 def wet_spells(forecasts: DataFrame) -> DataFrame:
     """Unbroken spells of wet rows at most an hour apart, with their length, amount and peak."""
     rain, time = F.col("precipitation"), F.col("time")

@@ -11,8 +11,8 @@ QUERIES = find_queries()
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
-    def explain(name):
-        QUERIES[name](spark, small_dir).explain("formatted")
+    def explain(name, data_dir=small_dir):
+        QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -71,7 +71,22 @@ def test_first_rows_are_picked_before_the_shuffle(plan_of, name):
 
 
 def test_bodies_are_parsed_in_one_place(plan_of):
-    assert plan_of("flatten_hourly").count("StructField(hourly,") == 1
+    as_variants = "from_json(StructField(values,ArrayType(StructType(StructField(latitude,"
+    assert plan_of("flatten_hourly").count(as_variants) == 1
+
+
+def test_tidy_rows_are_flattened_from_the_one_checkpoint_of_their_arrays(plan_of):
+    assert "posexplode(instants" in plan_of("transform_responses")
+
+
+def test_long_gaps_are_dealt_out_in_chunks(plan_of):
+    assert re.search(r"hashpartitioning\(location_name#\d+, chunk", plan_of("fill_hourly_gaps"))
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+@pytest.mark.parametrize("name", ["location_list_audit", "neighbour_outliers"])
+def test_joins_on_a_hot_name_are_salted(plan_of, awkward_dir, name):
+    assert "_salt" in plan_of(name, awkward_dir)
 
 
 def test_exploded_rows_are_not_broadcast(plan_of):

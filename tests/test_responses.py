@@ -8,8 +8,14 @@ from tests.builders import at, body, frame, response, sorted_values, values
 
 GOOD = body(temperature_2m=[1, 2])
 
+# Valid JSON, although one key comes twice.
+TWICE = '{"a": 1, "a": 2}'
+
 STATUSES = {
     "ok": [
+        GOOD.replace("[1, 2]", f"[1, {TWICE}]"),
+        GOOD.replace("50.0", TWICE),
+        GOOD.replace("50.0", TWICE).replace("-1.25", "null"),
         GOOD,
         f" \n{GOOD}\n",
         body(hours=[]),
@@ -33,6 +39,8 @@ STATUSES = {
         GOOD.replace("[1, 2]", "[1, 02]"),
     ],
     "incomplete": [
+        GOOD.replace("50.0", TWICE).replace("longitude", "east"),
+        GOOD.replace("50.0", TWICE).replace('"time"', '"when"'),
         "null",
         "42",
         f"[{GOOD}]",
@@ -42,6 +50,9 @@ STATUSES = {
         '{"latitude": 1, "longitude": 2, "hourly": {"time": "[]"}}',
     ],
     "ragged": [
+        GOOD.replace("[1, 2]", TWICE),
+        GOOD.replace("[1, 2]", f"[{TWICE}]"),
+        body(snow="[1, 2]").replace("50.0", TWICE),
         body(snow=[1]),
         body(snow=None),
         body(snow="[1, 2]"),
@@ -50,6 +61,7 @@ STATUSES = {
         body(weather_code=[2.5]),
     ],
     "bad_code": [
+        body(weather_code=[2.5, 77]).replace("77", TWICE),
         body(weather_code=[3, 2.5]),
         body(weather_code=[3, "2.5"]),
         body(weather_code=[3, 77]).replace("77", "1e999"),
@@ -77,6 +89,15 @@ def test_only_json_numbers_convert(spark):
     assert values(rows, "temperature_2m") == [(1.5,), (-20.0,)] + [(None,)] * len(junk)
 
 
+def test_a_value_with_a_repeated_key_is_null_and_its_run_goes_through(spark, tmp_path):
+    text = GOOD.replace("[1, 2]", f"[1.5, {TWICE}]").replace("50.0", TWICE)
+    rows = transform_responses(landed(spark, text), str(tmp_path)).rows
+    assert sorted_values(rows, "time", "latitude", "longitude", "temperature_2m") == [
+        (at(0), None, -1.25, 1.5),
+        (at(1), None, -1.25, None),
+    ]
+
+
 def test_names_are_normalised_and_the_first_wins(spark):
     text = body([0], **{" Wind Speed 10M\t": [5], "wind_speed_10m": [6]})
     rows = flatten_hourly(decode_responses(landed(spark, text)))
