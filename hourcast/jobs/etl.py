@@ -15,7 +15,7 @@ from hourcast.operators.ranking import number_rows
 from hourcast.schema import MEASURES
 from hourcast.session import checkpoint, scratch_folder
 from hourcast.sources.database import ForecastDatabase
-from hourcast.sources.forecast_table import ForecastTable
+from hourcast.sources.forecast_table import ForecastTable, added_variables
 from hourcast.sources.inputs import read_input, read_inputs
 from hourcast.sources.service import Transport, build_requests, recorded_transport
 
@@ -36,11 +36,16 @@ def new_runs(
 
 
 def _extract_and_transform(
-    runs: DataFrame, locations: DataFrame, transport: Transport, work_dir: str, source_zone: str
+    runs: DataFrame,
+    locations: DataFrame,
+    transport: Transport,
+    work_dir: str,
+    source_zone: str,
+    variables: Sequence[str] = (),
 ) -> TidyRuns:
     requests = checkpoint(build_requests(runs, locations))
     responses = land_responses(requests, transport, f"{work_dir}/landing")
-    return transform_responses(responses, f"{work_dir}/reports", source_zone)
+    return transform_responses(responses, f"{work_dir}/reports", source_zone, variables)
 
 
 def run_etl(
@@ -54,11 +59,12 @@ def run_etl(
     """Fetch each run's variables for its list of locations, and upsert the answers into `table`.
 
     Answers land in `<work_dir>/landing`, reports go to `<work_dir>/reports`, and the table's
-    ledger says what became of each run. Started again, the job skips the runs in the ledger
+    ledger says what became of each run. Started again, the job skips the committed runs
     and the requests that have landed. Returns the tidy rows of the runs that it handled.
     """
-    pending = runs.join(table.ledger(), "run_id", "left_anti")
-    tidy = _extract_and_transform(pending, locations, transport, work_dir, source_zone)
+    pending = runs.join(table.committed_runs(), "run_id", "left_anti")
+    variables = added_variables(table.snapshot())
+    tidy = _extract_and_transform(pending, locations, transport, work_dir, source_zone, variables)
     why_empty = (
         F.when(F.isnull("status"), "empty_list")
         .when(F.col("status") != "ok", F.col("status"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from hourcast.jobs.reporting import log_findings
 from hourcast.operators.ranking import number_rows
-from hourcast.operators.upsert import ARRIVAL, collapse_runs, merge_into
+from hourcast.operators.upsert import ARRIVAL, collapse_runs, new_keys, revise
 from hourcast.plans.batch_checks import accepted_rows, judge_runs, violation
 from hourcast.schema import GEOGRAPHY, KEY, REVISED
-from hourcast.session import checkpoint, concurrently, scratch_folder, stash
+from hourcast.session import concurrently, scratch_folder, stash
 from hourcast.sources.files import file_report
-from hourcast.sources.forecast_table import ForecastTable, highest_id
+from hourcast.sources.forecast_table import ForecastTable, added_variables, highest_id
 from hourcast.sources.inputs import read_input
 from hourcast.sources.versioned import Snapshot
 
@@ -24,21 +24,28 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StagedUpsert:
-    """Rewritten weeks that wait for their commit, the rows new in them, and the last id given."""
+    """Rewritten parts that wait for their commit, the rows new in them, and the last id given."""
 
-    weeks: dict[str, str]
+    parts: dict[str, str]
     inserted: DataFrame
     highest_id: int
 
 
 def stage_upsert(
-    table: ForecastTable, base: Snapshot, incoming: DataFrame, weeks: Collection[str]
+    table: ForecastTable,
+    base: Snapshot,
+    incoming: DataFrame,
+    parts: Collection[str],
+    by_run_id: bool = False,
 ) -> StagedUpsert:
-    """Upsert the output of `collapse_runs` into a copy of the `weeks` that it lies in."""
-    merged = checkpoint(merge_into(table.read(base, weeks), incoming))
-    inserted, last_id = number_rows(merged.where(F.isnull("id")), ARRIVAL, "id", highest_id(base))
-    staged = table.stage(merged.where(F.isnotnull("id")).unionByName(inserted), weeks)
-    return StagedUpsert(staged, inserted, last_id)
+    """Upsert the output of `collapse_runs` into a copy of the `parts` that it lies in.
+
+    Only incoming rows are kept on the way. Stored rows go from their files straight to new ones.
+    """
+    stored, incoming = table.read(base, parts), stash(incoming)
+    inserted, last_id = number_rows(new_keys(stored, incoming), ARRIVAL, "id", highest_id(base))
+    rows = revise(stored, incoming, by_run_id).unionByName(inserted, allowMissingColumns=True)
+    return StagedUpsert(table.stage(rows, parts), inserted, last_id)
 
 
 def load_batches(
@@ -47,23 +54,26 @@ def load_batches(
     empty_runs: DataFrame | None = None,
     commits: int = 1,
 ) -> None:
-    """Load the runs that the table's ledger does not hold yet, as if by ascending `run_id`.
+    """Load the runs that are not committed yet, as if by ascending `run_id`, after all earlier ones.
 
-    A run with a row that breaks a constraint is rejected whole. `empty_runs` (`run_id`,
-    `reason`) are runs without rows, to be entered as rejected too. A long backlog can be split
-    into several `commits`, so that a stop loses only the one under way.
+    A run with a row that breaks a constraint is rejected whole, and judged afresh when it is sent
+    again. `empty_runs` (`run_id`, `reason`) are runs without rows, to be entered as rejected too.
+    A long backlog can be split into several `commits`, so that a stop loses only the one under way.
     """
-    verdicts = judge_runs(batches)
+    verdicts = judge_runs(batches, table.part)
     if empty_runs is not None:
         verdicts = verdicts.unionByName(empty_runs, allowMissingColumns=True)
-    finished = table.ledger().select("run_id", F.lit("in_ledger").alias("finished"))
-    verdicts = verdicts.join(finished, "run_id", "left")
-    verdicts = stash(verdicts.withColumn("reason", F.coalesce("finished", "reason")))
+    known = table.ledger().select("run_id", F.coalesce("reason", "status").alias("outcome"))
+    committed = F.col("outcome").eqNullSafe("committed")
+    verdicts = stash(
+        verdicts.join(known, "run_id", "left")
+        .withColumn("reason", F.when(committed, F.col("outcome")).otherwise(F.col("reason")))
+        .withColumn("is_news", ~(F.col("outcome") == F.col("reason")).eqNullSafe(True))
+    )
 
-    pending = verdicts.where(F.isnull("finished"))
-    for in_commit in _consecutive_runs(pending, commits):
+    for in_commit in _consecutive_runs(verdicts.where("is_news"), commits):
         _commit_runs(table, batches.where(in_commit), verdicts.where(in_commit))
-    rejected = pending.where(F.isnotnull("reason")).select("run_id", "reason")
+    rejected = verdicts.where(F.isnotnull("reason") & ~committed).select("run_id", "reason")
     log_findings(log, "Run rejected", rejected, "the table's ledger")
 
 
@@ -82,19 +92,20 @@ def _consecutive_runs(runs: DataFrame, groups: int) -> list[Column]:
 def _commit_runs(table: ForecastTable, batches: DataFrame, verdicts: DataFrame) -> None:
     """Upsert the accepted runs and enter all new `verdicts` in the ledger, in one commit."""
     base = table.snapshot()
-    rows, weeks = accepted_rows(batches, verdicts)
-    staged = stage_upsert(table, base, collapse_runs(rows), weeks)
+    rows, parts = accepted_rows(batches, verdicts)
+    variables = [name for name in added_variables(base) if name in rows.columns]
+    staged = stage_upsert(table, base, collapse_runs(rows, variables=variables), parts)
     accepted = F.isnull("reason")
     insert_counts = staged.inserted.groupBy("first_run_id").count()
     entries = (
-        verdicts.where(F.isnull("finished"))
+        verdicts.where("is_news")
         .join(insert_counts.toDF("run_id", "rows_inserted"), "run_id", "left")
         .withColumn("status", F.when(accepted, "committed").otherwise("rejected"))
         .withColumn("rows_upserted", F.when(accepted, F.col("keys")))
         .fillna(0, ["rows_upserted", "rows_inserted"])
     )
     ledger = table.stage_ledger(base, entries)
-    snapshot = table.commit(base, staged.weeks, highest_id=staged.highest_id, ledger=ledger)
+    snapshot = table.commit(base, staged.parts, highest_id=staged.highest_id, ledger=ledger)
     new_rows = staged.highest_id - highest_id(base)
     log.info("Committed version %d of %s with %d new rows", snapshot.version, table.path, new_rows)
 

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.times import calendar_day
+from hourcast.functions.times import calendar_day, midnight
 from hourcast.jobs.load import load_batches
 from hourcast.operators.hour_sets import pack_hours
 from hourcast.plans import reports
@@ -74,7 +74,8 @@ def read_published(spark: SparkSession, output_dir: str, report: str = "manifest
 def open_daily_summary(table: ForecastTable, path: str) -> VersionedTable:
     """The stored daily summary at `path`, computed from the whole table the first time."""
     days = reports.summarise_days(table.forecasts()).withColumn("refreshed", F.lit(False))
-    summary = VersionedTable(table.spark, path, days.schema, F.trunc("forecast_day", "week"))
+    week = F.trunc("forecast_day", "week")
+    summary = VersionedTable(table.spark, path, days.schema, week, DAY_KEY, table.buckets)
     base = summary.snapshot()
     if base.version == 0:
         summary.commit(base, summary.stage(days))
@@ -87,18 +88,17 @@ def refresh_daily_summary(
     """After loading `batches`, renew the location-days that their committed runs have rows for.
 
     Those days are computed afresh from the table, since a replaced extreme cannot be taken back
-    out of a minimum or maximum. Only their weeks are read and written.
+    out of a minimum or maximum. Only their parts are read and written.
     """
     state = table.snapshot()
-    committed = table.ledger(state).where(F.col("status") == "committed")
     touched = stash(
         pack_hours(batches, "run_id", "location_name")
-        .join(committed, "run_id", "left_semi")
+        .join(table.committed_runs(state), "run_id", "left_semi")
         .select("location_name", calendar_day("time").alias("forecast_day"))
         .distinct()
     )
     hours = (
-        table.read(state, summary.periods_of(touched))
+        table.read(state, table.parts_of(touched.withColumn("time", midnight("forecast_day"))))
         .withColumn("forecast_day", calendar_day("time"))
         .join(touched, DAY_KEY, "left_semi")
     )

@@ -33,13 +33,14 @@ def violation() -> Column:
     return F.coalesce(*(F.when(broken, rule) for rule, broken in constraint_violations().items()))
 
 
-def judge_runs(batches: DataFrame) -> DataFrame:
+def judge_runs(batches: DataFrame, part: Column | None = None) -> DataFrame:
     """What a load needs to know about each `run_id`, from one pass over the key columns.
 
     `reason` names the rules that its rows break, and is null if the run can load. `keys` counts
-    its distinct keys, and `weeks` lists the weeks that they lie in.
+    its distinct keys, and `parts` lists the values of `part`, by default the week, among them.
     """
     rules = constraint_violations().items()
+    part = calendar_week("time").cast("string") if part is None else part
     names = F.concat_ws(",", *(F.when(F.bool_or(broken), rule) for rule, broken in rules))
     return (
         pack_hours(batches, "run_id", "location_name")
@@ -47,21 +48,20 @@ def judge_runs(batches: DataFrame) -> DataFrame:
         .agg(
             F.when(names != "", names).alias("reason"),
             F.sum(F.bit_count("hours")).alias("keys"),
-            F.collect_set(calendar_week("time")).alias("weeks"),
+            F.collect_set(part).alias("parts"),
         )
     )
 
 
 def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The rows of the runs that have no `reason` against them, and the weeks that they lie in."""
-    week = F.explode(F.col("weeks").cast("array<string>"))
+    """The rows of the runs that have no `reason` against them, and the parts that they lie in."""
     # The refused runs are far fewer than the others, and so more often fit a broadcast.
-    refused, weeks = concurrently(
+    refused, parts = concurrently(
         batches.sparkSession,
         lambda: stash(verdicts.where(F.isnotnull("reason")).select("run_id")),
-        verdicts.where(F.isnull("reason")).select(week).distinct().collect,
+        verdicts.where(F.isnull("reason")).select(F.explode("parts")).distinct().collect,
     )
-    return batches.join(refused, "run_id", "left_anti"), {week for (week,) in weeks}
+    return batches.join(refused, "run_id", "left_anti"), {part for (part,) in parts}
 
 
 def drop_repeats(batches: DataFrame) -> DataFrame:

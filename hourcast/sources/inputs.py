@@ -29,8 +29,8 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_files(spark: SparkSession, path: str, row_type: StructType) -> DataFrame:
     """Parquet files as they appear at `path`.
 
-    A micro-batch takes all that has arrived. The streams rewrite the weeks that it touches, and
-    a backlog in many small steps would rewrite the same weeks many times.
+    A micro-batch takes all that has arrived. The streams rewrite the parts that it touches, and
+    a backlog in many small steps would rewrite the same parts many times.
     """
     # By default Spark would ignore a file that is a week older than the newest it has seen.
     return spark.readStream.schema(row_type).option("maxFileAge", "36500d").parquet(path)

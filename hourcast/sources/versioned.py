@@ -1,17 +1,17 @@
 """Parquet tables whose changes appear all at once.
 
 Overwriting partitions in place is not atomic: a job that dies halfway leaves a mix of old and
-new ones. So Spark writes the changed periods to a new folder, and one small manifest then says
-which folder holds each period. Until the manifest appears, readers see the previous state.
+new ones. So Spark writes the changed parts to a new folder, and one small manifest then says
+which folder holds each part. Until the manifest appears, readers see the previous state.
 
-    <path>/data/write=<name>/period=<period>/*.parquet
+    <path>/data/write=<name>/part=<period>_<bucket>/*.parquet
     <path>/manifests/<version>.json
 
 A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -21,15 +21,21 @@ from pyspark.sql.types import StructType
 
 from hourcast.sources.files import Files, unique_name
 
-PERIOD = "period"
+PART = "part"
 
-# A task writes one file per period. Up to this many, that costs less than a shuffle by period.
+# The session setting for the number of buckets of a new table. A table keeps the number it got.
+BUCKETS_SETTING = "spark.hourcast.buckets"
+
+# Without the setting there is a bucket for every few cores of the cluster, up to a limit.
+CORES_PER_BUCKET, MAX_DEFAULT_BUCKETS = 8, 64
+
+# A task writes one file per part. Up to this many, that costs less than a shuffle by part.
 MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: the write that holds each period, and facts saved along with it."""
+    """One state of a table: the write that holds each part, and facts saved along with it."""
 
     version: int = 0
     writes: dict[str, str] = field(default_factory=dict)
@@ -74,52 +80,91 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def period_of(part: str) -> str:
+    """The period in the name of a part."""
+    return part.rpartition("_")[0]
+
+
+def bucket_of(part: str) -> int:
+    """The bucket in the name of a part."""
+    return int(part.rpartition("_")[2])
+
+
+def _new_bucket_count(spark: SparkSession) -> int:
+    by_cores = min(spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, MAX_DEFAULT_BUCKETS)
+    return max(1, int(spark.conf.get(BUCKETS_SETTING, str(by_cores))))
+
+
 class VersionedTable:
-    """A table partitioned by `period`, a calendar expression of its columns, or not at all."""
+    """A table in parts, of which a change reads and writes only those that it touches.
+
+    A part is a `period`, a calendar expression of the columns, and a hash bucket of the first of
+    the `keys`. Either may be left out. Files are sorted by the keys.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, period: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        period: Column | None = None,
+        keys: Sequence[str] = (),
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._period = (F.lit("all") if period is None else period).alias(PERIOD)
+        self._keys = keys
         self._files = Files(spark)
         self._manifests = Manifests(spark, path)
+        self.buckets = self.snapshot().properties.get("buckets", buckets or _new_bucket_count(spark))
+        self.bucket = F.pmod(F.xxhash64(keys[0]), F.lit(self.buckets)) if keys else F.lit(0)
+        self.part = F.concat_ws("_", F.lit("all") if period is None else period, self.bucket)
 
     def snapshot(self) -> Snapshot:
         """The current state."""
         return self._manifests.latest()
 
+    def schema_at(self, snapshot: Snapshot) -> StructType:
+        """The columns that the table has in one state."""
+        return self.schema
+
     def read(
-        self, snapshot: Snapshot | None = None, periods: Collection[str] | None = None
+        self, snapshot: Snapshot | None = None, parts: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of one state, which later commits leave as they are."""
+        snapshot = snapshot or self.snapshot()
         folders = [
-            self._folder(write, period)
-            for period, write in (snapshot or self.snapshot()).writes.items()
-            if periods is None or period in periods
+            self._folder(write, part)
+            for part, write in snapshot.writes.items()
+            if parts is None or part in parts
         ]
         if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return no_rows(self.spark, self.schema_at(snapshot))
+        return self.spark.read.schema(self.schema_at(snapshot)).parquet(*folders)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all periods that share a bucket with one of `rows`."""
+        buckets = {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
+        state = self.snapshot()
+        return self.read(state, {part for part in state.writes if bucket_of(part) in buckets})
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that `rows` fall into; the calendar bounds their number."""
-        periods = rows.select(self._period).distinct().select(F.col(PERIOD).cast("string"))
-        return {period for (period,) in periods.collect()}
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that `rows` fall into; the calendar and the buckets bound their number."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
-    def stage(self, rows: DataFrame, periods: Collection[str] | None = None) -> dict[str, str]:
-        """Write whole periods where no reader looks yet, for `commit`.
+    def stage(self, rows: DataFrame, parts: Collection[str] | None = None) -> dict[str, str]:
+        """Write whole parts where no reader looks yet, for `commit`.
 
-        Rows that are known to lie in a few `periods` are written without a shuffle.
+        Rows that are known to lie in a few `parts` are written without a shuffle.
         """
         write = unique_name()
-        rows = rows.select(*self.schema.names, self._period)
-        if periods is None or len(periods) > MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", PERIOD)
-        rows.write.partitionBy(PERIOD).parquet(f"{self.path}/data/write={write}")
-        return dict.fromkeys(self._periods_in(write), write)
+        rows = rows.withColumn(PART, self.part)
+        if parts is None or len(parts) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", PART)
+        in_order = rows.sortWithinPartitions(PART, *self._keys)
+        in_order.write.partitionBy(PART).parquet(f"{self.path}/data/write={write}")
+        return dict.fromkeys(self._parts_in(write), write)
 
     def commit(
         self,
@@ -128,46 +173,47 @@ class VersionedTable:
         replaced: Collection[str] = (),
         **properties: Any,
     ) -> Snapshot:
-        """Publish `base` without its `replaced` periods and with the `staged` ones."""
-        kept = {period: write for period, write in base.writes.items() if period not in replaced}
-        snapshot = Snapshot(base.version + 1, kept | staged, base.properties | properties)
+        """Publish `base` without its `replaced` parts and with the `staged` ones."""
+        kept = {part: write for part, write in base.writes.items() if part not in replaced}
+        properties = base.properties | properties | {"buckets": self.buckets}
+        snapshot = Snapshot(base.version + 1, kept | staged, properties)
         self._manifests.publish(snapshot)
         return snapshot
 
-    def rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `periods` by `change(rows)`. Other periods are not even read."""
-        if periods:
+    def rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `parts` by `change(rows)`. Other parts are not even read."""
+        if parts:
             base = self.snapshot()
-            self.commit(base, self.stage(change(self.read(base, periods)), periods), periods)
+            self.commit(base, self.stage(change(self.read(base, parts)), parts), parts)
 
     def replace_by_key(self, rows: DataFrame, keys: list[str]) -> None:
         """Put `rows` in the place of all stored rows with the same `keys`.
 
-        Rows with equal keys must share a period. `rows` is read three times: checkpoint it.
+        Rows with equal keys must share a part. `rows` is read three times: checkpoint it.
         """
         self.rewrite(
-            self.periods_of(rows),
+            self.parts_of(rows),
             lambda stored: stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows),
         )
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that no recent state uses, for a retention job to remove between writes."""
         used = {
-            (write, period)
+            (write, part)
             for snapshot in self._manifests.recent(keep_versions)
-            for period, write in snapshot.writes.items()
+            for part, write in snapshot.writes.items()
         }
         writes = [name.removeprefix("write=") for name in self._files.names(f"{self.path}/data")]
         return [
-            self._folder(write, period)
+            self._folder(write, part)
             for write in writes
-            for period in self._periods_in(write)
-            if (write, period) not in used
+            for part in self._parts_in(write)
+            if (write, part) not in used
         ]
 
-    def _folder(self, write: str, period: str) -> str:
-        return f"{self.path}/data/write={write}/{PERIOD}={period}"
+    def _folder(self, write: str, part: str) -> str:
+        return f"{self.path}/data/write={write}/{PART}={part}"
 
-    def _periods_in(self, write: str) -> list[str]:
+    def _parts_in(self, write: str) -> list[str]:
         names = self._files.names(f"{self.path}/data/write={write}")
-        return [name.removeprefix(f"{PERIOD}=") for name in names]
+        return [name.removeprefix(f"{PART}=") for name in names]

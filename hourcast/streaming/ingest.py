@@ -10,7 +10,7 @@ from hourcast.plans.batch_checks import violation
 from hourcast.plans.responses import decode_responses, flatten_hourly
 from hourcast.session import checkpoint, concurrently, scratch_folder
 from hourcast.sources.files import write_once
-from hourcast.sources.forecast_table import ForecastTable
+from hourcast.sources.forecast_table import ForecastTable, added_variables
 from hourcast.sources.inputs import read_input, stream_input
 from hourcast.streaming.live import LiveTable, start_stream
 
@@ -30,22 +30,23 @@ def stream_forecast_etl(
     """
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
+        base = table.snapshot()
+        variables = added_variables(base)
         decoded = checkpoint(decode_responses(arrived, source_zone))
-        rows = flatten_hourly(decoded).withColumn("reason", violation())
+        rows = flatten_hourly(decoded, variables).withColumn("reason", violation())
         sound = rows.where(F.isnull("reason")).withColumnRenamed("location_seq", "row_id")
-        incoming = collapse_runs(sound, "hour_index")
+        incoming = collapse_runs(sound, "hour_index", variables=variables)
 
         def quarantine(kind: str, findings: DataFrame) -> None:
             write_once(findings, f"{folder}/quarantine/{kind}/batch={batch_id}")
 
-        base = table.snapshot()
         staged, *_ = concurrently(
             table.spark,
-            lambda: stage_upsert(table, base, incoming, table.periods_of(sound)),
+            lambda: stage_upsert(table, base, incoming, table.parts_of(sound), by_run_id=True),
             lambda: quarantine("responses", set_aside(decoded)),
             lambda: quarantine("rows", rows.where(F.isnotnull("reason"))),
         )
-        table.commit(base, staged.weeks, highest_id=staged.highest_id)
+        table.commit(base, staged.parts, highest_id=staged.highest_id)
 
     return LiveTable(start_stream(responses, folder, apply, every), table.forecasts)
 

@@ -2,7 +2,7 @@
 
 No forecast is too late to count, so there are no watermarks, and what was seen has to be kept.
 
-- `keep_folded` keeps it in a table partitioned by week. A micro-batch rewrites only the weeks
+- `keep_folded` keeps it in a table by week and bucket. A micro-batch rewrites only the parts
   that it touches, and history costs no memory. This is for state with a row per forecast hour.
 - `keep_updated` leaves it in Spark's state store and upserts the changed results. This is for
   the far smaller state with a row per response or less.
@@ -11,7 +11,7 @@ Either way a micro-batch can be applied twice without effect, so together with S
 of the offsets a restart neither loses nor doubles rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,22 +56,28 @@ def start_stream(
 
 
 def keep_folded(
-    rows: DataFrame, folder: str, fold: Step, derive: Step, result_week: Column, every: str | None
+    rows: DataFrame,
+    folder: str,
+    fold: Step,
+    derive: Step,
+    result_week: Column,
+    every: str | None,
+    keys: Sequence[str] = ("location_name",),
 ) -> LiveTable:
-    """Keep `derive(fold(all rows so far))` in a table, week of `time` by week.
+    """Keep `derive(fold(all rows so far))` in a table, by week of `time` and bucket of `keys`.
 
     `fold` reduces rows to fewer rows with the same columns, whatever their order or repeats.
-    `result_week` tells which week a derived row comes from.
+    `result_week` tells which week a derived row comes from; it has the `keys` of its sources.
     """
     spark = rows.sparkSession
-    state = VersionedTable(spark, f"{folder}/state", rows.schema, calendar_week("time"))
-    result_schema = derive(no_rows(spark, rows.schema)).schema
-    result = VersionedTable(spark, f"{folder}/result", result_schema, result_week)
+    state = VersionedTable(spark, f"{folder}/state", rows.schema, calendar_week("time"), keys)
+    schema = derive(no_rows(spark, rows.schema)).schema
+    result = VersionedTable(spark, f"{folder}/result", schema, result_week, keys, state.buckets)
 
     def apply(arrived: DataFrame, _batch_id: int) -> None:
-        weeks = state.periods_of(arrived)
-        state.rewrite(weeks, lambda known: fold(known.unionByName(arrived)))
-        result.rewrite(weeks, lambda _outdated: derive(state.read(periods=weeks)))
+        parts = state.parts_of(arrived)
+        state.rewrite(parts, lambda known: fold(known.unionByName(arrived)))
+        result.rewrite(parts, lambda _outdated: derive(state.read(parts=parts)))
 
     return LiveTable(start_stream(rows, folder, apply, every), result.read)
 
@@ -79,8 +85,9 @@ def keep_folded(
 def keep_updated(
     aggregates: DataFrame, folder: str, keys: list[str], period: Column | None, every: str | None
 ) -> LiveTable:
-    """Keep the results of a streaming aggregation by `keys` in a table."""
-    result = VersionedTable(aggregates.sparkSession, f"{folder}/result", aggregates.schema, period)
+    """Keep a streaming aggregation by `keys` in a table, by `period` or else by bucket."""
+    spark, buckets = aggregates.sparkSession, None if period is None else 1
+    result = VersionedTable(spark, f"{folder}/result", aggregates.schema, period, keys, buckets)
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
         result.replace_by_key(checkpoint(changed), keys)

@@ -75,14 +75,16 @@ def stream_failure_bursts(responses: DataFrame, folder: str, every: str | None =
             F.count_if(F.col("http_status") == TOO_MANY_REQUESTS).alias("throttled"),
         )
     )
-    days = VersionedTable(spark, f"{folder}/days", failure_days.schema, F.trunc("day", "month"))
-    bursts = VersionedTable(spark, f"{folder}/result", _bursts(no_rows(spark, days.schema)).schema)
+    by_location, month = ["location_name"], F.trunc("day", "month")
+    days = VersionedTable(spark, f"{folder}/days", failure_days.schema, month, by_location)
+    schema = _bursts(no_rows(spark, days.schema)).schema
+    bursts = VersionedTable(spark, f"{folder}/result", schema, keys=by_location)
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
         changed = checkpoint(changed)
         days.replace_by_key(changed, ["location_name", "day"])
-        renewed = _bursts(days.read().join(changed, "location_name", "left_semi"))
-        bursts.replace_by_key(checkpoint(renewed), ["location_name"])
+        renewed = _bursts(days.read_buckets_of(changed).join(changed, by_location, "left_semi"))
+        bursts.replace_by_key(checkpoint(renewed), by_location)
 
     return LiveTable(start_stream(failure_days, folder, apply, every), bursts.read)
 

@@ -116,7 +116,7 @@ def stream_compare_locations(
             .withColumn("temp_diff_c", rounded(F.col("temp_a") - F.col("temp_b"), 1))
         )
 
-    return keep_folded(rows, folder, first_rows, side_by_side, calendar_week("time"), every)
+    return keep_folded(rows, folder, first_rows, side_by_side, calendar_week("time"), every, [])
 
 
 def query_stream_daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

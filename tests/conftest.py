@@ -7,6 +7,7 @@ import pytest
 from hourcast.operators import skew
 from hourcast.session import CHECKPOINT_SETTING, build_session
 from hourcast.sources.inputs import INPUT_SCHEMAS
+from hourcast.sources.versioned import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_input
 from tests.stand_in import StandInService
@@ -74,6 +75,14 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "MAX_TASK_SHARE", 0)
 
 
+@pytest.fixture
+def many_buckets(spark):
+    """Give new tables as many buckets as they would get on a small cluster."""
+    spark.conf.set(BUCKETS_SETTING, 8)
+    yield
+    spark.conf.unset(BUCKETS_SETTING)
+
+
 @pytest.fixture
 def service(tmp_path):
     """A forecast service that needs no network."""

@@ -9,7 +9,7 @@ from hourcast.sources.versioned import Manifests
 from hourcast.sql_text import equivalent_sql
 from hourcast.streaming import ingest, monitors, outlook
 from tests.awkward import awkward_tables
-from tests.builders import at, body, response, sorted_values, values, write_input
+from tests.builders import at, body, frame, hour, response, sorted_values, values, write_input
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -80,6 +80,52 @@ def test_the_streaming_etl_survives_late_rows_and_a_crash(spark, rough_ride, awk
     assert stored.join(table.forecasts(), identity, "left_anti").isEmpty()
 
 
+def start_etl(responses, folder):
+    table = ForecastTable.open(responses.sparkSession, f"{folder}/table", "bucketed_stream")
+    return ingest.stream_forecast_etl(responses, table, folder)
+
+
+def start_run_completion(responses, folder):
+    spark = responses.sparkSession
+    runs = frame(spark, "forecast_runs", [{"list_id": 1}] * 30)
+    locations = frame(spark, "forecast_locations", [{"list_id": 1}] * 2)
+    return monitors.stream_run_completion(responses, runs, locations, folder)
+
+
+def hot_hour(place, turn):
+    return hour(f"p{place}", turn, run_id=1, fetched_at=at(0), temperature_2m=35.0)
+
+
+def answer(place, turn):
+    return response(place, turn, f"p{place}", body([turn]))
+
+
+def failure(place, turn):
+    return response(place, turn, f"p{place}", None, error="timed out")
+
+
+@pytest.mark.usefixtures("many_buckets")
+@pytest.mark.parametrize(
+    ("source", "row", "start"),
+    [
+        ("forecast_batches", hot_hour, outlook.stream_daily_outlook),
+        ("forecast_batches", hot_hour, outlook.stream_extreme_alerts),
+        ("forecast_responses", failure, monitors.stream_failure_bursts),
+        ("forecast_responses", answer, start_run_completion),
+        ("forecast_responses", answer, start_etl),
+    ],
+)
+def test_a_micro_batch_of_one_row_rewrites_one_bucket(spark, tmp_path, source, row, start):
+    for rows in ([row(place, 1) for place in range(30)], [row(3, 2)]):
+        write_input(tmp_path, source, rows)
+        start(stream_input(spark, str(tmp_path), source), str(tmp_path)).finish()
+    tables = [str(folder.parent) for folder in tmp_path.glob("*/manifests")]
+    assert tables
+    for table in tables:
+        before, after = (state.writes for state in Manifests(spark, table).recent(2))
+        assert len(before) > 4 and len(after.items() - before.items()) == 1
+
+
 def test_a_running_etl_picks_up_responses_and_sets_bad_ones_aside(spark, tmp_path):
     write_input(tmp_path, "forecast_responses", [])
     responses = stream_input(spark, str(tmp_path), "forecast_responses")
