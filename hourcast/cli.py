@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from hourcast.catalogue import find_queries
 from hourcast.jobs.backup import export_backup, restore_backup
@@ -18,6 +19,11 @@ from hourcast.jobs.database_load import load_database
 from hourcast.jobs.etl import new_runs, run_database_etl, run_etl
 from hourcast.jobs.extract import fetch_within_allowance
 from hourcast.jobs.load import backfill_table, load_batches
+from hourcast.jobs.maintenance import (
+    add_variable_columns,
+    merge_respelled_locations,
+    reload_repaired_runs,
+)
 from hourcast.jobs.publish import (
     CATALOGUE,
     Catalogue,
@@ -31,9 +37,15 @@ from hourcast.schema import BATCH_SCHEMA, LOCATION_SCHEMA, MEASURES, RESPONSE_SC
 from hourcast.session import build_session, stash
 from hourcast.sources.database import DatabaseSettings, ForecastDatabase
 from hourcast.sources.dump import read_dump_lines
-from hourcast.sources.forecast_table import ForecastTable
+from hourcast.sources.forecast_table import ForecastTable, added_variables
 from hourcast.sources.inputs import stream_files
-from hourcast.sources.service import DAILY_ALLOWANCE, Transport, http_transport, location_list
+from hourcast.sources.service import (
+    DAILY_ALLOWANCE,
+    DEFAULT_ENDPOINT,
+    Transport,
+    http_transport,
+    location_list,
+)
 from hourcast.streaming.ingest import stream_forecast_etl
 
 # The required options that commands share.
@@ -61,22 +73,44 @@ def _database(spark: SparkSession) -> ForecastDatabase:
     return ForecastDatabase(spark, DatabaseSettings.from_environment(os.environ))
 
 
-def _forecasts(spark: SparkSession, options: Namespace) -> DataFrame:
-    """One state of the stored rows. A database is read once, however often they are used."""
-    return stash(_database(spark).read()) if options.jdbc else _table(spark, options).forecasts()
+def _target(spark: SparkSession, options: Namespace) -> ForecastTable | ForecastDatabase:
+    return _database(spark) if options.jdbc else _table(spark, options)
 
 
-def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.schema(BATCH_SCHEMA).parquet(options.batches)
+def _forecasts(spark: SparkSession, options: Namespace, report: str | None = None) -> DataFrame:
+    """One state of the stored rows, or of those that a `report` needs.
+
+    A database is read once, however often the rows are used.
+    """
+    target = _target(spark, options)
+    if report == "monthly_precipitation":
+        rows = target.between(*options.period)
+    elif report == "compare_locations":
+        rows = target.of_locations(*options.compare)
+    else:
+        rows = target.read() if options.jdbc else target.forecasts()
+    return stash(rows) if options.jdbc else rows
 
 
-def _requests(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, Transport]:
+def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The batch files with their declared columns, and any further variables that they have."""
+    further = [
+        column
+        for column in spark.read.parquet(options.batches).schema
+        if column.name not in BATCH_SCHEMA.names and column.dataType == DoubleType()
+    ]
+    return spark.read.schema(StructType([*BATCH_SCHEMA, *further])).parquet(options.batches)
+
+
+def _requests(
+    spark: SparkSession, options: Namespace, added: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, Transport]:
     """New runs, their location lists, and the way to the service."""
     if options.locations:
         locations = spark.read.schema(LOCATION_SCHEMA).parquet(options.locations)
     else:
         locations = location_list(spark)
-    runs = new_runs(locations, options.variables, options.started_at)
+    runs = new_runs(locations, options.variables or [*MEASURES, *added], options.started_at)
     return runs, locations, http_transport(options.endpoint, options.connections)
 
 
@@ -94,14 +128,15 @@ def _catalogue(options: Namespace) -> Catalogue:
 
 def _etl(spark: SparkSession, options: Namespace) -> None:
     """Fetch forecasts from the service and upsert them. Fails if no run could be loaded."""
-    runs, locations, transport = _requests(spark, options)
+    target = _target(spark, options)
+    added = [] if options.jdbc else added_variables(target.snapshot())
+    runs, locations, transport = _requests(spark, options, added)
     job = (runs, locations, transport, options.work_dir, options.source_zone)
     if options.jdbc:
-        loaded = run_database_etl(_database(spark), *job)
+        loaded = run_database_etl(target, *job)
     else:
-        table = _table(spark, options)
-        run_etl(table, *job)
-        loaded = table.ledger().join(runs, "run_id").where(F.col("status") == "committed").count()
+        run_etl(target, *job)
+        loaded = target.committed_runs().join(runs, "run_id").count()
     if not loaded:
         sys.exit(f"Nothing was loaded; see the reports in {options.work_dir}/reports")
 
@@ -127,6 +162,23 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     load_batches(_table(spark, options), _batches(spark, options), commits=options.commits)
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Load rejected runs again without their bad rows, which go into quarantine."""
+    outcomes = reload_repaired_runs(_table(spark, options), _batches(spark, options), options.work_dir)
+    outcomes.groupBy("status", "reason").count().show()
+
+
+def _add_variables(spark: SparkSession, options: Namespace) -> None:
+    """Give the table a column for each new variable, filled from the landed responses."""
+    responses = spark.read.schema(RESPONSE_SCHEMA).parquet(options.landing)
+    add_variable_columns(_table(spark, options), responses, options.names, options.source_zone)
+
+
+def _merge_spellings(spark: SparkSession, options: Namespace) -> None:
+    """Unite the locations whose names differ only in case, outer spaces or Unicode form."""
+    merge_respelled_locations(_table(spark, options), options.work_dir)
+
+
 def _load_database(spark: SparkSession, options: Namespace) -> None:
     """Upsert tidy batches into the database that the HOURCAST_DB_* variables name."""
     load_database(_database(spark), _batches(spark, options), f"{options.work_dir}/reports")
@@ -144,9 +196,9 @@ def _backup(spark: SparkSession, options: Namespace) -> None:
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
-    """Build a new table from dump files."""
+    """Build a new table or database from dump files."""
     lines = read_dump_lines(spark, options.dump)
-    restore_backup(_table(spark, options), lines, f"{options.work_dir}/quarantine/restore")
+    restore_backup(_target(spark, options), lines, f"{options.work_dir}/quarantine/restore")
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +216,8 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show one report of the catalogue."""
-    _catalogue(options)[options.name](_forecasts(spark, options)).show(options.rows, truncate=False)
+    forecasts = _forecasts(spark, options, options.name)
+    _catalogue(options)[options.name](forecasts).show(options.rows, truncate=False)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -200,9 +253,9 @@ def _add_target(command: argparse.ArgumentParser, or_jdbc: bool = False) -> None
 
 
 def _add_service_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--endpoint", required=True, help="address of the forecast service")
+    command.add_argument("--endpoint", default=DEFAULT_ENDPOINT, help="the forecast service")
     command.add_argument("--locations", help="Parquet files with lists (default: UK cities)")
-    command.add_argument("--variables", nargs="+", default=MEASURES, help="variables to request")
+    command.add_argument("--variables", nargs="+", help="what to request (default: all stored)")
     command.add_argument("--connections", type=int, default=8, help="requests under way at a time")
     command.add_argument("--started-at", type=_instant, help="repeat an earlier value to resume")
 
@@ -232,6 +285,9 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "--landing", "--work-dir")
     load = command("load", _load, "--batches")
     command("load-database", _load_database, "--batches", "--work-dir")
+    repair = command("repair", _repair, "--batches", "--work-dir")
+    widen = command("add-variables", _add_variables, "--landing")
+    respell = command("merge-spellings", _merge_spellings, "--work-dir")
     backfill = command("backfill", _backfill, "--batches", "--work-dir")
     backup = command("backup", _backup, "--output")
     restore = command("restore", _restore, "--dump", "--work-dir")
@@ -242,15 +298,15 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "--batches", "--summary")
     query = command("query", _query, "--data-dir")
 
-    for on_table in (ingest, load, backfill, restore, unused, refresh):
+    for on_table in (ingest, load, repair, widen, respell, backfill, unused, refresh):
         _add_target(on_table)
-    for on_either in (etl, backup, check, report, publish):
+    for on_either in (etl, backup, restore, check, report, publish):
         _add_target(on_either, or_jdbc=True)
     for calls_service in (etl, fetch):
         _add_service_options(calls_service)
     for makes_reports in (report, publish):
         _add_report_options(makes_reports)
-    for parses_times in (etl, ingest):
+    for parses_times in (etl, ingest, widen):
         parses_times.add_argument(
             "--source-zone", default="UTC", help="zone of forecast times that have no offset"
         )
@@ -258,6 +314,7 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--allowance", type=int, default=DAILY_ALLOWANCE, help="calls a UTC day")
     ingest.add_argument("--every", help="such as '5 minutes' (default: catch up, then stop)")
     load.add_argument("--commits", type=int, default=1, help="steps to load a long backlog in")
+    widen.add_argument("names", nargs="+", metavar="VARIABLE")
     unused.add_argument("--keep-versions", type=int, default=2, help="states that count as recent")
     report.add_argument("name", choices=CATALOGUE, metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--rows", type=int, default=100, help="how many rows to show")

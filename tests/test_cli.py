@@ -6,6 +6,7 @@ import pytest
 
 from hourcast import cli
 from hourcast.catalogue import find_queries
+from hourcast.jobs.backup import export_backup
 from hourcast.jobs.publish import read_published
 from hourcast.sources.database import embedded_database
 from hourcast.sources.forecast_table import ForecastTable
@@ -57,6 +58,28 @@ def test_forecasts_go_from_the_service_into_a_database_and_its_reports(run, tmp_
     assert capsys.readouterr().out.count("|10.5") == len(DEFAULT_LOCATIONS)
 
 
+@pytest.mark.usefixtures("database_in_environment")
+def test_a_dump_is_restored_into_a_database(spark, run, tmp_path, capsys):
+    rows = frame(spark, "weather_forecast", [hour("a", 0, temperature_2m=3.25)])
+    export_backup(rows, f"{tmp_path}/dump")
+    run(f"restore --jdbc --dump {tmp_path}/dump --work-dir {tmp_path}")
+    run("report avg_city_temp --jdbc")
+    assert "|3.25" in capsys.readouterr().out
+
+
+def test_the_monthly_report_opens_only_the_weeks_of_its_month(spark, run, monkeypatch):
+    rows = [hour("a", 168 * week, precipitation=1.0) for week in range(-2, 8)]
+    table, opened = ForecastTable.scratch(spark, frame(spark, "weather_forecast", rows)), []
+
+    def spy(forecasts, **_):
+        opened.extend(Path(name).parent.name[5:15] for name in forecasts.inputFiles())
+        return forecasts
+
+    monkeypatch.setattr(cli.reports, "monthly_precipitation", spy)
+    run(f"report monthly_precipitation --table {table.path} --database {table.database}")
+    assert sorted(opened) == [f"2026-06-{day:02}" for day in (1, 8, 15, 22, 29)]
+
+
 def test_fetched_forecasts_are_streamed_into_the_table(spark, run, tmp_path):
     table = f"--table {tmp_path}/table --database cli_streamed"
     run(f"fetch --endpoint stand-in --work-dir {tmp_path} --allowance 5")
