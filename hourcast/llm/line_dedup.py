@@ -1,23 +1,29 @@
 """Removing lines that nearly repeat an earlier line of the corpus, in DataFrame operations only.
 
 Equal lines are merged first. Each distinct line gets a MinHash signature of its character
-shingles, and lines that agree on a whole band of it are candidates. Candidates are verified by
-their exact Jaccard similarity, united into components, and the earliest line of each stays.
+shingles, and lines that agree on a whole band of it are candidates. Unless their bitmaps prove
+them too different, candidates are verified by their exact Jaccard similarity. The verified links
+are united into components, and the earliest line of each stays.
 """
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.arrays import let
 from hourcast.llm.buckets import link_within_buckets, shared_buckets
 from hourcast.llm.expressions import has_word
-from hourcast.llm.tables import materialize, one_row_per_id, read_table, spread
+from hourcast.llm.tables import (
+    join_summary,
+    leaves_one_table,
+    materialize,
+    one_row_per_id,
+    read_table,
+    spread,
+)
 from hourcast.llm.union_find import find_roots
 
-# Lines are shingled in UTF-32, where a character is found without reading those before it.
-_CHARACTER_BYTES = 4
+# Lines are shingled in UTF-16, where a character is found without reading those before it.
+_ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 
 
 def dedupe_lines(
@@ -34,7 +40,7 @@ def dedupe_lines(
     `shingle_chars` characters are common to both; a shorter line is its own only shingle. Of each
     component the line with the lowest `doc_id`, then line number, stays. A pair of similarity s
     becomes a candidate with probability 1 - (1 - s^band_hashes)^bands: by default 99.5% at 0.8
-    and 99.998% at 0.9.
+    and 99.998% at 0.9. An emoji counts as two characters, and a 64-bit hash tells equal lines.
 
     Blank lines always stay, and a null text stays null with no lines. Lines of any length are
     used whole. Missing and repeated ids are settled by `one_row_per_id`, and no rows give no
@@ -46,33 +52,62 @@ def dedupe_lines(
     original = F.struct("*").withField("text", F.lit(None).cast("string")).alias("original")
     carried = [original] if with_original else []
     texts = spread(one_row_per_id(docs.select("doc_id", "text", *carried)))
-    lines = _distinct_lines(texts)
-    banded = materialize(_band_hashes(lines, shingle_chars, bands, band_hashes))
-    postings = shared_buckets(banded.select("node", F.explode("buckets").alias("bucket")))
-    suspects = materialize(lines.join(postings.select("node").distinct(), "node", "left_semi"))
+    listed = _lines_to_keep(texts, min_percent, shingle_chars, bands, band_hashes)
+    return _keep_lines(texts, listed)
+
+
+@leaves_one_table
+def _lines_to_keep(
+    texts: DataFrame, min_percent: int, shingle_chars: int, bands: int, band_hashes: int
+) -> DataFrame:
+    """Per `doc_id` the `listed` numbers of the lines that are the earliest of their component."""
+    # The numbers are read only from the written table, so a repeated task cannot change them.
+    lines = _signatures(_distinct_lines(texts), shingle_chars, bands, band_hashes)
+    lines = materialize(lines.withColumn("node", F.monotonically_increasing_id()))
+    postings = shared_buckets(lines.select("node", F.explode("buckets").alias("bucket")))
+    suspects = lines.join(postings.select("node").distinct(), "node", "left_semi")
+    suspects = materialize(_with_line_text(suspects, texts))
+    bitmaps = materialize(_parity_bitmaps(suspects, shingle_chars))
+
+    def verify(seats: DataFrame) -> DataFrame:
+        pairs = _possible_pairs(seats.join(bitmaps, "node"), min_percent)
+        return _similar_pairs(pairs, suspects, shingle_chars, min_percent)
 
     # The most copied line of a bucket is the likeliest original of the others, so it leads.
     ranks = suspects.select("node", (-F.col("copies")).alias("rank"))
-    forest = link_within_buckets(
-        materialize(postings.join(ranks, "node")),
-        lambda seats: _similar_pairs(seats, suspects, shingle_chars, min_percent),
-    )
+    forest = link_within_buckets(materialize(postings.join(ranks, "node")), verify)
     members = find_roots(suspects.select("node", "first"), forest, "node", "component")
     earliest = members.groupBy("component").agg(F.min("first").alias("earliest"))
-    beaten = members.join(earliest, "component").where("first > earliest").select("node")
-    return _keep_lines(texts, lines.join(beaten, "node", "left_anti").select("first.*"))
+    beaten = join_summary(members, earliest, "component").where("first > earliest").select("node")
+    keepers = lines.join(beaten, "node", "left_anti").select("first.*")
+    return keepers.groupBy("doc_id").agg(F.collect_list("number").alias("listed"))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct `line` with its `first` place, its number of `copies` and a `node` number."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    distinct = (
+    """Each distinct `line` by its `digest`, with its `first` place and its number of `copies`."""
+    lines = texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    return (
         lines.where(has_word(F.col("line")))
-        .groupBy(F.xxhash64("line").alias("sort_key"), "line")
-        .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("copies"))
+        .groupBy(F.xxhash64("line").alias("digest"))
+        .agg(
+            F.min("line").alias("line"),
+            F.min(F.struct("doc_id", "number")).alias("first"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each `line` from its first place, splitting every text at most once."""
+    wanted = lines.groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("node", "first", "copies")).alias("wanted")
     )
-    # The numbers are read only from the written table, so a repeated task cannot change them.
-    return materialize(distinct.drop("sort_key").withColumn("node", F.monotonically_increasing_id()))
+
+    def pick(own: Column) -> Column:
+        return F.transform("wanted", lambda row: row.withField("line", own[row["first"]["number"]]))
+
+    picked = let(F.split("text", "\n"), pick)
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id").select(F.inline(picked))
 
 
 def _shingle_starts(characters: Column, shingle_chars: int) -> Column:
@@ -84,60 +119,112 @@ def _shingle_hash(characters: Column, start: Column, shingle_chars: int) -> Colu
     return F.xxhash64(F.substring(characters, start, _CHARACTER_BYTES * shingle_chars))
 
 
-def _band_hashes(lines: DataFrame, shingle_chars: int, bands: int, band_hashes: int) -> DataFrame:
-    """The `buckets` of each `node`. Shingles are folded into minima before anything is shuffled."""
-    characters = F.col("characters")
-    shingle = F.shiftrightunsigned(_shingle_hash(characters, F.col("start"), shingle_chars), 33)
+def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_hashes: int) -> DataFrame:
+    """Replace each `line` by its `buckets`: a hash of each band of its MinHash signature.
+
+    A shingle's hash deals it to one of several shares, half of them for the even bands and half
+    for the odd ones, and a band takes one minimum from each of its shares. A shingle so costs a
+    few comparisons instead of one for every value of the signature.
+    """
+    characters, hashed = F.col("characters"), F.col("hashed")
     shingles = (
-        lines.select("node", F.encode("line", "UTF-32").alias("characters"))
+        lines.withColumn("characters", F.encode("line", _ENCODING))
+        .select("digest", "first.*", "copies", "characters")
         .withColumn("start", F.explode(_shingle_starts(characters, shingle_chars)))
-        .select("node", shingle.alias("shingle"))
+        .withColumn("hashed", _shingle_hash(characters, F.col("start"), shingle_chars))
+    )
+    share = F.shiftright(hashed.bitwiseAND(0xFFFF) * (2 * band_hashes), 16).alias("share")
+    # Each mask permutes the hashes so that another part of their range comes first.
+    orders = (bands + 1) // 2
+    masks = [2**64 * order // orders - 2**63 for order in range(orders)]
+    minima = F.array(*(F.min(hashed.bitwiseXOR(mask)) for mask in masks))
+
+    def bucket(band: int) -> Column:
+        value = F.xxhash64(F.lit(band), F.col("minima")[band // 2])
+        return F.bit_xor(F.when(F.col("share").bitwiseAND(1) == band % 2, value))
+
+    # Both aggregations keep the partitioning by digest, so no shingle is shuffled.
+    carried = [F.max(name).alias(name) for name in ("doc_id", "number", "copies")]
+    return (
+        shingles.groupBy("digest", share)
+        .agg(minima.alias("minima"), *carried)
+        .groupBy("digest")
+        .agg(F.array(*map(bucket, range(bands))).alias("buckets"), *carried)
+        .select(F.struct("doc_id", "number").alias("first"), "copies", "buckets")
     )
-    # Multiplying by an odd number permutes 32-bit values, and cannot overflow a long here.
-    generator = random.Random(0)
-    minima = [
-        F.min((F.col("shingle") * (generator.getrandbits(32) | 1)).bitwiseAND(0xFFFFFFFF))
-        for _ in range(bands * band_hashes)
-    ]
-    buckets = [F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)]
-    return shingles.groupBy("node").agg(F.array(*buckets).alias("buckets"))
 
 
-def _similar_pairs(
-    seats: DataFrame, lines: DataFrame, shingle_chars: int, min_percent: int
-) -> DataFrame:
-    def side(probe: bool, name: str) -> DataFrame:
-        own = seats.where(F.col("probe") == probe).select("tile", "node", "component")
-        return own.toDF("tile", name, f"{name}_component")
+def _shingle_set(line: str, shingle_chars: int) -> Column:
+    def hashes(characters: Column) -> Column:
+        starts = _shingle_starts(characters, shingle_chars)
+        return F.transform(starts, lambda start: _shingle_hash(characters, start, shingle_chars))
+
+    return F.array_distinct(let(F.encode(line, _ENCODING), hashes))
+
+
+def _parity_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """Per `node` the `size` of its shingle set, and a `bitmap` in which each shingle flips a bit.
+
+    A bitmap has two to four bits per shingle, in a number of longs that is a power of two.
+    """
+    last_word = F.expr("shiftleft(1, greatest(length(bin(size)) - 5, 0)) - 1L")
+    # Flipping a bit twice changes nothing, and gives every word a row.
+    filler = F.flatten(F.array_repeat(F.sequence(F.lit(0), F.col("last_word")), 2))
+    return (
+        lines.repartition("node")
+        .select("node", _shingle_set("line", shingle_chars).alias("shingles"))
+        .withColumn("size", F.size("shingles").cast("long"))
+        .withColumn("last_word", last_word)
+        .withColumn("shingle", F.explode(F.concat("shingles", filler)))
+        .groupBy("node", "size", F.expr("shingle & last_word").alias("word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(shiftrightunsigned(shingle, 58))))").alias("bits"))
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bitmap"))
+    )
+
 
-    def shingle_set(line: str) -> Column:
-        def hashes(characters: Column) -> Column:
-            starts = _shingle_starts(characters, shingle_chars)
-            return F.transform(starts, lambda at: _shingle_hash(characters, at, shingle_chars))
+def _possible_pairs(seats: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of each tile that may be similar: each differing bit is an unshared shingle."""
+    ones, twos = F.col("one.bitmap"), F.col("two.bitmap")
+
+    def differing_bits(width: Column) -> Column:
+        def add(total: Column, word: Column) -> Column:
+            folded_in = F.coalesce(F.get(ones, word + width), F.get(twos, word + width), F.lit(0))
+            return total + F.bit_count(ones[word].bitwiseXOR(twos[word]).bitwiseXOR(folded_in))
+
+        foldable = F.size(ones) + F.size(twos) <= 3 * width
+        return F.when(foldable, F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add))
+
+    allowed = F.expr(f"(one.size + two.size) * {100 - min_percent} div {100 + min_percent}")
+    unshared = F.zeroifnull(let(F.least(F.size(ones), F.size(twos)), differing_bits))
+    ends = "one.node", "two.node"
+    return (
+        seats.where("probe")
+        .alias("one")
+        .join(seats.where("NOT probe").alias("two"), "tile")
+        .where("one.component < two.component")
+        .where((F.abs(F.col("one.size") - F.col("two.size")) <= allowed) & (unshared <= allowed))
+        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .distinct()
+    )
 
-        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
+def _similar_pairs(
+    pairs: DataFrame, lines: DataFrame, shingle_chars: int, min_percent: int
+) -> DataFrame:
     def similar(sets: Column) -> Column:
         union = F.size(F.array_union(sets[0], sets[1])).cast("long")
         both = F.size(sets[0]).cast("long") + F.size(sets[1])
         return 100 * both >= (100 + min_percent) * union
 
-    pairs = (
-        side(True, "one")
-        .join(side(False, "two"), "tile")
-        .where("one_component != two_component")
-        .select(F.least("one", "two").alias("src"), F.greatest("one", "two").alias("dst"))
-        .distinct()
-    )
     for end in ("src", "dst"):
         pairs = pairs.join(lines.select("node", "line").toDF(end, f"{end}_line"), end)
-    verdict = let(F.array(shingle_set("src_line"), shingle_set("dst_line")), similar)
-    return pairs.where(verdict).select("src", "dst")
+    sets = F.array(*(_shingle_set(line, shingle_chars) for line in ("src_line", "dst_line")))
+    return pairs.where(let(sets, similar)).select("src", "dst")
 
 
-def _keep_lines(texts: DataFrame, keepers: DataFrame) -> DataFrame:
-    """Rebuild each text from its blank lines and those listed as `doc_id` and `number`."""
-    listed = keepers.groupBy("doc_id").agg(F.collect_list("number").alias("listed"))
+def _keep_lines(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rebuild each text from its blank lines and the `listed` ones."""
 
     def rebuild(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
@@ -154,7 +241,7 @@ def _keep_lines(texts: DataFrame, keepers: DataFrame) -> DataFrame:
         )
 
     rebuilt = F.inline(F.transform(F.array(F.split("text", "\n")), rebuild))
-    return texts.join(listed, "doc_id", "left").select(*texts.drop("text").columns, rebuilt)
+    return texts.join(listed.hint("shuffle_hash"), "doc_id", "left").select(*texts.drop("text").columns, rebuilt)
 
 
 def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
