@@ -98,6 +98,7 @@ def join_summary(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """`rows` in at least one partition per core; only a table of a few small files is shuffled."""
+    """`rows` in enough partitions for the cores. Only a table of a few small files is shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    later_partitions = rows.select(F.spark_partition_id().alias("number")).where(f"number >= {cores // 2}")
+    return rows.repartition(cores, "doc_id") if later_partitions.isEmpty() else rows
