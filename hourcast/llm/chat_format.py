@@ -122,7 +122,7 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what formatted examples hold, read back from their text."""
     messages = parsed_messages(F.col("formatted"))
-    lines = F.transform(messages, lambda m: F.concat(m["role"], F.lit("\n"), m["text"], F.lit("\n")))
+    lines = F.transform(messages, lambda m: F.concat_ws("\n", m["role"], m["text"], F.lit("")))
     trained = trained_text(F.col("formatted"), F.col("loss_spans"))
     return examples.select(
         "conv_id",

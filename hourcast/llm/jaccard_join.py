@@ -91,7 +91,7 @@ def _postings(sketches: DataFrame, min_percent: int) -> DataFrame:
     return (
         sketches.select("doc_id", "prefix", F.explode(bands).alias("band"))
         .select("doc_id", "band", F.posexplode("prefix").alias("rank", "shingle"))
-        .select(F.xxhash64("band", "shingle").alias("bucket"), F.col("doc_id").alias("node"), "rank")
+        .selectExpr("xxhash64(band, shingle) AS bucket", "doc_id AS node", "rank")
     )
 
 
@@ -169,7 +169,8 @@ class _Measure:
             differing = np.bitwise_count(bits[others] ^ bits[own]).sum(axis=1, dtype=np.int64)
             both = size[others] + size[own]
             most_overlap = np.minimum((both - differing) // 2, np.minimum(size[others], size[own]))
-            yield from ((node[own], other) for other in node[others][self.is_link(most_overlap, both)])
+            possible = others[self.is_link(most_overlap, both)]
+            yield from ((node[own], other) for other in node[possible])
 
     def intersect_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):

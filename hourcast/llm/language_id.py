@@ -119,7 +119,8 @@ class LanguageModels:
         for batch in bounded_batches(batches, max_bytes=1 << 22):
             words = self.vocabulary.split(pc.utf8_lower(batch["text"]))
             rows = pa.table({"label": batch["label"].take(words.owners), "word": words.strings()})
-            counted = rows.group_by(["label", "word"], use_threads=False).aggregate([([], "count_all")])
+            grouped = rows.group_by(["label", "word"], use_threads=False)
+            counted = grouped.aggregate([([], "count_all")])
             yield from counted.rename_columns({"count_all": "uses"}).to_batches()
 
     def _add_expected_counts(self, counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
@@ -149,7 +150,9 @@ def _path_sums(words: Words, origins: np.ndarray, *more_axes: int) -> np.ndarray
     return sums
 
 
-def _extend(sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
+def _extend(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
     sums[targets] = np.logaddexp(sums.take(targets, axis=0), sums.take(sources, axis=0) + weights)
 
 

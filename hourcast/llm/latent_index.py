@@ -11,7 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hourcast.llm.totals import sum_over_partitions
-from hourcast.llm.words import ALPHANUMERIC, Words, bounded_batches, combine, mix, ranges, run_starts
+from hourcast.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    bounded_batches,
+    combine,
+    mix,
+    ranges,
+    run_starts,
+)
 
 # A passage has this many words, and the next one starts halfway through it.
 PASSAGE_WORDS = 32
@@ -89,7 +97,8 @@ class TermWeights:
         terms *= np.arange(PASSAGE_WORDS) < (words.counts[owners] - offsets)[:, None]
         terms.sort(axis=1)
 
-        firsts = run_starts(terms.ravel(), np.arange(len(terms), dtype=np.int32).repeat(PASSAGE_WORDS))
+        rows = np.arange(len(terms), dtype=np.int32).repeat(PASSAGE_WORDS)
+        firsts = run_starts(terms.ravel(), rows)
         frequencies = np.diff(firsts, append=terms.size).astype(np.float32)
         weights = np.zeros(terms.shape, np.float32)
         weights.ravel()[firsts] = (1 + np.log(frequencies)) * self.idf[terms.ravel()[firsts]]

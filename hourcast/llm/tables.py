@@ -20,7 +20,7 @@ _SCRATCH_FORMAT = {
     "parquet.block.size": 8 << 20,
 }
 
-# The folders that `materialize` has made within the innermost call of a `leaves_one_table` function.
+# The folders that `materialize` has made in the innermost `leaves_one_table` call.
 _made_folders: ContextVar[list[str]] = ContextVar("made_folders")
 
 
@@ -100,5 +100,6 @@ def join_summary(
 def spread(rows: DataFrame) -> DataFrame:
     """`rows` in enough partitions for the cores. Only a table of a few small files is shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    later_partitions = rows.select(F.spark_partition_id().alias("number")).where(f"number >= {cores // 2}")
-    return rows.repartition(cores, "doc_id") if later_partitions.isEmpty() else rows
+    partitions = rows.select(F.spark_partition_id().alias("number"))
+    too_few = partitions.where(F.col("number") >= cores // 2).isEmpty()
+    return rows.repartition(cores, "doc_id") if too_few else rows

@@ -27,7 +27,8 @@ def union_links(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
 def find_roots(rows: DataFrame, forest: DataFrame, node: str, root: str) -> DataFrame:
     """`rows` with the root of the node in their column `node` in a column called `root`."""
     known = forest.select(F.col("node").alias(node), F.col("root").alias("_found"))
-    return rows.join(known, node, "left").withColumn(root, F.coalesce("_found", node)).drop("_found")
+    joined = rows.join(known, node, "left")
+    return joined.withColumn(root, F.coalesce("_found", node)).drop("_found")
 
 
 def _between_roots(links: DataFrame, forest: DataFrame | None) -> DataFrame:

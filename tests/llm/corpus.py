@@ -1,4 +1,4 @@
-"""Small corpora for the tests, and slow but plain versions of the operators. All text is made up."""
+"""Small corpora, and slow but plain versions of the operators. All text is made up."""
 
 import random
 import re
@@ -101,7 +101,8 @@ def similar_groups(sets, percent):
     links = (
         (one, two)
         for (one, own), (two, other) in combinations(sets.items(), 2)
-        if (shared := len(own & other)) and 100 * shared >= percent * (len(own) + len(other) - shared)
+        if (shared := len(own & other))
+        and 100 * shared >= percent * (len(own) + len(other) - shared)
     )
     return lowest_reachable(sets, links)
 

@@ -20,7 +20,8 @@ def conversations(spark, rows):
 
 
 def test_adjacent_messages_share_a_turn_and_only_answers_are_trained(spark):
-    rows = [(1, 2, "assistant", "b</turn>"), (1, 0, "user", "\N{CYCLONE}"), (1, 1, "assistant", "a")]
+    rows = [(1, 2, "assistant", "b</turn>"), (1, 0, "user", "\N{CYCLONE}")]
+    rows.append((1, 1, "assistant", "a"))
     assert values(format_conversations(conversations(spark, rows)), "formatted", "loss_spans") == [
         (
             "<turn>user<text>\N{CYCLONE}</turn>\n<turn>assistant<text>a<text>b<\\/turn></turn>\n",
@@ -31,7 +32,8 @@ def test_adjacent_messages_share_a_turn_and_only_answers_are_trained(spark):
 
 def test_no_text_or_role_can_forge_a_marker(spark):
     chance = random.Random(0)
-    bits = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "text>", "/", "\n", "$1"]
+    bits = ["<turn>", "</turn>", "</turn>\n", "<text>"]
+    bits += ["<", "\\", "turn>", "text>", "/", "\n", "$1"]
 
     def forged():
         return "".join(chance.choices(bits, k=chance.randrange(7)))

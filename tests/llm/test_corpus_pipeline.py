@@ -48,8 +48,8 @@ def test_the_whole_pipeline_leaves_clean_text_once(spark, sample_dir, vocabulary
     texts = encoded.select("doc_id", decoded("piece_ids", vocabulary).alias("text")).toPandas()
     lines = [line for text in texts.text for line in text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines))
-    whole = "\n".join(lines)
-    assert not any(item in whole for item in sample_table(sample_dir, "benchmark")["text"].to_pylist())
+    whole, items = "\n".join(lines), sample_table(sample_dir, "benchmark")["text"].to_pylist()
+    assert not any(item in whole for item in items)
 
     labels = sample_table(sample_dir, "labels").to_pandas()
     kept = labels.doc_id.isin(texts.doc_id)

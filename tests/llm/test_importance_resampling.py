@@ -16,7 +16,7 @@ def labels(spark, rows):
 
 def test_a_sample_has_the_size_asked_for_and_follows_the_weights(spark):
     log_weight = F.when(F.col("id") % 2 == 0, math.log(3)).otherwise(0.0)
-    weights = spark.range(60_000).select(F.col("id").alias("doc_id"), log_weight.alias("log_weight"))
+    weights = spark.range(60_000).select("id", log_weight).toDF("doc_id", "log_weight")
     kept = by_id(resample(weights, count=2000).where("kept"))
     assert len(kept) == 2000
     assert sum(doc % 2 == 0 for doc in kept) / 2000 == pytest.approx(0.75, abs=0.03)
@@ -33,7 +33,9 @@ def test_a_weight_is_the_sum_of_the_truncated_log_ratios(spark):
     assert by_id(weights, "log_weight") == {d: (pytest.approx(w),) for d, w in expected.items()}
 
 
-@pytest.mark.parametrize("labelled", [[], [(904, 1, None), (904, 1, 0), (None, 1, 0), (5, None, 1)]])
+@pytest.mark.parametrize(
+    "labelled", [[], [(904, 1, None), (904, 1, 0), (None, 1, 0), (5, None, 1)]]
+)
 def test_odd_rows_are_kept_if_they_have_words(spark, labelled):
     found = by_id(select_by_labels(documents(spark, ODD_ROWS), labels(spark, labelled)), "kept")
     assert found == {doc: (doc > 903,) for doc in settled(ODD_ROWS)}

@@ -25,7 +25,8 @@ def test_components_equal_brute_force_on_loose_families_and_odd_rows(spark):
     chance, family, border = random.Random(0), prose("family", 130), prose("border", 74)
     texts = [border, border[:60], border[:48], ["Ab", "c"], ["aB", "C"], ["É"], ["é"], ["z"] * 9]
     texts += [["z"] * 90, *[family] * 20]
-    texts += [edited(family, *chance.sample(range(130), n % 6), mark=f"m{n % 9}") for n in range(70)]
+    for n in range(70):
+        texts.append(edited(family, *chance.sample(range(130), n % 6), mark=f"m{n % 9}"))
     # These two resemble each other, but not the family's original.
     texts += [edited(family, 10, 30, 50, 70), edited(family, 10, 30, 50, 70, 90)]
     rows = [*enumerate(map(" ".join, texts), start=-3), *ODD_ROWS, (950, LONG_TEXT[500:])]
@@ -42,7 +43,8 @@ def test_components_equal_brute_force_on_loose_families_and_odd_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(query_jaccard_components(spark, sample_dir), "jaccard_components", sample_dir)
+    found = query_jaccard_components(spark, sample_dir)
+    assert_matches_sql(found, "jaccard_components", sample_dir)
 
 
 def test_an_impossible_threshold_is_refused(spark):

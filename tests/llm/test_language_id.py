@@ -13,7 +13,8 @@ GERMAN = "das Wetter bleibt während der ganzen Woche nass und stürmisch"
 
 @pytest.fixture(scope="module")
 def models(spark, vocabulary):
-    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, GERMAN, None), (4, None, "fr"), (5, "1", "es")]
+    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de")]
+    rows += [(3, GERMAN, None), (4, None, "fr"), (5, "1", "es")]
     return train_language_models(documents(spark, rows), vocabulary)
 
 

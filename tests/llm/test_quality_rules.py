@@ -9,7 +9,8 @@ def test_counts_and_base_rules_at_their_borders_and_on_odd_rows(spark):
         return [f"{number}" for number in range(start, start + count)]
 
     texts = [numbered(19), numbered(20), numbered(51) + numbered(9), numbered(50) + numbered(9)]
-    rows = [*enumerate(map(" ".join, texts)), (4, "a " * 9), (5, "#a\n \n#a\n \n#a \n<|>"), *ODD_ROWS]
+    rows = [*enumerate(map(" ".join, texts)), (4, "a " * 9)]
+    rows += [(5, "#a\n \n#a\n \n#a \n<|>"), *ODD_ROWS]
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     found = by_id(apply_quality_rules(documents(spark, rows)), *columns)
     assert found.pop(904)[0] == 30_000
@@ -32,8 +33,8 @@ def test_a_text_is_judged_by_its_group_or_else_by_its_language_or_the_corpus(spa
         return " ".join(prose(seed, 40))
 
     rows = [(n, plain(n), "en", "news") for n in range(100, 400)]
-    rows += [(n, plain(n).upper(), None, "telegrams") for n in range(400, 460)]
-    groups = [("en", "news"), (None, "telegrams"), (None, None), ("en", "tiny"), ("fr", "telegrams")]
+    rows += [(n, plain(n).upper(), None, "cables") for n in range(400, 460)]
+    groups = [("en", "news"), (None, "cables"), (None, None), ("en", "tiny"), ("fr", "cables")]
     rows += [(doc, plain(0).upper(), *group) for doc, group in enumerate(groups)]
     rejected = apply_quality_rules(documents(spark, rows)).where("NOT kept")
     assert by_id(rejected, "failed_rules") == dict.fromkeys([0, 3, 4], (["capitals"],))
