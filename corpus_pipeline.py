@@ -20,7 +20,7 @@ from hourcast.llm.vocabulary import Vocabulary
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that resampling towards the good labels rejects, and those without words."""
+    """Drop what resampling towards the good labels rejects, and documents without words."""
     verdicts = select_by_labels(docs, read_table(spark, data_dir, "labels"))
     return _without(docs, verdicts.where("NOT kept"))
 

@@ -164,7 +164,8 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Load rejected runs again without their bad rows, which go into quarantine."""
-    outcomes = reload_repaired_runs(_table(spark, options), _batches(spark, options), options.work_dir)
+    table, batches = _table(spark, options), _batches(spark, options)
+    outcomes = reload_repaired_runs(table, batches, options.work_dir)
     outcomes.groupBy("status", "reason").count().show()
 
 

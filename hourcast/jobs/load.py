@@ -54,7 +54,7 @@ def load_batches(
     empty_runs: DataFrame | None = None,
     commits: int = 1,
 ) -> None:
-    """Load the runs that are not committed yet, as if by ascending `run_id`, after all earlier ones.
+    """Load the runs that are not committed yet on top of the table, as if by ascending `run_id`.
 
     A run with a row that breaks a constraint is rejected whole, and judged afresh when it is sent
     again. `empty_runs` (`run_id`, `reason`) are runs without rows, to be entered as rejected too.

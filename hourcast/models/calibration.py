@@ -84,7 +84,8 @@ class TemperatureCorrection(SavedModel):
         """The forecast temperature without its expected error. An unseen lead has no bias."""
         lead = index_of(number_array(self.leads, "int"), lead_days())
         bias = F.zeroifnull(F.get(number_array(self.biases, "double"), lead))
-        return F.col("temperature_2m") - bias - dot(number_array(self.wave, "double"), _wave_terms())
+        wave = dot(number_array(self.wave, "double"), _wave_terms())
+        return F.col("temperature_2m") - bias - wave
 
 
 @dataclass(frozen=True)

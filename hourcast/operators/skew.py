@@ -123,7 +123,7 @@ def salted_lookup(
     how: Literal["inner", "left"] = "inner",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Like `salted_join`, for an `other` of known size, which Spark may broadcast if it is small."""
+    """Like `salted_join`, for an `other` of known size, which Spark may broadcast if small."""
     hot = find_hot_groups(crowded, keys, max_rows)
     if hot is None:
         return crowded.join(other, keys, how)

@@ -117,7 +117,8 @@ class VersionedTable:
         self._keys = keys
         self._files = Files(spark)
         self._manifests = Manifests(spark, path)
-        self.buckets = self.snapshot().properties.get("buckets", buckets or _new_bucket_count(spark))
+        settled = self.snapshot().properties.get("buckets")
+        self.buckets = settled or buckets or _new_bucket_count(spark)
         self.bucket = F.pmod(F.xxhash64(keys[0]), F.lit(self.buckets)) if keys else F.lit(0)
         self.part = F.concat_ws("_", F.lit("all") if period is None else period, self.bucket)
 

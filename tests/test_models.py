@@ -198,7 +198,7 @@ def test_perfect_early_rain_forecasts_are_not_second_guessed(spark, tmp_path):
     def rain(hours):
         return float(hours % 3)
 
-    batches = revised_forecasts(spark, "precipitation", rain, lambda _, value: {2: value, 30: value})
+    batches = revised_forecasts(spark, "precipitation", rain, lambda _, mm: {2: mm, 30: mm})
     found = in_key_order(calibration.rain_probability_model(batches, str(tmp_path), at(1800)))
     assert list(found.wet_probability) == list(found.final_wet.astype(float))
 

@@ -108,7 +108,8 @@ def test_a_tied_daily_condition_goes_to_the_higher_code(query):
 
 
 def test_a_heatwave_needs_three_days_in_a_row_of_at_least_28_degrees(query):
-    days = {0: 28.0, 24: 30.0, 25: 12.0, 48: 30.0, 49: 15.0, 72: NAN, 96: 35.0, 120: 35.0, 144: 27.9}
+    days = {0: 28.0, 24: 30.0, 25: 12.0, 48: 30.0, 49: 15.0}
+    days |= {72: NAN, 96: 35.0, 120: 35.0, 144: 27.9}
     found = query("heatwaves", series("temperature_2m", days))
     assert values(found, "*") == [("a", june(1), june(3), 3, 30.0, at(24), 28.0)]
 
@@ -161,7 +162,8 @@ def test_a_gap_counts_the_whole_hours_strictly_inside_it(query):
 
 def test_six_hours_are_interpolated_and_more_are_not(query):
     stored = series("temperature_2m", {0.5: 0.0, 3: NAN, 6.5: 12.0, 13: 1.0})
-    assert values(query("fill_hourly_gaps", stored).orderBy("time"), "temperature_2m", "origin") == [
+    found = query("fill_hourly_gaps", stored).orderBy("time")
+    assert values(found, "temperature_2m", "origin") == [
         *((degrees, "interpolated") for degrees in (1.0, 3.0, 5.0, 7.0, 9.0, 11.0)),
         *[(None, "missing")] * 6,
         (1.0, "stored"),
@@ -244,7 +246,8 @@ def test_rain_skill_has_no_score_where_all_was_dry(query):
 
 
 def test_the_list_audit_tells_its_five_findings_apart(query):
-    entries = [site("a", 90.0), site("a", NAN), site(" A", 1.0), site(" ", 1.0), site(" ", 2.0, 0, 2)]
+    entries = [site("a", 90.0), site("a", NAN), site(" A", 1.0)]
+    entries += [site(" ", 1.0), site(" ", 2.0, list_id=2)]
     found = query("location_list_audit", forecast_locations=entries).orderBy("location_seq")
     assert values(found, *found.columns[3:]) == [
         (False, False, False, False, True),
@@ -365,7 +368,8 @@ def test_the_null_audit_counts_after_repeats_are_dropped(query):
 
 
 def test_null_keys_are_duplicates_of_each_other(query):
-    assert values(query("duplicate_count", forecast_batches=REPEATED_NULL_KEYS), "*") == [(1, 3, 2, 1)]
+    found = query("duplicate_count", forecast_batches=REPEATED_NULL_KEYS)
+    assert values(found, "*") == [(1, 3, 2, 1)]
 
 
 def test_a_value_on_its_bound_or_without_one_is_plausible(query):
