@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.tables import join_summary, materialize
 from hourcast.llm.union_find import find_roots, union_links
+from hourcast.operators.skew import split_hot_groups
 
 # About this many nodes at most stand on either side of a tile.
 TILE_SIDE = 512
@@ -19,8 +20,15 @@ _AFTER_ALL_COMPONENTS = 2**63 - 1
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
     """The rows of `postings` whose `bucket` occurs more than once."""
-    shared = postings.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(join_summary(postings, shared, "bucket", "left_semi"))
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    shared = split_hot_groups(
+        postings.where(F.col("bucket").isNotNull()),
+        ["bucket"],
+        usual=lambda rows: rows.withColumn("size", size).where("size > 1").drop("size"),
+        # A bucket too large for one task need not be counted.
+        hot=lambda rows, _count: rows,
+    )
+    return materialize(shared)
 
 
 def link_within_buckets(

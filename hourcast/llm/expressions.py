@@ -1,5 +1,7 @@
 """Column expressions that several text operators share."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def has_word(text: Column) -> Column:
     """Whether `text` holds anything but white space."""
-    return text.rlike(WORD)
+    return F.btrim(text, F.lit(string.whitespace)) != ""
 
 
 def uniform(key: str, seed: int) -> Column:

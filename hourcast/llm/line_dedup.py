@@ -21,6 +21,7 @@ from hourcast.llm.tables import (
     spread,
 )
 from hourcast.llm.union_find import find_roots
+from hourcast.session import shuffle_partitions
 
 # Lines are shingled in UTF-16, where a character is found without reading those before it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
@@ -85,9 +86,10 @@ def _lines_to_keep(
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each distinct `line` by its `digest`, with its `first` place and its number of `copies`."""
-    lines = texts.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    numbered_lines = F.posexplode_outer(F.split("text", "\n")).alias("number", "line")
     return (
-        lines.where(has_word(F.col("line")))
+        texts.select("doc_id", numbered_lines)
+        .where(has_word(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"))
         .agg(
             F.min("line").alias("line"),
@@ -126,40 +128,39 @@ def _signatures(lines: DataFrame, shingle_chars: int, bands: int, band_hashes: i
     for the odd ones, and a band takes one minimum from each of its shares. A shingle so costs a
     few comparisons instead of one for every value of the signature.
     """
-    characters, hashed = F.col("characters"), F.col("hashed")
+    characters = F.col("characters")
     shingles = (
-        lines.withColumn("characters", F.encode("line", _ENCODING))
-        .select("digest", "first.*", "copies", "characters")
+        lines.select("digest", "first.*", "copies", F.encode("line", _ENCODING).alias("characters"))
         .withColumn("start", F.explode(_shingle_starts(characters, shingle_chars)))
         .withColumn("hashed", _shingle_hash(characters, F.col("start"), shingle_chars))
+        .withColumn("share", F.expr(f"shiftright((hashed & 65535) * {2 * band_hashes}, 16)"))
     )
-    share = F.shiftright(hashed.bitwiseAND(0xFFFF) * (2 * band_hashes), 16).alias("share")
-    # Each mask permutes the hashes so that another part of their range comes first.
-    orders = (bands + 1) // 2
-    masks = [2**64 * order // orders - 2**63 for order in range(orders)]
-    minima = F.array(*(F.min(hashed.bitwiseXOR(mask)) for mask in masks))
 
     def bucket(band: int) -> Column:
-        value = F.xxhash64(F.lit(band), F.col("minima")[band // 2])
-        return F.bit_xor(F.when(F.col("share").bitwiseAND(1) == band % 2, value))
-
-    # Both aggregations keep the partitioning by digest, so no shingle is shuffled.
-    carried = [F.max(name).alias(name) for name in ("doc_id", "number", "copies")]
-    return (
-        shingles.groupBy("digest", share)
-        .agg(minima.alias("minima"), *carried)
-        .groupBy("digest")
-        .agg(F.array(*map(bucket, range(bands))).alias("buckets"), *carried)
-        .select(F.struct("doc_id", "number").alias("first"), "copies", "buckets")
+        # Each mask permutes the hashes so that another part of their range comes first.
+        mask = 2**64 * band // bands - 2**63
+        shares = range(band % 2, 2 * band_hashes, 2)
+        minima = [F.expr(f"min(hashed ^ {mask}L) FILTER (WHERE share = {own})") for own in shares]
+        return F.when(F.coalesce(*minima).isNotNull(), F.xxhash64(F.lit(band), *minima))
+
+    def carried(name: str) -> Column:
+        return F.expr(f"max({name}) FILTER (WHERE start = 1)").alias(name)
+
+    # The lines are partitioned by digest already, so no shingle is shuffled.
+    signatures = shingles.groupBy("digest").agg(
+        F.struct(carried("doc_id"), carried("number")).alias("first"),
+        carried("copies"),
+        F.array(*map(bucket, range(bands))).alias("buckets"),
     )
+    return signatures.drop("digest")
 
 
-def _shingle_set(line: str, shingle_chars: int) -> Column:
+def _shingle_hashes(line: str, shingle_chars: int) -> Column:
     def hashes(characters: Column) -> Column:
         starts = _shingle_starts(characters, shingle_chars)
         return F.transform(starts, lambda start: _shingle_hash(characters, start, shingle_chars))
 
-    return F.array_distinct(let(F.encode(line, _ENCODING), hashes))
+    return let(F.encode(line, _ENCODING), hashes)
 
 
 def _parity_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
@@ -171,8 +172,8 @@ def _parity_bitmaps(lines: DataFrame, shingle_chars: int) -> DataFrame:
     # Flipping a bit twice changes nothing, and gives every word a row.
     filler = F.flatten(F.array_repeat(F.sequence(F.lit(0), F.col("last_word")), 2))
     return (
-        lines.repartition("node")
-        .select("node", _shingle_set("line", shingle_chars).alias("shingles"))
+        lines.repartition(shuffle_partitions(lines.sparkSession), "node")
+        .select("node", F.array_distinct(_shingle_hashes("line", shingle_chars)).alias("shingles"))
         .withColumn("size", F.size("shingles").cast("long"))
         .withColumn("last_word", last_word)
         .withColumn("shingle", F.explode(F.concat("shingles", filler)))
@@ -197,14 +198,17 @@ def _possible_pairs(seats: DataFrame, min_percent: int) -> DataFrame:
 
     allowed = F.expr(f"(one.size + two.size) * {100 - min_percent} div {100 + min_percent}")
     unshared = F.zeroifnull(let(F.least(F.size(ones), F.size(twos)), differing_bits))
-    ends = "one.node", "two.node"
     return (
         seats.where("probe")
         .alias("one")
         .join(seats.where("NOT probe").alias("two"), "tile")
         .where("one.component < two.component")
         .where((F.abs(F.col("one.size") - F.col("two.size")) <= allowed) & (unshared <= allowed))
-        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .selectExpr(
+            "least(one.node, two.node) AS src",
+            "greatest(one.node, two.node) AS dst",
+            "one.size + two.size AS both_sizes",
+        )
         .distinct()
     )
 
@@ -212,15 +216,12 @@ def _possible_pairs(seats: DataFrame, min_percent: int) -> DataFrame:
 def _similar_pairs(
     pairs: DataFrame, lines: DataFrame, shingle_chars: int, min_percent: int
 ) -> DataFrame:
-    def similar(sets: Column) -> Column:
-        union = F.size(F.array_union(sets[0], sets[1])).cast("long")
-        both = F.size(sets[0]).cast("long") + F.size(sets[1])
-        return 100 * both >= (100 + min_percent) * union
-
     for end in ("src", "dst"):
         pairs = pairs.join(lines.select("node", "line").toDF(end, f"{end}_line"), end)
-    sets = F.array(*(_shingle_set(line, shingle_chars) for line in ("src_line", "dst_line")))
-    return pairs.where(let(sets, similar)).select("src", "dst")
+    ones, twos = (_shingle_hashes(line, shingle_chars) for line in ("src_line", "dst_line"))
+    union = F.array_union(ones, twos)
+    similar = 100 * F.col("both_sizes") >= (100 + min_percent) * F.size(union).cast("long")
+    return pairs.where(similar).select("src", "dst")
 
 
 def _keep_lines(texts: DataFrame, listed: DataFrame) -> DataFrame:
@@ -241,7 +242,8 @@ def _keep_lines(texts: DataFrame, listed: DataFrame) -> DataFrame:
         )
 
     rebuilt = F.inline(F.transform(F.array(F.split("text", "\n")), rebuild))
-    return texts.join(listed.hint("shuffle_hash"), "doc_id", "left").select(*texts.drop("text").columns, rebuilt)
+    marked = texts.join(listed.hint("shuffle_hash"), "doc_id", "left")
+    return marked.select(*texts.drop("text").columns, rebuilt)
 
 
 def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
