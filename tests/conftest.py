@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+from threading import Event, Thread
 
 import pytest
 
@@ -83,6 +84,25 @@ def many_buckets(spark):
     spark.conf.unset(BUCKETS_SETTING)
 
 
+@pytest.fixture
+def shuffle_output_keeps_getting_lost(spark):
+    """The pauses between losses grow, so that a job gets through on a machine of any speed."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = Event()
+
+    def lose_output():
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.3
+
+    losses = Thread(target=lose_output)
+    losses.start()
+    yield
+    done.set()
+    losses.join()
+
+
 @pytest.fixture
 def service(tmp_path):
     """A forecast service that needs no network."""
