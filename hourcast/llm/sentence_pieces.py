@@ -8,17 +8,18 @@ size and all others by a join, so the hot words of a language are never shuffled
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import batched
 from typing import Literal
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.arrays import let, number_array
+from hourcast.functions.numeric import as_column
 from hourcast.llm.tables import document_texts, materialize, read_table, spread
 from hourcast.llm.vocabulary import Vocabulary
 from hourcast.llm.words import Words, bounded_batches
@@ -29,11 +30,18 @@ Rule = Literal["viterbi", "merges"]
 # A character without a piece scores this much under the least likely piece.
 _UNKNOWN_PENALTY = 10.0
 
+# The word counts of this many slices of text are added up before they leave Python.
+_COUNTS_MERGED = 8
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, rule: Rule = "viterbi", lookup_pieces: int = 1 << 22
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    rule: Rule = "viterbi",
+    verify: bool = False,
+    lookup_pieces: int = 1 << 22,
 ) -> DataFrame:
-    """Per document its `piece_ids`, `n_pieces`, and the `checksum` that its decoded text must have.
+    """Per document its `piece_ids` and `n_pieces`; with `verify`, whether they `round_trip` to it.
 
     `viterbi` takes the likeliest path, as a unigram model does. `merges` joins the best-ranked
     pair again and again, and gives the very ids that a BPE model was trained on. Text is not
@@ -55,12 +63,11 @@ def encode(
     rare = texts.mapInArrow(encoder.list_rare_words, "doc_id long, position int, word string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece_ids")))["piece_ids"]
     answers = rare.join(lexicon, "word").groupBy("doc_id").agg(in_order.alias("rare"))
-    packed = texts.withColumn("checksum", F.xxhash64("text")).mapInArrow(
-        _compress_texts, "doc_id long, checksum long, size int, packed binary"
-    )
-    return packed.join(materialize(answers), "doc_id", "left").mapInArrow(
-        encoder.assemble, "doc_id long, piece_ids array<int>, n_pieces long, checksum long"
-    )
+    packed = texts.mapInArrow(_compress_texts, "doc_id long, size int, packed binary")
+    schema = "doc_id long, piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
+    # A broadcast would put both Python steps into one task, and double its workers.
+    answered = packed.join(materialize(answers).hint("shuffle_hash"), "doc_id", "left")
+    return answered.mapInArrow(partial(encoder.assemble, verify), schema)
 
 
 def decoded(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -71,18 +78,9 @@ def decoded(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(vocabulary.surfaces)
-        surfaces = pa.array([*vocabulary.surfaces, "\N{REPLACEMENT CHARACTER}".encode()])
-        prefix = b" " if vocabulary.leading_space else b""
-        for rows in batches:
-            ids = np.minimum(rows.values.fill_null(unknown).to_numpy().view(np.uint32), unknown)
-            pieces = pa.ListArray.from_arrays(rows.offsets, surfaces.take(ids))
-            joined = pc.binary_join(pieces, b"").to_pylist()
-            texts = [data.removeprefix(prefix).decode(errors="replace") for data in joined]
-            yield pc.if_else(rows.is_valid(), pa.array(texts, pa.string()), None)
+        return map(vocabulary.decode, batches)
 
-    ids = F.col(piece_ids) if isinstance(piece_ids, str) else piece_ids
-    return F.arrow_udf(decode, "string")(ids.try_cast("array<int>"))
+    return F.arrow_udf(decode, "string")(as_column(piece_ids).try_cast("array<int>"))
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary, rule: Rule = "viterbi") -> DataFrame:
@@ -97,8 +95,8 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, rule: Rule = "viterb
     pieces = words.sparkSession.createDataFrame(
         pa.table({"piece": surfaces, "id": ids, "score": scores[vocabulary.text_ids]})
     )
-    start, size = F.col("start"), F.col("size")
-    stops = F.sequence(start + 1, F.least(size, start + max(map(len, surfaces))))
+    start, stop = F.col("start"), F.col("stop")
+    starts = F.sequence(F.greatest(stop - max(map(len, surfaces)), F.lit(0)), stop - 1)
     edge = F.struct(
         "stop",
         "start",
@@ -106,12 +104,11 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, rule: Rule = "viterb
         F.coalesce("score", F.lit(float(scores.min()) - _UNKNOWN_PENALTY)).alias("score"),
     )
     lattices = (
-        # Words are small and their lattices are not, so these partitions must not be coalesced.
-        words.repartition(shuffle_partitions(words.sparkSession), "word")
-        .withColumn("size", F.length("word"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("stop", F.explode(stops))
-        .withColumn("piece", F.substring("word", start + 1, F.col("stop") - start))
+        # Words are small and their lattices are not, so they need more partitions than usual.
+        words.repartition(2 * shuffle_partitions(words.sparkSession), "word")
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(starts))
+        .withColumn("piece", F.substring("word", start + 1, stop - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where("id IS NOT NULL OR stop = start + 1")
         .groupBy("word", "uses")
@@ -176,9 +173,14 @@ def _spell_unknown(vocabulary: Vocabulary, word: Column, path: Column) -> Column
 def _count_words(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, max_bytes=1 << 22):
-        counted = pc.value_counts(vocabulary.split(batch["text"]).strings())
-        yield pa.record_batch(counted.flatten(), names=["word", "uses"])
+    counts = (
+        pc.value_counts(vocabulary.split(batch["text"]).strings())
+        for batch in bounded_batches(batches)
+    )
+    for some in batched(counts, _COUNTS_MERGED):
+        by_word = pa.Table.from_struct_array(pa.chunked_array(some)).group_by("values", False)
+        merged = by_word.aggregate([("counts", "sum")])
+        yield from merged.rename_columns(["word", "uses"]).to_batches()
 
 
 def _frequent_words(lexicon: DataFrame, max_pieces: int) -> pa.Table:
@@ -199,13 +201,13 @@ def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in bounded_batches(batches):
         packed = [codec.compress(text.as_buffer(), asbytes=True) for text in batch["text"]]
         sizes = pc.binary_length(batch["text"]).cast(pa.int32())
-        columns = [batch["doc_id"], batch["checksum"], sizes, pa.array(packed, pa.binary())]
-        yield pa.record_batch(columns, names=["doc_id", "checksum", "size", "packed"])
+        columns = [batch["doc_id"], sizes, pa.array(packed, pa.binary())]
+        yield pa.record_batch(columns, names=["doc_id", "size", "packed"])
 
 
 @dataclass(frozen=True)
 class _Encoder:
-    """The per-task steps of encoding, around the hashes and piece ids of the frequent words."""
+    """The per-task steps of encoding, around the sorted hashes and the ids of frequent words."""
 
     vocabulary: Vocabulary
     hashes: np.ndarray
@@ -214,43 +216,49 @@ class _Encoder:
     @classmethod
     def of(cls, vocabulary: Vocabulary, frequent: pa.Table) -> "_Encoder":
         words, piece_ids = (column.combine_chunks() for column in frequent.columns)
-        return cls(vocabulary, Words.of(words).hashes(), piece_ids)
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
+        hashes = Words.of(words).hashes()
+        order = np.argsort(hashes)
+        compact = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(len(vocabulary.surfaces))))
+        return cls(vocabulary, hashes[order], piece_ids.take(order).cast(compact))
+
+    def _places(self, words: Words) -> np.ndarray:
+        """Where each word stands among the frequent ones; -1 for a rare word."""
+        coded = pa.array(words.hashes()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        places = np.searchsorted(self.hashes, distinct)
+        found = places < len(self.hashes)
+        found[found] = self.hashes[places[found]] == distinct[found]
+        return np.where(found, places, -1)[coded.indices.to_numpy()]
 
     def list_rare_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words = self.vocabulary.split(batch["text"])
-            rare = np.flatnonzero(self._index.get_indexer(words.hashes()) < 0)
+            rare = np.flatnonzero(self._places(words) < 0)
             owners = words.owners[rare]
             positions = (rare - words.bounds[owners]).astype(np.int32)
             columns = [batch["doc_id"].take(owners), positions, words.strings(rare)]
             yield pa.record_batch(columns, names=["doc_id", "position", "word"])
 
-    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assemble(self, verify: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in bounded_batches(batches, "packed"):
+        for batch in bounded_batches(batches, "packed", max_bytes=1 << 18):
             texts = [
                 codec.decompress(packed.as_buffer(), size, asbytes=True)
                 for packed, size in zip(batch["packed"], batch["size"].to_pylist())
             ]
-            words = self.vocabulary.split(pa.array(texts, pa.string()))
-            places = self._index.get_indexer(words.hashes())
+            texts = pa.array(texts, pa.string())
+            words = self.vocabulary.split(texts)
+            places = self._places(words)
             known = places >= 0
             frequent, rare = self.piece_ids.take(places[known]), batch["rare"].flatten()
             lengths = _interleave(known, frequent.value_lengths(), rare.value_lengths())
             ids = _interleave(np.repeat(known, lengths), frequent.flatten(), rare.flatten())
             bounds = np.append(0, np.cumsum(lengths))[words.bounds]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "piece_ids": pa.ListArray.from_arrays(bounds, ids),
-                    "n_pieces": np.diff(bounds),
-                    "checksum": batch["checksum"],
-                }
-            )
+            encoded = pa.ListArray.from_arrays(bounds, ids)
+            columns = {"doc_id": batch["doc_id"], "piece_ids": encoded, "n_pieces": np.diff(bounds)}
+            if verify:
+                columns["round_trip"] = pc.equal(self.vocabulary.decode(encoded), texts)
+            yield pa.record_batch(columns)
 
 
 def _interleave(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> np.ndarray:
@@ -261,7 +269,4 @@ def _interleave(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> np
 
 def query_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids, and whether decoding them gives its text back."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary)
-    round_trip = F.xxhash64(decoded("piece_ids", vocabulary)) == F.col("checksum")
-    return encoded.select("doc_id", "piece_ids", "n_pieces", round_trip.alias("round_trip"))
+    return encode(read_table(spark, data_dir, "documents"), Vocabulary.load(), verify=True)

@@ -1,6 +1,7 @@
 """Reading the corpus tables, settling their keys, and keeping intermediate results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from hourcast.session import scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Session settings for the time in which an intermediate table is computed.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Intermediate tables are mostly hashes and texts, for which a dictionary is wasted work. Small row
 # groups let many tasks share a file whose rows are costly to work on.
@@ -56,16 +61,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _settings(spark, _STEP_SETTINGS):
         rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     _made_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def leaves_one_table[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Materialize what `compute` returns, and remove the tables that it materialized on the way."""
 

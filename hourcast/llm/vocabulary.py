@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,8 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # An unbroken run of text is segmented in parts of this many bytes, which bounds a word's lattice.
 MAX_WORD_BYTES = 256
 
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -46,7 +49,7 @@ class Vocabulary:
         surfaces = [b""] * len(ids)
         for value, piece in enumerate(byte_ids):
             surfaces[piece] = bytes([value])
-        surfaces[model.unk_id()] = "\N{REPLACEMENT CHARACTER}".encode()
+        surfaces[model.unk_id()] = _UNKNOWN
         joined = np.zeros((256, 256), bool)
         joined[0x80:0xC0] = True
         for piece in text_ids:
@@ -65,6 +68,20 @@ class Vocabulary:
         shares = 1 / np.arange(1, len(self.scores) + 1)
         return np.log(shares / shares[self.text_ids].sum())
 
+    @cached_property
+    def _surface_table(self) -> pa.Array:
+        return pa.array([*self.surfaces, _UNKNOWN])
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of piece ids."""
+        unknown = len(self.surfaces)
+        ids = np.minimum(rows.values.fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        pieces = pa.ListArray.from_arrays(rows.offsets, self._surface_table.take(ids))
+        prefix = b" " if self.leading_space else b""
+        joined = pc.binary_join(pieces, b"").to_pylist()
+        texts = [data.removeprefix(prefix).decode(errors="replace") for data in joined]
+        return pc.if_else(rows.is_valid(), pa.array(texts, pa.string()), None)
+
     def split(self, texts: pa.Array) -> Words:
         """Cut texts wherever no piece can span the cut. The words cover every byte.
 

@@ -31,6 +31,8 @@ def bounded_batches(
         slices = np.cumsum(sizes, dtype=np.int64) // max_bytes
         for start, stop in pairwise([*run_starts(slices), len(batch)]):
             yield batch.slice(start, stop - start)
+        # Python workers are reused, and would otherwise keep the peak of every earlier task.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
