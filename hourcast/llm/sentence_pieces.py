@@ -59,15 +59,18 @@ def encode(
     words = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
     lexicon = materialize(segment_words(words, vocabulary, rule))
     encoder = _Encoder.of(vocabulary, _frequent_words(lexicon, lookup_pieces))
+    schema = "doc_id long, piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
+    if len(encoder.hashes) == lexicon.count():
+        complete = texts.withColumn("rare", F.lit(None).cast("array<array<int>>"))
+        return complete.mapInArrow(partial(encoder.assemble, verify), schema)
 
     rare = texts.mapInArrow(encoder.list_rare_words, "doc_id long, position int, word string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece_ids")))["piece_ids"]
     answers = rare.join(lexicon, "word").groupBy("doc_id").agg(in_order.alias("rare"))
     packed = texts.mapInArrow(_compress_texts, "doc_id long, size int, packed binary")
-    schema = "doc_id long, piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
     # A broadcast would put both Python steps into one task, and double its workers.
     answered = packed.join(materialize(answers).hint("shuffle_hash"), "doc_id", "left")
-    return answered.mapInArrow(partial(encoder.assemble, verify), schema)
+    return answered.mapInArrow(lambda rows: encoder.assemble(verify, _expand_texts(rows)), schema)
 
 
 def decoded(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -205,6 +208,16 @@ def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns, names=["doc_id", "size", "packed"])
 
 
+def _expand_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
+    for batch in bounded_batches(batches, "packed"):
+        texts = [
+            codec.decompress(packed.as_buffer(), size, asbytes=True)
+            for packed, size in zip(batch["packed"], batch["size"].to_pylist())
+        ]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
 @dataclass(frozen=True)
 class _Encoder:
     """The per-task steps of encoding, around the sorted hashes and the ids of frequent words."""
@@ -240,13 +253,8 @@ class _Encoder:
             yield pa.record_batch(columns, names=["doc_id", "position", "word"])
 
     def assemble(self, verify: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in bounded_batches(batches, "packed", max_bytes=1 << 18):
-            texts = [
-                codec.decompress(packed.as_buffer(), size, asbytes=True)
-                for packed, size in zip(batch["packed"], batch["size"].to_pylist())
-            ]
-            texts = pa.array(texts, pa.string())
+        for batch in bounded_batches(batches):
+            texts = batch["text"]
             words = self.vocabulary.split(texts)
             places = self._places(words)
             known = places >= 0
