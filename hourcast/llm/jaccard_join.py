@@ -72,7 +72,9 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
         seat = F.struct("node", "component", "probe", "size", "bitmap")
         tiles = seats.join(bitmaps, "node").groupBy("tile").agg(F.collect_list(seat).alias("seats"))
         pairs = tiles.mapInArrow(measure.bound_tiles, _LINK_SCHEMA).distinct()
-        pairs = pairs.join(texts.toDF("src", "text"), "src").join(texts.toDF("dst", "other"), "dst")
+        # Both sides are renamed alike, so that Spark shuffles the texts once for the two joins.
+        for end in ("src", "dst"):
+            pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
         return pairs.mapInArrow(measure.intersect_pairs, _LINK_SCHEMA)
 
     forest = link_within_buckets(shared_buckets(postings), verify)
@@ -173,8 +175,8 @@ class _Measure:
             yield from ((node[own], other) for other in node[possible])
 
     def intersect_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            pairs = zip(self.shingle_sets(batch["text"]), self.shingle_sets(batch["other"]))
+        for batch in bounded_batches(batches, "src_text"):
+            pairs = zip(self.shingle_sets(batch["src_text"]), self.shingle_sets(batch["dst_text"]))
             linked = [self.is_link(_overlap(one, two), len(one) + len(two)) for one, two in pairs]
             yield batch.select(["src", "dst"]).filter(linked)
 
