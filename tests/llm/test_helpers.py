@@ -2,13 +2,14 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourcast.llm.tables import materialize, one_row_per_id
+from hourcast.llm.tables import leaves_one_table, materialize, one_row_per_id
 from hourcast.llm.totals import sum_over_partitions
 from hourcast.llm.union_find import union_links
 from hourcast.llm.words import Words, bounded_batches
@@ -56,6 +57,18 @@ def test_union_find_joins_long_chains_and_continues_from_a_forest(spark):
     )
 
 
+def test_only_the_tables_made_on_the_way_to_a_result_are_removed(spark):
+    @leaves_one_table
+    def doubled(rows):
+        return materialize(materialize(rows).selectExpr("2 * id AS id"))
+
+    given, folder = materialize(spark.range(3)), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("corpus-*"))
+    result = doubled(given)
+    assert len(set(folder.glob("corpus-*")) ^ before) == 1
+    assert sorted(values(result.union(given), "id")) == [(0,), (0,), (1,), (2,), (2,), (4,)]
+
+
 def test_ids_are_settled_without_touching_other_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = materialize(one_row_per_id(docs))

@@ -42,7 +42,8 @@ def test_components_equal_brute_force_on_loose_families_and_odd_rows(spark):
     assert [found[doc][1] for doc in (-2, -1, 1, 3, 901, 902, 950)] == [-3, -1, 0, 3, 901, 902, 904]
 
 
-def test_the_query_matches_its_sql(spark, sample_dir):
+@pytest.mark.usefixtures("shuffle_output_keeps_getting_lost", "everything_is_hot")
+def test_the_query_matches_its_sql_with_hot_buckets_and_lost_shuffle_output(spark, sample_dir):
     found = query_jaccard_components(spark, sample_dir)
     assert_matches_sql(found, "jaccard_components", sample_dir)
 
