@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.arrays import let, number_array
 from hourcast.functions.numeric import as_column
-from hourcast.llm.tables import document_texts, materialize, read_table, spread
+from hourcast.llm.tables import document_texts, join_summary, materialize, read_table, spread
 from hourcast.llm.vocabulary import Vocabulary
 from hourcast.llm.words import Words, bounded_batches
 from hourcast.session import shuffle_partitions
@@ -59,17 +59,14 @@ def encode(
     words = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
     lexicon = materialize(segment_words(words, vocabulary, rule))
     encoder = _Encoder.of(vocabulary, _frequent_words(lexicon, lookup_pieces))
-    schema = "doc_id long, piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
-    if len(encoder.hashes) == lexicon.count():
-        complete = texts.withColumn("rare", F.lit(None).cast("array<array<int>>"))
-        return complete.mapInArrow(partial(encoder.assemble, verify), schema)
 
     rare = texts.mapInArrow(encoder.list_rare_words, "doc_id long, position int, word string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece_ids")))["piece_ids"]
     answers = rare.join(lexicon, "word").groupBy("doc_id").agg(in_order.alias("rare"))
     packed = texts.mapInArrow(_compress_texts, "doc_id long, size int, packed binary")
-    # A broadcast would put both Python steps into one task, and double its workers.
-    answered = packed.join(materialize(answers).hint("shuffle_hash"), "doc_id", "left")
+    # The shuffle also keeps the two Python steps apart, which would otherwise double the workers.
+    answered = join_summary(packed.repartition("doc_id"), answers, "doc_id", "left")
+    schema = "doc_id long, piece_ids array<int>, n_pieces long" + ", round_trip boolean" * verify
     return answered.mapInArrow(lambda rows: encoder.assemble(verify, _expand_texts(rows)), schema)
 
 
