@@ -65,7 +65,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, min_percent: int
         )
     )
     copies = members.where("doc_id != node").select("doc_id")
-    postings = _postings(sketches.join(copies, "doc_id", "left_anti"), min_percent)
+    prefixes = join_summary(sketches.drop("digest", "bitmap"), copies, "doc_id", "left_anti")
+    postings = _postings(materialize(prefixes), min_percent)
     bitmaps = sketches.select(F.col("doc_id").alias("node"), "size", "bitmap")
 
     def verify(seats: DataFrame) -> DataFrame:
