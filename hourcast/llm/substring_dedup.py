@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.tables import document_texts, materialize, read_table, spread
+from hourcast.llm.tables import document_texts, join_summary, materialize, read_table, spread
 from hourcast.llm.words import SpanHasher, Words, bounded_batches, combine, ranges, run_starts
 
 _SPAN_SCHEMA = "anchor long, content long, doc_id long, start int, length int"
@@ -62,15 +62,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _with_shared_anchor(spans: DataFrame) -> DataFrame:
     shared = spans.groupBy("anchor").count().where("count > 1").select("anchor")
-    return spans.join(shared.hint("shuffle_hash"), "anchor", "left_semi")
+    return join_summary(spans, shared, "anchor", "left_semi")
 
 
 def _mark_repeats(spans: DataFrame) -> DataFrame:
-    """Tell for each span whether an equal one starts earlier. No window meets a hot passage."""
+    """Tell for each span whether an equal one starts earlier."""
     place = F.struct("doc_id", "start")
-    firsts = spans.groupBy("anchor", "content").agg(F.min(place).alias("first"))
-    marked = spans.join(firsts.hint("shuffle_hash"), ["anchor", "content"])
-    repeat = (place > F.col("first")).alias("repeat")
+    firsts = (
+        spans.groupBy("anchor", "content")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    marked = join_summary(spans, firsts, ["anchor", "content"], "left")
+    repeat = (place > F.col("first")).eqNullSafe(True).alias("repeat")
     return materialize(marked.select("anchor", "doc_id", "start", "length", repeat))
 
 
@@ -120,7 +124,7 @@ class _Symbols(NamedTuple):
         return found, (least & 0xFFFFFFFF).view(np.int64)
 
 
-def _anchors(
+def window_anchors(
     hashes: np.ndarray, hash_span: SpanHasher, starts: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The name and position of the anchor of the window at each of `starts`."""
@@ -152,7 +156,7 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         # The texts are compressed end to end; a context across two of them fits no window.
         hashes = words.hashes()
         hash_span = SpanHasher(hashes)
-        anchors, places = _anchors(hashes, hash_span, starts, window)
+        anchors, places = window_anchors(hashes, hash_span, starts, window)
         firsts = run_starts(anchors, places)
         lengths = np.diff(firsts, append=len(starts)) + window - 1
         yield _span_batch(batch, words, hash_span, anchors[firsts], starts[firsts], lengths)
