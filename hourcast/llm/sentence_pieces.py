@@ -106,6 +106,8 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, rule: Rule = "viterb
     lattices = (
         # Words are small and their lattices are not, so they need more partitions than usual.
         words.repartition(2 * shuffle_partitions(words.sparkSession), "word")
+        # The grouping below sorts the edges by word, which is linear if they arrive in order.
+        .sortWithinPartitions("word")
         .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
@@ -123,11 +125,12 @@ def _viterbi_path(edges: Column) -> Column:
 
     def relax(best: Column, edge: Column) -> Column:
         score = best[edge["start"]]["score"] + edge["score"]
-        ids = F.concat(best[edge["start"]]["ids"], F.array(edge["id"]))
-        path = F.array(F.struct(score.alias("score"), ids.alias("ids")))
-        replaced = F.concat(F.slice(best, 1, edge["stop"]), path)
+        # Lambdas are interpreted, and there `concat` costs twice as much as `array_append`.
+        ids = F.array_append(best[edge["start"]]["ids"], edge["id"])
+        path = F.struct(score.alias("score"), ids.alias("ids"))
+        replaced = F.array_append(F.slice(best, 1, edge["stop"]), path)
         return (
-            F.when(F.size(best) == edge["stop"], F.concat(best, path))
+            F.when(F.size(best) == edge["stop"], F.array_append(best, path))
             .when(score > best[edge["stop"]]["score"], replaced)
             .otherwise(best)
         )
