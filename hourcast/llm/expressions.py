@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def has_word(text: Column) -> Column:
     """Whether `text` holds anything but white space."""
-    return F.btrim(text, F.lit(string.whitespace)) != ""
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def uniform(key: str, seed: int) -> Column:
