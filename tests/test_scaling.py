@@ -1,5 +1,6 @@
 """More rows mean more tasks, not larger ones, and few bytes are moved for each row."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.jobs import load
-from hourcast.operators.upsert import collapse_runs
+from hourcast.operators.upsert import collapse_runs, revise
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import INPUT_SCHEMAS
 from tests.builders import at, frame, hour, sorted_values
@@ -56,3 +57,15 @@ def test_task_sizes_follow_the_rows_and_are_put_back_after_an_error(spark):
             assert int(spark.conf.get(name)) == most
         raise OSError("no space left")
     assert spark.conf.getAll == before
+
+
+def test_a_revision_shuffles_whole_days_and_still_matches_exact_times(spark, capsys):
+    stored = [hour("a", hours, temperature_2m=1.0) for hours in (0, 0.5, 1, 25)]
+    table = ForecastTable.scratch(spark, frame(spark, "weather_forecast", stored))
+    batch = frame(spark, "forecast_batches", [hour("a", 1, run_id=1, temperature_2m=2.0)])
+    revised = revise(table.read(), collapse_runs(batch).hint("merge"))
+    revised.explain("formatted")
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert shuffles and not [keys for keys in shuffles if "time#" in keys]
+    found = sorted_values(revised, "id", "temperature_2m")
+    assert found == [(1, 1.0), (2, 1.0), (3, 2.0), (4, 1.0)]
