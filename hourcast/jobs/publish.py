@@ -11,7 +11,7 @@ from hourcast.jobs.load import load_batches
 from hourcast.operators.hour_sets import pack_hours
 from hourcast.plans import reports
 from hourcast.schema import DAY_KEY
-from hourcast.session import checkpoint, concurrently, scratch_folder, stash
+from hourcast.session import checkpoint, concurrently, scratch_folder, stash, tasks_sized_for
 from hourcast.sources.files import unique_name, write_and_read
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import read_input
@@ -97,13 +97,12 @@ def refresh_daily_summary(
         .select("location_name", calendar_day("time").alias("forecast_day"))
         .distinct()
     )
-    hours = (
-        table.read(state, table.parts_of(touched.withColumn("time", midnight("forecast_day"))))
-        .withColumn("forecast_day", calendar_day("time"))
-        .join(touched, DAY_KEY, "left_semi")
-    )
+    stored = table.read(state, table.parts_of(touched.withColumn("time", midnight("forecast_day"))))
+    dated = stored.withColumn("forecast_day", calendar_day("time"))
+    hours = dated.join(touched, DAY_KEY, "left_semi")
     renewed = reports.summarise_days(hours).withColumn("refreshed", F.lit(True))
-    summary.replace_by_key(checkpoint(renewed), DAY_KEY)
+    with tasks_sized_for(table.spark, stored.count()):
+        summary.replace_by_key(checkpoint(renewed), DAY_KEY)
 
 
 def query_avg_city_temp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.jobs import load
+from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
 from hourcast.operators.upsert import collapse_runs, revise
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import INPUT_SCHEMAS
@@ -29,6 +30,23 @@ def hourly(spark, table, count, places=10):
     return spark.range(count, numPartitions=2).select(*columns)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+
+
+def watch_tasks(monkeypatch, owner, step, position=0):
+    """A list that gets the number of shuffle tasks under which each call of a step runs."""
+    seen, original = [], getattr(owner, step)
+
+    def watched(*arguments, **options):
+        seen.append(session.shuffle_partitions(arguments[position].sparkSession))
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, step, watched)
+    return seen
+
+
 def test_a_load_keeps_few_bytes_aside_for_each_row(spark):
     def kept_aside():
         shared = Path(urlsplit(session.shared_folder(spark)).path)
@@ -69,3 +87,15 @@ def test_a_revision_shuffles_whole_days_and_still_matches_exact_times(spark, cap
     assert shuffles and not [keys for keys in shuffles if "time#" in keys]
     found = sorted_values(revised, "id", "temperature_2m")
     assert found == [(1, 1.0), (2, 1.0), (3, 2.0), (4, 1.0)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_refresh_gets_tasks_for_the_stored_rows_that_it_reads(spark, tmp_path, monkeypatch):
+    table = ForecastTable.scratch(spark, hourly(spark, "weather_forecast", 50))
+    summary = open_daily_summary(table, str(tmp_path))
+    batch = hourly(spark, "forecast_batches", 1)
+    load.load_batches(table, batch)
+    tasks = watch_tasks(monkeypatch, summary, "replace_by_key")
+    refresh_daily_summary(summary, table, batch)
+    assert tasks == [10]
+    assert sorted_values(summary.read().where("refreshed"), "location_name") == [("0",)]
