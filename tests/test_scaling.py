@@ -99,3 +99,12 @@ def test_a_refresh_gets_tasks_for_the_stored_rows_that_it_reads(spark, tmp_path,
     refresh_daily_summary(summary, table, batch)
     assert tasks == [10]
     assert sorted_values(summary.read().where("refreshed"), "location_name") == [("0",)]
+
+
+@pytest.mark.parametrize(("count", "files"), [(30_000, 2), (3_000, 1)])
+def test_an_import_is_shuffled_only_if_its_files_would_be_small(spark, count, files):
+    table = ForecastTable.scratch(spark)
+    in_one_part = F.timestamp_micros(F.col("id"))
+    table.import_rows(hourly(spark, "weather_forecast", count, 1).withColumn("time", in_one_part))
+    assert len(table.read().inputFiles()) == files
+    assert table.read().count() == table.snapshot().properties["highest_id"] == count
