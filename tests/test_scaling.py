@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,9 @@ def test_an_import_is_shuffled_only_if_its_files_would_be_small(spark, count, fi
     table.import_rows(hourly(spark, "weather_forecast", count, 1).withColumn("time", in_one_part))
     assert len(table.read().inputFiles()) == files
     assert table.read().count() == table.snapshot().properties["highest_id"] == count
+
+
+def test_table_files_are_compressed_with_zstandard(spark):
+    table = ForecastTable.scratch(spark, hourly(spark, "weather_forecast", 1))
+    (name,) = table.read().inputFiles()
+    assert pq.read_metadata(urlsplit(name).path).row_group(0).column(0).compression == "ZSTD"
