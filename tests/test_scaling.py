@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast import session
-from hourcast.jobs import load
+from hourcast.jobs import backup, load
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
+from hourcast.jobs.recovery import restore_and_catch_up
 from hourcast.operators.upsert import collapse_runs, revise
+from hourcast.sources.dump import BLOCK_START, format_lines
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import INPUT_SCHEMAS
 from tests.builders import at, frame, hour, sorted_values
@@ -115,3 +117,15 @@ def test_table_files_are_compressed_with_zstandard(spark):
     table = ForecastTable.scratch(spark, hourly(spark, "weather_forecast", 1))
     (name,) = table.read().inputFiles()
     assert pq.read_metadata(urlsplit(name).path).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_both_steps_of_a_recovery_get_tasks_for_their_rows(spark, tmp_path, monkeypatch):
+    dumped = [line for (line,) in format_lines(hourly(spark, "weather_forecast", 29)).collect()]
+    rows = [{"file_name": "dump.sql", "line": line} for line in [BLOCK_START, *dumped]]
+    restoring = watch_tasks(monkeypatch, backup, "data_lines")
+    loading = watch_tasks(monkeypatch, load, "collapse_runs")
+    table, batches = ForecastTable.scratch(spark), hourly(spark, "forecast_batches", 31)
+    restore_and_catch_up(table, frame(spark, "backup_lines", rows), batches, str(tmp_path))
+    assert (restoring, loading) == ([6], [12])
+    assert sorted_values(table.read(), "id") == [(number,) for number in range(1, 32)]
