@@ -8,7 +8,7 @@ from hourcast.jobs.transform import set_aside
 from hourcast.operators.upsert import collapse_runs
 from hourcast.plans.batch_checks import violation
 from hourcast.plans.responses import decode_responses, flatten_hourly
-from hourcast.session import checkpoint, concurrently, scratch_folder
+from hourcast.session import checkpoint, concurrently, scratch_folder, tasks_sized_for
 from hourcast.sources.files import write_once
 from hourcast.sources.forecast_table import ForecastTable, added_variables
 from hourcast.sources.inputs import read_input, stream_input
@@ -35,17 +35,22 @@ def stream_forecast_etl(
         decoded = checkpoint(decode_responses(arrived, source_zone))
         rows = flatten_hourly(decoded, variables).withColumn("reason", violation())
         sound = rows.where(F.isnull("reason")).withColumnRenamed("location_seq", "row_id")
-        incoming = collapse_runs(sound, "hour_index", variables=variables)
+        parts = table.parts_of(sound)
+        (hours,) = decoded.agg(F.sum("hourly_records")).first()
+        size = table.read(base, parts).count() + (hours or 0)
 
         def quarantine(kind: str, findings: DataFrame) -> None:
             write_once(findings, f"{folder}/quarantine/{kind}/batch={batch_id}")
 
-        staged, *_ = concurrently(
-            table.spark,
-            lambda: stage_upsert(table, base, incoming, table.parts_of(sound), by_run_id=True),
-            lambda: quarantine("responses", set_aside(decoded)),
-            lambda: quarantine("rows", rows.where(F.isnotnull("reason"))),
-        )
+        # A micro-batch has a session of its own, with its own settings.
+        with tasks_sized_for(table.spark, size), tasks_sized_for(arrived.sparkSession, size):
+            incoming = collapse_runs(sound, "hour_index", variables=variables)
+            staged, *_ = concurrently(
+                table.spark,
+                lambda: stage_upsert(table, base, incoming, parts, by_run_id=True),
+                lambda: quarantine("responses", set_aside(decoded)),
+                lambda: quarantine("rows", rows.where(F.isnotnull("reason"))),
+            )
         table.commit(base, staged.parts, highest_id=staged.highest_id)
 
     return LiveTable(start_stream(responses, folder, apply, every), table.forecasts)

@@ -15,8 +15,9 @@ from hourcast.jobs.recovery import restore_and_catch_up
 from hourcast.operators.upsert import collapse_runs, revise
 from hourcast.sources.dump import BLOCK_START, format_lines
 from hourcast.sources.forecast_table import ForecastTable
-from hourcast.sources.inputs import INPUT_SCHEMAS
-from tests.builders import at, frame, hour, sorted_values
+from hourcast.sources.inputs import INPUT_SCHEMAS, stream_input
+from hourcast.streaming import ingest
+from tests.builders import at, body, frame, hour, response, sorted_values, write_input
 
 
 def hourly(spark, table, count, places=10):
@@ -129,3 +130,13 @@ def test_both_steps_of_a_recovery_get_tasks_for_their_rows(spark, tmp_path, monk
     restore_and_catch_up(table, frame(spark, "backup_lines", rows), batches, str(tmp_path))
     assert (restoring, loading) == ([6], [12])
     assert sorted_values(table.read(), "id") == [(number,) for number in range(1, 32)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_micro_batch_gets_tasks_for_its_hours(spark, tmp_path, monkeypatch):
+    write_input(tmp_path, "forecast_responses", [response(1, 1, "a", body(range(50)))])
+    responses = stream_input(spark, str(tmp_path), "forecast_responses")
+    tasks = watch_tasks(monkeypatch, ingest, "stage_upsert", position=2)
+    live = ingest.stream_forecast_etl(responses, ForecastTable.scratch(spark), f"{tmp_path}/stream")
+    assert live.finish().count() == 50
+    assert tasks == [10]
