@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.jobs import backup, load
+from hourcast.jobs.maintenance import merge_respelled_locations
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
 from hourcast.jobs.recovery import restore_and_catch_up
 from hourcast.operators.upsert import collapse_runs, revise
@@ -140,3 +141,19 @@ def test_a_micro_batch_gets_tasks_for_its_hours(spark, tmp_path, monkeypatch):
     live = ingest.stream_forecast_etl(responses, ForecastTable.scratch(spark), f"{tmp_path}/stream")
     assert live.finish().count() == 50
     assert tasks == [10]
+
+
+def test_a_merge_of_spellings_shuffles_only_the_renamed_places(spark, tmp_path, capsys):
+    rows = [hour(name, 0) for name in ("Ash", "ash", "Birch")]
+    table = ForecastTable.scratch(spark, frame(spark, "weather_forecast", rows))
+    stage = table.stage
+
+    def explained(rows, parts, grouped=False):
+        assert grouped
+        rows.explain()
+        return stage(rows, parts, grouped)
+
+    table.stage = explained
+    merge_respelled_locations(table, str(tmp_path))
+    assert re.search(r"BroadcastHashJoin \[location_name.*LeftAnti", capsys.readouterr().out)
+    assert sorted_values(table.read(), "id", "location_name") == [(1, "Ash"), (3, "Birch")]
