@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.numeric import as_column
 from hourcast.functions.times import micros
 from hourcast.operators.ordered import Running, for_each_series
-from hourcast.operators.skew import split_hot_groups
+from hourcast.operators.skew import deal_out, split_hot_groups
 from hourcast.schema import KEY
 
 
@@ -47,7 +47,7 @@ def with_time_frames(rows: DataFrame, **totals: FrameTotal) -> DataFrame:
     return split_hot_groups(
         rows,
         ["location_name"],
-        usual=lambda few: _in_one_window(few, totals),
+        usual=lambda few: _in_one_window(deal_out(few, ["location_name"]), totals),
         hot=lambda many, _count: _in_blocks(many, totals),
     )
 

@@ -14,6 +14,7 @@ from hourcast.jobs.maintenance import merge_respelled_locations
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
 from hourcast.jobs.recovery import restore_and_catch_up
 from hourcast.operators.upsert import collapse_runs, revise
+from hourcast.plans.series import peak_24h_rain
 from hourcast.sources.dump import BLOCK_START, format_lines
 from hourcast.sources.forecast_table import ForecastTable
 from hourcast.sources.inputs import INPUT_SCHEMAS, stream_input
@@ -157,3 +158,12 @@ def test_a_merge_of_spellings_shuffles_only_the_renamed_places(spark, tmp_path,
     merge_respelled_locations(table, str(tmp_path))
     assert re.search(r"BroadcastHashJoin \[location_name.*LeftAnti", capsys.readouterr().out)
     assert sorted_values(table.read(), "id", "location_name") == [(1, "Ash"), (3, "Birch")]
+
+
+def test_moving_totals_get_more_tasks_for_more_rows(spark, monkeypatch):
+    rows = hourly(spark, "weather_forecast", 400)
+    expected = sorted(peak_24h_rain(rows).collect())
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    peaks = peak_24h_rain(rows)
+    assert peaks.rdd.getNumPartitions() >= 20
+    assert sorted(peaks.collect()) == expected
