@@ -14,6 +14,7 @@ from hourcast.jobs.maintenance import merge_respelled_locations
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
 from hourcast.jobs.recovery import restore_and_catch_up
 from hourcast.operators.upsert import collapse_runs, revise
+from hourcast.plans.batch_checks import drop_repeats
 from hourcast.plans.series import peak_24h_rain
 from hourcast.sources.dump import BLOCK_START, format_lines
 from hourcast.sources.forecast_table import ForecastTable
@@ -167,3 +168,12 @@ def test_moving_totals_get_more_tasks_for_more_rows(spark, monkeypatch):
     peaks = peak_24h_rain(rows)
     assert peaks.rdd.getNumPartitions() >= 20
     assert sorted(peaks.collect()) == expected
+
+
+@pytest.mark.usefixtures("small_tasks", "everything_is_hot")
+def test_repeats_are_dropped_in_more_tasks_for_more_rows(spark):
+    twice = [hour(f"p{place}", 0, run_id=1) for place in range(50)] * 2
+    hot = [hour(None, None, run_id=1)] * 5
+    kept = drop_repeats(frame(spark, "forecast_batches", [*twice, *hot]))
+    assert kept.rdd.getNumPartitions() >= 20
+    assert sorted_values(kept, "row_id") == [(number,) for number in [*range(1, 51), 101]]
