@@ -20,7 +20,14 @@ from hourcast.operators.upsert import (
 )
 from hourcast.plans.batch_checks import accepted_rows, judge_runs, violation
 from hourcast.schema import GEOGRAPHY, KEY, REVISED
-from hourcast.session import concurrently, scratch_folder, stash, stash_compressed, tasks_sized_for
+from hourcast.session import (
+    concurrently,
+    scratch_folder,
+    stash,
+    stash_compressed,
+    stash_split,
+    tasks_sized_for,
+)
 from hourcast.sources.files import file_report
 from hourcast.sources.forecast_table import ForecastTable, added_variables, highest_id
 from hourcast.sources.inputs import read_input
@@ -50,13 +57,15 @@ def stage_upsert(
 ) -> StagedUpsert:
     """Upsert the output of `collapse_runs` into a copy of the `parts` that it lies in.
 
-    Only incoming rows are kept on the way. Stored rows go from their files straight to new ones.
+    Only incoming rows are kept on the way, new keys apart from known ones, since no later step
+    needs both. Stored rows go from their files straight to new ones.
     """
     stored = table.read(base, parts)
-    incoming = stash_compressed(mark_new_keys(stored, incoming))
+    incoming = stash_split(mark_new_keys(stored, incoming), IS_NEW)
     new, known = new_keys(stored, incoming), incoming.where(~F.col(IS_NEW))
     inserted, last_id = number_rows(new, ARRIVAL, "id", highest_id(base), stash_compressed)
-    if known.count() > MAX_BROADCAST_ROWS:
+    # Unlike a count, this stops reading at the first row beyond the limit.
+    if known.select(IS_NEW).offset(MAX_BROADCAST_ROWS).take(1):
         known = known.hint("merge")
     rows = revise(stored, known, by_run_id).unionByName(inserted, allowMissingColumns=True)
     return StagedUpsert(table.stage(rows, parts), inserted, last_id)

@@ -48,9 +48,10 @@ def check_growth(table: ForecastTable, since: Snapshot) -> None:
         return table.ledger(snapshot).agg(F.sum("rows_inserted")).first()[0] or 0
 
     now = table.snapshot()
+    changed = now.changed_since(since)
     growth, recorded = concurrently(
         table.spark,
-        lambda: table.read(now).count() - table.read(since).count(),
+        lambda: table.read(now, changed).count() - table.read(since, changed).count(),
         lambda: inserted(now) - inserted(since),
     )
     if growth != recorded:
@@ -74,17 +75,25 @@ def recovery_drill(table: ForecastTable, batches: DataFrame) -> None:
     check_growth(restarted, before)
 
 
-def run_accounts(table: ForecastTable) -> DataFrame:
-    """The ledger with `rows_current`: how many stored rows still show each run's forecast."""
-    current = table.read().groupBy("last_run_id").count().toDF("run_id", "rows_current")
-    return table.ledger().join(current, "run_id", "left").fillna(0, ["rows_current"])
+def run_accounts(table: ForecastTable, since: Snapshot | None = None) -> DataFrame:
+    """The ledger with `rows_current`: how many stored rows still show each run's forecast.
+
+    With `since`, the runs that this state had committed are left out. The rows of all others lie
+    in the parts that have changed since, so the rest of the table is not read.
+    """
+    now, since = table.snapshot(), since or Snapshot()
+    rows = table.read(now, now.changed_since(since))
+    current = rows.groupBy("last_run_id").count().toDF("run_id", "rows_current")
+    runs = table.ledger(now).join(table.committed_runs(since), "run_id", "left_anti")
+    return runs.join(current, "run_id", "left").fillna(0, ["rows_current"])
 
 
 def query_resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recovery drill on a copy of the stored table, and account for every run."""
     table = ForecastTable.scratch(spark, read_input(spark, data_dir, "weather_forecast"))
+    before_loads = table.snapshot()
     recovery_drill(table, read_input(spark, data_dir, "forecast_batches"))
-    return run_accounts(table).drop("reason")
+    return run_accounts(table, before_loads).drop("reason")
 
 
 def query_restore_and_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from hourcast import session
 from hourcast.jobs import backup, load
 from hourcast.jobs.maintenance import merge_respelled_locations
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
-from hourcast.jobs.recovery import restore_and_catch_up
-from hourcast.operators.upsert import collapse_runs, revise
+from hourcast.jobs.recovery import check_growth, restore_and_catch_up, run_accounts
+from hourcast.operators.upsert import IS_NEW, collapse_runs, revise
 from hourcast.plans.batch_checks import drop_repeats
 from hourcast.plans.series import peak_24h_rain
 from hourcast.sources.dump import BLOCK_START, format_lines
@@ -57,7 +57,7 @@ def watch_tasks(monkeypatch, owner, step, position=0):
 def test_a_load_keeps_few_bytes_aside_for_each_row(spark):
     def kept_aside():
         shared = Path(urlsplit(session.shared_folder(spark)).path)
-        return {*shared.glob("stash-*/part-*"), *shared.glob("rdd-*/part-*")}
+        return {*shared.glob("stash-*/**/part-*"), *shared.glob("rdd-*/part-*")}
 
     table, before = ForecastTable.scratch(spark), kept_aside()
     load.load_batches(table, hourly(spark, "forecast_batches", 10_000, places=100))
@@ -65,6 +65,53 @@ def test_a_load_keeps_few_bytes_aside_for_each_row(spark):
     assert table.read().where("id = first_row_id").count() == 10_000
 
 
+def test_numbering_and_revising_each_open_only_their_own_rows(spark, monkeypatch, capsys):
+    def explaining(step, position):
+        def explained(*arguments):
+            arguments[position].explain("formatted")
+            return step(*arguments)
+
+        return explained
+
+    monkeypatch.setattr(load, "number_rows", explaining(load.number_rows, 0))
+    monkeypatch.setattr(load, "revise", explaining(load.revise, 1))
+    table = ForecastTable.scratch(spark, frame(spark, "weather_forecast", [hour("a", 0)]))
+    twice = [hour("a", 0, run_id=1), hour("", 0, run_id=1), hour(None, None, run_id=2)] * 2
+    load.load_batches(table, frame(spark, "forecast_batches", twice))
+    assert len(re.findall(f"PartitionFilters: .*{IS_NEW}", capsys.readouterr().out)) == 2
+    found = sorted_values(table.read(), "id", "location_name", "last_row_id")
+    assert found == [(1, "a", 1), (2, "", 2)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 4])
+def test_a_split_stash_keeps_every_row_and_puts_the_settings_back(spark, count):
+    before = spark.conf.getAll
+    kept = session.stash_split(spark.range(count).withColumn("_odd", F.col("id") % 2 == 1), "_odd")
+    assert sorted_values(kept, "id", "_odd") == [(n, n % 2 == 1) for n in range(count)]
+    assert spark.conf.getAll == before
+
+
+def test_growth_and_accounts_open_only_the_parts_that_changed(spark, monkeypatch):
+    table = ForecastTable.scratch(spark)
+    load.load_batches(table, frame(spark, "forecast_batches", [hour("a", -500, run_id=9)]))
+    before, history = table.snapshot(), set(table.read().inputFiles())
+    rows = [hour(name, 0, run_id=run) for run, name in [(1, "a"), (1, "b"), (2, "a"), (3, None)]]
+    load.load_batches(table, frame(spark, "forecast_batches", rows * 2))
+    accounts = [(1, 1), (2, 1), (3, 0)]
+    assert sorted_values(run_accounts(table), "run_id", "rows_current") == [*accounts, (9, 1)]
+    opened, read = set(), table.read
+
+    def watched(*arguments):
+        opened.update(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    monkeypatch.setattr(table, "read", watched)
+    check_growth(table, before)
+    assert opened and not opened & history
+    assert sorted_values(run_accounts(table, before), "run_id", "rows_current") == accounts
+    assert not opened & history
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 def test_a_hot_location_keeps_its_first_geography_and_last_measures(spark):
     runs = [2, 1, 1, 3, 3, 2]
