neighbour_outliers: stop shuffling the same rows repeatedly

Symptom: At ten times sf0.1 the query shuffled 469 MB for 32 MB of input.
Evidence: Histograms were copied to every covering block and then shuffled twice (182 MB); all readings were shuffled again to name 4,276 outliers (64 MB), and all nearby ones to find the suspects (40 MB).
Fix: Shuffle before multiplying and after filtering: histograms move by region and day and are copied to blocks there, readings join their sites once, and only extreme readings enter the suspect and name joins. Nothing is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 838 s, shuffle 5.97 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.84 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 908 -> 579 MB; at 6 GB of input CPU 5194 -> 3383 s, shuffle 44.97 -> 21.93 GB, spill 7.37 -> 0.00 GB, read 4.58 -> 4.73 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 1622 -> 956 MB; with hot keys, at 1 GB of input CPU 747 -> 689 s, shuffle 5.34 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 875 -> 445 MB.

@@ -26,6 +26,9 @@ CUBE_EDGES_KM = [2.0**power for power in range(-10, 15)]
 # Two cubes are compared point by point only if that takes no more comparisons than this.
 MAX_DIRECT_COMPARISONS = 4096
 
+# A region is this many blocks wide, so that few districts reach into a second one.
+REGION_EDGE_BLOCKS = 16
+
 # Positions are not precise enough to cut cubes finer than this.
 _FINEST_EDGE_KM = 1e-9
 
@@ -58,17 +61,21 @@ def _as_other(sites: DataFrame) -> DataFrame:
 
 
 def districts(placed: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    """The sites with their `district` and `block`, and the districts that each block covers.
+    """The sites with their `district` and `block`, and each block's `region` and districts.
 
     Districts are cubes twice as wide as the radius. So everything within `radius_km` of a site
-    lies in a block of two by two by two of them. Both are named by a hash, which is quick to
-    join on; a clash only widens a search.
+    lies in a block of two by two by two of them, and a region is a cube of adjacent blocks. All
+    are named by a hash, which is quick to join on; a clash only widens a search.
     """
     reach = radius_km + DISTANCE_SLACK_KM
     edge = 2 * reach
-    corner = F.xxhash64(*(F.floor((F.col(axis) - reach) / edge) for axis in AXES))
-    sites = placed.withColumns({"district": F.xxhash64(cube_of(edge)), "block": corner})
-    covers = probe_cubes(sites, edge, reach).select("block", F.xxhash64("cube").alias("district"))
+    corner = [F.floor((F.col(axis) - reach) / edge) for axis in AXES]
+    region = F.xxhash64(*(F.floor(index / REGION_EDGE_BLOCKS) for index in corner))
+    block = F.xxhash64(*corner)
+    sites = placed.withColumns({"district": F.xxhash64(cube_of(edge)), "block": block})
+    covers = probe_cubes(sites, edge, reach).select(
+        region.alias("region"), "block", F.xxhash64("cube").alias("district")
+    )
     return sites, covers.distinct()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.arrays import array_sum, index_of
 from hourcast.functions.geo import HERE, distance_km, on_globe, position_km
 from hourcast.functions.numeric import STABLE_DECIMALS, stable
-from hourcast.functions.times import HOUR, micros, midnight
+from hourcast.functions.times import HOUR, calendar_day, micros, midnight
 from hourcast.operators.proximity import (
     THERE,
     chained_sites,
@@ -23,12 +23,23 @@ from hourcast.operators.top_rows import first_per_key
 from hourcast.plans.curves import day_curves
 from hourcast.plans.series import readings
 from hourcast.schema import KEY
-from hourcast.session import checkpoint, shuffle_partitions, stash, stash_all
+from hourcast.session import (
+    checkpoint,
+    shuffle_partitions,
+    stash,
+    stash_all,
+    stash_compressed,
+    tasks_for,
+    tasks_sized_for,
+)
 from hourcast.sources.inputs import read_input, read_inputs
 
 # Readings that agree in these columns have the same neighbours, whatever their names.
 _READING = [*HERE, "time", "temperature_2m"]
 
+# A district lies in this many blocks at most.
+_BLOCKS_PER_DISTRICT = 8
+
 
 def place_sites(locations: DataFrame) -> DataFrame:
     """One site per listed name, placed by its first entry that is on the globe."""
@@ -120,53 +131,99 @@ def neighbour_outliers(
     A median is that far from a reading only if half of its neighbours are, and histograms rule
     this out for nearly all readings. Only the rest meet their neighbours, and equal readings at
     one point do so as a single weighted row.
+
+    All readings are shuffled twice at most: to their sites, and to the districts that are searched.
+    They travel under their site's number, and only the outliers get their names back.
     """
     placed = place_sites(locations).withColumns(position_km())
-    sites, covers = stash_all(*districts(placed, radius_km))
-    sites = sites.withColumn("clique", cube_of(clique_edge_km(radius_km)))
-    sited = salted_lookup(readings(forecasts), sites, ["location_name"])
-    sited = sited.withColumn("degree", F.rint("temperature_2m"))
-    far = F.col("far")
-    doubtful = stash(_far_readings(sited, covers, max_diff_c).where(2 * far >= min_neighbours))
-    searched = stash(doubtful.join(covers, "block").select("district", "time").distinct())
-    nearby = checkpoint(
-        sited.join(searched, ["district", "time"], "left_semi")
-        .groupBy(*_READING, "degree", "clique", "district", "block")
-        .count()
+    numbered = placed.withColumn("site", F.monotonically_increasing_id())
+    sites, covers = stash_all(*districts(numbered, radius_km))
+    covers = stash(covers.join(sites.select("district").distinct(), "district"))
+    far, row_count = F.col("far"), forecasts.count()
+    with tasks_sized_for(forecasts.sparkSession, row_count):
+        sited = salted_lookup(readings(forecasts), sites, ["location_name"])
+        sited = stash_compressed(sited.select("site", "district", "block", *_READING))
+        degrees = _far_readings(sited, covers, max_diff_c, row_count)
+        doubtful = stash(degrees.where(2 * far >= min_neighbours))
+    nearby = checkpoint(_searched_readings(sited, doubtful.join(covers, "block")))
+    nearby = nearby.withColumns(position_km()).withColumns(
+        {"degree": F.rint("temperature_2m"), "clique": cube_of(clique_edge_km(radius_km))}
     )
 
     # The sites of a clique are all neighbours, so in a crowded one it takes many far readings.
-    cliques = nearby.groupBy("clique", "time").agg((F.sum("count") - 1).alias("certain"))
-    suspects = (
-        nearby.join(doubtful, ["block", "time", "degree"])
+    cliques = nearby.groupBy("clique", "time").agg((F.count("*") - 1).alias("certain"))
+    suspects = stash(
+        nearby.where("extreme")
+        .join(doubtful, ["block", "time", "degree"])
         .join(cliques, ["clique", "time"])
         .where(2 * far >= F.col("certain"))
-        .select(*_READING, "block")
+        .select("site", "block", *_READING)
     )
+    searches = suspects.drop("site").distinct().join(covers, "block").select("district", *_READING)
+    # One shuffle serves both the count of equal readings and their join with the suspects.
+    weighted = nearby.repartition("district", "time").groupBy("district", *_READING).count()
     outliers = (
-        _neighbour_medians(stash(suspects.join(covers, "block")), nearby, radius_km)
+        _neighbour_medians(stash(searches), weighted, radius_km)
         .withColumn("diff_c", F.round(F.col("temperature_2m") - F.col("neighbour_median"), 6))
         .where((F.col("neighbours") >= min_neighbours) & (F.abs("diff_c") > max_diff_c))
     )
-    return sited.join(stash(outliers), _READING).select(
+    flagged = stash(suspects.join(outliers, _READING))
+    return salted_lookup(flagged, sites, ["site"]).select(
         *KEY, "temperature_2m", "neighbours", "neighbour_median", "diff_c"
     )
 
 
-def _far_readings(sited: DataFrame, covers: DataFrame, max_diff_c: float) -> DataFrame:
-    """Per block, time and whole degree: at most how many readings lie `far` off to one side."""
-    by_degree = Window.partitionBy("block", "time").orderBy("degree")
+def _far_readings(
+    sited: DataFrame, covers: DataFrame, max_diff_c: float, row_count: int
+) -> DataFrame:
+    """Per block, time and whole degree: at most how many readings lie `far` off to one side.
+
+    The degree is `warm` if that side is the colder one. A district's histogram is shuffled once for
+    each region that needs it, and only there is it copied to its blocks. However many sites a
+    region holds, it gets one row per district, time and degree.
+    """
+    blocks = covers.groupBy("district", "region").agg(F.collect_list("block").alias("blocks"))
+    tasks = max(tasks_for(_BLOCKS_PER_DISTRICT * row_count), 1)
+    block_time = ["region", "day", "block", "time"]
+    by_degree = Window.partitionBy(*block_time).orderBy("degree")
     apart = math.floor(max_diff_c)
     colder = F.sum("count").over(by_degree.rangeBetween(Window.unboundedPreceding, -apart))
     warmer = F.sum("count").over(by_degree.rangeBetween(apart, Window.unboundedFollowing))
     return (
-        sited.groupBy("district", "time", "degree")
+        sited.groupBy("district", "time", F.rint("temperature_2m").alias("degree"))
         .count()
-        .join(covers, "district")
-        .groupBy("block", "time", "degree")
+        # Every district has blocks; as a left join this can never broadcast the histograms.
+        .join(blocks, "district", "left")
+        .withColumn("day", calendar_day("time"))
+        .repartition(tasks, "region", "day")
+        .withColumn("block", F.explode_outer("blocks"))
+        .groupBy(*block_time, "degree")
         .agg(F.sum("count").alias("count"))
-        .select("block", "time", "degree", F.greatest(colder, warmer).alias("far"))
+        .withColumns({"colder": colder, "warmer": warmer})
+        .withColumn("far", F.greatest("colder", "warmer"))
+        .withColumn("warm", F.col("far").eqNullSafe(F.col("colder")))
+        .select("block", "time", "degree", "far", "warm")
+    )
+
+
+def _searched_readings(sited: DataFrame, doubts: DataFrame) -> DataFrame:
+    """The readings of every district and time that has `doubts`.
+
+    Those that reach one of its doubtful degrees are `extreme`; the others only serve as neighbours.
+    """
+    warm, degree = F.col("warm"), F.col("degree")
+    keys = ["district", "time"]
+    searched = stash(
+        doubts.groupBy(*keys).agg(
+            F.max(F.when(~warm, degree)).alias("cold_up_to"),
+            F.min(F.when(warm, degree)).alias("warm_from"),
+        )
     )
+    own = F.rint("temperature_2m")
+    extreme = (own <= F.col("cold_up_to")) | (own >= F.col("warm_from"))
+    # In an inner join, Spark might broadcast the readings, whose compressed files look small.
+    picked = sited.join(searched, keys, "left_semi").join(searched, keys, "left")
+    return picked.select(*sited.columns, extreme.alias("extreme"))
 
 
 def _neighbour_medians(suspects: DataFrame, nearby: DataFrame, radius_km: float) -> DataFrame:

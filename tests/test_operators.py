@@ -198,3 +198,9 @@ def test_no_outlier_is_ruled_out_in_a_crowd(spark, crowded_towns):
     outliers = neighbours.query_neighbour_outliers(spark, crowded_towns)
     assert not outliers.isEmpty()
     assert_matches_sql(outliers, "neighbour_outliers", crowded_towns)
+
+
+def test_no_outlier_is_lost_at_the_border_of_a_region(spark, crowded_towns, monkeypatch):
+    monkeypatch.setattr(proximity, "REGION_EDGE_BLOCKS", 1)
+    outliers = neighbours.query_neighbour_outliers(spark, crowded_towns)
+    assert_matches_sql(outliers, "neighbour_outliers", crowded_towns)

@@ -14,6 +14,7 @@ from hourcast.jobs.maintenance import merge_respelled_locations
 from hourcast.jobs.publish import open_daily_summary, refresh_daily_summary
 from hourcast.jobs.recovery import check_growth, restore_and_catch_up, run_accounts
 from hourcast.operators.upsert import IS_NEW, collapse_runs, revise
+from hourcast.plans import neighbours
 from hourcast.plans.batch_checks import drop_repeats
 from hourcast.plans.series import peak_24h_rain
 from hourcast.sources.dump import BLOCK_START, format_lines
@@ -224,3 +225,31 @@ def test_repeats_are_dropped_in_more_tasks_for_more_rows(spark):
     kept = drop_repeats(frame(spark, "forecast_batches", [*twice, *hot]))
     assert kept.rdd.getNumPartitions() >= 20
     assert sorted_values(kept, "row_id") == [(number,) for number in [*range(1, 51), 101]]
+
+
+def test_outliers_shuffle_no_histogram_by_block_and_keep_repeated_rows(spark, monkeypatch, capsys):
+    # All entries share one number, and the first two one point.
+    entries = [
+        dict(location_seq=1, name=name, latitude=50 + step / 100, longitude=0.0)
+        for name, step in [("a", 0), ("", 0), ("c", 1), ("d", 2), ("e", 3), (None, 4)]
+    ]
+    temperatures = {"a": 30.0, "": 10.0, "c": 10.0, "d": 10.0, "e": -5.0, None: 99.0}
+    stored = [
+        hour(name, hours, temperature_2m=degrees)
+        for name, degrees in [*temperatures.items(), ("c", None), ("d", float("nan"))]
+        for hours in (0, 0, None)
+    ]
+    far_readings = neighbours._far_readings
+
+    def explained(*arguments):
+        far_readings(*arguments).explain()
+        return far_readings(*arguments)
+
+    monkeypatch.setattr(neighbours, "_far_readings", explained)
+    outliers = neighbours.neighbour_outliers(
+        frame(spark, "forecast_locations", entries), frame(spark, "weather_forecast", stored)
+    )
+    found = sorted_values(outliers, "location_name", "time", "neighbours", "diff_c")
+    assert found == [("a", at(0), 9, 20.0)] * 2 + [("e", at(0), 9, -15.0)] * 2
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert shuffles and not [keys for keys in shuffles if "block#" in keys]
